@@ -16,7 +16,7 @@ from barloom.models.pairs import pair_daily, pair_session
 from barloom.models.periods import daily_bars
 from barloom.models.staging import stage_equity_daily
 from barloom.operators.bars import daily_closes, positive_closes
-from barloom.sources.charts import CHART_PAGES, decode_market_chart, last_daily_values, parse_charts
+from barloom.sources.charts import CHART_PAGES, decode_market_chart, last_daily_values
 from barloom.sources.dataset import Dataset
 
 
@@ -186,7 +186,7 @@ def robust_pair_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported_values(data: Dataset) -> DataFrame:
-    return last_daily_values(decode_market_chart(parse_charts(data.read(CHART_PAGES))))
+    return last_daily_values(decode_market_chart(CHART_PAGES.parse(data.read(CHART_PAGES))))
 
 
 def _pair_closes(data: Dataset) -> DataFrame:

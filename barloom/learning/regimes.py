@@ -1,12 +1,13 @@
 """Cluster all market days by their return and trading range.
 
 This is Lloyd's k-means with one aggregate per pass. Spark ML's version starts from a random
-sample that changes with the partitioning; starting from the quantiles of the return gives the
-same regimes on every run, and a result at least as tight as that plain cut.
+sample that changes with the partitioning, and needs dozens of passes. Here the start comes from
+a histogram of the days, so it is the same on every run and two passes usually finish the work.
 """
 
 import logging
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,6 +21,13 @@ Centre = tuple[float, float]
 
 _AXES = ("move_pct", "range_pct")
 
+# Both axes are 40 points long, so the histogram has at most 401 * 401 cells.
+_HISTOGRAM_PLACES = 1
+_HISTOGRAM_PASSES = 300
+
+# Points nearer than this, squared, are the same point.
+_SAME_POINT = 1e-18
+
 
 def market_regimes(daily: DataFrame, regimes: int = 4, tolerance: float = 0.005) -> DataFrame:
     """Give each fully priced day a ``regime``, numbered by ascending mean return.
@@ -32,41 +40,58 @@ def market_regimes(daily: DataFrame, regimes: int = 4, tolerance: float = 0.005)
         clamp((F.col("high") - F.col("low")) / F.col("open") * 100, 0.0, 40.0).alias("range_pct"),
     )
     days = materialize(days, "market-days")
-
-    # Returns are rounded and bounded, so exact quantiles see at most 400,001 distinct values.
-    fractions = [cut / regimes for cut in range(1, regimes)]
-    cuts = days.agg(F.percentile("move_pct", fractions)).first()[0]
-    if cuts is None:
+    centres = _histogram_centres(days, regimes)
+    if not centres:
         return days.withColumn("regime", F.lit(None).cast("long"))
 
-    grouping = sum((F.col("move_pct") > cut).cast("int") for cut in cuts)
-    groups = _describe(days, grouping, grouping, F.lit(0.0))
+    groups = _group_by_nearest(days, centres, F.lit(None))
     while True:
+        order = F.lit([group.number for group in groups])
+        regime = F.array_position(order, _nearest(centres).number) - 1
         centres = [(group.move_pct, group.range_pct) for group in groups]
-        nearest = _nearest(centres)
-        numbered = _renumbered(grouping, groups)
-        regrouped = _describe(days, nearest.number, numbered, nearest.distance)
-
-        distance, *outlier = max(group.outlier for group in regrouped)
-        if len(groups) < regimes and distance > 1e-18:
-            nearest = _nearest([*centres, tuple(outlier)])
-            regrouped = _describe(days, nearest.number, numbered, nearest.distance)
-        elif sum(g.moved for g in regrouped) <= tolerance * sum(g.days for g in regrouped):
+        sizes = [group.days for group in groups]
+
+        groups = _group_by_nearest(days, centres, regime)
+        distance, *outlier = max(group.outlier for group in groups)
+        if len(centres) < regimes and distance > _SAME_POINT:
+            centres.append(tuple(outlier))
+            groups = _group_by_nearest(days, centres, regime)
+        elif sum(group.moved for group in groups) <= tolerance * sum(sizes):
+            break
+
+    for number, (size, centre) in enumerate(zip(sizes, centres, strict=True)):
+        log.info("regime %d: %d days, move %.2f%%, range %.2f%%", number, size, *centre)
+    return days.withColumn("regime", regime)
+
+
+def _histogram_centres(days: DataFrame, regimes: int) -> list[Centre]:
+    """Weighted k-means on the cells of a histogram, starting from equal slices by return."""
+    cells = days.groupBy(*[F.round(axis, _HISTOGRAM_PLACES) for axis in _AXES]).count().collect()
+    if not cells:
+        return []
+    table = np.array(sorted(cells), dtype=float)
+    points, weights = table[:, :2], table[:, 2]
+    labels = ((np.cumsum(weights) - weights / 2) / weights.sum() * regimes).astype(int)
+    for _ in range(_HISTOGRAM_PASSES):
+        members = [labels == label for label in np.unique(labels)]
+        centres = np.array([np.average(points[m], axis=0, weights=weights[m]) for m in members])
+        previous, labels = labels, ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if np.array_equal(labels, previous):
             break
-        grouping, groups = nearest.number, regrouped
+    return [tuple(centre) for centre in centres.tolist()]
 
-    for number, (group, centre) in enumerate(zip(groups, centres, strict=True)):
-        log.info("regime %d: %d days, move %.2f%%, range %.2f%%", number, group.days, *centre)
-    return days.withColumn("regime", numbered)
 
+def _group_by_nearest(days: DataFrame, centres: list[Centre], previous: Column) -> list[Row]:
+    """Describe the days nearest to each centre, in order of their mean return.
 
-def _describe(days: DataFrame, grouping: Column, previous: Column, distance: Column) -> list[Row]:
-    """One row per group, in order of their centres. Decimal sums don't depend on row order."""
-    groups = days.groupBy(grouping.alias("number")).agg(
+    Means are taken as decimals, whose sums don't depend on the order of the rows.
+    """
+    placed = days.withColumn("nearest", _nearest(centres)).select(*_AXES, "nearest.*")
+    groups = placed.groupBy("number").agg(
         *[F.avg(F.col(axis).cast("decimal(15, 12)")).cast("double").alias(axis) for axis in _AXES],
         F.count("*").alias("days"),
-        F.count_if(grouping != previous).alias("moved"),
-        F.max(F.struct(distance, *_AXES)).alias("outlier"),
+        F.count_if(F.col("number") != previous).alias("moved"),
+        F.max(F.struct("distance", *_AXES)).alias("outlier"),
     )
     return sorted(groups.collect(), key=lambda group: (group.move_pct, group.range_pct))
 
@@ -79,8 +104,3 @@ def _nearest(centres: list[Centre]) -> Column:
         distance = across * across + up * up
         choices.append(F.struct(distance.alias("distance"), F.lit(number).alias("number")))
     return F.array_min(F.array(*choices))
-
-
-def _renumbered(grouping: Column, groups: list[Row]) -> Column:
-    """The place of each day's group in ``groups``."""
-    return F.array_position(F.lit([group.number for group in groups]), grouping) - 1

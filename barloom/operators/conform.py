@@ -38,7 +38,8 @@ def cast_measures(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def conform_schema(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Keep exactly the given columns, in their order and types. A missing one is an error."""
-    return cast_measures(rows.select(*types), types)
+    ordered = rows if rows.columns == list(types) else rows.selectExpr(*types)
+    return cast_measures(ordered, types)
 
 
 def stamp_load_time(rows: DataFrame, run_time: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from barloom.models.market_cap import scheduled_market_cap
 from barloom.operators.bars import daily_closes
 from barloom.quality import bars, gaps, loads, reconcile
 from barloom.quality.landing import audit_landing
-from barloom.sources.charts import CHART_PAGES, decode_market_chart, last_daily_values, parse_charts
+from barloom.sources.charts import CHART_PAGES, decode_market_chart, last_daily_values
 from barloom.sources.dataset import DEFAULT_RUN_TIME, Dataset
 from barloom.sources.downloads import EQUITY_DOWNLOADS, scan_equity_daily
 from barloom.sources.tables import BAR_TABLES
@@ -92,7 +92,7 @@ def market_cap_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled market caps beside the reported ones."""
     data = Dataset(spark, data_dir)
     modelled = scheduled_market_cap(daily_closes(data.asset_hourly), data.coin_schedules)
-    reported = last_daily_values(decode_market_chart(parse_charts(data.read(CHART_PAGES))))
+    reported = last_daily_values(decode_market_chart(CHART_PAGES.parse(data.read(CHART_PAGES))))
     return reconcile.market_cap_reconcile(modelled, reported)
 
 

@@ -69,7 +69,7 @@ CANDLE_PAGES = Feed(
     },
     id_column="page_id",
     subject_column="symbol",
-    parse=parse_pages,
+    parser=parse_pages,
 )
 
 

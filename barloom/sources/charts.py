@@ -48,7 +48,7 @@ CHART_PAGES = Feed(
     },
     id_column="chart_id",
     subject_column="coin",
-    parse=parse_charts,
+    parser=parse_charts,
 )
 
 

@@ -1,4 +1,4 @@
-"""A read-only export of the tables, on which every job can be run without risk."""
+"""A read-only set of tables, on which every job can be run without risk."""
 
 from datetime import datetime
 from functools import cached_property, partial
@@ -12,7 +12,7 @@ from barloom.sources.landing import Feed, Landing
 from barloom.sources.quarantine import screen
 from barloom.sources.tables import Table, ddl
 from barloom.sources.warehouse import Warehouse
-from barloom.storage import scratch_folder
+from barloom.storage import StoragePath, scratch_folder
 
 # New York time of the run that queries over a dataset assume, unless they are given another.
 DEFAULT_RUN_TIME = datetime(2025, 7, 30, 18, 0)
@@ -21,17 +21,23 @@ DEFAULT_RUN_TIME = datetime(2025, 7, 30, 18, 0)
 class Dataset:
     """A folder with one ``<name>.parquet`` per raw table and per feed.
 
+    The root of a warehouse serves as well, with its feeds in a subfolder called ``landing``.
     The folder is never written to. Jobs that write get a warehouse and a landing folder of
     their own in scratch space, filled from the dataset.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = StoragePath(spark, folder)
 
     def read(self, source: Table | Feed) -> DataFrame:
-        reader = self.spark.read.schema(ddl(source.columns))
-        return reader.parquet(f"{self.folder}/{source.name}.parquet")
+        """Scan a raw table or a feed under its declared schema."""
+        export = self.folder / f"{source.name}.parquet"
+        if export.exists():
+            return self.spark.read.schema(ddl(source.columns)).parquet(str(export))
+        if isinstance(source, Feed):
+            return Landing(self.spark, f"{self.folder}/landing").read(source)
+        return Warehouse(self.spark, str(self.folder)).read(source)
 
     @property
     def asset_hourly(self) -> DataFrame:

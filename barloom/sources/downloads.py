@@ -73,7 +73,7 @@ EQUITY_DOWNLOADS = Feed(
     },
     id_column="download_id",
     subject_column="symbol",
-    parse=parse_downloads,
+    parser=parse_downloads,
 )
 
 

@@ -15,17 +15,24 @@ JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "tim
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of vendor response: its envelope, and how its payloads are parsed.
-
-    ``parse`` keeps one row per response and adds ``records`` (null if the response is bad),
-    ``record_count`` and ``reason`` (null if it is good).
-    """
+    """One kind of vendor response: its envelope, and how its payloads are parsed."""
 
     name: str
     columns: Mapping[str, str]
     id_column: str
     subject_column: str
-    parse: Callable[[DataFrame], DataFrame]
+    parser: Callable[[DataFrame], DataFrame]
+
+    def parse(self, responses: DataFrame) -> DataFrame:
+        """Add ``records`` and ``record_count`` to each good response, and ``reason`` to each bad.
+
+        Parsing costs far more per byte than reading, so input that comes in too few pieces to
+        occupy the cluster is spread out first.
+        """
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        if responses.rdd.getNumPartitions() < cores:
+            responses = responses.repartition(cores, self.id_column)
+        return self.parser(responses)
 
 
 class Landing:
@@ -33,10 +40,10 @@ class Landing:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = StoragePath(spark, root)
 
     def folder(self, feed: Feed) -> StoragePath:
-        return StoragePath(self.spark, f"{self.root}/{feed.name}")
+        return self.root / feed.name
 
     def read(self, feed: Feed) -> DataFrame:
         """All landed responses of a feed."""

@@ -35,7 +35,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = StoragePath(spark, root)
 
     def exists(self, table: Table) -> bool:
         return self._published(table) is not None
@@ -49,7 +49,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table. Unreadable files fail the job; they never pass for missing rows."""
-        return self._scan(table).select(*table.columns)
+        return conform_schema(self._scan(table), table.columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Scan a table, or give no rows if it has never been written."""
@@ -61,11 +61,11 @@ class Warehouse:
             return table.empty(self.spark)
         folders = changes.select(table.partitioning.value()).distinct().collect()
         touched = F.col(table.partitioning.name).isin([folder[0] for folder in folders])
-        return self._scan(table).where(touched).select(*table.columns)
+        return conform_schema(self._scan(table).where(touched), table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a table, creating its namespace if missing, and return what was written."""
-        StoragePath(self.spark, f"{self.root}/{table.namespace}").make_folder()
+        (self.root / table.namespace).make_folder()
         taken = [int(_EDITION.fullmatch(name)[1]) for name in self._editions(table)]
         edition = self._folder(table) / f"edition-{max(taken, default=0) + 1:06d}"
         self._writer(table, rows).parquet(str(edition))
@@ -120,7 +120,7 @@ class Warehouse:
         return f"{schema}.{table.name}"
 
     def _folder(self, table: Table) -> StoragePath:
-        return StoragePath(self.spark, f"{self.root}/{table.namespace}/{table.name}")
+        return self.root / table.namespace / table.name
 
     def _editions(self, table: Table) -> list[str]:
         names = [name for name in self._folder(table).children() if name[0] not in "._"]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from copy import copy
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,16 +14,21 @@ class StoragePath:
     """A path on any file system that Spark can read, reached with Spark's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
-    def __truediv__(self, child: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self._location}/{child}")
+    def __truediv__(self, name: str) -> StoragePath:
+        child = copy(self)
+        child._location = f"{self._location}/{name}"
+        return child
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._hadoop_path(self._location)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

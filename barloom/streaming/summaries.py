@@ -153,3 +153,5 @@ LIVE_FEED_RUNS = LiveTable(
     summarize=_summarize_runs,
     merge=_merge_runs,
 )
+
+LIVE_TABLES = (LIVE_DAILY_BARS, LIVE_TURNOVER, LIVE_AVERAGE_BOARD, LIVE_FEED_RUNS)
