@@ -121,7 +121,7 @@ class Jobs:
         """Replace one equity's daily or hourly bars with a download client's CSV or Parquet."""
         bars = read_equity_export(self.spark, self.options.path, self.options.symbol)
         table = tables.EQUITY_DAILY if "date_local" in bars.columns else tables.EQUITY_HOURLY
-        equity_load.replace_symbols(self.warehouse, table, stamp_load_time(bars, self.run_time))
+        self.warehouse.replace_series(table, stamp_load_time(bars, self.run_time), "symbol")
 
     def register(self) -> None:
         """Point catalog names such as marts.daily_bars at the current raw tables and marts."""

@@ -112,6 +112,11 @@ def in_session(
     return (hour >= start_hour) & (hour < end_hour)
 
 
+def opens_from(day: date | None) -> Column:
+    """Whether a bar opens on or after a local date, in a form that lets a scan skip files."""
+    return F.col("open_time_local") >= F.lit(day).cast("timestamp_ntz")
+
+
 def hour_number(instant: ColumnOrName) -> Column:
     """Number of the UTC hour that holds an instant, counted from 1970."""
     return F.floor(F.unix_seconds(instant) / 3600)

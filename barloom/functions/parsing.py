@@ -72,12 +72,11 @@ def iso_instant(text: Column) -> Column:
 
     has_seconds = F.substring(text, 17, 1) == ":"
     spelled_out = (
-        F.when(~text.rlike(_ISO_TIME), None)
-        .when(has_seconds & F.substring(text, 20, 40).rlike("[Z+-]"), text)
+        F.when(has_seconds & F.substring(text, 20, 40).rlike("[Z+-]"), text)
         .when(has_seconds, F.concat(text, F.lit("Z")))
         .otherwise(F.concat(part(1, ""), F.lit(" "), part(2, "00:00"), F.lit(":00"), part(4, "Z")))
     )
-    return spelled_out.try_cast("timestamp")
+    return F.when(text.rlike(_ISO_TIME), spelled_out.try_cast("timestamp"))
 
 
 def iso_date(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import all_positive
 from barloom.operators.bars import OHLCV, PRICES, with_local_date
-from barloom.operators.conform import conform_schema, stamp_load_time, union_labelled
+from barloom.operators.conform import stamp_load_time, union_labelled
 from barloom.operators.median import group_with_median
 from barloom.operators.versions import BAR_KEY, settled_bars
 from barloom.sources.downloads import (
@@ -62,20 +62,13 @@ def reload_equities(
         table = GRAIN_TABLES[grain]
         snapshots = stamp_load_time(scans[grain], run_time)
         before = warehouse.read_or_empty(table)
-        after = replace_symbols(warehouse, table, snapshots)
+        after = warehouse.replace_series(table, snapshots, "symbol")
         on_written(table)
         fetched = downloads.where(F.col("grain") == grain)
         outcomes[grain] = _outcomes(fetched, snapshots, before, after)
     return union_labelled("grain", outcomes)
 
 
-def replace_symbols(warehouse: Warehouse, table: Table, snapshots: DataFrame) -> DataFrame:
-    """Overwrite a table so that the symbols in ``snapshots`` have those rows and no others."""
-    replaced = snapshots.select("symbol").distinct()
-    kept = warehouse.read_or_empty(table).join(replaced, "symbol", "left_anti")
-    return warehouse.replace(table, kept.unionByName(conform_schema(snapshots, table.columns)))
-
-
 def extend_equity_history(landing: Landing, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Keep a table of hourly equity bars that reaches back beyond the vendor's window.
 

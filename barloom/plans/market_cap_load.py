@@ -9,13 +9,18 @@ from barloom.sources.landing import Landing
 from barloom.sources.quarantine import screen
 from barloom.sources.tables import REPORTED_MARKET_CAP
 from barloom.sources.warehouse import Warehouse
+from barloom.storage import materialize
 
 
 def load_reported_market_cap(
     landing: Landing, warehouse: Warehouse, run_time: datetime
 ) -> LoadReport:
-    """Replace the table of reported price, cap and volume with each coin's newest history."""
+    """Overwrite the table of reported price, cap and volume with each coin's newest history.
+
+    A coin with no usable response keeps what is stored, so a rate limit never erases it.
+    """
     charts = screen(landing.read(CHART_PAGES), CHART_PAGES, warehouse)
     rows = stamp_load_time(merge_series(decode_market_chart(charts)), run_time)
-    written = warehouse.replace(REPORTED_MARKET_CAP, rows)
-    return report_load(REPORTED_MARKET_CAP, written, "date_local", written)
+    rows = materialize(rows.select(*REPORTED_MARKET_CAP.columns), "reported-caps")
+    stored = warehouse.replace_series(REPORTED_MARKET_CAP, rows, "coin")
+    return report_load(REPORTED_MARKET_CAP, rows, "date_local", stored)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import instant_at, instant_to_local
+from barloom.functions.clock import instant_at, instant_to_local, opens_from
 from barloom.models.periods import DAILY_BARS, daily_bars
 from barloom.operators.bars import DAY_KEY, with_local_date
 from barloom.operators.conform import stamp_load_time
@@ -74,9 +74,7 @@ def update_daily_bars(asset_hourly: DataFrame, warehouse: Warehouse, since: date
     touched = with_local_date(asset_hourly.where(loaded_since(since))).select(*DAY_KEY).distinct()
     touched = materialize(touched, "touched-days")
 
-    # A constant bound on the stored column lets the scan skip all older files.
-    first_day = F.lit(touched.agg(F.min("date_local")).first()[0])
-    recent = asset_hourly.where(F.col("open_time_local") >= first_day.cast("timestamp_ntz"))
+    recent = asset_hourly.where(opens_from(touched.agg(F.min("date_local")).first()[0]))
     rebuilt = daily_bars(with_local_date(recent).join(touched, DAY_KEY, "left_semi"))
 
     known = warehouse.read_touched(DAILY_BARS, touched).withColumn("outcome", F.lit("updated"))

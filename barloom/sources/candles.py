@@ -37,9 +37,9 @@ CANDLE_WIDTH = 12
 FETCH_ORDER = ["fetched_at", "page_id", "candle_index"]
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def _parse_pages(pages: DataFrame) -> DataFrame:
     """Type and validate each page where it lies. One bad candle makes its whole page bad."""
-    cells, candles = F.col("cells"), F.col("candles")
+    cells, candles = F.col("cells"), F.col("records")
     misshapen = F.exists(cells, lambda values: ~F.size(values).eqNullSafe(CANDLE_WIDTH))
     reason = (
         F.when(F.col("payload").isNull(), "no payload")
@@ -50,11 +50,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
     return (
         pages.withColumn("cells", json_document(F.col("payload"), "array<array<string>>"))
-        .withColumn("candles", F.transform(cells, _typed_candle))
-        .withColumn("reason", reason)
-        .withColumn("records", F.when(F.col("reason").isNull(), candles))
-        .withColumn("record_count", F.array_size("records").cast("long"))
-        .drop("cells", "candles")
+        .withColumn("records", F.transform(cells, _typed_candle))
+        .withColumns({"record_count": F.size(candles), "reason": reason})
     )
 
 
@@ -69,7 +66,7 @@ CANDLE_PAGES = Feed(
     },
     id_column="page_id",
     subject_column="symbol",
-    parser=parse_pages,
+    parser=_parse_pages,
 )
 
 

@@ -21,20 +21,16 @@ SERIES_COLUMNS = {
 _CHART = f"struct<{', '.join(f'{name}: array<array<double>>' for name in SERIES_COLUMNS)}>"
 
 
-def parse_charts(charts: DataFrame) -> DataFrame:
+def _parse_charts(charts: DataFrame) -> DataFrame:
     """Validate each response where it lies. Its ``record_count`` is the number of prices."""
-    chart = F.col("chart")
+    chart = F.col("records")
     reason = F.when(F.col("payload").isNull(), "no payload")
     reason = reason.when(chart.isNull(), "not one JSON object")
     for name in SERIES_COLUMNS:
         unreadable = chart[name].isNull() | F.exists(chart[name], _is_bad_point)
         reason = reason.when(unreadable, f"{name} is not a list of [epoch ms, number]")
-    return (
-        charts.withColumn("chart", json_document(F.col("payload"), _CHART))
-        .withColumn("reason", reason)
-        .withColumn("records", F.when(F.col("reason").isNull(), chart))
-        .withColumn("record_count", F.array_size("records.prices").cast("long"))
-        .drop("chart")
+    return charts.withColumn("records", json_document(F.col("payload"), _CHART)).withColumns(
+        {"record_count": F.size(chart.prices), "reason": reason}
     )
 
 
@@ -48,7 +44,7 @@ CHART_PAGES = Feed(
     },
     id_column="chart_id",
     subject_column="coin",
-    parser=parse_charts,
+    parser=_parse_charts,
 )
 
 

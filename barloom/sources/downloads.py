@@ -24,9 +24,9 @@ DAILY = "1d"
 HOURLY = "1h"
 
 
-def parse_downloads(downloads: DataFrame) -> DataFrame:
+def _parse_downloads(downloads: DataFrame) -> DataFrame:
     """Type and validate each download where it lies. One bad line makes it bad as a whole."""
-    header, body, lines = F.col("header"), F.col("body"), F.col("lines")
+    header, body, lines = F.col("header"), F.col("body"), F.col("records")
     time_header = F.when(F.col("grain") == DAILY, "date").otherwise("datetime")
     required = F.array(time_header, *[F.lit(name) for name in OHLCV])
     missing = F.array_except(required, header)
@@ -54,11 +54,8 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
             "places",
             F.transform(required, lambda name: F.array_position(header, name).cast("int") - 1),
         )
-        .withColumn("lines", F.transform(body, _typed_line))
-        .withColumn("reason", reason)
-        .withColumn("records", F.when(F.col("reason").isNull(), lines))
-        .withColumn("record_count", F.array_size("records").cast("long"))
-        .drop("rows", "header", "body", "places", "lines")
+        .withColumn("records", F.transform(body, _typed_line))
+        .withColumns({"record_count": F.size(lines), "reason": reason})
     )
 
 
@@ -73,7 +70,7 @@ EQUITY_DOWNLOADS = Feed(
     },
     id_column="download_id",
     subject_column="symbol",
-    parser=parse_downloads,
+    parser=_parse_downloads,
 )
 
 

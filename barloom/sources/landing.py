@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.sources.tables import ddl
 from barloom.storage import StoragePath
@@ -15,7 +16,11 @@ JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "tim
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of vendor response: its envelope, and how its payloads are parsed."""
+    """One kind of vendor response: its envelope, and how its payloads are parsed.
+
+    ``parser`` adds the columns ``records``, ``record_count`` and ``reason``, which says what is
+    wrong with a response and is null for a good one.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -24,15 +29,21 @@ class Feed:
     parser: Callable[[DataFrame], DataFrame]
 
     def parse(self, responses: DataFrame) -> DataFrame:
-        """Add ``records`` and ``record_count`` to each good response, and ``reason`` to each bad.
-
-        Parsing costs far more per byte than reading, so input that comes in too few pieces to
-        occupy the cluster is spread out first.
-        """
+        """Give each good response its ``records`` and ``record_count``, each bad a ``reason``."""
+        # Parsing costs far more per byte than reading, so don't leave it to a few large files.
         cores = responses.sparkSession.sparkContext.defaultParallelism
         if responses.rdd.getNumPartitions() < cores:
             responses = responses.repartition(cores, self.id_column)
-        return self.parser(responses)
+
+        is_good = F.col("reason").isNull()
+        verdict = F.struct(
+            F.when(is_good, F.col("records")).alias("records"),
+            F.when(is_good, F.col("record_count").cast("long")).alias("record_count"),
+            "reason",
+        )
+        # Spark would copy the whole parse into every filter on these columns, unless they come
+        # out of a generator.
+        return self.parser(responses).select(*responses.columns, F.inline(F.array(verdict)))
 
 
 class Landing:

@@ -72,6 +72,11 @@ class Warehouse:
         (edition / _PUBLISHED).touch()
         return self.read(table)
 
+    def replace_series(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
+        """Overwrite a table with ``rows``, carrying over the stored series that they lack."""
+        kept = self.read_or_empty(table).join(rows.select(key).distinct(), key, "left_anti")
+        return self.replace(table, kept.unionByName(conform_schema(rows, table.columns)))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it if missing."""
         if self.exists(table):

@@ -5,16 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.clock import opens_from, to_local_date
 from barloom.operators.versions import BAR_KEY
 from barloom.plans.asset_load import candles_past_marks, high_water_marks
 from barloom.sources.candles import CANDLE_PAGES, latest_fetched
 from barloom.sources.landing import Landing
 from barloom.sources.quarantine import screen
-from barloom.sources.tables import ASSET_HOURLY, Partitioning, Table
+from barloom.sources.tables import ASSET_HOURLY, ASSET_MEASURES, Partitioning, Table
 from barloom.sources.warehouse import Warehouse
 from barloom.storage import materialize
 from barloom.streaming.runner import drain
 
+_VERSION_KEY = [*BAR_KEY, "open_time_local", "load_datetime_local"]
+
 STARTING_POINTS = Table("live", "candle_starting_points", {"symbol": "string", "resume_ms": "bigint"})
 
 # The raw table doesn't say which page a bar came from. This one does, so that a page that lands
@@ -58,42 +61,41 @@ def follow_candle_pages(
 def load_page_batch(
     pages: DataFrame, batch_id: int, warehouse: Warehouse, run_time: datetime
 ) -> None:
-    """Make the raw table hold the latest-fetched copy of every candle in a batch of pages."""
+    """Make the raw table hold the latest-fetched copy of every candle in a batch of pages.
+
+    What is written is the difference from the table, so a batch that comes again adds nothing.
+    """
     parsed = screen(pages, CANDLE_PAGES, warehouse)
     candles = candles_past_marks(parsed, warehouse.read(STARTING_POINTS), run_time)
-    warehouse.overwrite_partitions(
-        ACCEPTED_CANDLES, latest_fetched(candles).withColumn("batch_id", F.lit(batch_id))
-    )
+    warehouse.append(ACCEPTED_CANDLES, latest_fetched(candles).withColumn("batch_id", F.lit(batch_id)))
 
     accepted = warehouse.read(ACCEPTED_CANDLES)
     arrived = accepted.where(F.col("batch_id") == batch_id)
-    earliest = arrived.agg(F.min("open_time_local").cast("string")).first()[0]
-    if earliest is None:
+    first_day = arrived.agg(to_local_date(F.min("open_time_local"))).first()[0]
+    if first_day is None:
         return
-    in_reach = F.col("open_time_local") >= F.lit(earliest).cast("timestamp_ntz")
+    in_reach = opens_from(first_day)
     winners = latest_fetched(accepted.where(in_reach).join(arrived, BAR_KEY, "left_semi"))
     _write_differences(winners, streamed_bars(warehouse).where(in_reach), warehouse)
 
 
 def streamed_bars(warehouse: Warehouse) -> DataFrame:
     """The rows of the raw table that the stream has added."""
-    return warehouse.read_or_empty(ASSET_HOURLY).join(
-        warehouse.read_or_empty(ACCEPTED_CANDLES), [*BAR_KEY, "load_datetime_local"], "left_semi"
-    ).select(*ASSET_HOURLY.columns)
+    accepted = warehouse.read_or_empty(ACCEPTED_CANDLES)
+    added = warehouse.read_or_empty(ASSET_HOURLY).join(accepted, _VERSION_KEY, "left_semi")
+    return added.select(*ASSET_HOURLY.columns)
 
 
 def _write_differences(winners: DataFrame, written: DataFrame, warehouse: Warehouse) -> None:
     """Append the missing bars. Partitions are rewritten only if a written bar was overtaken."""
-    bar = F.struct(*ASSET_HOURLY.columns)
-    changes = winners.join(written.select(*BAR_KEY, bar.alias("old")), BAR_KEY, "left").where(
-        ~bar.eqNullSafe(F.col("old"))
-    )
-    changes = materialize(changes.select(*ASSET_HOURLY.columns, "old"), "changed-bars")
-    overtaken = changes.where(F.col("old").isNotNull()).select("old.*")
-    if not overtaken.isEmpty():
-        kept = warehouse.read_touched(ASSET_HOURLY, changes).join(
-            overtaken, [*BAR_KEY, "load_datetime_local"], "left_anti"
-        )
-        warehouse.overwrite_partitions(ASSET_HOURLY, kept.unionByName(changes.drop("old")))
-    elif not changes.isEmpty():
+    values = F.struct("coin", "close_time_utc", *ASSET_MEASURES)
+    old = written.select(*BAR_KEY, values.alias("old"), F.struct(*_VERSION_KEY).alias("replaces"))
+    changes = winners.join(old, BAR_KEY, "left").where(~values.eqNullSafe(F.col("old")))
+    changes = materialize(changes.select(*ASSET_HOURLY.columns, "replaces"), "changed-bars")
+    changed, overtaken = changes.agg(F.count("*"), F.count("replaces")).first()
+    if overtaken:
+        stored = warehouse.read_touched(ASSET_HOURLY, changes)
+        kept = stored.join(changes.select("replaces.*"), _VERSION_KEY, "left_anti")
+        warehouse.overwrite_partitions(ASSET_HOURLY, kept.unionByName(changes.drop("replaces")))
+    elif changed:
         warehouse.append(ASSET_HOURLY, changes)

@@ -9,6 +9,7 @@ from barloom.session import build_session
 from barloom.sources.landing import Landing
 from barloom.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_dataset
+from tests.builders import frame
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +64,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def landing(spark, tmp_path) -> Landing:
     return Landing(spark, str(tmp_path / "warehouse" / "landing"))
+
+
+@pytest.fixture
+def store(spark, warehouse):
+    """Fills a table of the warehouse with the given rows."""
+    return lambda table, *rows: warehouse.replace(table, frame(spark, table, rows))
+
+
+@pytest.fixture
+def land(spark, landing):
+    """Lands the given responses of a feed."""
+    return lambda feed, *responses: landing.deliver(feed, frame(spark, feed, responses))
