@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import enclosing_periods, hour_number, hour_start, to_local_date
 from barloom.functions.numbers import all_positive, percent_change
 from barloom.operators.median import group_with_median
+from barloom.operators.skew import splittable
 from barloom.operators.versions import current_bars, priced_bars
 from barloom.sources.tables import Table
 from barloom.storage import materialize
@@ -51,9 +52,10 @@ def coin_composite_hourly(asset_hourly: DataFrame) -> DataFrame:
         current_bars(asset_hourly)
         .where(all_positive("close", "volume"))
         .withColumn("hour_start", hour_start(hour_number("open_time_utc")))
+        .select("coin", "hour_start", "symbol", "close", "volume")
     )
     composite = group_with_median(
-        bars,
+        materialize(bars, "traded-bars"),
         ["coin", "hour_start"],
         "close",
         "median_close",
@@ -84,7 +86,7 @@ def coin_market_share(asset_hourly: DataFrame) -> DataFrame:
 
     premium = F.col("close") / F.col("median_close")
     markets = (
-        bars.join(consensus, instant, "left")
+        bars.join(splittable(consensus), instant, "left")
         .groupBy(*month, "symbol")
         .agg(
             F.sum("quote_volume").alias("quote_volume"),
@@ -94,7 +96,7 @@ def coin_market_share(asset_hourly: DataFrame) -> DataFrame:
         )
     )
     coins = bars.groupBy(*month).agg(F.sum("quote_volume").alias("coin_volume"))
-    return markets.join(coins, month).select(
+    return markets.join(splittable(coins), month).select(
         *month,
         "symbol",
         "quote_volume",

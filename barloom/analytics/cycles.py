@@ -96,13 +96,14 @@ def forward_returns_by_ratio(
 def halving_epoch_returns(closes: DataFrame, coin_schedules: DataFrame) -> DataFrame:
     """Growth, peak and the low after the peak of each market in each reward epoch of its coin."""
     schedule = Schedule.from_columns()
+    height = estimated_block_height("date_local", schedule)
     epoch = ["symbol", "epoch_no"]
     peak_date = _earliest_date_of_least(-F.col("close")).over(whole_series(epoch))
     after_peak = F.when(F.col("date_local") >= F.col("peak_date"), F.col("close"))
     return (
         closes.join(coin_schedules, "coin")
         .where(F.col("date_local") >= F.col("genesis_date"))
-        .withColumn("epoch_no", reward_epoch(estimated_block_height("date_local", schedule), schedule))
+        .withColumn("epoch_no", reward_epoch(height, schedule))
         .withColumn("peak_date", peak_date)
         .groupBy(*epoch)
         .agg(

@@ -8,6 +8,7 @@ from barloom.functions.aggregates import sum_activity
 from barloom.operators.bars import ACTIVITY, DAY_KEY, with_local_date
 from barloom.operators.versions import current_bars, priced_bars
 from barloom.operators.windows import days_between
+from barloom.sources.tables import ddl, doubles
 
 HOURS_PER_YEAR = 8760
 
@@ -77,6 +78,6 @@ def exponential_indicators(
         days[f"rsi_{rsi_days}"] = 100 * gain / (gain + loss)
         return days
 
-    added = [*[f"ema_{span}" for span in spans], f"rsi_{rsi_days}"]
-    schema = ", ".join(["symbol string, date_local date", *[f"{n} double" for n in ["close", *added]]])
+    measures = doubles(["close", *[f"ema_{span}" for span in spans], f"rsi_{rsi_days}"])
+    schema = ddl({"symbol": "string", "date_local": "date", **measures})
     return closes.select(*DAY_KEY, "close").groupBy("symbol").applyInPandas(indicators, schema)

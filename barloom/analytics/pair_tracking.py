@@ -22,6 +22,7 @@ def pair_rolling_correlation(
 ) -> DataFrame:
     """Correlation, beta and relative volatility over each pair's last ``days`` shared days."""
     fit = LineFit(*RETURNS, trailing_rows(days, "date_local", PAIR))
+    is_supported = fit.supported_by(min_days)
     statistics = {
         "correlation": fit.correlation,
         "beta": fit.slope,
@@ -31,7 +32,7 @@ def pair_rolling_correlation(
         *PAIR,
         "date_local",
         fit.count.alias("observations"),
-        *[F.when(fit.supported_by(min_days), value).alias(name) for name, value in statistics.items()],
+        *[F.when(is_supported, value).alias(name) for name, value in statistics.items()],
     )
 
 

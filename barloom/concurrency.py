@@ -2,13 +2,18 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], object]]) -> None:
-    """Run named jobs at once and wait for all. If any fail, raise one error that names them."""
+
+def run_together(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run named jobs at once and return their results. If any fail, one error names them all."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
@@ -16,3 +21,4 @@ def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], object]])
     failures = {name: job.exception() for name, job in running.items() if job.exception()}
     if failures:
         raise ExceptionGroup(f"failed: {', '.join(failures)}", list(failures.values()))
+    return {name: job.result() for name, job in running.items()}

@@ -1,4 +1,4 @@
-"""Statistics of two series, per group or over a window."""
+"""Statistics per group, over a window or of an array."""
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from barloom.functions.columns import ColumnOrName
 
 
+def array_median(values: ColumnOrName) -> Column:
+    """The middle of an array without nulls, or the mean of its two middle values."""
+    ordered, count = F.sort_array(values), F.size(values)
+    lower, upper = (F.get(ordered, (place / 2).cast("int")) for place in (count - 1, count))
+    return (lower + upper) / 2
+
+
 class LineFit:
     """The least-squares line of ``y`` on ``x``, as aggregate columns. Neither may be null.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import ratio_to_baseline, round_half_away
-from barloom.operators.bars import join_week_to_days, weekly_close
+from barloom.operators.bars import weekly_close
 from barloom.operators.windows import rolling_count, rolling_mean
 from barloom.settings import AVERAGE_WEEKS, MONEY_PLACES
 from barloom.sources.tables import Table
@@ -39,7 +39,7 @@ def weekly_moving_average(daily: DataFrame, weeks: int = AVERAGE_WEEKS) -> DataF
             "weeks_in_window": rolling_count(weeks, "week_start"),
         }
     )
-    days = with_price_ratio(join_week_to_days(daily, weekly))
+    days = with_price_ratio(weekly.select("*", F.inline("days")))
     return days.select(*WEEKLY_MOVING_AVERAGE.columns)
 
 
@@ -59,7 +59,7 @@ def moving_average_point_in_time(daily: DataFrame, weeks: int = AVERAGE_WEEKS) -
         F.zeroifnull("finished_sum") + F.zeroifnull("close"),
         F.col("finished_closes") + F.col("close").isNotNull().cast("long"),
     )
-    days = join_week_to_days(daily, weekly).withColumn(
+    days = weekly.select("*", F.inline("days")).withColumn(
         "moving_avg", round_half_away(mean, MONEY_PLACES)
     )
     return with_price_ratio(days).select(*WEEKLY_MOVING_AVERAGE.columns).drop("weekly_close")

@@ -13,7 +13,7 @@ from barloom.operators.bars import (
     rollup_bars,
     with_local_date,
 )
-from barloom.sources.tables import Partitioning, Table, doubles
+from barloom.sources.tables import Table, doubles
 
 DAILY_BARS = Table(
     "marts",
@@ -30,7 +30,7 @@ DAILY_BARS = Table(
     },
     spread_by=("year", "symbol"),
     sort_by=("symbol", "date_local"),
-    partitioning=Partitioning("year", "year(date_local)"),
+    partition_by={"year": "year(date_local)"},
 )
 
 

@@ -79,18 +79,26 @@ def positive_closes(asset_hourly: DataFrame) -> DataFrame:
 
 
 def weekly_close(daily: DataFrame) -> DataFrame:
-    """The close of the last present date in each symbol's Monday-to-Sunday weeks."""
+    """The close of the last present date in each symbol's Monday-to-Sunday weeks.
+
+    ``days`` lists the week's dates and closes, at most seven. Unpacking it takes weekly values
+    back to the days without a second pass over them. Unused, it costs nothing.
+    """
     return daily.groupBy("symbol", week_start("date_local").alias("week_start")).agg(
-        F.max_by("close", "date_local").alias("weekly_close")
+        F.max_by("close", "date_local").alias("weekly_close"),
+        F.collect_list(F.struct("date_local", "close")).alias("days"),
     )
 
 
 def join_week_to_days(daily: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Give each day the values of its own week."""
+    """Give each row of a daily table the values of its own week in a weekly table."""
     days = daily.withColumn("week_start", week_start("date_local"))
     return days.join(weekly, ["symbol", "week_start"])
 
 
 def order_by_time(rows: DataFrame, time: str, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Sort a result for export: by series, then by time. Long series span partitions."""
-    return rows.orderBy(*keys, time)
+    """Sort a result for export: by series, then by time.
+
+    Ties go by the partition that a row came from, so even copies of one bar can span tasks.
+    """
+    return rows.orderBy(*keys, time, F.spark_partition_id())

@@ -8,6 +8,7 @@ are reduced by ``min`` and never collected, so a hub is no larger a task than an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.skew import splittable
 from barloom.storage import materialize
 
 
@@ -29,7 +30,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    return splittable(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

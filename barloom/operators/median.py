@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import clamp
+from barloom.functions.statistics import array_median
 from barloom.storage import materialize
 
 # The most distinct values that one group may bring into a task.
 VALUES_PER_TASK = 200_000
 
+# Each large group has one interval: its keys and two numbers.
+_BROADCAST_GROUPS = 500_000
+
 # A pass cuts the open interval into steps and keeps a margin on each side of the middle. The
 # sketch errs by half a step at most, so the margin always holds both middle values.
 _STEPS = 1000
@@ -34,30 +38,35 @@ def group_with_median(
 ) -> DataFrame:
     """``rows.groupBy(keys).agg(*aggregates)``, plus the exact median of ``value`` as ``name``.
 
-    ``rows`` is read once to size the groups, once for the result, and once more for every
-    factor of 125 by which the largest group exceeds ``values_per_task``. Keys must not be null.
+    ``rows`` is read twice if all groups are small. Large ones take a few more passes, one for each
+    factor of 125 by which they exceed ``values_per_task``. Keys must not be null.
     """
     if values_per_task < _STEPS:
         raise ValueError(f"values_per_task must be at least {_STEPS}")
     keys = list(keys)
-    sizes = rows.groupBy(*keys).agg(F.count(value).alias("size"))
-    undecided = sizes.agg(F.max("size")).first()[0] or 0
-    if undecided <= values_per_task:
-        return rows.groupBy(*keys).agg(*aggregates, F.median(value).alias(name))
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > values_per_task)
+    large_groups, undecided = sizes.agg(F.count("*"), F.max("count")).first()
 
-    intervals = sizes.where(F.col("size") > values_per_task).select(
-        *keys, F.lit(float("-inf")).alias("floor"), F.lit(float("inf")).alias("ceiling")
-    )
-    intervals = materialize(intervals, "median")
+    def of_small_groups(members: DataFrame) -> DataFrame:
+        # Lists don't shrink before a shuffle, so build them only after it.
+        median = array_median(F.collect_list(value)).alias(name)
+        return members.repartition(*keys).groupBy(*keys).agg(*aggregates, median)
+
+    if not large_groups:
+        return of_small_groups(rows)
+
+    def shared(intervals: DataFrame) -> DataFrame:
+        stored = materialize(intervals, "median")
+        return F.broadcast(stored) if large_groups <= _BROADCAST_GROUPS else stored
+
+    unbounded = {"floor": F.lit(float("-inf")), "ceiling": F.lit(float("inf"))}
+    intervals = shared(sizes.drop("count").withColumns(unbounded))
     while undecided > values_per_task:
-        intervals = materialize(_narrow(rows.join(intervals, keys), keys, value), "median")
+        intervals = shared(_narrow(rows.join(intervals, keys), keys, value))
         undecided //= _SHRINK_PER_PASS
-    clamped = clamp(value, F.col("floor"), F.col("ceiling"))
-    return (
-        rows.join(intervals, keys, "left")
-        .groupBy(*keys)
-        .agg(*aggregates, F.median(clamped).alias(name))
-    )
+    median = F.median(clamp(value, F.col("floor"), F.col("ceiling"))).alias(name)
+    of_large_groups = rows.join(intervals, keys).groupBy(*keys).agg(*aggregates, median)
+    return of_small_groups(rows.join(intervals, keys, "left_anti")).union(of_large_groups)
 
 
 def _narrow(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import to_local_date
+from barloom.operators.skew import splittable
 
 PAIR = ["asset_symbol", "equity_symbol"]
 
@@ -47,9 +48,8 @@ def skip_unpaired_markets(
 
 def join_on_date(equity: DataFrame, asset: DataFrame, symbol_pairs: DataFrame) -> DataFrame:
     """Match the rows of each pair by local date. Weekends and holidays drop out."""
-    return with_pairs(equity, symbol_pairs).join(
-        asset.withColumnRenamed("symbol", "asset_symbol"), ["asset_symbol", "date_local"]
-    )
+    asset_days = splittable(asset.withColumnRenamed("symbol", "asset_symbol"))
+    return with_pairs(equity, symbol_pairs).join(asset_days, ["asset_symbol", "date_local"])
 
 
 def join_on_bar_time(
@@ -76,7 +76,8 @@ def keep_trading_days(
     asset: DataFrame, equity_daily: DataFrame, symbol_pairs: DataFrame
 ) -> DataFrame:
     """Keep the asset rows dated on a day when one of the market's equities has a daily bar."""
-    calendar = with_pairs(equity_daily, symbol_pairs).select(
+    equity_days = equity_daily.select("symbol", "date_local").distinct()
+    calendar = with_pairs(equity_days, symbol_pairs).select(
         F.col("asset_symbol").alias("symbol"), "date_local"
     )
     return asset.join(calendar, ["symbol", "date_local"], "left_semi").select(*asset.columns)

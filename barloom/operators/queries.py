@@ -79,13 +79,13 @@ def join_on_bar_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's last close in every Monday-to-Sunday week."""
-    return bars.weekly_close(bars.daily_closes(Dataset(spark, data_dir).asset_hourly))
+    return bars.weekly_close(bars.daily_closes(Dataset(spark, data_dir).asset_hourly)).drop("days")
 
 
 def join_week_to_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily close beside the close of its week."""
     days = bars.daily_closes(Dataset(spark, data_dir).asset_hourly).drop("coin")
-    return bars.join_week_to_days(days, bars.weekly_close(days))
+    return bars.join_week_to_days(days, bars.weekly_close(days).drop("days"))
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:

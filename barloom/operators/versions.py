@@ -1,12 +1,8 @@
-"""Choose one row among the repeats and revisions of a bar.
-
-These are aggregates rather than ranking windows: copies collapse before the shuffle, so a bar
-that was stored a billion times costs no more than its scan.
-"""
+"""Choose one row among the repeats and revisions of a bar."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import all_positive
@@ -18,28 +14,19 @@ _FINALITY = ["volume", "close", "open", "high", "low"]
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One whole row per key: the greatest by the ``order`` columns, null being lowest."""
-    others = [name for name in rows.columns if name not in keys]
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("kept"))
-        .select(*keys, "kept.*")
-        .select(*rows.columns)
-    )
+    """One whole row per key: the greatest by the ``order`` columns, null being lowest.
 
+    Spark applies the limit of one row per key in every task before the shuffle as well, so a bar
+    that was stored a billion times costs no more than its scan.
+    """
+    greatest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
+    ranked = rows.withColumn("version_rank", F.row_number().over(greatest_first))
+    return ranked.where(F.col("version_rank") == 1).drop("version_rank")
 
-def current_bars(asset_hourly: DataFrame) -> DataFrame:
-    """The most recently loaded version of each hourly asset bar.
 
-    One load holds one version of a bar, so the columns can be chosen one by one. That lets
-    Spark prune those the caller doesn't use all the way down to the scan.
-    """
-    newest = [
-        F.max_by(name, "load_datetime_local").alias(name)
-        for name in asset_hourly.columns
-        if name not in BAR_KEY
-    ]
-    return asset_hourly.groupBy(*BAR_KEY).agg(*newest).select(*asset_hourly.columns)
+def current_bars(asset_hourly: DataFrame) -> DataFrame:
+    """The most recently loaded version of each hourly asset bar."""
+    return keep_greatest(asset_hourly, BAR_KEY, ["load_datetime_local"])
 
 
 def priced_bars(asset_hourly: DataFrame) -> DataFrame:

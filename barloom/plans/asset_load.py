@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import HOUR_MS, epoch_ms_to_local, instant_at, instant_to_local
 from barloom.operators.conform import stamp_load_time
+from barloom.operators.skew import splittable
 from barloom.plans.reports import LoadReport, report_load
 from barloom.settings import CANDLES_PER_REQUEST, HISTORY_START
 from barloom.sources.candles import CANDLE_PAGES, latest_fetched, scan_candle_range
@@ -85,13 +86,12 @@ def candle_requests(marks: DataFrame, run_time: datetime) -> DataFrame:
 def candles_past_marks(
     parsed_pages: DataFrame, marks: DataFrame, run_time: datetime, closed_only: bool = True
 ) -> DataFrame:
-    """Every copy of the candles from their symbol's mark up to ``run_time``, stamped with it."""
-    candles = scan_candle_range(parsed_pages, None, run_time, closed_only)
+    """The latest copy of each candle from its symbol's mark up to ``run_time``, stamped with it."""
+    candles = latest_fetched(scan_candle_range(parsed_pages, None, run_time, closed_only))
+    marked = candles.join(splittable(marks.select("symbol", "resume_ms")), "symbol", "left")
     resume = F.coalesce(F.timestamp_millis("resume_ms"), instant_at(HISTORY_START))
-    new = candles.join(marks.select("symbol", "resume_ms"), "symbol", "left").where(
-        F.col("open_time_utc") >= resume
-    )
-    return stamp_load_time(new.drop("resume_ms"), run_time)
+    new = marked.where(F.col("open_time_utc") >= resume).drop("resume_ms")
+    return stamp_load_time(new, run_time)
 
 
 def load_candles(
@@ -129,8 +129,8 @@ def weekday_run_times(first_day: date, last_day: date, at: time) -> list[datetim
 
 
 def _store(candles: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write one bar per candle and return them. With nothing new, stored files aren't touched."""
-    bars = materialize(latest_fetched(candles).select(*ASSET_HOURLY.columns), "new-bars")
+    """Write the candles as bars and return them. With nothing new, stored files aren't touched."""
+    bars = materialize(candles.select(*ASSET_HOURLY.columns), "new-bars")
     if warehouse.read_or_empty(ASSET_HOURLY).isEmpty():
         warehouse.replace(ASSET_HOURLY, bars)
     elif not bars.isEmpty():

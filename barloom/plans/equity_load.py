@@ -15,6 +15,7 @@ from barloom.functions.numbers import all_positive
 from barloom.operators.bars import OHLCV, PRICES, with_local_date
 from barloom.operators.conform import stamp_load_time, union_labelled
 from barloom.operators.median import group_with_median
+from barloom.operators.skew import splittable
 from barloom.operators.versions import BAR_KEY, settled_bars
 from barloom.sources.downloads import (
     DAILY,
@@ -76,8 +77,8 @@ def extend_equity_history(landing: Landing, warehouse: Warehouse, run_time: date
     """
     downloads = screen(landing.read(EQUITY_DOWNLOADS), EQUITY_DOWNLOADS, warehouse)
     source = EQUITY_HISTORY if warehouse.exists(EQUITY_HISTORY) else EQUITY_HOURLY
-    merged = splice_history(warehouse.read_or_empty(source), scan_equity_hourly(downloads, run_time))
-    return warehouse.replace(EQUITY_HISTORY, merged)
+    stored, snapshots = warehouse.read_or_empty(source), scan_equity_hourly(downloads, run_time)
+    return warehouse.replace(EQUITY_HISTORY, splice_history(stored, snapshots))
 
 
 def splice_history(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def splice_history(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
         .join(group_with_median(ratios, ["symbol"], "ratio", "factor"), "symbol", "left")
     )
     older = (
-        stored.join(splices, "symbol", "left")
+        stored.join(splittable(splices), "symbol", "left")
         .where(F.col("fresh_from").isNull() | (F.col("open_time_utc") < F.col("fresh_from")))
         .withColumns({name: F.col(name) * F.coalesce("factor", F.lit(1.0)) for name in PRICES})
     )

@@ -154,7 +154,7 @@ def compact_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after compaction, with the year that each bar is filed under."""
     _, warehouse = Dataset(spark, data_dir).working_copy(ASSET_HOURLY)
     upkeep.compact_hourly_bars(warehouse)
-    return warehouse.read(ASSET_HOURLY).withColumn("year", ASSET_HOURLY.partitioning.value())
+    return warehouse.read(ASSET_HOURLY).withColumn("year", ASSET_HOURLY.partition_columns()["year"])
 
 
 def upsert_corrected_candles(

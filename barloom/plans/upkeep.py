@@ -16,7 +16,7 @@ from barloom.sources.candles import CANDLE_PAGES, latest_fetched, scan_candle_ra
 from barloom.sources.landing import Landing
 from barloom.sources.quarantine import screen
 from barloom.sources.tables import ASSET_HOURLY, ASSET_MEASURES
-from barloom.sources.warehouse import Warehouse
+from barloom.sources.warehouse import INSERTED, UPDATED, Warehouse
 from barloom.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def merge_corrected_candles(
     is_correction = (instant_to_local("fetched_at") > F.col("stored_at")) & (
         values != F.col("stored_values")
     )
-    outcome = F.when(F.col("stored_at").isNull(), "inserted").when(is_correction, "updated")
+    outcome = F.when(F.col("stored_at").isNull(), INSERTED).when(is_correction, UPDATED)
     changes = (
         stamp_load_time(latest_fetched(candles), run_time)
         .join(stored, BAR_KEY, "left")
@@ -75,10 +75,12 @@ def update_daily_bars(asset_hourly: DataFrame, warehouse: Warehouse, since: date
     touched = materialize(touched, "touched-days")
 
     recent = asset_hourly.where(opens_from(touched.agg(F.min("date_local")).first()[0]))
-    rebuilt = daily_bars(with_local_date(recent).join(touched, DAY_KEY, "left_semi"))
+    # Spark moves this join below the rollup if the touched days are few enough to broadcast.
+    # Otherwise it is cheaper where it stands, on days rather than hours.
+    rebuilt = daily_bars(recent).join(touched, DAY_KEY, "left_semi")
 
-    known = warehouse.read_touched(DAILY_BARS, touched).withColumn("outcome", F.lit("updated"))
-    changes = materialize(with_outcomes(rebuilt, known, DAY_KEY, "inserted"), "rebuilt-days")
+    known = warehouse.read_touched(DAILY_BARS, touched).withColumn("outcome", F.lit(UPDATED))
+    changes = materialize(with_outcomes(rebuilt, known, DAY_KEY, INSERTED), "rebuilt-days")
     warehouse.upsert(DAILY_BARS, changes, DAY_KEY)
     return changes
 

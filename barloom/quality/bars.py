@@ -1,17 +1,20 @@
 """Find stored bars that are impossible, unfinished, revised or far off their neighbours."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.concurrency import run_together
 from barloom.functions.clock import week_number
+from barloom.functions.statistics import array_median
 from barloom.operators.bars import OHLCV, PRICES
 from barloom.operators.chunked import with_surrounding_values
 from barloom.operators.conform import union_labelled
 from barloom.operators.versions import BAR_KEY, current_bars
-from barloom.sources.tables import ASSET_MEASURES, Table
-from barloom.sources.warehouse import Warehouse
+from barloom.sources.tables import ASSET_MEASURES, BAR_TABLES, Table
+from barloom.sources.warehouse import TableSource, Warehouse
+from barloom.storage import materialize
 
 RULES = ("null_price", "nonpositive", "bad_range", "bad_volume", "unfinished")
 
@@ -42,30 +45,46 @@ def quarantine_bars(bars: DataFrame, table: Table, warehouse: Warehouse) -> Data
     return warehouse.replace(quarantine, offenders)
 
 
-def bar_quality_report(bar_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and symbol: its rows, the surplus copies among them, and the rows per rule."""
-    counts = [f"{rule}_rows" for rule in (*RULES, "clean")]
+def audit_bars(raw: TableSource, warehouse: Warehouse) -> DataFrame:
+    """Quarantine the offending rows of all bar tables, and count them per table and symbol."""
+    jobs = {t.name: partial(quarantine_bars, raw.read(t), t, warehouse) for t in BAR_TABLES}
+    offenders = run_together(warehouse.spark, jobs)
+    reports = {t.name: _quality_counts(raw.read(t), offenders[t.name]) for t in BAR_TABLES}
+    return union_labelled("source", reports)
 
-    def flagged(bars: DataFrame) -> DataFrame:
-        is_hourly = "open_time_utc" in bars.columns
-        bar = F.unix_micros("open_time_utc") if is_hourly else F.unix_date("date_local")
-        broken = list(broken_rules(bars).values())
-        flags = zip(counts, [*broken, ~F.greatest(*broken)], strict=True)
-        return bars.select("symbol", bar.alias("bar"), *[flag.alias(name) for name, flag in flags])
 
-    rows = union_labelled("source", {name: flagged(bars) for name, bars in bar_tables.items()})
-    return rows.groupBy("source", "symbol").agg(
+def _quality_counts(bars: DataFrame, offenders: DataFrame) -> DataFrame:
+    time = "open_time_utc" if "open_time_utc" in bars.columns else "date_local"
+    sizes = bars.groupBy("symbol").agg(
         F.count("*").alias("row_count"),
-        (F.count("*") - F.count_distinct("bar")).alias("surplus_rows"),
-        *[F.count_if(name).alias(name) for name in counts],
+        (F.count("*") - F.count_distinct(time)).alias("surplus_rows"),
+    )
+    offences = offenders.groupBy("symbol").agg(
+        *[F.count_if(F.array_contains("broken_rules", r)).alias(f"{r}_rows") for r in RULES],
+        F.count("*").alias("offending_rows"),
+    )
+    return (
+        sizes.join(offences, "symbol", "left")
+        .fillna(0)
+        .withColumn("clean_rows", F.col("row_count") - F.col("offending_rows"))
+        .drop("offending_rows")
     )
 
 
 def bar_revision_history(asset_hourly: DataFrame) -> DataFrame:
-    """The versions of every bar that changed between loads, and when each was current."""
-    loads = asset_hourly.select(
-        *BAR_KEY, F.col("load_datetime_local").alias("valid_from"), *ASSET_MEASURES
-    ).distinct()
+    """The versions of every bar that changed between loads, and when each was current.
+
+    Few bars are ever loaded twice, so those are found first, from their keys alone.
+    """
+    stamp = F.col("load_datetime_local")
+    bars = asset_hourly.groupBy(*BAR_KEY).agg((F.min(stamp) < F.max(stamp)).alias("is_reloaded"))
+    reloaded = materialize(bars.where("is_reloaded"), "reloaded-bars")
+    loads = (
+        asset_hourly.join(reloaded, BAR_KEY, "left_semi")
+        .select(F.struct(*BAR_KEY, stamp.alias("valid_from"), *ASSET_MEASURES).alias("load"))
+        .distinct()
+        .select("load.*")
+    )
     in_load_order = Window.partitionBy(*BAR_KEY).orderBy("valid_from")
     values = F.struct(*ASSET_MEASURES)
     return (
@@ -97,14 +116,12 @@ def price_spikes(
 
     # Nearly all bars are cleared by the extremes of their neighbours, without sorting them.
     suspects = bars.where(lies_outside(F.array_min("surrounding"), F.array_max("surrounding")))
-    ordered, count = F.sort_array("surrounding"), F.size("surrounding")
-    middle = [F.get(ordered, (place / 2).cast("int")) for place in (count - 1, count)]
     median = F.col("median_close")
     return (
         suspects.select(
             *closes.columns,
-            (sum(middle) / 2).alias("median_close"),
-            count.cast("long").alias("neighbours"),
+            array_median("surrounding").alias("median_close"),
+            F.size("surrounding").cast("long").alias("neighbours"),
         )
         .where((F.col("neighbours") >= min_neighbours) & lies_outside(median, median))
         .withColumn("ratio", F.col("close") / median)

@@ -1,8 +1,11 @@
 """Validate the landed vendor responses before anything is loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.concurrency import run_together
 from barloom.operators.conform import union_labelled
 from barloom.sources.candles import CANDLE_PAGES
 from barloom.sources.charts import CHART_PAGES
@@ -32,4 +35,5 @@ def audit_landing(landed: Landing | Dataset, warehouse: Warehouse) -> DataFrame:
             "reason",
         )
 
-    return union_labelled("source", {feed.name: verdicts(feed) for feed in FEEDS})
+    jobs = {feed.name: partial(verdicts, feed) for feed in FEEDS}
+    return union_labelled("source", run_together(warehouse.spark, jobs))

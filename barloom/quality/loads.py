@@ -1,4 +1,8 @@
-"""What past loads brought, how late they were, and how stale each series is now."""
+"""What past loads brought, how late they were, and how stale each series is now.
+
+Rows are first reduced to one per series and load. So the windows here are as long as the load
+schedule, however many rows a series holds.
+"""
 
 from collections.abc import Mapping
 from datetime import date
@@ -8,14 +12,17 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import local_to_epoch_ms, to_local_date, weekdays_between
 from barloom.operators.conform import union_labelled
+from barloom.storage import materialize
+
+_LOAD = "load_datetime_local"
 
 
 def load_summary(bar_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Size and time range of each load of each series, and the series' size after it."""
-    loads_so_far = Window.partitionBy("source", "symbol").orderBy("load_datetime_local")
+    loads_so_far = Window.partitionBy("source", "symbol").orderBy(_LOAD)
     return (
         _stamped_bars(bar_tables)
-        .groupBy("source", "symbol", "load_datetime_local")
+        .groupBy("source", "symbol", _LOAD)
         .agg(
             F.count("*").alias("row_count"),
             F.min("bar_time").alias("first_time"),
@@ -32,9 +39,10 @@ def source_freshness(bar_tables: Mapping[str, DataFrame], run_date: date) -> Dat
         .groupBy("source", "symbol")
         .agg(
             to_local_date(F.max("bar_time")).alias("last_bar_date"),
-            F.max("load_datetime_local").alias("last_load"),
+            F.max(_LOAD).alias("last_load"),
         )
     )
+    series = materialize(series, "series")
     one_per_table = series.groupBy("source").agg(F.max("last_bar_date").alias("source_date"))
     return series.join(F.broadcast(one_per_table), "source").select(
         *series.columns,
@@ -46,35 +54,41 @@ def source_freshness(bar_tables: Mapping[str, DataFrame], run_date: date) -> Dat
 
 def load_delays(asset_hourly: DataFrame) -> DataFrame:
     """How long the bars of each load had waited since closing, and how many came out of order."""
-    batch = ["symbol", "load_datetime_local"]
     closed_ms = F.unix_millis("close_time_utc")
     earlier_loads = (
-        Window.partitionBy("symbol")
-        .orderBy("load_datetime_local")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("symbol").orderBy(_LOAD).rowsBetween(Window.unboundedPreceding, -1)
     )
     batches = (
-        asset_hourly.groupBy(*batch)
-        .agg(F.max("open_time_utc").alias("last_open"))
-        .select(
-            *batch,
-            F.max("last_open").over(earlier_loads).alias("loaded_up_to"),
-            local_to_epoch_ms("load_datetime_local").alias("load_ms"),
-        )
-    )
-    delay = F.col("load_ms") - closed_ms
-    return (
-        asset_hourly.join(batches, batch)
-        .groupBy("load_datetime_local", "load_ms")
+        asset_hourly.groupBy("symbol", _LOAD)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("symbol").alias("symbols"),
-            F.min(delay).alias("min_delay_ms"),
-            F.avg(delay).alias("mean_delay_ms"),
-            F.max(delay).alias("max_delay_ms"),
-            F.count_if(F.col("open_time_utc") <= F.col("loaded_up_to")).alias("late_rows"),
+            F.count("*").alias("rows"),
+            F.min("open_time_utc").alias("first_open"),
+            F.max("open_time_utc").alias("last_open"),
+            F.min(closed_ms).alias("first_close_ms"),
+            F.max(closed_ms).alias("last_close_ms"),
+            F.sum(closed_ms.cast("decimal(18, 0)")).alias("close_ms_sum"),
         )
+        .withColumn("loaded_up_to", F.max("last_open").over(earlier_loads))
+    )
+    batches = materialize(batches, "batches")
+
+    reaching_back = batches.where(F.col("first_open") <= F.col("loaded_up_to"))
+    late = (
+        asset_hourly.join(reaching_back, ["symbol", _LOAD])
+        .groupBy(_LOAD)
+        .agg(F.count_if(F.col("open_time_utc") <= F.col("loaded_up_to")).alias("late_rows"))
+    )
+    load_ms = local_to_epoch_ms(_LOAD)
+    delay_sum = load_ms.cast("decimal(18, 0)") * F.sum("rows") - F.sum("close_ms_sum")
+    loads = batches.groupBy(_LOAD).agg(
+        load_ms.alias("load_ms"),
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("symbols"),
+        (load_ms - F.max("last_close_ms")).alias("min_delay_ms"),
+        (delay_sum.cast("double") / F.sum("rows")).alias("mean_delay_ms"),
+        (load_ms - F.min("first_close_ms")).alias("max_delay_ms"),
     )
+    return loads.join(late, _LOAD, "left").fillna({"late_rows": 0})
 
 
 def _stamped_bars(bar_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,6 +97,6 @@ def _stamped_bars(bar_tables: Mapping[str, DataFrame]) -> DataFrame:
     def stamps(bars: DataFrame) -> DataFrame:
         time = "open_time_local" if "open_time_local" in bars.columns else "date_local"
         bar_time = F.col(time).cast("timestamp_ntz").alias("bar_time")
-        return bars.select("symbol", "load_datetime_local", bar_time)
+        return bars.select("symbol", _LOAD, bar_time)
 
     return union_labelled("source", {name: stamps(bars) for name, bars in bar_tables.items()})

@@ -1,11 +1,9 @@
 """The data-quality checks, run on a dataset folder."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.concurrency import run_together
 from barloom.models.market_cap import scheduled_market_cap
 from barloom.operators.bars import daily_closes
 from barloom.quality import bars, gaps, loads, reconcile
@@ -42,12 +40,7 @@ def source_freshness(
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of repeated and rule-breaking bars per series. The offenders go to quarantine."""
     data = Dataset(spark, data_dir)
-    quarantines = {
-        table.name: partial(bars.quarantine_bars, data.read(table), table, data.warehouse)
-        for table in BAR_TABLES
-    }
-    run_together(spark, quarantines)
-    return bars.bar_quality_report(_bar_tables(data))
+    return bars.audit_bars(data, data.warehouse)
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from barloom.operators.bars import DAY_KEY, OHLCV, PRICES, with_local_date
 from barloom.operators.pairing import PAIR, join_on_date, listed_pairs, with_pairs
 from barloom.operators.versions import settled_bars
 from barloom.operators.windows import days_between, whole_series
+from barloom.storage import materialize
 
 
 def equity_restatements(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -19,12 +20,12 @@ def equity_restatements(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
         days = settled_bars(bars.select(*DAY_KEY, *OHLCV), "date_local")
         return days.select(*DAY_KEY, F.struct(*OHLCV).alias(name))
 
-    replaced = stored.join(snapshots.select("symbol").distinct(), "symbol", "left_semi")
+    symbols = snapshots.select("symbol").distinct()
+    replaced = side(stored, "old").join(symbols, "symbol", "left_semi")
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        side(replaced, "old")
-        .join(side(snapshots, "new"), DAY_KEY, "full")
+        replaced.join(side(snapshots, "new"), DAY_KEY, "full")
         .where(~old.eqNullSafe(new))
         .select(
             *DAY_KEY,
@@ -39,7 +40,9 @@ def equity_restatements(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def equity_grain_reconcile(
-    equity_daily: DataFrame, equity_hourly: DataFrame, matching: tuple[float, float] = (0.999, 1.001)
+    equity_daily: DataFrame,
+    equity_hourly: DataFrame,
+    matching: tuple[float, float] = (0.999, 1.001),
 ) -> DataFrame:
     """Each day's hourly bars, rolled up, as ratios to the vendor's own daily bar."""
     rolled_up = (
@@ -112,6 +115,7 @@ def pair_coverage(
             F.bit_or(F.call_function("shiftleft", F.lit(1), hour)).alias("hour_mask"),
         )
     )
+    asset_days = materialize(asset_days, "asset-days")
     asset_times = asset_hourly.select(F.col("symbol").alias("asset_symbol"), "open_time_local")
     equity_days = equity_daily.select(*DAY_KEY).distinct()
     equity_times = with_local_date(equity_hourly.select("symbol", "open_time_local").distinct())

@@ -126,7 +126,10 @@ def _typed_line(cells: Column) -> Column:
     return F.struct(
         F.when(F.col("grain") == DAILY, iso_date(time)).alias("day"),
         F.when(F.col("grain") == HOURLY, iso_instant(time)).alias("instant"),
-        *[F.when(text != "", number_or_nan(text)).alias(name) for name, text in zip(PRICES, prices)],
+        *[
+            F.when(text != "", number_or_nan(text)).alias(name)
+            for name, text in zip(PRICES, prices, strict=True)
+        ],
         whole_number(volume).alias("volume"),
     )
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.operators.skew import across_cores
 from barloom.sources.tables import ddl
 from barloom.storage import StoragePath
 
@@ -31,9 +32,7 @@ class Feed:
     def parse(self, responses: DataFrame) -> DataFrame:
         """Give each good response its ``records`` and ``record_count``, each bad a ``reason``."""
         # Parsing costs far more per byte than reading, so don't leave it to a few large files.
-        cores = responses.sparkSession.sparkContext.defaultParallelism
-        if responses.rdd.getNumPartitions() < cores:
-            responses = responses.repartition(cores, self.id_column)
+        responses = across_cores(responses, self.id_column)
 
         is_good = F.col("reason").isNull()
         verdict = F.struct(

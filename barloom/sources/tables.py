@@ -1,7 +1,7 @@
 """How a table is declared, and the declarations of the raw tables."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,24 +19,13 @@ def doubles(names: Iterable[str], prefix: str = "") -> dict[str, str]:
     return {prefix + name: "double" for name in names}
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """The folders of a table: one per value of a SQL expression over its columns."""
-
-    name: str
-    expression: str
-    data_type: str = "bigint"
-
-    def value(self) -> Column:
-        return F.expr(self.expression).cast(self.data_type)
-
-
 @dataclass(frozen=True)
 class Table:
     """A table's logical name, fixed schema and layout.
 
-    Rows that are equal in ``spread_by`` are written together, unless there are too many for
-    one file. Every file is sorted by ``sort_by``.
+    ``partition_by`` names the levels of folders, each with the SQL expression that gives a row's
+    whole-number value for it. Rows that are equal in ``spread_by`` are written together, unless
+    there are too many for one file. Every file is sorted by ``sort_by``.
     """
 
     namespace: str
@@ -44,11 +33,19 @@ class Table:
     columns: Mapping[str, str]
     spread_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
+    partition_by: Mapping[str, str] = field(default_factory=dict)
 
     def __str__(self) -> str:
         return f"{self.namespace}.{self.name}"
 
+    def partition_columns(self) -> dict[str, Column]:
+        """The value of each partition column, computed from the table's other columns."""
+        return {name: F.expr(sql).cast("long") for name, sql in self.partition_by.items()}
+
+    def partition_label(self) -> Column:
+        """One text that tells which partition a row falls into, such as ``2025/7``."""
+        return F.concat_ws("/", *self.partition_columns().values())
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in the table's schema."""
         nulls = [f"CAST(NULL AS {to}) AS {name}" for name, to in self.columns.items()]
@@ -72,9 +69,10 @@ ASSET_HOURLY = Table(
         "open_time_utc": "timestamp",
         "close_time_utc": "timestamp",
     },
-    spread_by=("year", "symbol"),
+    spread_by=("year", "month"),
     sort_by=("symbol", "open_time_utc"),
-    partitioning=Partitioning("year", "year(open_time_local)"),
+    # Years are split into months so that a correction rewrites a twelfth as much.
+    partition_by={"year": "year(open_time_local)", "month": "month(open_time_local)"},
 )
 
 # Everything that the candle feed measures about an hour.

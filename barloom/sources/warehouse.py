@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.conform import conform_schema
+from barloom.operators.skew import splittable
 from barloom.sources.tables import Table, ddl
 from barloom.storage import StoragePath
 
+INSERTED = "inserted"
+UPDATED = "updated"
+
 _EDITION = re.compile(r"edition-(\d{6})")
 _PUBLISHED = "_PUBLISHED"
 
@@ -59,8 +63,8 @@ class Warehouse:
         """Scan only those partitions of a table into which ``changes`` fall."""
         if not self.exists(table):
             return table.empty(self.spark)
-        folders = changes.select(table.partitioning.value()).distinct().collect()
-        touched = F.col(table.partitioning.name).isin([folder[0] for folder in folders])
+        labels = [row[0] for row in changes.select(table.partition_label()).distinct().collect()]
+        touched = F.concat_ws("/", *table.partition_by).isin(labels)
         return conform_schema(self._scan(table).where(touched), table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -74,7 +78,8 @@ class Warehouse:
 
     def replace_series(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
         """Overwrite a table with ``rows``, carrying over the stored series that they lack."""
-        kept = self.read_or_empty(table).join(rows.select(key).distinct(), key, "left_anti")
+        replaced = splittable(rows.select(key).distinct())
+        kept = self.read_or_empty(table).join(replaced, key, "left_anti")
         return self.replace(table, kept.unionByName(conform_schema(rows, table.columns)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -96,13 +101,18 @@ class Warehouse:
             self.replace(table, rows)
 
     def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``changes`` in place of stored rows with their keys.
+        """Apply rows whose ``outcome`` is 'updated' or 'inserted' to a partitioned table.
 
-        Only the touched partitions are rewritten. ``changes`` is read several times, so it
-        should be materialized.
+        Updated rows take the place of the stored ones with their keys, and only their partitions
+        are rewritten. Inserted rows are appended. ``changes`` must be materialized.
         """
-        kept = self.read_touched(table, changes).join(changes, list(keys), "left_anti")
-        self.overwrite_partitions(table, kept.unionByName(changes.select(*table.columns)))
+        outcome = F.col("outcome")
+        updated, inserted = changes.where(outcome == UPDATED), changes.where(outcome == INSERTED)
+        if not updated.isEmpty():
+            kept = self.read_touched(table, updated).join(updated, list(keys), "left_anti")
+            self.overwrite_partitions(table, kept.unionByName(updated.select(*table.columns)))
+        if not (inserted.isEmpty() and self.exists(table)):
+            self.append(table, inserted)
 
     def superseded(self, table: Table) -> list[str]:
         """Folders of the editions older than the current one."""
@@ -139,19 +149,16 @@ class Warehouse:
         return next((edition for edition in newest_first if (edition / _PUBLISHED).exists()), None)
 
     def _scan(self, table: Table) -> DataFrame:
-        columns = dict(table.columns)
-        if table.partitioning:
-            columns[table.partitioning.name] = table.partitioning.data_type
+        columns = {**table.columns, **dict.fromkeys(table.partition_by, "bigint")}
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         return reader.schema(ddl(columns)).parquet(self.location(table))
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = conform_schema(rows, table.columns)
-        folders = []
-        if table.partitioning:
-            folders = [table.partitioning.name]
-            rows = rows.withColumn(table.partitioning.name, table.partitioning.value())
+        folders = list(table.partition_by)
+        if folders:
+            rows = rows.withColumns(table.partition_columns())
         # Unlike a repartition, a rebalance splits the rows of a hot symbol over several tasks.
         balanced = rows.hint("rebalance", *table.spread_by)
         if folders or table.sort_by:

@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import opens_from, to_local_date
 from barloom.operators.versions import BAR_KEY
 from barloom.plans.asset_load import candles_past_marks, high_water_marks
-from barloom.sources.candles import CANDLE_PAGES, latest_fetched
+from barloom.sources.candles import CANDLE_PAGES, FETCH_ORDER, latest_fetched
 from barloom.sources.landing import Landing
 from barloom.sources.quarantine import screen
-from barloom.sources.tables import ASSET_HOURLY, ASSET_MEASURES, Partitioning, Table
-from barloom.sources.warehouse import Warehouse
+from barloom.sources.tables import ASSET_HOURLY, ASSET_MEASURES, Table
+from barloom.sources.warehouse import INSERTED, UPDATED, Warehouse
 from barloom.storage import materialize
 from barloom.streaming.runner import drain
 
-_VERSION_KEY = [*BAR_KEY, "open_time_local", "load_datetime_local"]
+_LOAD = "load_datetime_local"
 
-STARTING_POINTS = Table("live", "candle_starting_points", {"symbol": "string", "resume_ms": "bigint"})
+STARTING_POINTS = Table(
+    "live", "candle_starting_points", {"symbol": "string", "resume_ms": "bigint"}
+)
 
-# The raw table doesn't say which page a bar came from. This one does, so that a page that lands
-# late can be weighed against those that landed before it.
+# Every candle that was the latest-fetched copy of its bar when it landed. The raw table doesn't
+# say which page a bar came from, so this is what a late page is weighed against. ``outcome`` is
+# null if the candle only confirmed the values before it, and ``replaces`` is the load time of
+# the version that an update removes.
 ACCEPTED_CANDLES = Table(
     "live",
     "accepted_candles",
@@ -30,10 +34,12 @@ ACCEPTED_CANDLES = Table(
         "fetched_at": "timestamp",
         "page_id": "bigint",
         "candle_index": "bigint",
+        "outcome": "string",
+        "replaces": "timestamp_ntz",
         "batch_id": "bigint",
     },
     sort_by=("open_time_local",),
-    partitioning=Partitioning("batch_id", "batch_id"),
+    partition_by={"batch_id": "batch_id"},
 )
 
 
@@ -43,7 +49,7 @@ def follow_candle_pages(
     run_time: datetime,
     max_files_per_batch: int | None = None,
 ) -> None:
-    """Load the pages that have landed since the last call.
+    """Load the pages that have landed since the last call. Don't mix this with the batch load.
 
     Each symbol's starting point is fixed on the first call. A mark that moved with every batch
     would skip the hours of any page that lands out of order.
@@ -61,41 +67,60 @@ def follow_candle_pages(
 def load_page_batch(
     pages: DataFrame, batch_id: int, warehouse: Warehouse, run_time: datetime
 ) -> None:
-    """Make the raw table hold the latest-fetched copy of every candle in a batch of pages.
+    """Record what a batch of pages changes, and then apply that to the raw table.
 
-    What is written is the difference from the table, so a batch that comes again adds nothing.
+    New bars are appended, and only partitions with a corrected bar are rewritten. If the batch
+    was recorded before, an unknown part of it has been applied, so all of it is merged in.
     """
-    parsed = screen(pages, CANDLE_PAGES, warehouse)
-    candles = candles_past_marks(parsed, warehouse.read(STARTING_POINTS), run_time)
-    warehouse.append(ACCEPTED_CANDLES, latest_fetched(candles).withColumn("batch_id", F.lit(batch_id)))
-
-    accepted = warehouse.read(ACCEPTED_CANDLES)
-    arrived = accepted.where(F.col("batch_id") == batch_id)
-    first_day = arrived.agg(to_local_date(F.min("open_time_local"))).first()[0]
-    if first_day is None:
-        return
-    in_reach = opens_from(first_day)
-    winners = latest_fetched(accepted.where(in_reach).join(arrived, BAR_KEY, "left_semi"))
-    _write_differences(winners, streamed_bars(warehouse).where(in_reach), warehouse)
+    in_batch = F.col("batch_id") == batch_id
+    accepted = warehouse.read_or_empty(ACCEPTED_CANDLES)
+    is_replay = not accepted.where(in_batch).isEmpty()
+    if not is_replay:
+        parsed = screen(pages, CANDLE_PAGES, warehouse)
+        candles = candles_past_marks(parsed, warehouse.read(STARTING_POINTS), run_time)
+        winners = _weigh(materialize(candles, "candles"), accepted)
+        warehouse.overwrite_partitions(
+            ACCEPTED_CANDLES, winners.withColumn("batch_id", F.lit(batch_id))
+        )
+
+    changes = warehouse.read(ACCEPTED_CANDLES).where(in_batch & F.col("outcome").isNotNull())
+    needs_merge = (F.col("outcome") == UPDATED) | F.lit(is_replay)
+    merged, appended = changes.agg(F.count_if(needs_merge), F.count_if(~needs_merge)).first()
+    if merged:
+        _merge(changes.where(needs_merge), warehouse)
+    if appended:
+        warehouse.append(ASSET_HOURLY, changes.where(~needs_merge))
 
 
 def streamed_bars(warehouse: Warehouse) -> DataFrame:
     """The rows of the raw table that the stream has added."""
     accepted = warehouse.read_or_empty(ACCEPTED_CANDLES)
-    added = warehouse.read_or_empty(ASSET_HOURLY).join(accepted, _VERSION_KEY, "left_semi")
+    added = warehouse.read_or_empty(ASSET_HOURLY).join(accepted, [*BAR_KEY, _LOAD], "left_semi")
     return added.select(*ASSET_HOURLY.columns)
 
 
-def _write_differences(winners: DataFrame, written: DataFrame, warehouse: Warehouse) -> None:
-    """Append the missing bars. Partitions are rewritten only if a written bar was overtaken."""
-    values = F.struct("coin", "close_time_utc", *ASSET_MEASURES)
-    old = written.select(*BAR_KEY, values.alias("old"), F.struct(*_VERSION_KEY).alias("replaces"))
-    changes = winners.join(old, BAR_KEY, "left").where(~values.eqNullSafe(F.col("old")))
-    changes = materialize(changes.select(*ASSET_HOURLY.columns, "replaces"), "changed-bars")
-    changed, overtaken = changes.agg(F.count("*"), F.count("replaces")).first()
-    if overtaken:
-        stored = warehouse.read_touched(ASSET_HOURLY, changes)
-        kept = stored.join(changes.select("replaces.*"), _VERSION_KEY, "left_anti")
-        warehouse.overwrite_partitions(ASSET_HOURLY, kept.unionByName(changes.drop("replaces")))
-    elif changed:
-        warehouse.append(ASSET_HOURLY, changes)
+def _weigh(candles: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The candles that were fetched later than any accepted copy, and what each one changes."""
+    first_day = candles.agg(to_local_date(F.min("open_time_local"))).first()[0]
+    fetch, values = F.struct(*FETCH_ORDER), F.struct("coin", "close_time_utc", *ASSET_MEASURES)
+    held = latest_fetched(accepted.where(opens_from(first_day))).select(
+        *BAR_KEY,
+        fetch.alias("held_fetch"),
+        values.alias("held_values"),
+        F.col(_LOAD).alias("replaces"),
+    )
+    is_new = F.col("replaces").isNull()
+    outcome = F.when(is_new, INSERTED).when(values != F.col("held_values"), UPDATED)
+    stamp = F.when(outcome.isNull(), F.col("replaces")).otherwise(F.col(_LOAD))
+    return (
+        candles.join(held, BAR_KEY, "left")
+        .where(is_new | (fetch > F.col("held_fetch")))
+        .withColumns({"outcome": outcome, _LOAD: stamp})
+    )
+
+
+def _merge(changes: DataFrame, warehouse: Warehouse) -> None:
+    """Write bars in place of the versions that they replace, and of any copy of themselves."""
+    removed = changes.select(*BAR_KEY, F.explode(F.array("replaces", _LOAD)).alias(_LOAD))
+    kept = warehouse.read_touched(ASSET_HOURLY, changes).join(removed, removed.columns, "left_anti")
+    warehouse.overwrite_partitions(ASSET_HOURLY, kept.unionByName(changes.select(*kept.columns)))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import hour_number
-from barloom.operators.conform import union_labelled
+from barloom.operators.conform import prefix_columns, union_labelled
 from barloom.operators.pairing import PAIR, skip_unpaired_markets, with_pairs
-from barloom.sources.tables import Partitioning, Table, doubles
+from barloom.sources.tables import Table, doubles
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming.runner import drain
 
 # Each batch owns a folder, so writing it again replaces it.
-_BY_BATCH = Partitioning("batch_id", "batch_id")
+_BY_BATCH = {"batch_id": "batch_id"}
 
 ARRIVALS = Table(
     "live",
@@ -27,7 +27,7 @@ ARRIVALS = Table(
     },
     spread_by=("hour",),
     sort_by=("side", "hour"),
-    partitioning=_BY_BATCH,
+    partition_by=_BY_BATCH,
 )
 
 PAIR_MATCHES = Table(
@@ -43,7 +43,7 @@ PAIR_MATCHES = Table(
         "batch_id": "bigint",
     },
     sort_by=(*PAIR, "equity_time"),
-    partitioning=_BY_BATCH,
+    partition_by=_BY_BATCH,
 )
 
 
@@ -83,12 +83,15 @@ def match_batch(
     """Store a batch of arrivals, and the matches whose later half it brought."""
     warehouse.overwrite_partitions(ARRIVALS, batch.withColumn("batch_id", F.lit(batch_id)))
     arrived = warehouse.read(ARRIVALS)
-    first, last = arrived.where(F.col("batch_id") == batch_id).agg(F.min("hour"), F.max("hour")).first()
-    in_reach = arrived.where(F.col("hour").between(first, last))
+    # At most 8,784 hours per year of history. Their range skips files, and their list skips rows.
+    hours = arrived.where(F.col("batch_id") == batch_id).select("hour").distinct()
+    in_range = F.col("hour").between(*hours.agg(F.min("hour"), F.max("hour")).first())
+    in_reach = arrived.where(in_range).join(F.broadcast(hours), "hour", "left_semi")
 
     def side(name: str) -> DataFrame:
-        own = [F.col(c).alias(f"{name}_{c}") for c in ("time", "open", "close", "batch_id")]
-        return in_reach.where(F.col("side") == name).select("symbol", "hour", f"{name}_volume", *own)
+        own = ["time", "open", "close", "batch_id"]
+        kept = ["symbol", "hour", f"{name}_volume", *own]
+        return prefix_columns(in_reach.where(F.col("side") == name).select(*kept), f"{name}_", own)
 
     matches = (
         with_pairs(side("equity"), symbol_pairs)

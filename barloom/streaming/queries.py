@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import to_local_date
 from barloom.models.periods import DAILY_BARS
+from barloom.operators.skew import across_cores
+from barloom.operators.versions import BAR_KEY
 from barloom.sources.candles import CANDLE_PAGES
 from barloom.sources.dataset import DEFAULT_RUN_TIME, Dataset
 from barloom.sources.tables import ASSET_HOURLY, EQUITY_HOURLY, Table
@@ -75,5 +77,5 @@ def _bar_stream(data: Dataset, table: Table) -> Iterator[DataFrame]:
     """The stream of a table's rows, once after each wave has landed."""
     folder = scratch_folder(data.spark, table.name)
     load_day = F.unix_date(to_local_date("load_datetime_local"))
-    for _ in land_in_waves(data.read(table), load_day, folder):
+    for _ in land_in_waves(across_cores(data.read(table), *BAR_KEY), load_day, folder):
         yield landed_bars(data.spark, table, str(folder))

@@ -24,7 +24,7 @@ def land_in_waves(
     cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
     wave_number = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
     staged = scratch_folder(rows.sparkSession, "waves") / "rows"
-    writer = rows.withColumn("wave", wave_number).hint("rebalance").write.partitionBy("wave")
+    writer = rows.withColumn("wave", wave_number).write.partitionBy("wave")
     writer.options(**JSON_WRITE_OPTIONS).format(file_format).save(str(staged))
 
     folder.make_folder()

@@ -6,12 +6,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.sources.tables import Partitioning, Table, ddl
+from barloom.sources.tables import Table, ddl
 from barloom.sources.warehouse import Warehouse
 from barloom.storage import materialize
 
 # For tables that must be rewritten symbol by symbol. Large buckets are written by many tasks.
-SYMBOL_BUCKETS = Partitioning("bucket", "pmod(xxhash64(symbol), 8)")
+SYMBOL_BUCKETS = {"bucket": "pmod(xxhash64(symbol), 8)"}
 
 
 def landed_bars(
@@ -67,7 +67,7 @@ class LiveTable:
         Each partition is stamped with the last batch merged into it. If a batch comes again,
         the partitions that have it already are skipped, so no row is counted twice.
         """
-        columns, folder = list(self.table.columns), self.table.partitioning.value()
+        columns, folder = list(self.table.columns), self.table.partition_label()
         news = materialize(self.summarize(batch).select(*columns), self.table.name)
         stored = warehouse.read_touched(self._stamped, news)
         done = stored.where(F.col("batch_id") >= batch_id).select(folder).distinct().collect()

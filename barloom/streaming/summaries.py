@@ -14,7 +14,7 @@ from barloom.operators.bars import merge_rollups, with_local_date
 from barloom.operators.intervals import merge_intervals
 from barloom.operators.versions import keep_greatest
 from barloom.settings import AVERAGE_WEEKS, MONEY_PLACES
-from barloom.sources.tables import Partitioning, Table, doubles
+from barloom.sources.tables import Table, doubles
 from barloom.streaming.runner import SYMBOL_BUCKETS, LiveTable
 
 # A market's feed counts as broken when two bars open further apart than this.
@@ -30,7 +30,7 @@ LIVE_DAILY_BARS = LiveTable(
         {**DAILY_BARS.columns, "opened": _RANK, "closed": _RANK},
         DAILY_BARS.spread_by,
         DAILY_BARS.sort_by,
-        DAILY_BARS.partitioning,
+        DAILY_BARS.partition_by,
     ),
     summarize=lambda bars: describe_days(daily_rollups(bars)),
     merge=lambda days: describe_days(merge_rollups(days, ["date_local"])),
@@ -61,7 +61,7 @@ LIVE_TURNOVER = LiveTable(
         },
         spread_by=("period",),
         sort_by=("coin", "window_start"),
-        partitioning=Partitioning("period", "floor(unix_seconds(window_start) / (182 * 86400))"),
+        partition_by={"period": "floor(unix_seconds(window_start) / (182 * 86400))"},
     ),
     summarize=_summarize_turnover,
     merge=_merge_turnover,
@@ -113,7 +113,7 @@ LIVE_AVERAGE_BOARD = LiveTable(
         },
         spread_by=("bucket",),
         sort_by=("symbol",),
-        partitioning=SYMBOL_BUCKETS,
+        partition_by=SYMBOL_BUCKETS,
     ),
     summarize=_summarize_board,
     merge=lambda rows: _board(rows.select("symbol", F.inline("weeks"))),
@@ -148,7 +148,7 @@ LIVE_FEED_RUNS = LiveTable(
         },
         spread_by=("bucket",),
         sort_by=("symbol", "first_open"),
-        partitioning=SYMBOL_BUCKETS,
+        partition_by=SYMBOL_BUCKETS,
     ),
     summarize=_summarize_runs,
     merge=_merge_runs,

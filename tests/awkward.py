@@ -73,11 +73,15 @@ def _asset_bars(chance: random.Random) -> list[dict]:
     rows = []
     for symbol, coin, opened in times:
         midnight = datetime.combine(wall_clock(opened), datetime.min.time())
-        waits = chance.sample([1.5, 2.5, 18.0001, 25.5, 26.5, 1000], chance.choice([1] * 20 + [2, 4]))
+        waits = chance.sample(
+            [1.5, 2.5, 18.0001, 25.5, 26.5, 1000], chance.choice([1] * 20 + [2, 4])
+        )
         measures = None
         for wait in waits:
             if measures is None or chance.random() < 0.6:
-                sizes = dict(volume=float(chance.randint(1, 4)), quote_volume=chance.uniform(1, 400))
+                sizes = dict(
+                    volume=float(chance.randint(1, 4)), quote_volume=chance.uniform(1, 400)
+                )
                 measures = _prices(chance, opened, symbol == "FLAT") | _spoiled(chance, sizes)
                 measures["trades"] = chance.choice([0, 1, 5, 80]) if symbol else 0
             row = builders.bar(
@@ -120,9 +124,12 @@ def _candle_pages(chance: random.Random) -> list[dict]:
     pages = [builders.page(n, bad, "ONLY BAD") for n, bad in enumerate([None, "", "{}", "[[1,2]]"])]
     for symbol in [*MARKETS, "NEW"]:
         starts = ["2016-12-31 20:00", "2024-11-02 20:00", "2025-07-21 12:00"]
-        for start in starts + [f"2025-07-{day} 00:00" for day in chance.choices(range(22, 31), k=9)]:
+        starts += [f"2025-07-{day} 00:00" for day in chance.choices(range(22, 31), k=9)]
+        for start in starts:
             hours = [*range(chance.randint(0, 40)), 0]
-            candles = [builders.candle(instant(start) + h * HOUR, chance.randint(10, 12)) for h in hours]
+            candles = [
+                builders.candle(instant(start) + h * HOUR, chance.randint(10, 12)) for h in hours
+            ]
             fetched = f"2025-07-{chance.randint(24, 31)} 18:15"
             pages.append(builders.page(len(pages), candles, symbol, fetched))
     return pages
@@ -145,7 +152,9 @@ def _downloads() -> list[dict]:
         ("NEW", "1h", None),
     ]
     return [
-        builders.download(n, payload, symbol, grain) for n, (symbol, grain, payload) in enumerate(landed)
+        builders.download(n, payload, symbol, grain) for n, (symbol, grain, payload) in enumerate(
+            landed
+        )
     ]
 
 
@@ -158,7 +167,9 @@ def _charts(chance: random.Random) -> list[dict]:
             for offset in chance.choice([[], [0, 0], [0, 60_000]] + [[0]] * 9)
         ]
 
-    charts = [builders.chart(0, {"prices": [], "market_caps": series(), "total_volumes": []}, "four")]
+    charts = [
+        builders.chart(0, {"prices": [], "market_caps": series(), "total_volumes": []}, "four")
+    ]
     for coin in ["one", "one", "two", "One", "three"]:
         lists = {name: series() for name in ("total_volumes", "prices", "market_caps")}
         charts.append(builders.chart(len(charts), lists, coin))

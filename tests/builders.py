@@ -76,7 +76,8 @@ def pair(asset="AAA", equity="EQ") -> dict:
 
 def candle(time, close=11.0) -> list:
     opened = epoch_ms(time)
-    return [opened, "10.0", "12.0", "9.0", close, "1.0", opened + 3_599_999, "10.0", 1, "0.5", "5.0", "0"]
+    closed = opened + 3_599_999
+    return [opened, "10.0", "12.0", "9.0", close, "1.0", closed, "10.0", 1, "0.5", "5.0", "0"]
 
 
 def page(page_id, payload, symbol="AAA", fetched="2025-07-30 17:30") -> dict:

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,9 +38,11 @@ def test_exponential_indicators_follow_their_recurrences(spark, data_dir):
     for symbol, days in wanted.items():
         closes = days["close"].to_numpy()
         for span in (12, 26, 200):
-            assert list(found[symbol][f"ema_{span}"]) == pytest.approx(smoothed(closes, 2 / (span + 1)))
+            assert list(found[symbol][f"ema_{span}"]) == pytest.approx(
+                smoothed(closes, 2 / (span + 1))
+            )
         gains, losses = (smoothed(np.diff(sign * closes).clip(0), 1 / 14) for sign in (1, -1))
-        strength = [100 * up / (up + down) if up + down else np.nan for up, down in zip(gains, losses, strict=True)]
+        strength = 100 * gains / np.where(gains + losses > 0, gains + losses, np.nan)
         assert list(found[symbol]["rsi_14"]) == pytest.approx([np.nan, *strength], nan_ok=True)
 
 
@@ -81,7 +82,10 @@ def least_huber_cost(x, y):
     def minimum(cost, low, high):
         for _ in range(70):
             third = (high - low) / 3
-            low, high = (low, high - third) if cost(low + third) < cost(high - third) else (low + third, high)
+            if cost(low + third) < cost(high - third):
+                high -= third
+            else:
+                low += third
         return cost(low)
 
     def at_slope(slope):
@@ -94,7 +98,9 @@ def least_huber_cost(x, y):
 def test_robust_beta_reaches_the_least_cost(spark, data_dir):
     found = queries.robust_pair_beta(spark, data_dir).toPandas().set_index(PAIR)
     pairs = series_of(data_dir, "pair_close_returns", PAIR, "previous_date.notna()")
-    wanted = {p: d for p, d in pairs.items() if len(d) >= 20 and d["asset_return_pct"].nunique() > 1}
+    wanted = {
+        p: d for p, d in pairs.items() if len(d) >= 20 and d["asset_return_pct"].nunique() > 1
+    }
     assert set(found.index) == set(wanted)
     for key, days in wanted.items():
         fit, (x, y) = found.loc[key], days[["asset_return_pct", "equity_return_pct"]].to_numpy().T
@@ -158,9 +164,9 @@ def test_return_quantiles_are_real_returns_near_their_rank(spark, data_dir):
 def test_active_markets_are_exact_while_they_fit_in_a_sketch(spark, data_dir):
     bars = expected(data_dir, "scan_table").to_pandas().query("trades > 0")
     wanted = [
-        (grain, period.start_time.date(), len(rows), rows["symbol"].nunique(), rows["coin"].nunique())
+        (grain, period.start_time.date(), len(rows), *rows[["symbol", "coin"]].nunique())
         for grain in ("day", "month", "year")
-        for period, rows in bars.groupby(pd.PeriodIndex(bars["open_time_local"], freq=grain[0].upper()))
+        for period, rows in bars.groupby(bars["open_time_local"].dt.to_period(grain[0].upper()))
     ]
     assert records(queries.approx_active_markets(spark, data_dir)) == sorted(wanted)
 

@@ -8,13 +8,14 @@ from barloom.models.pairs import PAIR_SESSION
 from barloom.sources.candles import CANDLE_PAGES
 from barloom.sources.downloads import EQUITY_DOWNLOADS
 from barloom.sources.tables import EQUITY_DAILY
-from tests.builders import candle, download, equity_csv, equity_day, page, records
+from tests.builders import RUN_TIME, candle, download, equity_csv, equity_day, page, records
 
 
 @pytest.fixture
 def run(warehouse):
     def run_command(*arguments):
-        main([*map(str, arguments), "--warehouse", str(warehouse.root), "--run-time", "2025-07-30 18:00"])
+        common = ["--warehouse", warehouse.root, "--run-time", RUN_TIME]
+        main([str(argument) for argument in (*arguments, *common)])
 
     return run_command
 
@@ -31,7 +32,9 @@ def test_new_warehouse_is_set_up_refreshed_and_queried(spark, run, land, warehou
     land(EQUITY_DOWNLOADS, download(1, equity_csv("2025-07-29")))
     run("import-table", "symbol_pairs", tmp_path / "pairs.csv")
     run("refresh")
-    assert records(warehouse.read(PAIR_SESSION), "asset_return_pct", "equity_return_pct") == [(20, 2)]
+    assert records(warehouse.read(PAIR_SESSION), "asset_return_pct", "equity_return_pct") == [
+        (20, 2)
+    ]
 
     output = str(tmp_path / "gaps")
     main(["query", "hourly_gaps", "--data", str(warehouse.root), "--output", output])

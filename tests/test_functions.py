@@ -51,7 +51,9 @@ def test_repeated_hour_takes_the_earlier_instant_and_skipped_hour_standard_time(
 
 
 def test_lookback_counts_from_the_local_date(zoned_spark):
-    cases = {instant("2025-07-30 18:00"): date(2023, 8, 1), instant("2025-07-30 23:30"): date(2023, 8, 1)}
+    cases = {
+        instant("2025-07-30 18:00"): date(2023, 8, 1), instant("2025-07-30 23:30"): date(2023, 8, 1)
+    }
     check(zoned_spark, clock.lookback_start("x"), "timestamp", cases)
 
 
@@ -80,7 +82,9 @@ def test_halves_go_away_from_zero_despite_float_noise(spark):
 def test_rounding_agrees_with_decimal_arithmetic(spark, values):
     exact = Context(prec=50, rounding=ROUND_HALF_UP)
     cases = {
-        value: float(exact.quantize(exact.quantize(Decimal(repr(value)), Decimal("1e-9")), Decimal("1e-4")))
+        value: float(
+            exact.quantize(exact.quantize(Decimal(repr(value)), Decimal("1e-9")), Decimal("1e-4"))
+        )
         for value in values
     }
     check(spark, numbers.round_half_away("x", 4), "double", cases)
@@ -171,7 +175,7 @@ def test_iso_dates_are_taken_as_written(zoned_spark):
 def test_csv_quotes_may_hold_commas_and_line_breaks(spark):
     cases = {
         "a,b\r\n\r\n1,\n  \n": [["a", "b"], ["1", ""]],
-        '﻿"a,1",b\n"x\ny",""': [["a,1", "b"], ["x\ny", ""]],
+        '\ufeff"a,1",b\n"x\ny",""': [["a,1", "b"], ["x\ny", ""]],
         'a,5" disk\nb,3" disk': [["a", '5" disk'], ["b", '3" disk']],
         "": [],
         None: None,

@@ -37,14 +37,20 @@ def test_gap_classifier_ranks_well_and_is_calibrated(spark, large_sample_dir):
 def test_gap_classifier_never_sees_the_held_out_gaps(spark, awkward_dir):
     gaps = pair_overnight_gap(spark, awkward_dir)
     gap = F.col("equity_gap_pct")
-    flipped = gaps.withColumn("equity_gap_pct", F.when(F.col("date_local") >= CUT, -gap).otherwise(gap))
-    first, second = (forecasts.classify_opening_gaps(g, CUT) for g in (gaps, flipped.repartition(3)))
+    flipped = gaps.withColumn(
+        "equity_gap_pct", F.when(F.col("date_local") >= CUT, -gap).otherwise(gap)
+    )
+    first, second = (
+        forecasts.classify_opening_gaps(g, CUT) for g in (gaps, flipped.repartition(3))
+    )
     assert records(first.drop("opened_up")) == records(second.drop("opened_up"))
 
 
 def test_gap_classifier_is_undecided_without_both_outcomes(spark, awkward_dir):
     always_up = pair_overnight_gap(spark, awkward_dir).withColumn("equity_gap_pct", F.lit(1.0))
-    assert set(records(forecasts.classify_opening_gaps(always_up, CUT), "probability_up")) == {(0.5,)}
+    assert set(records(forecasts.classify_opening_gaps(always_up, CUT), "probability_up")) == {
+        (0.5,)
+    }
 
 
 def test_volatility_forecast_beats_a_line_on_the_day_before(spark, large_sample_dir):
@@ -67,14 +73,16 @@ def test_volatility_forecast_uses_nothing_from_its_own_day_or_later(spark, awkwa
     day, volatility = date(2025, 7, 10), realized_volatility(spark, awkward_dir)
     shock = F.when(F.col("date_local") >= day, 9).otherwise(1)
     first, second = (
-        forecasts.forecast_volatility(rows, CUT).where(F.col("date_local") <= day).drop("actual_vol")
+        forecasts.forecast_volatility(rows, CUT).where(F.col("date_local") <= day).drop(
+            "actual_vol"
+        )
         for rows in (volatility, volatility.withColumn("daily_vol", F.col("daily_vol") * shock))
     )
     assert records(first) == records(second) != []
 
 
 def test_volatility_forecast_repeats_the_day_before_without_training(spark, awkward_dir):
-    found = queries.volatility_forecast(spark, awkward_dir, holdout_from=date(2000, 1, 1)).toPandas()
+    found = queries.volatility_forecast(spark, awkward_dir, date(2000, 1, 1)).toPandas()
     assert len(found) and found["forecast_vol"].equals(found["previous_vol"])
 
 
@@ -88,7 +96,9 @@ def assert_good_regimes(days: pd.DataFrame):
     assert list(centres.index) == [0, 1, 2, 3] and centres["move_pct"].is_monotonic_increasing
     nearest = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == days["regime"]).mean() >= 0.995
-    assert scatter(days["regime"]) <= scatter(pd.qcut(days["move_pct"].rank(method="first"), 4, False))
+    assert scatter(days["regime"]) <= scatter(
+        pd.qcut(days["move_pct"].rank(method="first"), 4, False)
+    )
 
 
 def test_regimes_are_tight_and_the_same_for_any_partitioning(spark, data_dir):
@@ -129,7 +139,9 @@ def test_planted_factors_are_found_despite_missing_days(spark):
     exposures = np.column_stack([noise.uniform(1, 3, 40), np.resize([1.0, -1.0], 40)])
     changes = exposures @ planted.T + noise.normal(size=(40, 300)) * 0.3
     days = [
-        equity_day(date(2024, 1, 1) + timedelta(days=day), f"{n:02}", open=100.0, close=100 + change)
+        equity_day(
+            date(2024, 1, 1) + timedelta(days=day), f"{n:02}", open=100.0, close=100 + change
+        )
         for (n, day), change in np.ndenumerate(changes)
         if noise.random() < 0.6
     ]
@@ -140,7 +152,9 @@ def test_planted_factors_are_found_despite_missing_days(spark):
     assert found.groupby("kind")["symbol"].nunique().to_dict() == {"asset": 30, "equity": 10}
     assert found["explained_share"].min() > 0.8
     loadings = found.pivot(index="symbol", columns="factor", values="exposure")
-    values = model.factor_returns.toPandas().pivot(index="date_local", columns="factor", values="value")
+    values = model.factor_returns.toPandas().pivot(
+        index="date_local", columns="factor", values="value"
+    )
     assert np.corrcoef(values[1], planted[:, 0])[0, 1] > 0.95
     assert np.corrcoef(loadings[1], exposures[:, 0])[0, 1] > 0.9
     assert abs(np.corrcoef(loadings[2], exposures[:, 1])[0, 1]) > 0.95
@@ -163,7 +177,9 @@ def test_planted_oddities_score_highest_in_large_and_small_markets_alike(spark):
             taker_buy_base=volume * noise.normal(0.5, 0.05),
         )
 
-    rows = [ordinary(hour, *market) for market in [("BIG", 1e6), ("TINY", 1e-3)] for hour in range(600)]
+    rows = [
+        ordinary(hour, *market) for market in [("BIG", 1e6), ("TINY", 1e-3)] for hour in range(600)
+    ]
     rows[0] |= {"close": 100.0}
     rows[600] |= {"taker_buy_base": rows[600]["volume"] * 1.5}
     # Volume and trade count are each within the usual range here; only together are they odd.
@@ -174,5 +190,7 @@ def test_planted_oddities_score_highest_in_large_and_small_markets_alike(spark):
     assert len(scores) == len(rows) and np.isfinite(scores["score"]).all()
     assert 1.5 < scores["score"].median() < 3
     oddest = scores.nlargest(3, "score")
-    assert set(oddest["main_feature"].replace("trades", "volume")) == {"price_move", "buyer_share", "volume"}
+    assert set(oddest["main_feature"].replace("trades", "volume")) == {
+        "price_move", "buyer_share", "volume"
+    }
     assert oddest["score"].min() > 1.5 * scores["score"].nlargest(4).min()

@@ -40,7 +40,9 @@ def test_first_load_reports_its_rows_and_a_second_writes_nothing(land, landing,
         "raw.asset_hourly", 2, datetime(2017, 1, 1), datetime(2025, 7, 30, 17), 2
     )
     files = sorted(warehouse.read(ASSET_HOURLY).inputFiles())
-    assert load_candles(landing, warehouse, RUN_TIME) == LoadReport("raw.asset_hourly", 0, None, None, 2)
+    assert load_candles(landing, warehouse, RUN_TIME) == LoadReport(
+        "raw.asset_hourly", 0, None, None, 2
+    )
     assert sorted(warehouse.read(ASSET_HOURLY).inputFiles()) == files
 
 
@@ -68,7 +70,9 @@ def test_latest_fetch_then_page_then_place_wins(land, landing, warehouse):
 
 
 @pytest.mark.parametrize(("closed_only", "stored_close"), [(True, 2.0), (False, 1.0)])
-def test_forming_candle_waits_for_its_final_values(land, landing, warehouse, closed_only, stored_close):
+def test_forming_candle_waits_for_its_final_values(
+    land, landing, warehouse, closed_only, stored_close
+):
     for page_id, fetched in enumerate(["2025-07-30 10:59:59.999", "2025-07-30 11:00"], start=1):
         land(CANDLE_PAGES, page(page_id, [candle("2025-07-30 10:00", page_id)], fetched=fetched))
         load_candles(landing, warehouse, RUN_TIME, closed_only)
@@ -80,14 +84,15 @@ def test_unreadable_table_fails_the_load_instead_of_starting_over(land, store, l
     land(CANDLE_PAGES, page(1, [candle("2025-07-29 10:00")]))
     location = warehouse.location(ASSET_HOURLY)
     # A made-up file that is not Parquet.
-    (Path(location) / "year=2025" / "damaged.parquet").write_text("not a table at all")
+    Path(location, "year=2025/month=7/damaged.parquet").write_text("not a table at all")
     with pytest.raises(Exception, match="damaged.parquet"):
         load_candles(landing, warehouse, RUN_TIME)
     assert warehouse.location(ASSET_HOURLY) == location
 
 
 def test_failed_or_empty_download_never_erases_an_equity(land, store, landing, warehouse):
-    store(EQUITY_DAILY, *[equity_day("2024-01-02", symbol) for symbol in ("BAD", "EMPTY", "OK", "QUIET")])
+    symbols = ("BAD", "EMPTY", "OK", "QUIET")
+    store(EQUITY_DAILY, *[equity_day("2024-01-02", symbol) for symbol in symbols])
     land(
         EQUITY_DOWNLOADS,
         download(1, "<html>", "BAD"),
@@ -106,7 +111,9 @@ def test_failed_or_empty_download_never_erases_an_equity(land, store, landing, w
     once = warehouse.read(EQUITY_DAILY)
     reload_equities(landing, warehouse, RUN_TIME)
     assert_same_rows(warehouse.read(EQUITY_DAILY), once)
-    assert records(warehouse.read(quarantine_table(EQUITY_DOWNLOADS)), "download_id") == [(1,), (4,)]
+    assert records(warehouse.read(quarantine_table(EQUITY_DOWNLOADS)), "download_id") == [
+        (1,), (4,)
+    ]
 
 
 def test_old_history_is_rescaled_after_a_split_and_only_once(land, store, landing, warehouse):
@@ -143,7 +150,8 @@ def test_compaction_counts_what_it_removes(store, warehouse):
 def test_corrections_reach_behind_the_mark_once(land, store, landing, warehouse):
     hole, changed, same, newer = (f"2025-07-01 {hour}:00" for hour in (10, 11, 12, 13))
     store(ASSET_HOURLY, bar(changed), bar(same, close=None), bar(newer, loaded="2025-07-30 17:30"))
-    land(CANDLE_PAGES, page(1, [candle(hole, 1), candle(changed, 2), candle(same, None), candle(newer, 3)]))
+    candles = [candle(hole, 1), candle(changed, 2), candle(same, None), candle(newer, 3)]
+    land(CANDLE_PAGES, page(1, candles))
     changes = upkeep.merge_corrected_candles(landing, warehouse, RUN_TIME)
     assert records(changes, "close", "outcome") == [(1.0, "inserted"), (2.0, "updated")]
     assert upkeep.merge_corrected_candles(landing, warehouse, RUN_TIME).isEmpty()
@@ -151,9 +159,12 @@ def test_corrections_reach_behind_the_mark_once(land, store, landing, warehouse)
 
 
 def test_partial_update_equals_a_full_rebuild_however_often_it_runs(spark, warehouse):
-    old = [bar("2023-05-01 10:00", loaded="2023-05-02"), bar("2025-06-01 10:00", loaded="2025-06-02")]
+    old = [
+        bar("2023-05-01 10:00", loaded="2023-05-02"), bar("2025-06-01 10:00", loaded="2025-06-02")
+    ]
     hourly = frame(spark, ASSET_HOURLY, [*old, bar("2025-06-01 11:00"), bar("2025-07-02 10:00")])
-    first_files = warehouse.replace(DAILY_BARS, daily_bars(frame(spark, ASSET_HOURLY, old))).inputFiles()
+    first_mart = warehouse.replace(DAILY_BARS, daily_bars(frame(spark, ASSET_HOURLY, old)))
+    first_files = first_mart.inputFiles()
     for _ in range(2):
         assert upkeep.update_daily_bars(hourly, warehouse, datetime(2025, 7, 1)).count() == 2
         assert_same_rows(warehouse.read(DAILY_BARS), daily_bars(hourly))

@@ -58,7 +58,9 @@ def test_days_of_a_clock_change_have_23_and_25_bars(zoned_spark):
     days = {"2024-03-10": 23, "2024-11-03": 25}
     hourly = [bar(instant(day) + n * HOUR) for day, hours in days.items() for n in range(hours)]
     daily = periods.daily_bars(frame(zoned_spark, ASSET_HOURLY, hourly))
-    assert records(daily, "date_local", "trades") == [(date(2024, 3, 10), 23), (date(2024, 11, 3), 25)]
+    assert records(daily, "date_local", "trades") == [
+        (date(2024, 3, 10), 23), (date(2024, 11, 3), 25)
+    ]
 
 
 def test_newest_version_gives_open_and_close_while_every_row_adds_volume(spark):
@@ -80,7 +82,9 @@ def test_half_past_equity_bar_matches_only_by_clock_hour(spark):
     )
     assert pairs.pair_hourly(*inputs).isEmpty()
     aligned = pairs.pair_hourly(*inputs, align="hour")
-    assert records(aligned, "open_time_local", "asset_close") == [(datetime(2024, 1, 2, 9, 30), 1.0)]
+    assert records(aligned, "open_time_local", "asset_close") == [
+        (datetime(2024, 1, 2, 9, 30), 1.0)
+    ]
     with pytest.raises(ValueError, match="align"):
         pairs.pair_hourly(*inputs, align="nearest")
 

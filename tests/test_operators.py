@@ -73,7 +73,9 @@ def test_present_hours_cover_exactly_the_hours_with_rows(spark):
 
 def test_running_sums_carry_across_chunks_and_include_ties(spark):
     chance = random.Random(2)
-    rows = [(chance.choice("ab"), chance.randint(-50, 50), chance.randint(1, 9)) for _ in range(200)]
+    rows = [
+        (chance.choice("ab"), chance.randint(-50, 50), chance.randint(1, 9)) for _ in range(200)
+    ]
     summed = chunked.running_sums(
         frame(spark, {"key": "string", "at": "bigint", "value": "bigint"}, rows),
         ["key"],
@@ -82,7 +84,8 @@ def test_running_sums_carry_across_chunks_and_include_ties(spark):
         {"total": F.col("value")},
     )
     assert records(summed) == sorted(
-        (key, at, value, sum(v for k, a, v in rows if k == key and a <= at)) for key, at, value in rows
+        (key, at, value, sum(v for k, a, v in rows if k == key and a <= at))
+        for key, at, value in rows
     )
 
 
@@ -101,23 +104,28 @@ def test_asof_lookup_finds_the_last_strictly_earlier_event_however_old(spark):
         "asked",
         "at",
     )
-    assert records(found) == sorted(
-        (key, asked, *max((e[1:] for e in events if e[0] == key and e[1] < asked), default=(None,) * 2))
-        for key, asked in probes
-    )
+
+    def last_event(key, asked):
+        return max(
+            ((at, v) for k, at, v in events if k == key and at < asked), default=(None, None)
+        )
+
+    assert records(found) == sorted((*probe, *last_event(*probe)) for probe in probes)
 
 
 @pytest.mark.parametrize("chunk_length", [1, 9, 40, 1000])
 def test_surrounding_values_ignore_chunk_borders(spark, chunk_length):
     places = sorted(random.Random(4).sample(range(300), 120))
-    rows = frame(spark, {"key": "string", "at": "bigint"}, [("a", at) for at in places] + [("b", 5)])
+    rows = frame(
+        spark, {"key": "string", "at": "bigint"}, [("a", at) for at in places] + [("b", 5)]
+    )
     found = chunked.with_surrounding_values(
         rows, ["key"], "at", F.floor(F.col("at") / chunk_length), "at", reach=3
     )
-    assert records(found, "key", "at", F.sort_array("surrounding")) == [
-        *[("a", at, places[max(n - 3, 0) : n] + places[n + 1 : n + 4]) for n, at in enumerate(places)],
-        ("b", 5, []),
+    wanted = [
+        ("a", at, places[max(n - 3, 0) : n] + places[n + 1 : n + 4]) for n, at in enumerate(places)
     ]
+    assert records(found, "key", "at", F.sort_array("surrounding")) == [*wanted, ("b", 5, [])]
 
 
 @pytest.mark.parametrize("values_per_task", [1000, 10**6])
@@ -154,7 +162,9 @@ def test_components_join_long_chains_and_hubs(spark):
     for left, right in edges:
         joined = components[left] | components[right] | {left, right}
         components.update(dict.fromkeys(joined, joined))
-    found = connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, edges + [(9999, 9999)]))
+    found = connected_components(
+        frame(spark, {"a": "bigint", "b": "bigint"}, edges + [(9999, 9999)])
+    )
     assert records(found) == sorted((n, min(c)) for n, c in components.items() if n != min(c))
 
 

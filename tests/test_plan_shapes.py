@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from barloom.analytics.indicators import realized_volatility
 from barloom.analytics.pair_returns import pair_asof_prices
 from barloom.analytics.rankings import top_daily_movers
 from barloom.models import market_cap, moving_average, pairs, periods, staging
+from barloom.operators.versions import settled_bars
 from barloom.quality.bars import price_spikes
 from barloom.sources.candles import CANDLE_PAGES, scan_candle_range
 from barloom.sources.charts import CHART_PAGES, decode_market_chart
@@ -70,6 +72,14 @@ def test_unused_columns_are_not_read(data, plan_of):
     assert scanned_columns(plan_of(realized_volatility(data.asset_hourly))) == needed | {"open"}
 
 
+def test_copies_of_a_bar_collapse_before_the_shuffle(data, plan_of):
+    for rows in (
+        realized_volatility(data.asset_hourly), settled_bars(data.equity_daily, "date_local")
+    ):
+        plan = plan_of(rows)
+        assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
+
+
 def test_top_movers_are_cut_before_the_shuffle(data, plan_of):
     plan = plan_of(top_daily_movers(periods.daily_bars(data.asset_hourly)))
     assert steps(plan, "WindowGroupLimit") == 2
@@ -88,7 +98,9 @@ def test_filters_do_not_make_a_payload_parse_twice(data, plan_of, feed, decode,
     assert plan_of(decode(feed.parse(data.read(feed)))).count(first_step) == 1
 
 
-def test_upsert_reads_only_the_touched_years(spark, store, warehouse, plan_of):
-    store(ASSET_HOURLY, bar("2023-06-01"), bar("2024-06-01"))
-    touched = warehouse.read_touched(ASSET_HOURLY, frame(spark, ASSET_HOURLY, [bar("2024-12-31 23:00")]))
-    assert re.search(r"PartitionFilters: .*year#\d+L = 2024", plan_of(touched))
+def test_untouched_months_are_never_opened(spark, store, warehouse):
+    store(ASSET_HOURLY, bar("2023-12-01"), bar("2024-11-01"), bar("2024-12-01"))
+    # A made-up file that would fail any scan that opened it.
+    Path(warehouse.location(ASSET_HOURLY), "year=2024/month=11/trap.parquet").write_text("no table")
+    changes = frame(spark, ASSET_HOURLY, [bar("2024-12-31 23:00")])
+    assert warehouse.read_touched(ASSET_HOURLY, changes).count() == 1

@@ -21,7 +21,9 @@ STEPS = ("load_candles", "reload_equities", "build_models")
     ("failing", "calls"),
     [("load_candles", [3, 0, 0]), ("reload_equities", [1, 3, 0]), ("build_models", [1, 1, 2])],
 )
-def test_step_that_fails_for_good_stops_the_refresh(monkeypatch, landing, warehouse, failing, calls):
+def test_step_that_fails_for_good_stops_the_refresh(
+    monkeypatch, landing, warehouse, failing, calls
+):
     steps = [Mock(side_effect=OSError("down") if name == failing else None) for name in STEPS]
     for name, step in zip(STEPS, steps, strict=True):
         monkeypatch.setattr(refresh, name, step)

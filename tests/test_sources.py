@@ -80,7 +80,8 @@ def test_one_flaw_makes_a_whole_page_bad(spark):
     text = json.dumps([GOOD_CANDLE])
     payloads = [
         *[None, "", "null", "<html></html>", '{"code": -1}', "[null]", "[1]", '[""]', '"[]"'],
-        *[text[:-1], text + "]", text + text, f"{text},{text}", text + " x", text.replace('"', "'")],
+        *[text[:-1], text + "]", text + text, f"{text},{text}", text + " x"],
+        text.replace('"', "'"),
         [GOOD_CANDLE, GOOD_CANDLE[:-1]],
         [GOOD_CANDLE, [*GOOD_CANDLE, 0]],
         *[spoiled_page(1, value) for value in ("n/a", "", "NaN", float("inf"), "1e999", True, [1])],
@@ -100,7 +101,8 @@ def test_download_headers_may_come_in_any_case_order_and_depth(zoned_spark):
         download(2, 'VOLUME,Adj Close,LOW,DATE,HIGH,OPEN,CLOSE\n"5",x,3,2024-01-02 00:00:00,2,1,'),
     ]
     lines = downloads.decode_downloads(parse(zoned_spark, EQUITY_DOWNLOADS, landed))
-    assert records(lines, "line_no", "date_local", "open_time_local", "open", "close", "volume") == [
+    shown = ("line_no", "date_local", "open_time_local", "open", "close", "volume")
+    assert records(lines, *shown) == [
         (1, date(2024, 1, 2), None, 1.0, None, 5),
         (1, date(2024, 1, 2), datetime(2024, 1, 2, 21, 30), 1.0, 4.0, 5),
     ]
@@ -108,10 +110,9 @@ def test_download_headers_may_come_in_any_case_order_and_depth(zoned_spark):
 
 def test_one_flaw_makes_a_whole_download_bad(spark):
     good = equity_csv("2024-01-02")
-    flawed_lines = [
-        *[f"2024-01-03,{cells}" for cells in ("1,2,3", "1,2,3,4,5,6", "n/a,2,3,4,5", "1,2,3,inf,5")],
-        *["2024-01-03,1,2,3,4,", "2024-01-03,1,2,3,4,5.5", "2024-02-30,1,2,3,4,5", ",1,2,3,4,5"],
-    ]
+    flawed_cells = ["1,2,3", "1,2,3,4,5,6", "n/a,2,3,4,5", "1,2,3,inf,5", "1,2,3,4,", "1,2,3,4,5.5"]
+    flawed_lines = [f"2024-01-03,{cells}" for cells in flawed_cells]
+    flawed_lines += ["2024-02-30,1,2,3,4,5", ",1,2,3,4,5"]
     payloads = [None, "", "<html>\n</html>", good.replace("Low", "Lo"), "Date,Open"]
     payloads += [f"{good}\n{line}" for line in flawed_lines]
     landed = [download(n, payload) for n, payload in enumerate(payloads)]
@@ -146,12 +147,15 @@ def test_one_flaw_makes_a_whole_chart_bad(spark):
     points = [[1], [1, 2, 3], [None, 1], [1.5, 1], [1, "2"], ["1", 2], [1e300, 1], None, 1, {}]
     payloads = [None, "", "[]", f"[{text}]", text[:-1], text + "}", text.replace("110", "1e999")]
     payloads += [{**GOOD_CHART, "market_caps": value} for value in (None, 1, "[]", {})]
-    payloads += [{**GOOD_CHART, name: [[1, 1], bad, [2, 2]]} for name in GOOD_CHART for bad in points]
+    payloads += [
+        {**GOOD_CHART, name: [[1, 1], bad, [2, 2]]} for name in GOOD_CHART for bad in points
+    ]
     assert_all_bad(parse(spark, CHART_PAGES, [chart(n, p) for n, p in enumerate(payloads)]))
 
 
 def test_responses_survive_the_landing_folder_exactly(spark, landing):
-    landed = [page(1, 'a\r\n"b"\\ –  ', fetched="2025-07-30 17:30:00.000001"), page(2, None), page(3, "")]
+    fussy = page(1, 'a\r\n"b"\\ é \u2028', fetched="2025-07-30 17:30:00.000001")
+    landed = [fussy, page(2, None), page(3, "")]
     pages = frame(spark, CANDLE_PAGES, landed)
     landing.deliver(CANDLE_PAGES, pages)
     assert_same_rows(landing.read(CANDLE_PAGES), pages)

@@ -10,7 +10,18 @@ from barloom.streaming import summaries
 from barloom.streaming.candle_load import follow_candle_pages
 from barloom.streaming.pair_matches import PAIR_MATCHES, follow_pairs
 from barloom.streaming.runner import landed_bars
-from tests.builders import HOUR, RUN_TIME, bar, candle, equity_hour, frame, instant, page, pair, records
+from tests.builders import (
+    HOUR,
+    RUN_TIME,
+    bar,
+    candle,
+    equity_hour,
+    frame,
+    instant,
+    page,
+    pair,
+    records,
+)
 from tests.compare import assert_same_rows
 
 
@@ -39,10 +50,11 @@ def stop_after_writing(monkeypatch, warehouse):
 
             return write_then_die
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             for name in ("append", "overwrite_partitions"):
                 patch.setattr(warehouse, name, dying(getattr(warehouse, name)))
-            job()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job()
 
     return run
 

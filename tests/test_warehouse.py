@@ -16,7 +16,9 @@ from tests.builders import HOUR, bar, frame, instant, records
 
 @pytest.fixture
 def two_years(spark, warehouse):
-    rows = [bar("2023-06-01", close=1.0), bar("2024-06-01", close=2.0), bar("2024-06-02", close=3.0)]
+    rows = [
+        bar("2023-06-01", close=1.0), bar("2024-06-01", close=2.0), bar("2024-06-02", close=3.0)
+    ]
     return warehouse.replace(ASSET_HOURLY, frame(spark, ASSET_HOURLY, rows))
 
 
@@ -54,12 +56,16 @@ def test_write_that_stops_leaves_the_table_as_it_was(warehouse, two_years, write
     assert closes(warehouse) == []
 
 
-def test_upsert_rewrites_only_the_touched_partitions(spark, warehouse, two_years):
-    changes = frame(spark, ASSET_HOURLY, [bar("2024-06-01", close=5.0), bar("2025-06-01", close=6.0)])
-    warehouse.upsert(ASSET_HOURLY, changes, BAR_KEY)
+def test_upsert_rewrites_only_the_partitions_with_an_update(spark, warehouse, two_years):
+    changes = [
+        bar("2024-06-01", close=5.0, outcome="updated"),
+        bar("2023-06-09", close=6.0, outcome="inserted"),
+    ]
+    columns = {**ASSET_HOURLY.columns, "outcome": "string"}
+    warehouse.upsert(ASSET_HOURLY, frame(spark, columns, changes), BAR_KEY)
     assert closes(warehouse) == [1.0, 3.0, 5.0, 6.0]
     untouched = set(two_years.inputFiles()) & set(warehouse.read(ASSET_HOURLY).inputFiles())
-    assert {Path(file).parent.name for file in untouched} == {"year=2023"}
+    assert {Path(file).parts[-3:-1] for file in untouched} == {("year=2023", "month=6")}
 
 
 def test_files_are_in_time_order_within_each_symbol(spark, warehouse):
