@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import enclosing_periods, hour_number, hour_start, to_local_date
 from barloom.functions.numbers import all_positive, percent_change
 from barloom.operators.median import group_with_median
-from barloom.operators.skew import splittable
+from barloom.operators.skew import join_aggregate
 from barloom.operators.versions import current_bars, priced_bars
 from barloom.sources.tables import Table
 from barloom.storage import materialize
@@ -19,6 +19,7 @@ ACTIVITY_SKETCHES = Table(
     "marts",
     "daily_activity_sketches",
     {"date_local": "date", "row_count": "bigint", "markets": "binary", "coins": "binary"},
+    spread_by=("date_local",),
     sort_by=("date_local",),
 )
 
@@ -86,7 +87,7 @@ def coin_market_share(asset_hourly: DataFrame) -> DataFrame:
 
     premium = F.col("close") / F.col("median_close")
     markets = (
-        bars.join(splittable(consensus), instant, "left")
+        join_aggregate(bars, consensus, instant, "left")
         .groupBy(*month, "symbol")
         .agg(
             F.sum("quote_volume").alias("quote_volume"),
@@ -96,7 +97,7 @@ def coin_market_share(asset_hourly: DataFrame) -> DataFrame:
         )
     )
     coins = bars.groupBy(*month).agg(F.sum("quote_volume").alias("coin_volume"))
-    return markets.join(splittable(coins), month).select(
+    return join_aggregate(markets, coins, month).select(
         *month,
         "symbol",
         "quote_volume",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.operators.chunked import running_sums
-from barloom.operators.skew import splittable
+from barloom.operators.skew import join_aggregate
 from barloom.operators.windows import value_days_away
 from barloom.storage import materialize
 
@@ -46,7 +46,7 @@ def market_cap_ranking(reported: DataFrame) -> DataFrame:
     band = F.floor(F.log2(cap) * _CHUNKS_PER_DOUBLING)
     counted = running_sums(caps, ["date_local"], "market_cap_usd", band, {"no_larger": F.lit(1)})
     return (
-        counted.join(splittable(days), "date_local")
+        join_aggregate(counted, days, ["date_local"])
         .select(
             *caps.columns,
             (F.col("coins") - F.col("no_larger") + 1).alias("cap_rank"),

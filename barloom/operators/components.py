@@ -8,7 +8,7 @@ are reduced by ``min`` and never collected, so a hub is no larger a task than an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.skew import splittable
+from barloom.operators.skew import join_aggregate
 from barloom.storage import materialize
 
 
@@ -30,13 +30,13 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return splittable(links.groupBy("node").agg(F.min("root").alias("least")))
+    return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its root, at that root's least neighbour."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select(
+    return join_aggregate(links, onward, ["root"], "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
@@ -44,7 +44,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all its other roots, at its least root."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_least_roots(links), "node")
+    joined = join_aggregate(links, _least_roots(links), ["node"])
     return _distinct_links(joined.select(moved.alias("node"), F.col("least").alias("root")))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import to_local_date
-from barloom.operators.skew import splittable
+from barloom.operators.skew import join_aggregate
 
 PAIR = ["asset_symbol", "equity_symbol"]
 
@@ -48,8 +48,11 @@ def skip_unpaired_markets(
 
 def join_on_date(equity: DataFrame, asset: DataFrame, symbol_pairs: DataFrame) -> DataFrame:
     """Match the rows of each pair by local date. Weekends and holidays drop out."""
-    asset_days = splittable(asset.withColumnRenamed("symbol", "asset_symbol"))
-    return with_pairs(equity, symbol_pairs).join(asset_days, ["asset_symbol", "date_local"])
+    return join_aggregate(
+        with_pairs(equity, symbol_pairs),
+        asset.withColumnRenamed("symbol", "asset_symbol"),
+        ["asset_symbol", "date_local"],
+    )
 
 
 def join_on_bar_time(

@@ -1,17 +1,22 @@
 """Keep work from piling up in a few tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for a join with rows that may crowd into a few keys.
+def join_aggregate(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may crowd into a few keys with an aggregate that has one row per key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from
     a shuffle. An aggregate that is partitioned by the join key already would be fused with the
-    join instead. Redistributing its one row per key undoes that, and still lets Spark broadcast
-    it if it turns out small.
+    join instead. Partitioning it by another hash undoes that, and still lets Spark broadcast it
+    if it turns out small.
     """
-    return lookup.hint("rebalance")
+    return rows.join(per_key.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def across_cores(scan: DataFrame, *by: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import HOUR_MS, epoch_ms_to_local, instant_at, instant_to_local
 from barloom.operators.conform import stamp_load_time
-from barloom.operators.skew import splittable
+from barloom.operators.skew import join_aggregate
 from barloom.plans.reports import LoadReport, report_load
 from barloom.settings import CANDLES_PER_REQUEST, HISTORY_START
 from barloom.sources.candles import CANDLE_PAGES, latest_fetched, scan_candle_range
@@ -88,7 +88,7 @@ def candles_past_marks(
 ) -> DataFrame:
     """The latest copy of each candle from its symbol's mark up to ``run_time``, stamped with it."""
     candles = latest_fetched(scan_candle_range(parsed_pages, None, run_time, closed_only))
-    marked = candles.join(splittable(marks.select("symbol", "resume_ms")), "symbol", "left")
+    marked = join_aggregate(candles, marks.select("symbol", "resume_ms"), ["symbol"], "left")
     resume = F.coalesce(F.timestamp_millis("resume_ms"), instant_at(HISTORY_START))
     new = marked.where(F.col("open_time_utc") >= resume).drop("resume_ms")
     return stamp_load_time(new, run_time)

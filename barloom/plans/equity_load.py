@@ -15,7 +15,7 @@ from barloom.functions.numbers import all_positive
 from barloom.operators.bars import OHLCV, PRICES, with_local_date
 from barloom.operators.conform import stamp_load_time, union_labelled
 from barloom.operators.median import group_with_median
-from barloom.operators.skew import splittable
+from barloom.operators.skew import join_aggregate
 from barloom.operators.versions import BAR_KEY, settled_bars
 from barloom.sources.downloads import (
     DAILY,
@@ -102,7 +102,7 @@ def splice_history(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
         .join(group_with_median(ratios, ["symbol"], "ratio", "factor"), "symbol", "left")
     )
     older = (
-        stored.join(splittable(splices), "symbol", "left")
+        join_aggregate(stored, splices, ["symbol"], "left")
         .where(F.col("fresh_from").isNull() | (F.col("open_time_utc") < F.col("fresh_from")))
         .withColumns({name: F.col(name) * F.coalesce("factor", F.lit(1.0)) for name in PRICES})
     )

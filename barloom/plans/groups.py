@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barloom.operators.components import connected_components
 from barloom.operators.conform import union_labelled
 from barloom.operators.pairing import PAIR
-from barloom.operators.skew import splittable
+from barloom.operators.skew import join_aggregate
 
 
 def refresh_groups(symbol_pairs: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def refresh_groups(symbol_pairs: DataFrame) -> DataFrame:
     pairs = symbol_pairs.select(*PAIR).dropna()
     anchors = pairs.groupBy("equity_symbol").agg(F.min("asset_symbol").alias("node"))
     roots = connected_components(
-        pairs.join(splittable(anchors), "equity_symbol").select("asset_symbol", "node")
+        join_aggregate(pairs, anchors, ["equity_symbol"]).select("asset_symbol", "node")
     )
     assets = pairs.select(F.col("asset_symbol").alias("symbol")).distinct()
     instruments = union_labelled(
@@ -35,5 +35,5 @@ def refresh_groups(symbol_pairs: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "asset").alias("assets"),
         F.count_if(F.col("kind") == "equity").alias("equities"),
     )
-    sized = members.join(splittable(sizes), "group_name")
+    sized = join_aggregate(members, sizes, ["group_name"])
     return sized.select(*members.columns, "assets", "equities")

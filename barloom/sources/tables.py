@@ -19,6 +19,11 @@ def doubles(names: Iterable[str], prefix: str = "") -> dict[str, str]:
     return {prefix + name: "double" for name in names}
 
 
+def by_year_and_month(time: str) -> dict[str, str]:
+    """Folders by year, split into months so that a correction rewrites a twelfth as much."""
+    return {"year": f"year({time})", "month": f"month({time})"}
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's logical name, fixed schema and layout.
@@ -71,8 +76,7 @@ ASSET_HOURLY = Table(
     },
     spread_by=("year", "month"),
     sort_by=("symbol", "open_time_utc"),
-    # Years are split into months so that a correction rewrites a twelfth as much.
-    partition_by={"year": "year(open_time_local)", "month": "month(open_time_local)"},
+    partition_by=by_year_and_month("open_time_local"),
 )
 
 # Everything that the candle feed measures about an hour.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.conform import conform_schema
-from barloom.operators.skew import splittable
+from barloom.operators.skew import join_aggregate
 from barloom.sources.tables import Table, ddl
 from barloom.storage import StoragePath
 
@@ -78,8 +78,8 @@ class Warehouse:
 
     def replace_series(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
         """Overwrite a table with ``rows``, carrying over the stored series that they lack."""
-        replaced = splittable(rows.select(key).distinct())
-        kept = self.read_or_empty(table).join(replaced, key, "left_anti")
+        replaced = rows.select(key).distinct()
+        kept = join_aggregate(self.read_or_empty(table), replaced, [key], "left_anti")
         return self.replace(table, kept.unionByName(conform_schema(rows, table.columns)))
 
     def append(self, table: Table, rows: DataFrame) -> None:

@@ -14,23 +14,23 @@ from barloom.operators.bars import merge_rollups, with_local_date
 from barloom.operators.intervals import merge_intervals
 from barloom.operators.versions import keep_greatest
 from barloom.settings import AVERAGE_WEEKS, MONEY_PLACES
-from barloom.sources.tables import Table, doubles
+from barloom.sources.tables import Table, by_year_and_month, doubles
 from barloom.streaming.runner import SYMBOL_BUCKETS, LiveTable
 
 # A market's feed counts as broken when two bars open further apart than this.
 MAX_FEED_GAP = timedelta(minutes=90)
 
 _RANK = "struct<time:bigint,load_datetime_local:timestamp_ntz>"
-
+_WINDOW_UTC_DATE = "date_from_unix_date(int(unix_seconds(window_start) / 86400))"
 
 LIVE_DAILY_BARS = LiveTable(
     Table(
         "live",
         "daily_bars",
         {**DAILY_BARS.columns, "opened": _RANK, "closed": _RANK},
-        DAILY_BARS.spread_by,
-        DAILY_BARS.sort_by,
-        DAILY_BARS.partition_by,
+        spread_by=("year", "month"),
+        sort_by=DAILY_BARS.sort_by,
+        partition_by=by_year_and_month("date_local"),
     ),
     summarize=lambda bars: describe_days(daily_rollups(bars)),
     merge=lambda days: describe_days(merge_rollups(days, ["date_local"])),
@@ -59,9 +59,9 @@ LIVE_TURNOVER = LiveTable(
             "trades": "bigint",
             **doubles(["quote_volume", "high", "low"]),
         },
-        spread_by=("period",),
+        spread_by=("year", "month"),
         sort_by=("coin", "window_start"),
-        partition_by={"period": "floor(unix_seconds(window_start) / (182 * 86400))"},
+        partition_by=by_year_and_month(_WINDOW_UTC_DATE),
     ),
     summarize=_summarize_turnover,
     merge=_merge_turnover,
