@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import hour_number, hour_start
-from barloom.functions.numbers import all_positive, percent_change
+from barloom.functions.numbers import all_positive, percent_change, return_pct
 from barloom.functions.statistics import LineFit
-from barloom.models.pairs import pair_session
+from barloom.models.periods import daily_rollups
+from barloom.operators.bars import filter_session_hours
 from barloom.operators.conform import union_labelled
 from barloom.operators.pairing import PAIR, with_pairs
 from barloom.operators.versions import priced_bars, settled_bars
@@ -57,7 +58,7 @@ def pair_window_comparison(
 
 
 def equity_proxy_screen(
-    asset_hourly: DataFrame, staged_equity: DataFrame, places: int = 20, min_days: int = 20
+    asset_hourly: DataFrame, equity_daily: DataFrame, places: int = 20, min_days: int = 20
 ) -> DataFrame:
     """Per year, the equities whose sessions track those of the most traded market best."""
     busiest = (
@@ -66,12 +67,17 @@ def equity_proxy_screen(
         .orderBy(F.desc("trades"), "symbol")
         .first()
     )
-    lead = F.lit(busiest and busiest.symbol).cast("string")
-    candidates = staged_equity.select(
-        lead.alias("asset_symbol"), F.col("symbol").alias("equity_symbol")
-    )
-    sessions = pair_session(asset_hourly.where(F.col("symbol") == lead), staged_equity, candidates)
+    lead_bars = asset_hourly.where(F.col("symbol") == (busiest.symbol if busiest else None))
+    lead_sessions = daily_rollups(filter_session_hours(lead_bars))
+
+    def returns_of(days: DataFrame, side: str) -> DataFrame:
+        change = return_pct("open", "close").alias(f"{side}_return_pct")
+        return days.select(F.col("symbol").alias(f"{side}_symbol"), "date_local", change)
 
+    # One market has at most one session per day, so the equity bars need no shuffle.
+    sessions = returns_of(equity_daily, "equity").join(
+        F.broadcast(returns_of(lead_sessions, "asset")), "date_local"
+    )
     fit = LineFit(*RETURNS)
     by_closeness = Window.partitionBy("year").orderBy(F.desc("correlation"), "equity_symbol")
     return (

@@ -158,8 +158,7 @@ def pair_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def equity_proxy_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty equities that track the most traded market best, year by year."""
     data = Dataset(spark, data_dir)
-    equity = stage_equity_daily(data.equity_daily)
-    return pair_tracking.equity_proxy_screen(data.asset_hourly, equity)
+    return pair_tracking.equity_proxy_screen(data.asset_hourly, data.equity_daily)
 
 
 def pair_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from barloom import catalog
 from barloom.operators.conform import stamp_load_time
 from barloom.plans import asset_load, equity_load, market_cap_load, model_build, refresh, upkeep
 from barloom.quality.landing import audit_landing
+from barloom.quality.marts import check_marts
 from barloom.session import build_session
 from barloom.settings import MARKET_ZONE
 from barloom.sources import tables
@@ -76,6 +77,10 @@ class Jobs:
         """Rebuild the staging views and marts from the raw tables."""
         return model_build.summarize_models(model_build.build_models(self.warehouse))
 
+    def check_marts(self) -> DataFrame:
+        """Count the series in which a mart disagrees with the raw tables as they are now."""
+        return check_marts(self.warehouse, self.warehouse)
+
     def update_daily_bars(self) -> DataFrame:
         """Rebuild only the days of the daily mart that got rows from --since on."""
         bars = self.warehouse.read(tables.ASSET_HOURLY)
@@ -148,7 +153,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(conf.split("=", 1) for conf in options.conf))
     if options.command == "query":
         result = catalog.all_queries()[options.name](spark, options.data)
     else:
@@ -170,6 +175,9 @@ def _summary(function: Callable) -> str:
 def _parser() -> ArgumentParser:
     on_spark = ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    on_spark.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     on_spark.add_argument("--output", help="new Parquet folder for the result; default: show it")
 
     on_warehouse = ArgumentParser(add_help=False, parents=[on_spark])
@@ -203,6 +211,7 @@ def _parser() -> ArgumentParser:
     add(Jobs.extend_equity_history)
     add(Jobs.load_market_caps)
     add(Jobs.build_models)
+    add(Jobs.check_marts)
     add(Jobs.update_daily_bars).add_argument("--since", type=datetime.fromisoformat, required=True)
     add(Jobs.merge_corrections)
     add(Jobs.compact)

@@ -113,8 +113,11 @@ def in_session(
 
 
 def opens_from(day: date | None) -> Column:
-    """Whether a bar opens on or after a local date, in a form that lets a scan skip files."""
-    return F.col("open_time_local") >= F.lit(day).cast("timestamp_ntz")
+    """Whether a bar opens on or after a local date; never, without one.
+
+    It tests the instant, because Spark skips no Parquet data by a ``timestamp_ntz`` column.
+    """
+    return F.col("open_time_utc") >= instant_at(day) if day else F.lit(False)
 
 
 def hour_number(instant: ColumnOrName) -> Column:

@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import to_local_date
-from barloom.operators.skew import join_aggregate
+from barloom.operators.skew import BROADCAST_BYTES, fits_broadcast, join_aggregate
 
 PAIR = ["asset_symbol", "equity_symbol"]
 
 Alignment = Literal["exact", "hour"]
 
-BROADCAST_BYTES = 64 * 2**20
-_HASH_ENTRY_BYTES = 64
-
 
 def listed_pairs(symbol_pairs: DataFrame) -> DataFrame:
     """The distinct, complete rows of the hand-kept pair list."""
@@ -40,8 +37,7 @@ def skip_unpaired_markets(
     If it is too large the bars pass unfiltered, and the join with the pairs drops them later.
     """
     markets = symbol_pairs.select(F.col("asset_symbol").alias("symbol"))
-    size = markets.agg(F.sum(2 * F.octet_length("symbol") + _HASH_ENTRY_BYTES)).first()[0] or 0
-    if size > broadcast_bytes:
+    if not fits_broadcast(markets, broadcast_bytes):
         return asset
     return asset.join(F.broadcast(markets), "symbol", "left_semi")
 

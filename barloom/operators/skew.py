@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_COLUMN = 32
+
+
+def fits_broadcast(keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether a table of join keys, of text and fixed-width columns, may be broadcast."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in keys.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_COLUMN * len(keys.columns)))
+    # A hash table holds each row twice: as its key and as its value.
+    return keys.agg(F.zeroifnull(F.sum(2 * row_bytes))).first()[0] <= max_bytes
+
 
 def join_aggregate(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -4,7 +4,7 @@ The table itself is the only state: each symbol resumes after its last stored ba
 be repeated or restarted at any point without doubling a bar.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -95,7 +95,11 @@ def candles_past_marks(
 
 
 def load_candles(
-    landing: Landing, warehouse: Warehouse, run_time: datetime, closed_only: bool = True
+    landing: Landing,
+    warehouse: Warehouse,
+    run_time: datetime,
+    closed_only: bool = True,
+    on_written: Callable[[Table], None] = lambda table: None,
 ) -> LoadReport:
     """Load what is new in the landed pages: everything if the table is missing or empty.
 
@@ -105,6 +109,7 @@ def load_candles(
     pages = screen(landing.read(CANDLE_PAGES), CANDLE_PAGES, warehouse)
     marks = high_water_marks(warehouse.read_or_empty(ASSET_HOURLY), pages)
     bars = _store(candles_past_marks(pages, marks, run_time, closed_only), warehouse)
+    on_written(ASSET_HOURLY)
     return report_load(ASSET_HOURLY, bars, "open_time_local", warehouse.read(ASSET_HOURLY))
 
 

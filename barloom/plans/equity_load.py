@@ -56,7 +56,9 @@ def reload_equities(
     on_written: Callable[[Table], None] = lambda table: None,
 ) -> DataFrame:
     """Reload each grain under one load time, and tell what happened per grain and symbol."""
-    downloads = screen(landing.read(EQUITY_DOWNLOADS), EQUITY_DOWNLOADS, warehouse)
+    skipped = [grain for grain in GRAIN_TABLES if grain not in grains]
+    landed = landing.read(EQUITY_DOWNLOADS).where(~F.col("grain").isin(skipped))
+    downloads = screen(landed, EQUITY_DOWNLOADS, warehouse)
     scans = {DAILY: scan_equity_daily(downloads), HOURLY: scan_equity_hourly(downloads, run_time)}
     outcomes = {}
     for grain in grains:

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from barloom.plans.asset_load import load_candles
 from barloom.plans.equity_load import reload_equities
 from barloom.plans.model_build import build_models, summarize_models
 from barloom.sources.landing import Landing
-from barloom.sources.tables import ASSET_HOURLY, BAR_TABLES, Table
+from barloom.sources.tables import BAR_TABLES, Table
 from barloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,21 +48,15 @@ def refresh(
     start it again. ``on_written`` is called as soon as a raw table holds its new rows.
     """
     retries = retries or Retries()
-
-    def load_assets() -> None:
-        load_candles(landing, warehouse, run_time)
-        on_written(ASSET_HOURLY)
-
-    def load_equities() -> None:
-        reload_equities(landing, warehouse, run_time, on_written=on_written)
-
-    _attempt("asset load", load_assets, retries.loads, retries.load_delay_seconds)
-    _attempt("equity load", load_equities, retries.loads, retries.load_delay_seconds)
-    models = _attempt("model build", lambda: build_models(warehouse), retries.model_build)
+    for name, load in (("asset load", load_candles), ("equity load", reload_equities)):
+        step = partial(load, landing, warehouse, run_time, on_written=on_written)
+        _attempt(name, step, retries.loads, retries.load_delay_seconds)
+    models = _attempt("model build", partial(build_models, warehouse), retries.model_build)
     return summarize_models({table.name: warehouse.read(table) for table in BAR_TABLES} | models)
 
 
 def _attempt(name: str, step: Callable[[], Result], retries: int, delay: float = 0) -> Result:
+    log.info("starting the %s", name)
     for _ in range(retries):
         try:
             return step()

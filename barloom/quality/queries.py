@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models.market_cap import scheduled_market_cap
 from barloom.operators.bars import daily_closes
-from barloom.quality import bars, gaps, loads, reconcile
+from barloom.plans.model_build import build_models
+from barloom.quality import bars, gaps, loads, reconcile, trading_days
 from barloom.quality.landing import audit_landing
+from barloom.quality.marts import check_marts
 from barloom.sources.charts import CHART_PAGES, decode_market_chart, last_daily_values
 from barloom.sources.dataset import DEFAULT_RUN_TIME, Dataset
 from barloom.sources.downloads import EQUITY_DOWNLOADS, scan_equity_daily
@@ -97,5 +99,18 @@ def pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshly built marts, reconciled series by series with the tables they come from."""
+    data = Dataset(spark, data_dir)
+    build_models(data.warehouse, raw=data)
+    return check_marts(data, data.warehouse)
+
+
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange's holidays and early closes, as the equity bars reveal them."""
+    data = Dataset(spark, data_dir)
+    return trading_days.trading_calendar(data.equity_daily, data.equity_hourly)
+
+
 def _bar_tables(data: Dataset) -> dict[str, DataFrame]:
     return {table.name: data.read(table) for table in BAR_TABLES}

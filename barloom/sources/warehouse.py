@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.conform import conform_schema
-from barloom.operators.skew import join_aggregate
+from barloom.operators.skew import fits_broadcast, join_aggregate
 from barloom.sources.tables import Table, ddl
 from barloom.storage import StoragePath
 
@@ -100,6 +100,12 @@ class Warehouse:
         else:
             self.replace(table, rows)
 
+    def swap_rows(self, table: Table, old_keys: DataFrame, rows: DataFrame) -> None:
+        """Rewrite the partitions into which ``rows`` fall: with them, and without ``old_keys``."""
+        removed = F.broadcast(old_keys) if fits_broadcast(old_keys) else old_keys
+        kept = self.read_touched(table, rows).join(removed, old_keys.columns, "left_anti")
+        self.overwrite_partitions(table, kept.unionByName(conform_schema(rows, table.columns)))
+
     def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
         """Apply rows whose ``outcome`` is 'updated' or 'inserted' to a partitioned table.
 
@@ -109,8 +115,7 @@ class Warehouse:
         outcome = F.col("outcome")
         updated, inserted = changes.where(outcome == UPDATED), changes.where(outcome == INSERTED)
         if not updated.isEmpty():
-            kept = self.read_touched(table, updated).join(updated, list(keys), "left_anti")
-            self.overwrite_partitions(table, kept.unionByName(updated.select(*table.columns)))
+            self.swap_rows(table, updated.select(*keys), updated)
         if not (inserted.isEmpty() and self.exists(table)):
             self.append(table, inserted)
 
@@ -121,16 +126,17 @@ class Warehouse:
         return [edition for edition in editions if edition < current]
 
     def stream_checkpoint(self, table: Table) -> str:
-        """Where the stream that feeds a table keeps its progress."""
+        """Where the stream that feeds a table keeps its progress. Reset both or neither."""
         return f"{self.root}/checkpoints/{table}"
 
     def register(self, table: Table, prefix: str = "") -> str:
         """Point a catalog name at the table's current edition, for SQL users, and return it."""
         schema = prefix + table.namespace
+        files = StoragePath(self.spark, self.location(table)).uri()
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW `{schema}`.{table.name} AS "
-            f"SELECT {', '.join(table.columns)} FROM parquet.`{self.location(table)}`"
+            f"SELECT {', '.join(table.columns)} FROM parquet.`{files}`"
         )
         return f"{schema}.{table.name}"
 

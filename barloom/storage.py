@@ -30,6 +30,10 @@ class StoragePath:
     def _path(self) -> JavaObject:
         return self._hadoop_path(self._location)
 
+    def uri(self) -> str:
+        """The absolute form of the path, which means the same in any process."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

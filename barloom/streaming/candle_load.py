@@ -38,7 +38,7 @@ ACCEPTED_CANDLES = Table(
         "replaces": "timestamp_ntz",
         "batch_id": "bigint",
     },
-    sort_by=("open_time_local",),
+    sort_by=("open_time_utc",),
     partition_by={"batch_id": "batch_id"},
 )
 
@@ -122,5 +122,4 @@ def _weigh(candles: DataFrame, accepted: DataFrame) -> DataFrame:
 def _merge(changes: DataFrame, warehouse: Warehouse) -> None:
     """Write bars in place of the versions that they replace, and of any copy of themselves."""
     removed = changes.select(*BAR_KEY, F.explode(F.array("replaces", _LOAD)).alias(_LOAD))
-    kept = warehouse.read_touched(ASSET_HOURLY, changes).join(removed, removed.columns, "left_anti")
-    warehouse.overwrite_partitions(ASSET_HOURLY, kept.unionByName(changes.select(*kept.columns)))
+    warehouse.swap_rows(ASSET_HOURLY, removed, changes)

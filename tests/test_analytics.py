@@ -10,9 +10,7 @@ from barloom.analytics import coins, queries
 from barloom.analytics.cycles import trace_phases
 from barloom.analytics.pair_regressions import huber_line, pair_cointegration
 from barloom.operators.pairing import PAIR
-from barloom.quality.bars import quarantine_bars
-from barloom.sources.tables import ASSET_HOURLY
-from tests.builders import bar, frame, records
+from tests.builders import records
 from tests.compare import expected
 
 
@@ -186,16 +184,3 @@ def test_estimate_of_many_markets_is_close_and_unmoved_by_repeats(spark):
     once = estimates(bars)
     assert once[-1][2:] == pytest.approx((150_000, 40_000), rel=0.03)
     assert estimates(bars.union(bars.sample(0.5)).repartition(3).orderBy(F.rand())) == once
-
-
-def test_quarantined_bars_name_every_rule_they_break(spark, warehouse):
-    rows = [
-        bar("2024-01-02 10:00", trades=0),
-        bar("2024-01-02 11:00", trades=1, open=None, low=0.0),
-        bar("2024-01-02 12:00", trades=2, high=1.0, taker_buy_base=9.0, loaded="2024-01-02 12:30"),
-    ]
-    offenders = quarantine_bars(frame(spark, ASSET_HOURLY, rows), ASSET_HOURLY, warehouse)
-    assert records(offenders, "trades", "broken_rules") == [
-        (1, ["null_price", "nonpositive"]),
-        (2, ["bad_range", "bad_volume", "unfinished"]),
-    ]

@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 from barloom.models.pairs import PAIR_DAILY
 from barloom.models.periods import daily_bars
 from barloom.plans import model_build, refresh
+from barloom.plans.queries import refresh_restart
 from barloom.sources.candles import CANDLE_PAGES
 from barloom.sources.downloads import EQUITY_DOWNLOADS
 from barloom.sources.tables import ASSET_HOURLY, EQUITY_DAILY, EQUITY_HOURLY, SYMBOL_PAIRS
-from tests.builders import RUN_TIME, bar, candle, download, equity_csv, page, pair, records
+from tests.builders import (
+    RUN_TIME,
+    bar,
+    candle,
+    download,
+    equity_csv,
+    page,
+    pair,
+    records,
+    write_dataset,
+)
 
 NO_WAITING = refresh.Retries(load_delay_seconds=0)
 STEPS = ("load_candles", "reload_equities", "build_models")
@@ -50,6 +61,27 @@ def test_retries_after_a_write_double_no_bar(land, store, landing, warehouse):
     assert ("asset_hourly", 3) in records(summary, "model", "row_count")
 
 
+def test_restart_drill_stops_twice_without_retrying(monkeypatch, spark, tmp_path):
+    written = []
+
+    def pretend_to_load(*tables):
+        def load(*_, on_written):
+            for table in tables:
+                written.append(table.name)
+                on_written(table)
+
+        return load
+
+    monkeypatch.setattr(refresh, "load_candles", pretend_to_load(ASSET_HOURLY))
+    monkeypatch.setattr(refresh, "reload_equities", pretend_to_load(EQUITY_DAILY, EQUITY_HOURLY))
+    refresh_restart(spark, write_dataset(tmp_path))
+    assert written == [
+        *["asset_hourly"],
+        *["asset_hourly", "equity_daily"],
+        *["asset_hourly", "equity_daily", "equity_hourly"],
+    ]
+
+
 def test_failed_mart_is_named_and_its_dependants_are_not_built(monkeypatch, store, warehouse):
     store(ASSET_HOURLY, bar("2025-07-29 09:00"))
     for table in (EQUITY_DAILY, EQUITY_HOURLY, SYMBOL_PAIRS):
