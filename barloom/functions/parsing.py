@@ -52,7 +52,9 @@ def any_not_finite(*values: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """Text as a long if its value is whole, as with ``12``, ``12.0`` or ``1.2e1``; else null."""
-    exact = text.try_cast("decimal(38, 18)")
+    # Even try_cast raises or stalls on an exponent in the millions, so it only sees short ones.
+    is_short = text.rlike(r"^[^eE]{1,60}([eE][+-]?\d{1,3}\s*)?$")
+    exact = F.when(is_short, text).try_cast("decimal(38, 18)")
     return F.when(
         text.rlike(r"^\d{1,18}(\.0*)?$"), F.substring_index(text, ".", 1).try_cast("long")
     ).when(exact == F.floor(exact), exact.try_cast("long"))

@@ -25,6 +25,9 @@ INSTRUMENT = ["kind", "symbol"]
 _RETURN_LIMIT_PCT = 20.0
 _NUMBERING_CHUNKS = 4096
 
+# Keeps the later factors from fitting the noise of dates on which few instruments traded.
+_RIDGE = 0.15
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -104,7 +107,7 @@ def _factorize(scores: DataFrame, factors: int) -> tuple[DataFrame, DataFrame]:
         return nothing, nothing
     blocks = scores.sparkSession.sparkContext.defaultParallelism
     learner = ALS(
-        rank=factors, regParam=0.1, userCol="id", itemCol="day", ratingCol="score", seed=0
+        rank=factors, regParam=_RIDGE, userCol="id", itemCol="day", ratingCol="score", seed=0
     ).setNumBlocks(blocks)
     model = learner.fit(scores)
     return materialize(model.userFactors, "loadings"), materialize(model.itemFactors, "factors")

@@ -27,7 +27,7 @@ def broken_rules(bars: DataFrame) -> dict[str, Column]:
 
     volume = F.col("volume")
     tests = {
-        "null_price": sum(F.col(price) for price in PRICES).isNull(),
+        "null_price": F.greatest(*map(F.isnull, PRICES)),
         "nonpositive": F.least(*PRICES) <= 0,
         "bad_range": (F.col("high") < F.greatest(*PRICES)) | (F.col("low") > F.least(*PRICES)),
         "bad_volume": (volume < 0) | (volume < if_present("taker_buy_base")),
@@ -79,6 +79,7 @@ def bar_revision_history(asset_hourly: DataFrame) -> DataFrame:
     stamp = F.col("load_datetime_local")
     bars = asset_hourly.groupBy(*BAR_KEY).agg((F.min(stamp) < F.max(stamp)).alias("is_reloaded"))
     reloaded = materialize(bars.where("is_reloaded"), "reloaded-bars")
+    # Packed in a struct, the rows don't need the join's partitioning, so Spark may split the join.
     loads = (
         asset_hourly.join(reloaded, BAR_KEY, "left_semi")
         .select(F.struct(*BAR_KEY, stamp.alias("valid_from"), *ASSET_MEASURES).alias("load"))

@@ -1,5 +1,7 @@
 """Hours missing from the stored histories, and the requests that would fetch them again."""
 
+from collections.abc import Iterable, Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +53,7 @@ def backfill_request_plan(
     """
 
     def plan(gaps: pd.DataFrame) -> pd.DataFrame:
-        spans = sorted(zip(gaps["first_missing"], gaps["next_present"], strict=True))
+        spans = sorted(gaps[["first_missing", "next_present"]].to_numpy().tolist())
         return pd.DataFrame(cover_spans(spans, request_hours)).assign(symbol=gaps["symbol"].iloc[0])
 
     return (
@@ -68,7 +70,7 @@ def backfill_request_plan(
     )
 
 
-def cover_spans(spans: list[tuple[int, int]], request_hours: int) -> list[dict[str, int]]:
+def cover_spans(spans: Iterable[Sequence[int]], request_hours: int) -> list[dict[str, int]]:
     """Greedily cover sorted, half-open spans of hours with requests of a fixed length."""
     requests = []
     for hour, span_end in spans:

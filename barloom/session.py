@@ -12,10 +12,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot symbol's join partition even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small load that touches many partitions should not write all its files in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default INT96, this type has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording a Python call site per expression triples the time it takes to build a plan.
+    # Recording a Python call site costs several calls into the JVM for every expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -31,7 +31,7 @@ def _parse_downloads(downloads: DataFrame) -> DataFrame:
     required = F.array(time_header, *[F.lit(name) for name in OHLCV])
     missing = F.array_except(required, header)
     reason = (
-        F.when(~F.coalesce(F.col("grain").isin(DAILY, HOURLY), F.lit(False)), "unknown grain")
+        F.when(~F.col("grain").isin(DAILY, HOURLY), "unknown grain")
         .when(header.isNull(), "no payload")
         .when(F.size(missing) > 0, F.concat(F.lit("no column "), F.array_join(missing, ", ")))
         .when(

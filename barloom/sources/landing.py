@@ -10,7 +10,7 @@ from barloom.operators.skew import across_cores
 from barloom.sources.tables import ddl
 from barloom.storage import StoragePath
 
-# A payload may be anything, but the envelope around it is ours: a broken one stops the job.
+# A payload may be anything, but the envelope around it is ours: a cut-off line stops the job.
 _READ_OPTIONS = {"mode": "FAILFAST", "recursiveFileLookup": "true", "timeZone": "UTC"}
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -34,6 +34,10 @@ class Feed:
         # Parsing costs far more per byte than reading, so don't leave it to a few large files.
         responses = across_cores(responses, self.id_column)
 
+        unfilled = [F.isnull(name) for name in self.columns if name != "payload"]
+        reason = F.when(F.greatest(*unfilled), "incomplete envelope").otherwise(F.col("reason"))
+        parsed = self.parser(responses).withColumn("reason", reason)
+
         is_good = F.col("reason").isNull()
         verdict = F.struct(
             F.when(is_good, F.col("records")).alias("records"),
@@ -42,7 +46,7 @@ class Feed:
         )
         # Spark would copy the whole parse into every filter on these columns, unless they come
         # out of a generator.
-        return self.parser(responses).select(*responses.columns, F.inline(F.array(verdict)))
+        return parsed.select(*responses.columns, F.inline(F.array(verdict)))
 
 
 class Landing:

@@ -23,6 +23,7 @@ MAX_FEED_GAP = timedelta(minutes=90)
 _RANK = "struct<time:bigint,load_datetime_local:timestamp_ntz>"
 _WINDOW_UTC_DATE = "date_from_unix_date(int(unix_seconds(window_start) / 86400))"
 
+# The daily mart. Each day remembers which rows gave its open and close, so late rows can compete.
 LIVE_DAILY_BARS = LiveTable(
     Table(
         "live",
@@ -48,6 +49,7 @@ def _summarize_turnover(bars: DataFrame) -> DataFrame:
     return _merge_turnover(bars.withColumns({"window_start": start, "row_count": F.lit(1)}))
 
 
+# Each coin's activity and price range in 24-hour windows that start every six hours.
 LIVE_TURNOVER = LiveTable(
     Table(
         "live",
@@ -98,6 +100,7 @@ def _summarize_board(bars: DataFrame) -> DataFrame:
     return _board(with_local_date(bars).select("symbol", closed, "date_local", "close"))
 
 
+# Each market's latest price beside its long moving average.
 LIVE_AVERAGE_BOARD = LiveTable(
     Table(
         "live",
@@ -136,6 +139,7 @@ def _summarize_runs(bars: DataFrame) -> DataFrame:
     return _merge_runs(hours)
 
 
+# Each market's unbroken runs of bars. A late bar may join two runs of any age.
 LIVE_FEED_RUNS = LiveTable(
     Table(
         "live",

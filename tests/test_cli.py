@@ -1,8 +1,10 @@
 """The command line, from an empty warehouse to a query on it."""
 
+from pathlib import Path
+
 import pytest
 
-from barloom.catalog import PACKAGES, queries_of
+from barloom.catalog import PACKAGES, all_queries, queries_of
 from barloom.cli import main
 from barloom.models.pairs import PAIR_SESSION
 from barloom.sources.candles import CANDLE_PAGES
@@ -26,6 +28,11 @@ def test_list_describes_every_query_once(capsys):
     assert listed == [name for package in PACKAGES for name in queries_of(package)]
 
 
+def test_readme_lists_every_query():
+    listing = (Path(__file__).parents[1] / "README.md").read_text().split("## Queries")[1]
+    assert [name for name in all_queries() if f"`{name}`" not in listing] == []
+
+
 def test_new_warehouse_is_set_up_refreshed_and_queried(spark, run, land, warehouse, tmp_path):
     (tmp_path / "pairs.csv").write_text("equity_symbol,asset_symbol\nEQ,AAA\n")
     land(CANDLE_PAGES, page(1, [candle("2025-07-29 09:00"), candle("2025-07-29 12:00", 12)]))

@@ -153,6 +153,24 @@ def test_one_flaw_makes_a_whole_chart_bad(spark):
     assert_all_bad(parse(spark, CHART_PAGES, [chart(n, p) for n, p in enumerate(payloads)]))
 
 
+def test_no_monstrous_payload_makes_a_parser_fail(spark):
+    size = 200_000
+    monsters = ["[" * size, '{"a":' * size, '"' * size, ',"' * size, '""x' * size, "\0" * size]
+    for number in ("9" * size, "1e999999999", "1e-999999999", "1e-99999999999"):
+        monsters += [
+            json.dumps(spoiled_page(8, number)),
+            f"{equity_csv()}\n2024-01-02,1,2,3,4,{number}",
+        ]
+    for feed, envelope in (
+        (CANDLE_PAGES, page), (EQUITY_DOWNLOADS, download), (CHART_PAGES, chart)
+    ):
+        assert_all_bad(parse(spark, feed, [envelope(n, text) for n, text in enumerate(monsters)]))
+
+
+def test_response_that_names_no_symbol_is_bad(spark):
+    assert_all_bad(parse(spark, CANDLE_PAGES, [page(1, [GOOD_CANDLE]) | {"symbol": None}]))
+
+
 def test_responses_survive_the_landing_folder_exactly(spark, landing):
     fussy = page(1, 'a\r\n"b"\\ é \u2028', fetched="2025-07-30 17:30:00.000001")
     landed = [fussy, page(2, None), page(3, "")]
