@@ -36,8 +36,11 @@ def instant_at(moment: datetime | date, zone: str = MARKET_ZONE) -> Column:
 
 
 def utc_clock_to_instant(utc_clock: ColumnOrName) -> Column:
-    """The instant of a zone-less time that is meant as UTC."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), utc_clock))
+    """The instant of a zone-less time that is meant as UTC.
+
+    ``timestamp_diff`` would cast through the session zone, and so move the hour that it skips.
+    """
+    return F.timestamp_seconds((as_column(utc_clock) - _epoch()).cast("decimal(18, 6)"))
 
 
 def instant_to_local(instant: ColumnOrName, zone: str = MARKET_ZONE) -> Column:

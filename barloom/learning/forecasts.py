@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numbers import clamp
 from barloom.operators.bars import DAY_KEY
 from barloom.operators.pairing import PAIR
 from barloom.operators.windows import days_between, value_days_away
@@ -74,11 +75,14 @@ def forecast_volatility(volatility: DataFrame, holdout_from: date, min_bars: int
     )
     training, holdout = _split(cases, holdout_from)
 
+    examples = training.select(F.log("actual_vol").alias("label"), _features(list(history)))
+    calmest, wildest = examples.agg(F.min("label"), F.max("label")).first()
     forecast = F.col("previous_vol")
-    if not training.isEmpty():
-        examples = training.select(F.log("actual_vol").alias("label"), _features(list(history)))
+    if calmest is not None:
         model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-        forecast = F.exp(_linear_score(model, list(history)))
+        # A fit on few cases can extrapolate to anything, so stay within the levels seen.
+        bounds = F.least(F.lit(calmest), *history), F.greatest(F.lit(wildest), *history)
+        forecast = F.exp(clamp(_linear_score(model, list(history)), *bounds))
 
     forecasts = holdout.withColumn("forecast_vol", forecast).drop(*history)
     errors = [

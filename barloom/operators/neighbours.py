@@ -30,6 +30,7 @@ ship_with_tasks(__name__)
 _SIGNATURE_BITS = (0, 4, 8, 12, 16, 20, 24, 32)
 _BLOCKS_PER_TASK = 8
 _PROBES = 256
+_ROUNDING_NOISE = 1e-14
 _MATCHES = "id string, neighbour string, similarity double"
 
 
@@ -87,7 +88,7 @@ def best_matches(queries: pd.DataFrame, candidates: pd.DataFrame, neighbours: in
             "similarity": similarity[rows, columns],
         }
     )
-    return matches[matches["similarity"] > 0]
+    return matches[matches["similarity"] > _ROUNDING_NOISE]
 
 
 def _dense(vectors: pd.DataFrame, used: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions import clock, issuance, numbers, parsing
 from barloom.functions.statistics import LineFit
-from tests.builders import epoch_ms, frame, instant
+from tests.builders import epoch_ms, frame, instant, wall_clock
 
 
 def evaluate(spark, expression, data_type, values):
@@ -50,6 +50,14 @@ def test_repeated_hour_takes_the_earlier_instant_and_skipped_hour_standard_time(
     check(zoned_spark, clock.local_to_epoch_ms("x"), "timestamp_ntz", cases)
 
 
+def test_every_half_hour_of_a_year_converts_both_ways_in_any_session(zoned_spark):
+    moments = [instant("2024-01-01") + timedelta(minutes=30 * n) for n in range(48 * 366)]
+    local_times = {epoch_ms(moment): wall_clock(moment) for moment in moments}
+    check(zoned_spark, clock.epoch_ms_to_local("x"), "bigint", local_times)
+    instants = {local: epoch_ms(local) for local in local_times.values()}
+    check(zoned_spark, clock.local_to_epoch_ms("x"), "timestamp_ntz", instants)
+
+
 def test_lookback_counts_from_the_local_date(zoned_spark):
     cases = {
         instant("2025-07-30 18:00"): date(2023, 8, 1), instant("2025-07-30 23:30"): date(2023, 8, 1)

@@ -86,6 +86,14 @@ def test_volatility_forecast_repeats_the_day_before_without_training(spark, awkw
     assert len(found) and found["forecast_vol"].equals(found["previous_vol"])
 
 
+def test_volatility_forecast_stays_sane_after_learning_from_two_cases(spark):
+    levels = [0.01, 0.0100001, 0.5, 0.02, 0.3]
+    days = [("A", CUT + timedelta(days=n - 3), 24, level) for n, level in enumerate(levels)]
+    columns = {"symbol": "string", "date_local": "date", "bars": "bigint", "daily_vol": "double"}
+    found = forecasts.forecast_volatility(frame(spark, columns, days), CUT).toPandas()
+    assert len(found) == 2 and found["forecast_vol"].between(0.009, 0.51).all()
+
+
 def assert_good_regimes(days: pd.DataFrame):
     points = days[["move_pct", "range_pct"]]
 
