@@ -61,6 +61,7 @@ def equity_proxy_screen(
     asset_hourly: DataFrame, equity_daily: DataFrame, places: int = 20, min_days: int = 20
 ) -> DataFrame:
     """Per year, the equities whose sessions track those of the most traded market best."""
+    # Spark plans this as a top-one per partition, not as a sort.
     busiest = (
         asset_hourly.groupBy("symbol")
         .agg(F.sum("trades").alias("trades"))

@@ -9,9 +9,11 @@ WITH lead_market AS (
     JOIN {{return_pct}} e ON e.date_local = a.date_local
     WHERE return_pct IS NOT NULL AND asset_return_pct IS NOT NULL
     GROUP BY ALL
-    HAVING count(*) >= 20 AND count(DISTINCT return_pct) > 1 AND count(DISTINCT asset_return_pct) > 1
+    HAVING count(*) >= 20 AND count(DISTINCT return_pct) > 1
+        AND count(DISTINCT asset_return_pct) > 1
 )
-SELECT year, row_number() OVER (PARTITION BY year ORDER BY correlation DESC, equity_symbol) AS place,
+SELECT year, row_number() OVER (PARTITION BY year ORDER BY correlation DESC, equity_symbol)
+       AS place,
        * EXCLUDE (year)
 FROM fits
 QUALIFY place <= 20

@@ -1,5 +1,6 @@
 WITH days AS (SELECT * FROM {{moving_average_point_in_time}} WHERE price_usd > 0), observed AS (
-    SELECT d.weeks_in_window = 200 AS warmed_up, least(floor(2 * d.price_to_avg_ratio), 10)::BIGINT AS band,
+    SELECT d.weeks_in_window = 200 AS warmed_up,
+           least(floor(2 * d.price_to_avg_ratio), 10)::BIGINT AS band,
            horizon::BIGINT AS horizon_days, (later.price_usd / d.price_usd - 1) * 100 AS change
     FROM days d
     JOIN (VALUES (30), (90), (365)) AS horizons(horizon) ON d.price_to_avg_ratio IS NOT NULL

@@ -20,9 +20,11 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT asset_symbol, equity_symbol, observations, intercept, hedge_ratio,
-       if(least(sum(e ** 2), sum((e - earlier - slope * earlier) ** 2)) >= 1e-12, slope, NULL) AS reversion,
-       reversion / sqrt(sum((e - earlier - slope * earlier) ** 2) / (observations - 2) / sum(earlier ** 2))
-           AS t_statistic,
+       if(least(sum(e ** 2), sum((e - earlier - slope * earlier) ** 2)) >= 1e-12, slope, NULL)
+           AS reversion,
+       reversion / sqrt(
+           sum((e - earlier - slope * earlier) ** 2) / (observations - 2) / sum(earlier ** 2)
+       ) AS t_statistic,
        CASE WHEN reversion > -1 AND reversion < 0 THEN -ln(2) / ln(1 + reversion) END AS half_life
 FROM residuals
 JOIN slopes USING (asset_symbol, equity_symbol)

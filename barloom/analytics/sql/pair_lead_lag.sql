@@ -9,6 +9,7 @@ WITH matches AS (
     WHERE a.open > 0 AND a.close > 0
 )
 SELECT asset_symbol, equity_symbol, lag_hours, count(*) AS observations,
-       CASE WHEN count(*) >= 10 AND min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlation
+       CASE WHEN count(*) >= 10 AND min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END
+           AS correlation
 FROM matches
 GROUP BY ALL

@@ -9,6 +9,8 @@ SELECT p.asset_symbol, p.equity_symbol, e.date_local, previous_date,
        (e.open - previous_close) / previous_close * 100 AS equity_gap_pct
 FROM {{listed_pairs}} p
 JOIN days e ON e.symbol = p.equity_symbol
-JOIN bars evening ON evening.symbol = p.asset_symbol AND evening.open_time_local = previous_date + TIME '15:00'
-JOIN bars morning ON morning.symbol = p.asset_symbol AND morning.open_time_local = e.date_local + TIME '08:00'
+JOIN bars evening ON evening.symbol = p.asset_symbol
+    AND evening.open_time_local = previous_date + TIME '15:00'
+JOIN bars morning ON morning.symbol = p.asset_symbol
+    AND morning.open_time_local = e.date_local + TIME '08:00'
 WHERE e.open > 0 AND previous_close > 0

@@ -1,4 +1,5 @@
-SELECT symbol, count(*) AS day_count, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS exponent,
+SELECT symbol, count(*) AS day_count, regr_intercept(y, x) AS intercept,
+       regr_slope(y, x) AS exponent,
        corr(y, x) ** 2 AS r_squared, max(date_local) AS last_date,
        exp(intercept + exponent * last(x ORDER BY date_local)) AS trend_price,
        last(close ORDER BY date_local) / trend_price AS price_to_trend

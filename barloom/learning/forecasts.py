@@ -67,7 +67,7 @@ def forecast_volatility(volatility: DataFrame, holdout_from: date, min_bars: int
         "last_month": F.avg(log_vol).over(days_between(-30, -1)),
     }
     cases = (
-        volatility.where((F.col("bars") >= min_bars) & (F.col("daily_vol") > 0))
+        volatility.where((F.col("bars") >= min_bars) & (F.abs(log_vol) < float("inf")))
         .withColumn("previous_vol", value_days_away("daily_vol", -1))
         .withColumns(history)
         .where(F.col("previous_vol").isNotNull())

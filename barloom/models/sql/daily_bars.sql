@@ -1,4 +1,5 @@
-SELECT *, round(((close - open) / nullif(open, 0) * 100)::DECIMAL(38, 9), 4)::DOUBLE AS daily_return_pct
+SELECT *, round(((close - open) / nullif(open, 0) * 100)::DECIMAL(38, 9), 4)::DOUBLE
+       AS daily_return_pct
 FROM (
     SELECT symbol, date_local, year, month,
            first(open ORDER BY open_time_utc, load_datetime_local DESC) AS open,

@@ -1,5 +1,6 @@
 SELECT p.asset_symbol, p.equity_symbol, e.* EXCLUDE (symbol),
-       round(((equity_close - equity_open) / nullif(equity_open, 0) * 100)::DECIMAL(38, 9), 4)::DOUBLE
+       round(((equity_close - equity_open) / nullif(equity_open, 0) * 100)::DECIMAL(38, 9),
+           4)::DOUBLE
            AS equity_return_pct,
        a.* EXCLUDE (symbol, date_local)
 FROM {{listed_pairs}} p

@@ -1,4 +1,5 @@
-SELECT *, round(((asset_close - asset_open) / nullif(asset_open, 0) * 100)::DECIMAL(38, 9), 4)::DOUBLE
+SELECT *, round(((asset_close - asset_open) / nullif(asset_open, 0) * 100)::DECIMAL(38, 9),
+       4)::DOUBLE
            AS asset_return_pct
 FROM (
     SELECT symbol, open_time_local::DATE AS date_local,

@@ -1,7 +1,8 @@
 WITH published(model, symbol, paired_symbol, day, close) AS (
     SELECT 'stage_asset_hourly', symbol, '', open_time_local::DATE, close FROM asset_hourly
     UNION ALL SELECT 'stage_equity_daily', symbol, '', date_local, close FROM equity_daily
-    UNION ALL SELECT 'stage_equity_hourly', symbol, '', open_time_local::DATE, close FROM equity_hourly
+    UNION ALL SELECT 'stage_equity_hourly', symbol, '', open_time_local::DATE, close
+    FROM equity_hourly
     UNION ALL SELECT 'daily_bars', symbol, '', date_local, close FROM {{daily_bars}}
     UNION ALL SELECT 'weekly_moving_average', symbol, '', date_local, close FROM {{daily_closes}}
     UNION ALL SELECT 'modelled_market_cap', symbol, '', date_local, close FROM {{daily_closes}}

@@ -2,10 +2,12 @@ WITH fresh AS (
     SELECT *
     FROM {{scan_equity_hourly}}
     QUALIFY row_number() OVER (
-        PARTITION BY symbol, open_time_utc ORDER BY volume DESC, close DESC, open DESC, high DESC, low DESC
+        PARTITION BY symbol, open_time_utc
+        ORDER BY volume DESC, close DESC, open DESC, high DESC, low DESC
     ) = 1
 ), kept AS {{settled_equity_hourly}}, factors AS (
-    SELECT symbol, coalesce(median(f.close / k.close) FILTER (f.close > 0 AND k.close > 0), 1) AS factor
+    SELECT symbol, coalesce(median(f.close / k.close) FILTER (f.close > 0 AND k.close > 0), 1)
+           AS factor
     FROM kept k
     LEFT JOIN fresh f USING (symbol, open_time_utc)
     GROUP BY symbol
@@ -17,4 +19,5 @@ SELECT symbol, open_time_utc, open_time_local, open * factor, high * factor, low
        close * factor, volume, 'stored'
 FROM kept k
 JOIN factors USING (symbol)
-WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.symbol = k.symbol AND f.open_time_utc <= k.open_time_utc)
+WHERE NOT EXISTS (SELECT 1 FROM fresh f
+    WHERE f.symbol = k.symbol AND f.open_time_utc <= k.open_time_utc)

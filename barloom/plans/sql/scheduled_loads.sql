@@ -19,7 +19,8 @@ WITH RECURSIVE runs AS (
     SELECT l.run_no + 1, l.symbol, l.next_ms, count(v.open_ms), l.table_rows + count(v.open_ms),
            greatest(l.next_ms, max(v.close_ms) + 1)
     FROM log l
-    LEFT JOIN visible v ON v.run_no = l.run_no + 1 AND v.symbol = l.symbol AND v.open_ms >= l.next_ms
+    LEFT JOIN visible v
+        ON v.run_no = l.run_no + 1 AND v.symbol = l.symbol AND v.open_ms >= l.next_ms
     WHERE l.run_no < 5
     GROUP BY l.run_no, l.symbol, l.next_ms, l.table_rows
 )

@@ -9,7 +9,8 @@ WITH RECURSIVE gaps AS MATERIALIZED (
     WHERE to_ms > start_ms + 3600000000
     GROUP BY symbol, request_no
 )
-SELECT symbol, request_no, start_ms, max(least(to_ms, start_ms + 3600000000)) - 3600000 AS last_missing_ms,
+SELECT symbol, request_no, start_ms,
+       max(least(to_ms, start_ms + 3600000000)) - 3600000 AS last_missing_ms,
        sum((least(to_ms, start_ms + 3600000000) - greatest(from_ms, start_ms)) // 3600000)::BIGINT
            AS missing_hours
 FROM requests

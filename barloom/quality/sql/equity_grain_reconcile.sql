@@ -5,7 +5,8 @@ WITH rolled AS (
     FROM {{settled_equity_hourly}}
     GROUP BY ALL
 ), spans AS (
-    SELECT symbol, min(date_local) AS first_date, max(date_local) AS last_date FROM rolled GROUP BY ALL
+    SELECT symbol, min(date_local) AS first_date, max(date_local) AS last_date FROM rolled
+    GROUP BY ALL
 )
 SELECT symbol, date_local, coalesce(bars, 0) AS hourly_bars,
        r.open / nullif(d.open, 0) AS open_ratio, r.high / nullif(d.high, 0) AS high_ratio,
@@ -14,7 +15,8 @@ SELECT symbol, date_local, coalesce(bars, 0) AS hourly_bars,
        CASE WHEN bars IS NULL THEN 'no_hourly'
             WHEN d.volume IS NULL THEN 'no_daily'
             WHEN open_ratio BETWEEN 0.999 AND 1.001 AND high_ratio BETWEEN 0.999 AND 1.001
-             AND low_ratio BETWEEN 0.999 AND 1.001 AND close_ratio BETWEEN 0.999 AND 1.001 THEN 'match'
+             AND low_ratio BETWEEN 0.999 AND 1.001 AND close_ratio BETWEEN 0.999 AND 1.001
+                 THEN 'match'
             ELSE 'differs' END AS status
 FROM rolled r
 FULL JOIN {{settled_equity_daily}} d USING (symbol, date_local)

@@ -1,5 +1,6 @@
 WITH present AS {{present_hours}}, listings AS (
-    SELECT symbol, unnest(generate_series(min(hour), max(hour))) AS hour FROM present GROUP BY symbol
+    SELECT symbol, unnest(generate_series(min(hour), max(hour))) AS hour FROM present
+    GROUP BY symbol
 ), hours AS (
     SELECT unnest(generate_series(min(hour), max(hour))) AS hour FROM present
 )

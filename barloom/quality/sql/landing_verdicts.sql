@@ -7,9 +7,11 @@ WITH responses(source, response_id, subject, record_count) AS (
     GROUP BY download_id, d.symbol
     UNION ALL
     SELECT 'chart_pages', c.chart_id, c.coin, len(points)
-    FROM chart_pages c LEFT JOIN {{good_chart_pages}} g ON g.chart_id = c.chart_id AND series = 'prices'
+    FROM chart_pages c LEFT JOIN {{good_chart_pages}} g
+        ON g.chart_id = c.chart_id AND series = 'prices'
 )
 SELECT source, response_id, subject,
-       CASE WHEN record_count > 0 THEN 'ok' WHEN record_count = 0 THEN 'empty' ELSE 'bad' END AS status,
+       CASE WHEN record_count > 0 THEN 'ok' WHEN record_count = 0 THEN 'empty' ELSE 'bad' END
+           AS status,
        record_count
 FROM responses

@@ -1,13 +1,15 @@
 WITH bars AS (
     SELECT *,
-           epoch_ms(date_trunc('millisecond', load_datetime_local)) + 3600000 * CASE
-               WHEN timezone('America/New_York', timezone('UTC', load_datetime_local + INTERVAL 4 HOUR))
+           floor(epoch_us(load_datetime_local) / 1000)::BIGINT + 3600000 * CASE
+               WHEN timezone('America/New_York',
+                   timezone('UTC', load_datetime_local + INTERVAL 4 HOUR))
                     = load_datetime_local THEN 4
                ELSE 5
            END AS load_ms,
-           load_ms - epoch_ms(close_time_utc) AS delay,
+           load_ms - floor(epoch_us(close_time_utc) / 1000)::BIGINT AS delay,
            max(open_time_utc) OVER (
-               PARTITION BY symbol ORDER BY load_datetime_local RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
+               PARTITION BY symbol
+               ORDER BY load_datetime_local RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
            ) AS loaded_up_to
     FROM asset_hourly
 )

@@ -5,7 +5,8 @@ WITH texts AS (
     WHERE grain IN ('1d', '1h')
 ), cut AS (
     SELECT * EXCLUDE (payload, lines),
-           [[trim(c, '"') FOR c IN regexp_extract_all(',' || l, ',("[^"]*"|[^,]*)', 1)] FOR l IN lines] AS lines
+           [[trim(c, '"') FOR c IN regexp_extract_all(',' || l, ',("[^"]*"|[^,]*)', 1)]
+               FOR l IN lines] AS lines
     FROM texts
 ), cells AS (
     SELECT * EXCLUDE (lines),

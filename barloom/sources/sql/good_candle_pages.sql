@@ -12,6 +12,7 @@ WHERE len(candles) = len([
     IF len(c) = 12
        AND len([i FOR i IN [1, 7, 9] IF try_cast(c[i] AS DOUBLE) % 1 = 0]) = 3
        AND len([
-           i FOR i IN [2, 3, 4, 5, 6, 8, 10, 11] IF c[i] IS NULL OR isfinite(try_cast(c[i] AS DOUBLE))
+           i FOR i IN [2, 3, 4, 5, 6, 8, 10, 11]
+               IF c[i] IS NULL OR isfinite(try_cast(c[i] AS DOUBLE))
        ]) = 8
 ])
