@@ -114,7 +114,7 @@ def circulating_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That supply valued at each day's close."""
+    """The supply by the default schedule, valued at each day's close."""
     cap = issuance.market_cap(_supply(), "close")
     return _per_market_day(spark, data_dir, cap.alias("market_cap_usd"))
 

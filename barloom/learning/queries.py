@@ -42,7 +42,7 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily values of those three factors."""
+    """The daily values of the three common factors of returns."""
     return _factor_model(Dataset(spark, data_dir)).factor_returns
 
 

@@ -96,7 +96,7 @@ def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many weeks that average rests on, one row per week."""
+    """How many weeks the 200-week average rests on, one row per week."""
     count = windows.rolling_count(AVERAGE_WEEKS, "week_start").alias("weeks_in_window")
     return weekly_close(spark, data_dir).select("symbol", "week_start", count)
 

@@ -9,6 +9,7 @@ from barloom.analytics.indicators import realized_volatility
 from barloom.analytics.pair_returns import pair_asof_prices
 from barloom.analytics.rankings import top_daily_movers
 from barloom.models import market_cap, moving_average, pairs, periods, staging
+from barloom.operators.skew import join_aggregate
 from barloom.operators.versions import settled_bars
 from barloom.quality.bars import price_spikes
 from barloom.sources.candles import CANDLE_PAGES, scan_candle_range
@@ -80,6 +81,15 @@ def test_copies_of_a_bar_collapse_before_the_shuffle(data, plan_of):
         assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
 
 
+def test_hot_key_is_split_in_a_join_with_its_own_aggregate(data, plan_of):
+    for limit in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        data.spark.conf.set(f"spark.sql.adaptive.{limit}", "1k")
+    rows = data.spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) AS key", "id")
+    joined = join_aggregate(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_top_movers_are_cut_before_the_shuffle(data, plan_of):
     plan = plan_of(top_daily_movers(periods.daily_bars(data.asset_hourly)))
     assert steps(plan, "WindowGroupLimit") == 2
