@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,8 @@ def run_together(
     """Run named jobs at once and return their results. If any fail, one error names them all."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
     failures = {name: job.exception() for name, job in running.items() if job.exception()}
     if failures:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.skew import join_aggregate
-from barloom.storage import materialize
+from barloom.storage import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(_distinct_links(links), "components")
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        earlier = links
+        links = materialize(_small_star(_large_star(earlier)), "components")
+        discard(earlier)
     return links
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from copy import copy
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +50,6 @@ class StoragePath:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self}")
 
-    def make_scratch_folder(self, label: str) -> StoragePath:
-        """Create a new, uniquely named subfolder that lasts until the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        folder._files.deleteOnExit(folder._path)
-        return folder
-
     def touch(self) -> None:
         self._files.create(self._path).close()
 
@@ -62,9 +58,45 @@ class StoragePath:
             raise OSError(f"cannot move {self} to {target}")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> StoragePath:
-    """A new, empty folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    return StoragePath(spark, _checkpoint_root(spark)).make_scratch_folder(label)
+class ScratchFolder(StoragePath):
+    """A new, uniquely named folder. It goes when it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_materialized: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    """A new, empty folder that every executor can reach.
+
+    It lies under ``spark.checkpoint.dir`` or, if that is unset, ``spark.sql.warehouse.dir``.
+    """
+    folder = ScratchFolder(spark, _scratch_root(spark), label)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, all scratch space that was taken inside it."""
+    made: list[ScratchFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -74,17 +106,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     its true size.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(f"{folder}/rows")
+    scan = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _materialized[scan] = folder
+    return scan
+
+
+def discard(*scans: DataFrame) -> None:
+    """Free the space behind results of ``materialize`` that nothing will read again."""
+    for scan in scans:
+        _materialized.pop(scan).remove()
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    fallback = StoragePath(spark, spark.conf.get("spark.sql.warehouse.dir")) / "_scratch"
+    if fallback.uri().startswith("file:") and not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
-    return context.getCheckpointDir()
+    return str(fallback)
