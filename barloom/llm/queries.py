@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import recipe
+from barloom.llm.extraction import extract_main_text
+from barloom.llm.graph_search import nearest_neighbours
+from barloom.llm.licenses import scan_licenses
 from barloom.llm.mixing import draw_copies
 from barloom.llm.quality import KEEP_FROM, quality_score
-from barloom.llm.recipe import read_texts
+from barloom.llm.recipe import read_table, read_texts
 from barloom.llm.simhash import near_duplicate_groups
 from barloom.llm.substring_dedup import remove_repeated_passages
+from barloom.llm.top_k import top_k
+from barloom.llm.url_filter import alias_links, judge_urls, rule_table
 from barloom.llm.words import word_count, words_of
 
 
@@ -23,6 +28,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_texts(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or through a blocked alias."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = judge_urls(pages, rule_table(spark, recipe.URL_RULES), alias_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside the target of its source."""
     documents = read_texts(spark, data_dir, "documents")
@@ -34,6 +52,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest by cosine that a graph search finds."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those it keeps."""
     documents = read_texts(spark, data_dir, "documents").select("doc_id", "text")
@@ -49,6 +73,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document declares, with the place and wording of every notice."""
+    documents = read_table(spark, data_dir, "documents")
+    return scan_licenses(documents).select("doc_id", "licenses", "findings")
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, exactly the ten with the highest integer inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_k(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10, scale=1024)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its near-duplicate group."""
     documents = read_texts(spark, data_dir, "documents")
@@ -58,4 +94,4 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
-    return recipe.packed_pieces(recipe.read_table(spark, data_dir, "documents")).drop("ids")
+    return recipe.packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
