@@ -41,7 +41,8 @@ _DECISIVE = frozenset(
 )
 _WORDS_PER_DIFFERENCE = 8
 _WINNING_SAVING = 0.25
-_LEVEL = 9
+# Lower levels skip entropy coding for short inputs, and that jump in size can hide a short notice.
+_LEVEL = 19
 _FINDINGS = pa.list_(
     pa.struct(
         {
