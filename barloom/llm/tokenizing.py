@@ -1,5 +1,6 @@
 """Token ids of many texts, tokenizing each distinct word only once where that is exact."""
 
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, islice, pairwise
 from pathlib import Path
@@ -15,7 +16,10 @@ ship_with_tasks(__name__)
 
 TOKEN = np.dtype("<u4")
 
-_PROBE = " One, two  it's\tthe\n\n3 4 . ! Naïve\r\nof the\x0b\x0cend. "
+_PROBE = " One, two;  it's\tTHE\n\n3 4 . ! Naïve?!\r\nof the:\x0b\x0cend. "
+_PUNCTUATION = ".,;:!?"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_PUNCTUATION}]*$"
 _DIVIDER = "\x01"
 _WORDS_AT_ONCE = 64
 _REMEMBERED_WORDS = 2**19
@@ -38,11 +42,7 @@ class TextEncoder:
         texts = texts.fill_null("")
         if not self._works_word_by_word:
             return [self._ids(text.as_py()).tobytes() for text in texts]
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.binary())
-        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
-        return pc.binary_join(by_text, b"").to_pylist()
+        return self._word_by_word(texts).to_pylist()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -53,14 +53,22 @@ class TextEncoder:
 
     @cached_property
     def _works_word_by_word(self) -> bool:
-        """Whether the tokenizer cuts at white space and drops it, so that context never matters."""
-        apart = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        return np.array_equal(self._ids(_PROBE), apart) and len(self._ids(_DIVIDER)) == 1
+        """Whether the tokenizer drops white space, ignores case and cuts before punctuation."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(token.content for token in added)])
+        if len(self._ids(_DIVIDER)) != 1:
+            return False
+        return self._word_by_word(pa.array([probe]))[0].as_py() == self._ids(probe).tobytes()
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        return _by_word(texts, lambda words: _by_word(_simplified(words), self._encode_words))
+
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         known = list(map(self._remembered.get, words))
         unknown = [word for word, ids in zip(words, known, strict=True) if ids is None]
         new = [ids for some in batched(unknown, _WORDS_AT_ONCE) for ids in self._in_one_call(some)]
@@ -68,7 +76,7 @@ class TextEncoder:
         short = (pair for pair in zip(unknown, new) if len(pair[0]) <= _LONGEST_REMEMBERED)
         self._remembered.update(islice(short, _REMEMBERED_WORDS - len(self._remembered)))
         fresh = iter(new)
-        return [next(fresh) if ids is None else ids for ids in known]
+        return pa.array([next(fresh) if ids is None else ids for ids in known], pa.binary())
 
     def _in_one_call(self, words: tuple[str, ...]) -> list[bytes]:
         """Tokenize words as one text, each followed by a divider, unless a word looks like one."""
@@ -78,3 +86,19 @@ class TextEncoder:
             return [self._ids(word).tobytes() for word in words]
         packed, width = ids.tobytes(), TOKEN.itemsize
         return [packed[before + width : after] for before, after in pairwise([-width, *dividers])]
+
+
+def _by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode the distinct words of some texts, and put each text together from them."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Turn ``Word,`` into ``word ,``, so that all the forms of a word are tokenized as one."""
+    lowered = pc.ascii_lower(words)
+    stems = pc.ascii_rtrim(lowered, _PUNCTUATION)
+    apart = pc.binary_join_element_wise(stems, pc.utf8_ltrim(lowered, _LETTERS), " ")
+    return pc.if_else(pc.match_substring_regex(lowered, _PLAIN_WORD), apart, words)

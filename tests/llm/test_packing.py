@@ -44,7 +44,10 @@ def test_the_tournament_tree_picks_the_bin_that_a_scan_would(lengths):
     assert dict(enumerate(zip(*first_fit_decreasing(lengths, 20)))) == expected
 
 
-AWKWARD = [" ", "\n", "\x01", "\x1c", " ", "́", "'s", "ΟΣ", "İ", "12", "<|endoftext|>"]
+AWKWARD = [
+    *[" ", "\n", "\x01", "\x1c", "\u00a0", "\u0301", "\u030c", "'s", "ΟΣ", "İ", "12"],
+    *["J", "Word", "Éß", "ª", ".", ",", "?!", "<|endoftext|>", "<|EndOfText|>"],
+]
 
 
 @pytest.mark.parametrize("name", [recipe.TOKENIZER_FILE, "byte_bpe_50k.json"])
@@ -52,7 +55,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(tokenizer_file(name))
     texts = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=5), max_size=20).map("".join)
 
-    @settings(max_examples=200, deadline=None)
+    @settings(max_examples=500, deadline=None)
     @given(st.lists(texts, min_size=1, max_size=4))
     def agrees(batch):
         encodings = [tokenizer.encode(text, add_special_tokens=False) for text in batch]
