@@ -126,21 +126,25 @@ class Jobs:
         """Replace one equity's daily or hourly bars with a download client's CSV or Parquet."""
         bars = read_equity_export(self.spark, self.options.path, self.options.symbol)
         table = tables.EQUITY_DAILY if "date_local" in bars.columns else tables.EQUITY_HOURLY
-        self.warehouse.replace_series(table, stamp_load_time(bars, self.run_time), "symbol")
+        symbols = bars.select("symbol").distinct()
+        self.warehouse.replace_series(table, stamp_load_time(bars, self.run_time), symbols)
 
     def register(self) -> None:
-        """Point catalog names such as marts.daily_bars at the current raw tables and marts."""
+        """Name the raw tables, views and marts in a new catalog. Jobs keep the names current."""
         for table in self._stored_tables():
-            print(self.warehouse.register(table, self.options.prefix))
+            self.warehouse.register(table)
+        model_build.define_staging_views(self.warehouse)
 
     def superseded(self) -> None:
-        """List the folders of replaced table editions, for a retention policy to remove."""
+        """List replaced editions and leftovers of stopped jobs, for a retention policy."""
         for table in self._stored_tables():
             for folder in self.warehouse.superseded(table):
                 print(folder)
 
     def _stored_tables(self) -> list[tables.Table]:
-        return [t for t in (*_RAW_TABLES.values(), *model_build.MARTS) if self.warehouse.exists(t)]
+        live = [live.table for live in summaries.LIVE_TABLES]
+        known = [*_RAW_TABLES.values(), *model_build.MARTS, *live]
+        return [table for table in known if self.warehouse.exists(table)]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -159,7 +163,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         landing = Landing(spark, options.landing or f"{options.warehouse}/landing")
         run_time = options.run_time or datetime.now(ZoneInfo(MARKET_ZONE))
-        warehouse = Warehouse(spark, options.warehouse)
+        warehouse = Warehouse(spark, options.warehouse, options.prefix)
         result = options.job(Jobs(spark, landing, warehouse, run_time, options))
 
     if result is not None and options.output:
@@ -183,6 +187,7 @@ def _parser() -> ArgumentParser:
     on_warehouse = ArgumentParser(add_help=False, parents=[on_spark])
     on_warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
     on_warehouse.add_argument("--landing", help="folder of the feeds; default: WAREHOUSE/landing")
+    on_warehouse.add_argument("--prefix", default="", help="put before each catalog schema name")
     on_warehouse.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -234,6 +239,6 @@ def _parser() -> ArgumentParser:
     command.add_argument("symbol")
     command.add_argument("path")
 
-    add(Jobs.register).add_argument("--prefix", default="", help="put before each schema name")
+    add(Jobs.register)
     add(Jobs.superseded)
     return parser

@@ -1,5 +1,7 @@
 """Strict readers of vendor text. No input makes them raise."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,17 +26,22 @@ _CSV_CELL = rf",({_QUOTED_CELL}(?=,|$)|[^,]*+)"
 TWO_LEVEL_HEADER = r"""^\(\s*['"]([^'"]*)['"]\s*,.*\)$"""
 
 
-def json_document(text: Column, schema: str) -> Column:
+def json_document(
+    text: Column, schema: str, sealed: str, seal_of: Callable[[Column], Column]
+) -> Column:
     """Text that is exactly one JSON value of the given type; otherwise null.
 
-    ``from_json`` ignores whatever follows the first value. Inside an array with one more
-    element, trailing text is a syntax error or changes the array's length.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed inside an array
+    that ends with a seal: the text's own hash, which it cannot supply to close the array early.
+    ``sealed`` is a value of the type with ``%d`` for the seal, and ``seal_of`` reads that back.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    seal = F.shiftrightunsigned(F.xxhash64(text), 12)
+    wrapped = F.concat(F.lit("["), text, F.format_string(f",{sealed}]", seal))
     parsed = F.from_json(wrapped, f"array<{schema}>", _STRICT_JSON)
 
     def sole_value(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+        is_sealed = seal_of(F.get(values, 1)).try_cast("long") == seal
+        return F.when(is_sealed, F.get(values, 0))
 
     # Going through a one-element array lets the check look at one parse three times.
     return F.get(F.transform(F.array(parsed), sole_value), 0)

@@ -1,35 +1,63 @@
 """Staging views: the raw rows, unfiltered, under the names that the marts use."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from barloom.functions.clock import calendar_parts, to_local_date
 from barloom.operators.bars import OHLCV
-from barloom.operators.conform import prefix_columns
-from barloom.sources.tables import ASSET_MEASURES
+from barloom.sources.tables import ASSET_HOURLY, ASSET_MEASURES, EQUITY_DAILY, EQUITY_HOURLY, Table
 
 
-def stage_asset_hourly(asset_hourly: DataFrame) -> DataFrame:
-    """Hourly asset bars with the local date, year, month and hour in which they open."""
-    return asset_hourly.select(
+@dataclass(frozen=True)
+class StagingView:
+    """A selection from a raw table. It is SQL so that a catalog can keep it."""
+
+    name: str
+    source: Table
+    columns: tuple[str, ...]
+
+
+_EQUITY_MEASURES = tuple(f"{name} AS equity_{name}" for name in OHLCV)
+_CALENDAR = tuple(f"bigint({part}(open_time_local)) AS {part}" for part in ("year", "month", "hour"))
+
+_ASSET_HOURLY = StagingView(
+    "stage_asset_hourly",
+    ASSET_HOURLY,
+    (
         "symbol",
         "coin",
         "open_time_local",
         "close_time_local",
         *ASSET_MEASURES,
         "load_datetime_local",
-        to_local_date("open_time_local").alias("date_local"),
-        *calendar_parts("open_time_local"),
+        "date(open_time_local) AS date_local",
+        *_CALENDAR,
         "open_time_utc",
         "close_time_utc",
-    )
+    ),
+)
+_EQUITY_DAILY = StagingView(
+    "stage_equity_daily", EQUITY_DAILY, ("symbol", "date_local", *_EQUITY_MEASURES)
+)
+_EQUITY_HOURLY = StagingView(
+    "stage_equity_hourly",
+    EQUITY_HOURLY,
+    ("symbol", "open_time_local", *_EQUITY_MEASURES, "open_time_utc"),
+)
+
+STAGING_VIEWS = (_ASSET_HOURLY, _EQUITY_DAILY, _EQUITY_HOURLY)
+
+
+def stage_asset_hourly(asset_hourly: DataFrame) -> DataFrame:
+    """Hourly asset bars with the local date, year, month and hour in which they open."""
+    return asset_hourly.selectExpr(*_ASSET_HOURLY.columns)
 
 
 def stage_equity_daily(equity_daily: DataFrame) -> DataFrame:
     """Daily equity bars with their measures prefixed by ``equity_``."""
-    return prefix_columns(equity_daily.select("symbol", "date_local", *OHLCV), "equity_", OHLCV)
+    return equity_daily.selectExpr(*_EQUITY_DAILY.columns)
 
 
 def stage_equity_hourly(equity_hourly: DataFrame) -> DataFrame:
     """Hourly equity bars with their measures prefixed by ``equity_``."""
-    bars = equity_hourly.select("symbol", "open_time_local", *OHLCV, "open_time_utc")
-    return prefix_columns(bars, "equity_", OHLCV)
+    return equity_hourly.selectExpr(*_EQUITY_HOURLY.columns)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import instant_at, instant_to_local
@@ -47,8 +47,13 @@ def stamp_load_time(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("load_datetime_local", instant_to_local(instant_at(run_time)))
 
 
-def union_batches(*batches: DataFrame) -> DataFrame:
-    """Concatenate batches by column name, keeping repeated rows."""
+def union_batches(*batches: DataFrame, schema: str = "struct<>") -> DataFrame:
+    """Concatenate batches by column name, keeping repeated rows.
+
+    Without any batch, the result has no rows and the given ``schema``.
+    """
+    if not batches:
+        return SparkSession.active().createDataFrame([], schema)
     return reduce(DataFrame.unionByName, batches)
 
 

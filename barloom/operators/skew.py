@@ -17,6 +17,11 @@ def fits_broadcast(keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     return keys.agg(F.zeroifnull(F.sum(2 * row_bytes))).first()[0] <= max_bytes
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast a table that measures small, so that no hot key of the other side is shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def join_aggregate(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

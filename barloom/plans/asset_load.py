@@ -1,13 +1,14 @@
 """Load landed candle pages into the raw table of hourly asset bars.
 
-The table itself is the only state: each symbol resumes after its last stored bar. So a load can
-be repeated or restarted at any point without doubling a bar.
+Each symbol resumes after its last stored bar, and new bars are appended all or not at all. So a
+load can be repeated or restarted at any point without losing or doubling a bar.
 """
 
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, time, timedelta
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import HOUR_MS, epoch_ms_to_local, instant_at, instant_to_local
@@ -15,13 +16,21 @@ from barloom.operators.conform import stamp_load_time
 from barloom.operators.skew import join_aggregate
 from barloom.plans.reports import LoadReport, report_load
 from barloom.settings import CANDLES_PER_REQUEST, HISTORY_START
-from barloom.sources.candles import CANDLE_PAGES, latest_fetched, scan_candle_range
+from barloom.sources.candles import (
+    CANDLE_PAGES,
+    last_open_column,
+    latest_fetched,
+    scan_candle_range,
+)
 from barloom.sources.landing import Landing
-from barloom.sources.quarantine import screen
+from barloom.sources.ledger import Ledger
 from barloom.sources.tables import ASSET_HOURLY, Table
 from barloom.sources.warehouse import Warehouse
 from barloom.storage import materialize
 
+# Resume points are looked for first among the bars that closed this shortly before the run.
+_RECENT = timedelta(days=14)
+
 LOAD_RUNS = Table(
     "logs",
     "asset_load_runs",
@@ -42,25 +51,22 @@ def high_water_marks(stored: DataFrame, wanted: DataFrame | None = None) -> Data
     A stored symbol resumes 1 ms after its last close, and a new one at the start of history.
     The mark is an instant, since a wall-clock time is ambiguous for an hour every autumn.
     """
-    rows = stored.select("symbol", "close_time_utc", F.lit(1).alias("stored"))
-    if wanted is not None:
-        rows = rows.unionByName(wanted.select("symbol"), allowMissingColumns=True)
-    symbols = rows.groupBy("symbol").agg(
-        F.max("close_time_utc").alias("last_close"), F.count("stored").alias("stored_rows")
-    )
-    is_new = F.col("stored_rows") == 0
-    resume_ms = F.coalesce(
-        F.when(is_new, F.unix_millis(instant_at(HISTORY_START))),
-        F.unix_millis("last_close") + 1,
-        F.raise_error("stored bars have no close time, so their resume point is unknown"),
-    )
-    return symbols.withColumn("resume_ms", resume_ms).select(
-        "symbol",
-        "resume_ms",
-        epoch_ms_to_local("resume_ms").alias("resume_local"),
-        F.when(is_new, "full").otherwise("incremental").alias("load_mode"),
-        "stored_rows",
-    )
+    return _marks(_extents(stored), wanted)
+
+
+def resume_points(stored: DataFrame, wanted: DataFrame, recent_from: datetime) -> DataFrame:
+    """The ``resume_ms`` of at least the ``wanted`` symbols, reading as little as will tell.
+
+    File statistics skip the bars that closed before ``recent_from``. Those are read only if some
+    symbol has no later bar, and only for such symbols.
+    """
+    is_recent = F.col("close_time_utc") >= instant_at(recent_from)
+    marks = materialize(high_water_marks(stored.where(is_recent), wanted), "marks")
+    unseen = marks.where(F.col("stored_rows") == 0).select("symbol")
+    if not unseen.isEmpty():
+        older = _extents(stored).join(unseen, "symbol", "left_semi")
+        marks = marks.where(F.col("stored_rows") > 0).union(_marks(older))
+    return marks.select("symbol", "resume_ms")
 
 
 def candle_requests(marks: DataFrame, run_time: datetime) -> DataFrame:
@@ -86,12 +92,16 @@ def candle_requests(marks: DataFrame, run_time: datetime) -> DataFrame:
 def candles_past_marks(
     parsed_pages: DataFrame, marks: DataFrame, run_time: datetime, closed_only: bool = True
 ) -> DataFrame:
-    """The latest copy of each candle from its symbol's mark up to ``run_time``, stamped with it."""
-    candles = latest_fetched(scan_candle_range(parsed_pages, None, run_time, closed_only))
-    marked = join_aggregate(candles, marks.select("symbol", "resume_ms"), ["symbol"], "left")
-    resume = F.coalesce(F.timestamp_millis("resume_ms"), instant_at(HISTORY_START))
-    new = marked.where(F.col("open_time_utc") >= resume).drop("resume_ms")
-    return stamp_load_time(new, run_time)
+    """The latest copy of each candle from its symbol's mark up to ``run_time``, stamped with it.
+
+    Pages behind the mark are not unpacked, and only candles past it are shuffled.
+    """
+    resume_ms = F.coalesce("resume_ms", _history_start_ms())
+    marked = join_aggregate(parsed_pages, marks.select("symbol", "resume_ms"), ["symbol"], "left")
+    pages = marked.where(F.col(last_open_column(closed_only)) >= resume_ms)
+    candles = scan_candle_range(pages, None, run_time, closed_only, carried=["resume_ms"])
+    new = candles.where(F.unix_millis("open_time_utc") >= resume_ms).drop("resume_ms")
+    return stamp_load_time(latest_fetched(new), run_time)
 
 
 def load_candles(
@@ -106,24 +116,37 @@ def load_candles(
     Candles behind a symbol's mark are ignored, even corrections; see
     :func:`barloom.plans.upkeep.merge_corrected_candles` for those.
     """
-    pages = screen(landing.read(CANDLE_PAGES), CANDLE_PAGES, warehouse)
-    marks = high_water_marks(warehouse.read_or_empty(ASSET_HOURLY), pages)
+    warehouse.recover(ASSET_HOURLY)
+    ledger = Ledger(CANDLE_PAGES, warehouse).update(landing)
+    pages = _unsettled_pages(ledger, closed_only)
+    marks = resume_points(warehouse.read_or_empty(ASSET_HOURLY), pages, run_time - _RECENT)
     bars = _store(candles_past_marks(pages, marks, run_time, closed_only), warehouse)
     on_written(ASSET_HOURLY)
-    return report_load(ASSET_HOURLY, bars, "open_time_local", warehouse.read(ASSET_HOURLY))
+    _settle(ledger, pages, run_time, closed_only)
+    stored, origins = warehouse.read(ASSET_HOURLY), bars.groupBy("page_id").count()
+    return report_load(ASSET_HOURLY, bars, "open_time_local", stored, origins)
 
 
 def catch_up(landing: Landing, warehouse: Warehouse, run_times: Iterable[datetime]) -> DataFrame:
     """Make up for missed loads in turn, each seeing only the pages fetched by its run time.
 
-    Every run adds one row per symbol with a page to the run log, which is returned.
+    Every run adds one row per symbol with a page to the run log, which is returned. The log
+    counts each symbol's stored rows; for that the history is read once, and then only what the
+    table has gained.
     """
-    landed = screen(landing.read(CANDLE_PAGES), CANDLE_PAGES, warehouse)
+    warehouse.recover(ASSET_HOURLY)
+    ledger = Ledger(CANDLE_PAGES, warehouse).update(landing)
+    pages, history = _unsettled_pages(ledger, True), warehouse.read_or_empty(ASSET_HOURLY)
+    at_first = materialize(_extents(history), "extents")
     for run_time in run_times:
-        pages = landed.where(F.col("fetched_at") <= instant_at(run_time))
-        marks = materialize(high_water_marks(warehouse.read_or_empty(ASSET_HOURLY), pages), "marks")
-        bars = _store(candles_past_marks(pages, marks, run_time), warehouse)
-        warehouse.append(LOAD_RUNS, _run_log(pages, marks, bars, run_time))
+        extents, is_seen = at_first, F.col("fetched_at") <= instant_at(run_time)
+        files = warehouse.read_or_empty(ASSET_HOURLY).inputFiles()
+        if gained := set(files) - set(history.inputFiles()):
+            extents = extents.union(_extents(warehouse.spark.read.parquet(*map(unquote, gained))))
+        seen = ledger.verdicts().where(is_seen)
+        marks = materialize(_marks(extents, seen), "marks")
+        bars = _store(candles_past_marks(pages.where(is_seen), marks, run_time), warehouse)
+        warehouse.append(LOAD_RUNS, _run_log(seen, marks, bars, run_time))
     return warehouse.read_or_empty(LOAD_RUNS)
 
 
@@ -133,12 +156,62 @@ def weekday_run_times(first_day: date, last_day: date, at: time) -> list[datetim
     return [datetime.combine(day, at) for day in days if day.weekday() < 5]
 
 
+def _history_start_ms() -> Column:
+    return F.unix_millis(instant_at(HISTORY_START))
+
+
+def _extents(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("symbol").agg(
+        F.max("close_time_utc").alias("last_close"), F.count("*").alias("stored_rows")
+    )
+
+
+def _marks(extents: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The marks that follow from the extents of one or more parts of the table."""
+    if wanted is not None:
+        extents = extents.unionByName(wanted.select("symbol"), allowMissingColumns=True)
+    symbols = extents.groupBy("symbol").agg(
+        F.max("last_close").alias("last_close"),
+        F.zeroifnull(F.sum("stored_rows")).alias("stored_rows"),
+    )
+    is_new = F.col("stored_rows") == 0
+    resume_ms = F.coalesce(
+        F.when(is_new, _history_start_ms()),
+        F.unix_millis("last_close") + 1,
+        F.raise_error("stored bars have no close time, so their resume point is unknown"),
+    )
+    return symbols.withColumn("resume_ms", resume_ms).select(
+        "symbol",
+        "resume_ms",
+        epoch_ms_to_local("resume_ms").alias("resume_local"),
+        F.when(is_new, "full").otherwise("incremental").alias("load_mode"),
+        "stored_rows",
+    )
+
+
+def _unsettled_pages(ledger: Ledger, closed_only: bool) -> DataFrame:
+    """The pages with usable candles, but for the deliveries that the table has wholly taken in."""
+    is_usable = F.col(last_open_column(closed_only)).isNotNull()
+    settled = ledger.progress(ASSET_HOURLY, _job(closed_only))
+    return ledger.responses().where(is_usable & (F.col("delivery") > settled))
+
+
+def _settle(ledger: Ledger, pages: DataFrame, run_time: datetime, closed_only: bool) -> None:
+    """Be done with the deliveries of which no candle still waits for a later run."""
+    waits = F.col(last_open_column(closed_only)) >= F.unix_millis(instant_at(run_time))
+    first_waiting = pages.where(waits).agg(F.min("delivery")).first()[0]
+    settled = first_waiting - 1 if first_waiting else ledger.last_delivery()
+    ledger.advance(ASSET_HOURLY, _job(closed_only), settled)
+
+
+def _job(closed_only: bool) -> str:
+    return "loaded" if closed_only else "loaded-with-forming"
+
+
 def _store(candles: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the candles as bars and return them. With nothing new, stored files aren't touched."""
-    bars = materialize(candles.select(*ASSET_HOURLY.columns), "new-bars")
-    if warehouse.read_or_empty(ASSET_HOURLY).isEmpty():
-        warehouse.replace(ASSET_HOURLY, bars)
-    elif not bars.isEmpty():
+    bars = materialize(candles.select(*ASSET_HOURLY.columns, "page_id"), "new-bars")
+    if not (warehouse.exists(ASSET_HOURLY) and bars.isEmpty()):
         warehouse.append(ASSET_HOURLY, bars)
     return bars
 

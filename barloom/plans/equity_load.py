@@ -17,15 +17,17 @@ from barloom.operators.conform import stamp_load_time, union_labelled
 from barloom.operators.median import group_with_median
 from barloom.operators.skew import join_aggregate
 from barloom.operators.versions import BAR_KEY, settled_bars
+from barloom.plans.reports import snapshot_note
 from barloom.sources.downloads import (
     DAILY,
     EQUITY_DOWNLOADS,
     HOURLY,
+    choose_snapshots,
     scan_equity_daily,
     scan_equity_hourly,
 )
 from barloom.sources.landing import Landing
-from barloom.sources.quarantine import screen
+from barloom.sources.ledger import Ledger
 from barloom.sources.tables import EQUITY_DAILY, EQUITY_HOURLY, Table, doubles
 from barloom.sources.warehouse import Warehouse
 from barloom.storage import materialize
@@ -55,20 +57,26 @@ def reload_equities(
     grains: tuple[str, ...] = (DAILY, HOURLY),
     on_written: Callable[[Table], None] = lambda table: None,
 ) -> DataFrame:
-    """Reload each grain under one load time, and tell what happened per grain and symbol."""
-    skipped = [grain for grain in GRAIN_TABLES if grain not in grains]
-    landed = landing.read(EQUITY_DOWNLOADS).where(~F.col("grain").isin(skipped))
-    downloads = screen(landed, EQUITY_DOWNLOADS, warehouse)
+    """Reload each grain under one load time, and tell what happened per grain and symbol.
+
+    Only new files are parsed. The snapshots are chosen by the ledger's verdicts, and no other
+    download's lines are read. A reload that has been done already writes nothing.
+    """
+    ledger = Ledger(EQUITY_DOWNLOADS, warehouse).update(landing)
+    chosen = materialize(choose_snapshots(ledger.verdicts(), run_time), "chosen-downloads")
+    downloads, note = ledger.responses_of(chosen), snapshot_note(ledger, run_time)
     scans = {DAILY: scan_equity_daily(downloads), HOURLY: scan_equity_hourly(downloads, run_time)}
     outcomes = {}
     for grain in grains:
-        table = GRAIN_TABLES[grain]
-        snapshots = stamp_load_time(scans[grain], run_time)
-        before = warehouse.read_or_empty(table)
-        after = warehouse.replace_series(table, snapshots, "symbol")
+        table, of_grain = GRAIN_TABLES[grain], F.col("grain") == grain
+        before = after = warehouse.read_or_empty(table)
+        if note not in warehouse.notes(table):
+            symbols = chosen.where(of_grain).select("symbol")
+            after = warehouse.replace_series(table, stamp_load_time(scans[grain], run_time), symbols)
+            warehouse.add_note(table, note)
         on_written(table)
-        fetched = downloads.where(F.col("grain") == grain)
-        outcomes[grain] = _outcomes(fetched, snapshots, before, after)
+        fetched = ledger.verdicts().where(of_grain)
+        outcomes[grain] = _outcomes(fetched, chosen.where(of_grain), before, after)
     return union_labelled("grain", outcomes)
 
 
@@ -77,7 +85,9 @@ def extend_equity_history(landing: Landing, warehouse: Warehouse, run_time: date
 
     It starts from the raw hourly table and afterwards builds on itself.
     """
-    downloads = screen(landing.read(EQUITY_DOWNLOADS), EQUITY_DOWNLOADS, warehouse)
+    ledger = Ledger(EQUITY_DOWNLOADS, warehouse).update(landing)
+    chosen = choose_snapshots(ledger.verdicts().where(F.col("grain") == HOURLY), run_time)
+    downloads = ledger.responses_of(materialize(chosen, "chosen-downloads"))
     source = EQUITY_HISTORY if warehouse.exists(EQUITY_HISTORY) else EQUITY_HOURLY
     stored, snapshots = warehouse.read_or_empty(source), scan_equity_hourly(downloads, run_time)
     return warehouse.replace(EQUITY_HISTORY, splice_history(stored, snapshots))
@@ -113,7 +123,7 @@ def splice_history(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def _outcomes(
-    fetched: DataFrame, snapshots: DataFrame, before: DataFrame, after: DataFrame
+    fetched: DataFrame, chosen: DataFrame, before: DataFrame, after: DataFrame
 ) -> DataFrame:
     dated = after if "date_local" in after.columns else with_local_date(after)
     written = dated.groupBy("symbol").agg(
@@ -122,7 +132,6 @@ def _outcomes(
         F.max("date_local").alias("last_date"),
     )
     tried = fetched.groupBy("symbol").agg(F.count("*").alias("downloads"))
-    loaded = snapshots.groupBy("symbol").agg(F.max("download_id").alias("download_id"))
     had = before.groupBy("symbol").agg(F.count("*").alias("rows_before"))
     outcome = (
         F.when(F.col("download_id").isNotNull(), "loaded")
@@ -131,7 +140,7 @@ def _outcomes(
     )
     return (
         written.join(had, "symbol", "left")
-        .join(loaded, "symbol", "left")
+        .join(chosen.select("symbol", "download_id"), "symbol", "left")
         .join(tried, "symbol", "full")
         .select(
             "symbol",

@@ -3,10 +3,10 @@
 from datetime import datetime
 
 from barloom.operators.conform import stamp_load_time
-from barloom.plans.reports import LoadReport, report_load
-from barloom.sources.charts import CHART_PAGES, decode_market_chart, merge_series
+from barloom.plans.reports import LoadReport, report_load, snapshot_note
+from barloom.sources.charts import CHART_PAGES, decode_market_chart, merge_series, newest_charts
 from barloom.sources.landing import Landing
-from barloom.sources.quarantine import screen
+from barloom.sources.ledger import Ledger
 from barloom.sources.tables import REPORTED_MARKET_CAP
 from barloom.sources.warehouse import Warehouse
 from barloom.storage import materialize
@@ -17,10 +17,16 @@ def load_reported_market_cap(
 ) -> LoadReport:
     """Overwrite the table of reported price, cap and volume with each coin's newest history.
 
-    A coin with no usable response keeps what is stored, so a rate limit never erases it.
+    The ledger remembers earlier responses, so a day of rate limits erases nothing.
     """
-    charts = screen(landing.read(CHART_PAGES), CHART_PAGES, warehouse)
-    rows = stamp_load_time(merge_series(decode_market_chart(charts)), run_time)
-    rows = materialize(rows.select(*REPORTED_MARKET_CAP.columns), "reported-caps")
-    stored = warehouse.replace_series(REPORTED_MARKET_CAP, rows, "coin")
-    return report_load(REPORTED_MARKET_CAP, rows, "date_local", stored)
+    ledger = Ledger(CHART_PAGES, warehouse).update(landing)
+    chosen = materialize(newest_charts(ledger.verdicts()), "chosen-charts")
+    note = snapshot_note(ledger, run_time)
+    if note not in warehouse.notes(REPORTED_MARKET_CAP):
+        rows = merge_series(decode_market_chart(ledger.responses_of(chosen)))
+        warehouse.replace(REPORTED_MARKET_CAP, stamp_load_time(rows, run_time))
+        warehouse.add_note(REPORTED_MARKET_CAP, note)
+
+    stored = warehouse.read(REPORTED_MARKET_CAP)
+    origins = stored.groupBy("coin").count().join(chosen, "coin").select("chart_id", "count")
+    return report_load(REPORTED_MARKET_CAP, stored, "date_local", stored, origins)

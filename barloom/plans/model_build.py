@@ -3,12 +3,11 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.concurrency import run_together
 from barloom.functions.clock import to_local_date
-from barloom.models import staging
 from barloom.models.market_cap import MODELLED_MARKET_CAP, modelled_market_cap
 from barloom.models.moving_average import WEEKLY_MOVING_AVERAGE, weekly_moving_average
 from barloom.models.pairs import (
@@ -20,11 +19,14 @@ from barloom.models.pairs import (
     pair_session,
 )
 from barloom.models.periods import DAILY_BARS, daily_bars
+from barloom.models.staging import STAGING_VIEWS
 from barloom.operators.conform import union_labelled
 from barloom.operators.pairing import skip_unpaired_markets
-from barloom.sources.tables import ASSET_HOURLY, EQUITY_DAILY, EQUITY_HOURLY, SYMBOL_PAIRS, Table
+from barloom.sources.tables import SYMBOL_PAIRS, Table
 from barloom.sources.warehouse import TableSource, Warehouse, publish_view
 
+STAGING = "staging"
+
 MARTS = (
     DAILY_BARS,
     WEEKLY_MOVING_AVERAGE,
@@ -42,13 +44,13 @@ def build_models(warehouse: Warehouse, raw: TableSource | None = None) -> dict[s
     built once and then read by the three that depend on it. If a mart fails, the error names it,
     nothing that depends on it is built, and it keeps its previous content.
     """
-    raw = raw or warehouse
-    staged = {
-        "stage_asset_hourly": staging.stage_asset_hourly(raw.read(ASSET_HOURLY)),
-        "stage_equity_daily": staging.stage_equity_daily(raw.read(EQUITY_DAILY)),
-        "stage_equity_hourly": staging.stage_equity_hourly(raw.read(EQUITY_HOURLY)),
+    if raw is None:
+        raw = warehouse
+        define_staging_views(warehouse)
+    views = {
+        view.name: publish_view(raw.read(view.source).selectExpr(*view.columns), view.name)
+        for view in STAGING_VIEWS
     }
-    views = {name: publish_view(rows, name) for name, rows in staged.items()}
     hourly, equity_days, equity_hours = views.values()
     pairs = raw.read(SYMBOL_PAIRS)
     paired_hourly = skip_unpaired_markets(hourly, pairs)
@@ -69,6 +71,23 @@ def build_models(warehouse: Warehouse, raw: TableSource | None = None) -> dict[s
     return {**views, **{mart.name: warehouse.read(mart) for mart in MARTS}}
 
 
+def define_staging_views(warehouse: Warehouse) -> None:
+    """Keep the staging views in the catalog. They follow the raw tables from then on."""
+    if warehouse.prefix is None:
+        return
+    for view in STAGING_VIEWS:
+        warehouse.register(view.source)
+        source = f"`{warehouse.prefix}{view.source.namespace}`.{view.source.name}"
+        warehouse.define_view(STAGING, view.name, f"SELECT {', '.join(view.columns)} FROM {source}")
+
+
+def models_by_name(spark: SparkSession, prefix: str = "") -> dict[str, DataFrame]:
+    """The nine models as any session that shares the catalog sees them."""
+    names = {view.name: f"{STAGING}.{view.name}" for view in STAGING_VIEWS}
+    names |= {mart.name: str(mart) for mart in MARTS}
+    return {model: spark.table(prefix + name) for model, name in names.items()}
+
+
 def summarize_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """Row count, date range and a checksum of closes for each model and symbol or pair."""
     rows = union_labelled("model", {name: _summary_input(rows) for name, rows in models.items()})

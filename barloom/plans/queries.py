@@ -1,18 +1,21 @@
 """The warehouse jobs, each rehearsed on a working copy of a dataset folder."""
 
-from collections.abc import Callable
-from contextlib import suppress
+import uuid
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.functions.clock import instant_at
 from barloom.models.pairs import PAIR_DAILY
 from barloom.models.periods import DAILY_BARS, daily_bars
 from barloom.operators.bars import DAY_KEY
+from barloom.operators.conform import union_labelled
 from barloom.operators.versions import BAR_KEY, current_bars
-from barloom.plans import asset_load, equity_load, groups, model_build, upkeep
+from barloom.plans import asset_load, deliveries, drills, equity_load, groups, model_build, upkeep
 from barloom.plans.market_cap_load import load_reported_market_cap
 from barloom.plans.refresh import refresh
+from barloom.quality.landing import FEEDS
 from barloom.sources.candles import CANDLE_PAGES
 from barloom.sources.charts import CHART_PAGES
 from barloom.sources.dataset import DEFAULT_RUN_TIME, Dataset
@@ -24,8 +27,8 @@ from barloom.sources.tables import (
     EQUITY_HOURLY,
     REPORTED_MARKET_CAP,
     SYMBOL_PAIRS,
-    Table,
 )
+from barloom.storage import materialize
 
 _REFRESH_INPUTS = (*BAR_TABLES, SYMBOL_PAIRS, CANDLE_PAGES, EQUITY_DOWNLOADS)
 
@@ -62,6 +65,14 @@ def incremental_load(
     return warehouse.read(ASSET_HOURLY)
 
 
+def atomic_append(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """A restart drill: the hourly table's rows per month around a load killed in mid-append."""
+    landing, warehouse = Dataset(spark, data_dir).working_copy(CANDLE_PAGES, ASSET_HOURLY)
+    return drills.interrupt_append(landing, warehouse, run_time)
+
+
 def scheduled_loads(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -116,12 +127,55 @@ def reported_market_cap(
     return warehouse.read(REPORTED_MARKET_CAP)
 
 
+def load_new_responses(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """What each response added to the raw tables, over two deliveries and a run without one.
+
+    The first delivery has what was fetched before the run date, less every third response, which
+    comes late with the rest.
+    """
+    data = Dataset(spark, data_dir)
+    landing, warehouse = data.working_copy(*BAR_TABLES)
+    is_earlier = F.col("fetched_at") < instant_at(run_time.date())
+    for run_no in (1, 2):
+        for feed in FEEDS:
+            due = F.when(is_earlier & (F.col(feed.id_column) % 3 != 0), 1).otherwise(2)
+            landing.deliver(feed, data.read(feed).where(due == run_no))
+        deliveries.load_new_responses(landing, warehouse, run_time, run_no)
+    return deliveries.load_new_responses(landing, warehouse, run_time, run_no=3)
+
+
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of all nine models, built from the stored raw tables."""
     data = Dataset(spark, data_dir)
     return model_build.summarize_models(model_build.build_models(data.warehouse, raw=data))
 
 
+def serve_models_by_name(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """What another session sees under the models' names after a build, the loads and a rebuild."""
+    landing, warehouse = Dataset(spark, data_dir).working_copy(*_REFRESH_INPUTS)
+    warehouse.prefix = f"rehearsal_{uuid.uuid4().hex}_"
+
+    def seen_elsewhere() -> DataFrame:
+        models = model_build.models_by_name(spark.newSession(), warehouse.prefix)
+        return materialize(model_build.summarize_models(models), "seen", reader=spark)
+
+    try:
+        model_build.build_models(warehouse)
+        seen = {"built": seen_elsewhere()}
+        asset_load.load_candles(landing, warehouse, run_time)
+        equity_load.reload_equities(landing, warehouse, run_time)
+        seen["loaded"] = seen_elsewhere()
+        model_build.build_models(warehouse)
+        return union_labelled("stage", seen | {"rebuilt": seen_elsewhere()})
+    finally:
+        for schema in spark.catalog.listDatabases(f"{warehouse.prefix}*"):
+            spark.sql(f"DROP SCHEMA {schema.name} CASCADE")
+
+
 def refresh_all(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -138,10 +192,7 @@ def refresh_restart(
     It is killed once the asset bars are appended, and again between the two equity tables.
     """
     landing, warehouse = Dataset(spark, data_dir).working_copy(*_REFRESH_INPUTS)
-    for last_table in (ASSET_HOURLY, EQUITY_DAILY):
-        with suppress(_Killed):
-            refresh(landing, warehouse, run_time, on_written=_kill_after(last_table))
-    refresh(landing, warehouse, run_time)
+    drills.interrupt_refresh(landing, warehouse, run_time)
     return warehouse.read(PAIR_DAILY)
 
 
@@ -177,15 +228,3 @@ def daily_bars_incremental(
     warehouse.replace(DAILY_BARS, daily_bars(bars.where(~upkeep.loaded_since(last_built))))
     changes = upkeep.update_daily_bars(bars, warehouse, last_built)
     return upkeep.with_outcomes(warehouse.read(DAILY_BARS), changes, DAY_KEY)
-
-
-class _Killed(BaseException):
-    """Ends a refresh as a signal would: at once, past its retries."""
-
-
-def _kill_after(last_table: Table) -> Callable[[Table], None]:
-    def on_written(table: Table) -> None:
-        if table == last_table:
-            raise _Killed
-
-    return on_written

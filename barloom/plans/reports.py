@@ -1,12 +1,13 @@
 """What a load tells its caller and the log."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.sources.ledger import Ledger
 from barloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -14,18 +15,29 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Size and local time range of a loaded batch, and the size of its table afterwards."""
+    """Size and local time range of a loaded batch, and the size of its table afterwards.
+
+    ``origins`` has the id of each response that the batch has rows from, and their number.
+    """
 
     table: str
     rows_loaded: int
     first_time: datetime | date | None
     last_time: datetime | date | None
     table_rows: int
+    origins: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
-def report_load(table: Table, batch: DataFrame, time: str, stored: DataFrame) -> LoadReport:
+def report_load(
+    table: Table, batch: DataFrame, time: str, stored: DataFrame, origins: DataFrame
+) -> LoadReport:
     """Measure a batch that has been written to ``table``, and log the result."""
     loaded, first, last = batch.agg(F.count("*"), F.min(time), F.max(time)).first()
-    report = LoadReport(str(table), loaded, first, last, stored.count())
+    report = LoadReport(str(table), loaded, first, last, stored.count(), origins)
     log.info("%s: loaded %d rows, %s to %s; now %d", table, loaded, first, last, report.table_rows)
     return report
+
+
+def snapshot_note(ledger: Ledger, run_time: datetime) -> str:
+    """Names all that decides a snapshot, so that a repeated reload can see that it is done."""
+    return f"delivery-{ledger.last_delivery()}-at-{run_time:%Y%m%dT%H%M%S.%f%z}"

@@ -11,16 +11,19 @@ from barloom.functions.clock import instant_at, instant_to_local, opens_from
 from barloom.models.periods import DAILY_BARS, daily_bars
 from barloom.operators.bars import DAY_KEY, with_local_date
 from barloom.operators.conform import stamp_load_time
+from barloom.operators.skew import join_aggregate
 from barloom.operators.versions import BAR_KEY, current_bars
 from barloom.sources.candles import CANDLE_PAGES, latest_fetched, scan_candle_range
 from barloom.sources.landing import Landing
-from barloom.sources.quarantine import screen
+from barloom.sources.ledger import Ledger
 from barloom.sources.tables import ASSET_HOURLY, ASSET_MEASURES
 from barloom.sources.warehouse import INSERTED, UPDATED, Warehouse
 from barloom.storage import materialize
 
 log = logging.getLogger(__name__)
 
+_MERGED = "merged"
+
 
 def compact_hourly_bars(warehouse: Warehouse) -> int:
     """Rewrite the hourly table with only the current version of each bar; return rows removed."""
@@ -37,10 +40,12 @@ def merge_corrected_candles(
     """Fill holes and repair bars anywhere in the history, and return the changed bars.
 
     A stored bar is replaced only by a candle that differs from it and was fetched after it was
-    loaded. Each returned bar has the ``outcome`` 'inserted' or 'updated'.
+    loaded. Each returned bar has the ``outcome`` 'inserted' or 'updated'. Only the bars that the
+    deliveries since the last merge speak of are looked at.
     """
-    pages = screen(landing.read(CANDLE_PAGES), CANDLE_PAGES, warehouse)
-    candles = scan_candle_range(pages)
+    warehouse.recover(ASSET_HOURLY)
+    ledger = Ledger(CANDLE_PAGES, warehouse).update(landing)
+    candles = materialize(_newly_reported(ledger), "reported-candles")
     values = F.struct("close_time_utc", *ASSET_MEASURES)
     stored = current_bars(warehouse.read_touched(ASSET_HOURLY, candles)).select(
         *BAR_KEY, F.col("load_datetime_local").alias("stored_at"), values.alias("stored_values")
@@ -50,13 +55,14 @@ def merge_corrected_candles(
     )
     outcome = F.when(F.col("stored_at").isNull(), INSERTED).when(is_correction, UPDATED)
     changes = (
-        stamp_load_time(latest_fetched(candles), run_time)
+        stamp_load_time(candles, run_time)
         .join(stored, BAR_KEY, "left")
         .select(*ASSET_HOURLY.columns, outcome.alias("outcome"))
         .where(F.col("outcome").isNotNull())
     )
     changes = materialize(changes, "corrections")
     warehouse.upsert(ASSET_HOURLY, changes, BAR_KEY)
+    ledger.advance(ASSET_HOURLY, _MERGED, ledger.last_delivery())
     return changes
 
 
@@ -91,3 +97,19 @@ def with_outcomes(
     """Label each row with the ``outcome`` that its key has in ``outcomes``, or ``otherwise``."""
     labelled = rows.join(outcomes.select(*keys, "outcome"), list(keys), "left")
     return labelled.select(*rows.columns, F.coalesce("outcome", F.lit(otherwise)).alias("outcome"))
+
+
+def _newly_reported(ledger: Ledger) -> DataFrame:
+    """The latest-fetched copy, in any delivery, of each candle that a new delivery holds.
+
+    Of the older pages, only those fetched after a new one of their symbol can hold a later copy.
+    """
+    pages = ledger.responses()
+    is_new = F.col("delivery") > ledger.progress(ASSET_HOURLY, _MERGED)
+    earliest = pages.where(is_new).groupBy("symbol").agg(F.min("fetched_at").alias("earliest"))
+    older = join_aggregate(ledger.verdicts().where(~is_new), earliest, ["symbol"])
+    rivals = materialize(older.where(F.col("fetched_at") >= F.col("earliest")), "rival-pages")
+
+    reported = scan_candle_range(pages.where(is_new))
+    contested = scan_candle_range(ledger.responses_of(rivals)).join(reported, BAR_KEY, "left_semi")
+    return latest_fetched(reported.unionByName(contested))

@@ -20,20 +20,25 @@ FEEDS = (CANDLE_PAGES, EQUITY_DOWNLOADS, CHART_PAGES)
 
 def audit_landing(landed: Landing | Dataset, warehouse: Warehouse) -> DataFrame:
     """Grade every response 'ok', 'empty' or 'bad', and put the bad ones in quarantine."""
-    status = (
-        F.when(F.col("reason").isNotNull(), "bad")
-        .when(F.col("record_count") == 0, "empty")
-        .otherwise("ok")
-    )
 
     def verdicts(feed: Feed) -> DataFrame:
-        return screen(landed.read(feed), feed, warehouse).select(
-            F.col(feed.id_column).alias("response_id"),
-            F.col(feed.subject_column).alias("subject"),
-            status.alias("status"),
-            "record_count",
-            "reason",
-        )
+        return graded(screen(landed.read(feed), feed, warehouse), feed)
 
     jobs = {feed.name: partial(verdicts, feed) for feed in FEEDS}
     return union_labelled("source", run_together(warehouse.spark, jobs))
+
+
+def graded(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """The verdicts on parsed responses, in columns that are the same for all feeds."""
+    status = (
+        F.when(F.col("reason").isNotNull(), "bad")
+        .when(F.col("record_count") == 0, "empty")
+        .otherwise("ok")
+    )
+    return parsed.select(
+        F.col(feed.id_column).alias("response_id"),
+        F.col(feed.subject_column).alias("subject"),
+        status.alias("status"),
+        "record_count",
+        "reason",
+    )

@@ -1,5 +1,6 @@
 """The candle feed: JSON pages of hourly bars, each bar an array of twelve values."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from barloom.functions.parsing import (
 from barloom.operators.versions import BAR_KEY, keep_greatest
 from barloom.settings import HISTORY_START
 from barloom.sources.landing import Feed
+from barloom.sources.tables import struct_type
 
 # The values of a candle, in the feed's order. A twelfth follows and is ignored.
 CANDLE_FIELDS = {
@@ -48,10 +50,22 @@ def _parse_pages(pages: DataFrame) -> DataFrame:
         .when(F.exists(candles, _lacks_whole_number), "a time or trade count is not a whole number")
         .when(F.exists(candles, _has_bad_measure), "a price or volume is not a finite number")
     )
+    document = json_document(
+        F.col("payload"), "array<array<string>>", "[[%d]]", lambda page: F.get(F.get(page, 0), 0)
+    )
+    fetched_ms = F.ceil(F.unix_micros("fetched_at") / 1000)
+    closed = F.filter(candles, lambda candle: candle.close_ms < fetched_ms)
     return (
-        pages.withColumn("cells", json_document(F.col("payload"), "array<array<string>>"))
+        pages.withColumn("cells", document)
         .withColumn("records", F.transform(cells, _typed_candle))
-        .withColumns({"record_count": F.size(candles), "reason": reason})
+        .withColumns(
+            {
+                "record_count": F.size(candles),
+                "reason": reason,
+                "last_open_ms": F.array_max(candles.open_ms),
+                "last_closed_open_ms": F.array_max(closed.open_ms),
+            }
+        )
     )
 
 
@@ -67,16 +81,30 @@ CANDLE_PAGES = Feed(
     id_column="page_id",
     subject_column="symbol",
     parser=_parse_pages,
+    contents={
+        "records": f"array<{struct_type(CANDLE_FIELDS)}>",
+        "last_open_ms": "bigint",
+        "last_closed_open_ms": "bigint",
+    },
 )
 
 
-def decode_candles(parsed_pages: DataFrame) -> DataFrame:
-    """One row per candle of each good page, repeated and unfinished ones included."""
+def last_open_column(closed_only: bool) -> str:
+    """The column of a parsed page that tells when the last of its usable candles opens."""
+    return "last_closed_open_ms" if closed_only else "last_open_ms"
+
+
+def decode_candles(parsed_pages: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per candle of each good page, repeated and unfinished ones included.
+
+    ``carried`` names further columns of the pages to keep.
+    """
     candles = parsed_pages.select(
         "page_id",
         "symbol",
         "coin",
         "fetched_at",
+        *carried,
         F.posexplode("records").alias("place", "candle"),
     )
     return candles.select(
@@ -98,6 +126,7 @@ def decode_candles(parsed_pages: DataFrame) -> DataFrame:
         "candle.taker_buy_quote",
         F.timestamp_millis("candle.open_ms").alias("open_time_utc"),
         F.timestamp_millis("candle.close_ms").alias("close_time_utc"),
+        *carried,
     )
 
 
@@ -106,13 +135,14 @@ def scan_candle_range(
     start: datetime | date | None = HISTORY_START,
     end: datetime | None = None,
     closed_only: bool = True,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The candles that open in ``[start, end)``; ``None`` leaves that side open.
 
     With ``closed_only``, a candle that was still forming when its page was fetched is held
     back. Storing it would move the resume point past an hour whose final values never come.
     """
-    candles = decode_candles(parsed_pages)
+    candles = decode_candles(parsed_pages, carried)
     if start is not None:
         candles = candles.where(F.col("open_time_utc") >= instant_at(start))
     if end is not None:

@@ -1,7 +1,6 @@
 """The chart feed: a coin's whole reported history as three lists of ``[epoch ms, value]``."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from barloom.functions.clock import epoch_ms_to_local_date
 from barloom.functions.parsing import any_not_finite, is_epoch_ms, json_document
 from barloom.operators.versions import keep_greatest
 from barloom.sources.landing import Feed
+from barloom.sources.tables import struct_type
 
 # The lists of a response, and the column that each one fills.
 SERIES_COLUMNS = {
@@ -18,7 +18,7 @@ SERIES_COLUMNS = {
     "total_volumes": "volume_usd",
 }
 
-_CHART = f"struct<{', '.join(f'{name}: array<array<double>>' for name in SERIES_COLUMNS)}>"
+_CHART = struct_type(dict.fromkeys(SERIES_COLUMNS, "array<array<double>>"))
 
 
 def _parse_charts(charts: DataFrame) -> DataFrame:
@@ -29,7 +29,10 @@ def _parse_charts(charts: DataFrame) -> DataFrame:
     for name in SERIES_COLUMNS:
         unreadable = chart[name].isNull() | F.exists(chart[name], _is_bad_point)
         reason = reason.when(unreadable, f"{name} is not a list of [epoch ms, number]")
-    return charts.withColumn("records", json_document(F.col("payload"), _CHART)).withColumns(
+    document = json_document(
+        F.col("payload"), _CHART, '{"prices":[[%d]]}', lambda one: F.get(F.get(one.prices, 0), 0)
+    )
+    return charts.withColumn("records", document).withColumns(
         {"record_count": F.size(chart.prices), "reason": reason}
     )
 
@@ -45,15 +48,21 @@ CHART_PAGES = Feed(
     id_column="chart_id",
     subject_column="coin",
     parser=_parse_charts,
+    contents={"records": _CHART},
 )
 
 
+def newest_charts(verdicts: DataFrame) -> DataFrame:
+    """Each coin's newest good response that has any prices."""
+    usable = verdicts.where(F.col("record_count") > 0)
+    return keep_greatest(usable, ["coin"], ["fetched_at", "chart_id"])
+
+
 def decode_market_chart(parsed_charts: DataFrame) -> DataFrame:
-    """Every point of each coin's newest good response that has any prices."""
-    usable = parsed_charts.where(F.col("record_count") > 0)
-    newest = keep_greatest(usable, ["coin"], ["fetched_at", "chart_id"])
+    """Every point of each coin's newest usable response."""
     points = (
-        newest.select("coin", "chart_id", "records.*")
+        newest_charts(parsed_charts)
+        .select("coin", "chart_id", "records.*")
         .unpivot(["coin", "chart_id"], list(SERIES_COLUMNS), "series", "points")
         .select("coin", "series", "chart_id", F.posexplode("points").alias("place", "point"))
     )
@@ -70,13 +79,19 @@ def decode_market_chart(parsed_charts: DataFrame) -> DataFrame:
 
 
 def merge_series(points: DataFrame, columns: Mapping[str, str] = SERIES_COLUMNS) -> DataFrame:
-    """Put the series side by side by instant. An instant that any of them lacks drops out."""
+    """Put the series side by side by instant, in every combination where an instant repeats.
+
+    An instant that any of them lacks drops out.
+    """
     keys = ["coin", "point_time", "date_local"]
-    series = [
-        points.where(F.col("series") == name).select(*keys, F.col("point_value").alias(column))
+    lists = [
+        F.collect_list(F.when(F.col("series") == name, F.struct("point_value"))).alias(column)
         for name, column in columns.items()
     ]
-    return reduce(lambda merged, more: merged.join(more, keys), series)
+    merged = points.groupBy(*keys).agg(*lists)
+    for column in columns.values():
+        merged = merged.withColumn(column, F.explode(f"{column}.point_value"))
+    return merged
 
 
 def last_daily_values(points: DataFrame) -> DataFrame:

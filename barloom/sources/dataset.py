@@ -66,8 +66,8 @@ class Dataset:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """A scratch warehouse, empty at first."""
-        return Warehouse(self.spark, str(scratch_folder(self.spark, "warehouse")))
+        """A scratch warehouse, empty at first. It takes no names in the catalog."""
+        return Warehouse(self.spark, str(scratch_folder(self.spark, "warehouse")), prefix=None)
 
     def working_copy(self, *sources: Table | Feed) -> tuple[Landing, Warehouse]:
         """Set up for a job: land the given feeds and copy the given tables, in scratch space."""

@@ -19,10 +19,13 @@ from barloom.operators.bars import OHLCV, PRICES
 from barloom.operators.versions import keep_greatest
 from barloom.settings import HISTORY_START, HOURLY_LOOKBACK_DAYS
 from barloom.sources.landing import Feed
+from barloom.sources.tables import doubles, struct_type
 
 DAILY = "1d"
 HOURLY = "1h"
 
+_LINE = struct_type({"day": "date", "instant": "timestamp", **doubles(PRICES), "volume": "bigint"})
+
 
 def _parse_downloads(downloads: DataFrame) -> DataFrame:
     """Type and validate each download where it lies. One bad line makes it bad as a whole."""
@@ -42,6 +45,9 @@ def _parse_downloads(downloads: DataFrame) -> DataFrame:
         .when(F.exists(lines, _has_bad_price), "a price is not a finite number")
         .when(F.exists(lines, lambda line: line.volume.isNull()), "a volume is not a whole number")
     )
+    last_day = F.coalesce(
+        F.array_max(lines.day), to_local_date(instant_to_local(F.array_max(lines.instant)))
+    )
     return (
         downloads.withColumn("rows", csv_rows(F.col("payload")))
         .withColumns(
@@ -55,7 +61,7 @@ def _parse_downloads(downloads: DataFrame) -> DataFrame:
             F.transform(required, lambda name: F.array_position(header, name).cast("int") - 1),
         )
         .withColumn("records", F.transform(body, _typed_line))
-        .withColumns({"record_count": F.size(lines), "reason": reason})
+        .withColumns({"record_count": F.size(lines), "reason": reason, "last_day": last_day})
     )
 
 
@@ -71,6 +77,7 @@ EQUITY_DOWNLOADS = Feed(
     id_column="download_id",
     subject_column="symbol",
     parser=_parse_downloads,
+    contents={"records": f"array<{_LINE}>", "last_day": "date"},
 )
 
 
@@ -108,14 +115,21 @@ def scan_equity_hourly(
     return _snapshots(parsed_downloads, HOURLY, lookback_start(instant_at(run_time), lookback_days))
 
 
-def _snapshots(parsed_downloads: DataFrame, grain: str, first_day: Column) -> DataFrame:
+def choose_snapshots(verdicts: DataFrame, run_time: datetime) -> DataFrame:
+    """The downloads that the two scans take by default, chosen without their records."""
+    hourly_start = lookback_start(instant_at(run_time), HOURLY_LOOKBACK_DAYS)
+    first_day = F.when(F.col("grain") == DAILY, HISTORY_START).otherwise(hourly_start)
+    return _newest_usable(verdicts, first_day)
+
+
+def _newest_usable(verdicts: DataFrame, first_day: Column) -> DataFrame:
     """A download is usable if it is good and reaches ``first_day``; an empty one never wins."""
-    last_day = F.coalesce(
-        F.array_max("records.day"),
-        to_local_date(instant_to_local(F.array_max("records.instant"))),
-    )
-    usable = parsed_downloads.where((F.col("grain") == grain) & (last_day >= first_day))
-    newest = keep_greatest(usable, ["symbol"], ["fetched_at", "download_id"])
+    usable = verdicts.where(F.col("last_day") >= first_day)
+    return keep_greatest(usable, ["symbol", "grain"], ["fetched_at", "download_id"])
+
+
+def _snapshots(parsed_downloads: DataFrame, grain: str, first_day: Column) -> DataFrame:
+    newest = _newest_usable(parsed_downloads.where(F.col("grain") == grain), first_day)
     return decode_downloads(newest).where(F.col("date_local") >= first_day)
 
 

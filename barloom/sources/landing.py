@@ -19,8 +19,9 @@ JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "tim
 class Feed:
     """One kind of vendor response: its envelope, and how its payloads are parsed.
 
-    ``parser`` adds the columns ``records``, ``record_count`` and ``reason``, which says what is
-    wrong with a response and is null for a good one.
+    ``parser`` adds ``records``, their ``record_count``, and a ``reason`` that says what is wrong
+    with a response and is null for a good one. ``contents`` gives the type of the records, and of
+    any further column by which a load can tell whether it needs them.
     """
 
     name: str
@@ -28,6 +29,11 @@ class Feed:
     id_column: str
     subject_column: str
     parser: Callable[[DataFrame], DataFrame]
+    contents: Mapping[str, str]
+
+    @property
+    def parsed_columns(self) -> dict[str, str]:
+        return {**self.contents, "record_count": "bigint", "reason": "string"}
 
     def parse(self, responses: DataFrame) -> DataFrame:
         """Give each good response its ``records`` and ``record_count``, each bad a ``reason``."""
@@ -40,7 +46,7 @@ class Feed:
 
         is_good = F.col("reason").isNull()
         verdict = F.struct(
-            F.when(is_good, F.col("records")).alias("records"),
+            *[F.when(is_good, F.col(name)).alias(name) for name in self.contents],
             F.when(is_good, F.col("record_count").cast("long")).alias("record_count"),
             "reason",
         )
@@ -64,6 +70,20 @@ class Landing:
         reader = self.spark.read.schema(ddl(feed.columns)).options(**_READ_OPTIONS)
         return reader.json(str(self.folder(feed)))
 
+    def read_new(self, feed: Feed, known: DataFrame | None) -> DataFrame | None:
+        """The responses, each with its ``file``, of the files not ``known``; None if there are none.
+
+        Known files are listed but never opened.
+        """
+        file = F.col("_metadata.file_path").alias("file")
+        responses = self.read(feed).select("*", file)
+        if known is None:
+            return responses
+        files = self.spark.read.format("binaryFile").options(**_READ_OPTIONS)
+        listed = files.load(str(self.folder(feed))).select(file)
+        new = [row.file for row in listed.join(known.distinct(), "file", "left_anti").collect()]
+        return responses.where(F.col("file").isin(new)) if new else None
+
     def read_stream(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
         """The responses of a feed as they land."""
         reader = self.spark.readStream.schema(ddl(feed.columns)).options(**_READ_OPTIONS)

@@ -19,20 +19,25 @@ def quarantine_table(feed: Feed) -> Table:
 
 
 def screen(responses: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Parse responses once, quarantine the bad ones, and return the parse of all of them.
+    """Parse responses once, quarantine the bad ones, and return the parse of all of them."""
+    parsed = materialize(without_good_payloads(feed.parse(responses)), feed.name)
+    set_aside(parsed, feed, warehouse)
+    return parsed.drop("payload")
+
 
-    A response that is in quarantine already isn't added again, so a job can be repeated.
-    """
-    is_bad = F.col("reason").isNotNull()
-    parsed = feed.parse(responses).withColumn("payload", F.when(is_bad, F.col("payload")))
-    parsed = materialize(parsed, feed.name)
+def without_good_payloads(parsed: DataFrame) -> DataFrame:
+    """Keep a payload only where it could not be turned into records."""
+    return parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
+
+def set_aside(parsed: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
+    """Quarantine the bad responses that aren't there yet, so that a job can be repeated."""
     table = quarantine_table(feed)
-    rejected = parsed.where(is_bad).join(
-        warehouse.read_or_empty(table), feed.id_column, "left_anti"
-    )
+    envelope = F.struct(*[name for name in feed.columns if name != "payload"])
+    held = warehouse.read_or_empty(table).select(envelope.alias("held"))
+    bad = parsed.where(F.col("reason").isNotNull())
+    rejected = bad.join(held, envelope == F.col("held"), "left_anti")
     count = rejected.count()
     if count:
         warehouse.append(table, rejected)
         log.warning("%s: %d bad responses set aside in %s", feed.name, count, table)
-    return parsed.drop("payload")

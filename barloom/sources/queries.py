@@ -42,15 +42,11 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's header cells and the names they are read as, to spot a change of format."""
     landed = Dataset(spark, data_dir).read(EQUITY_DOWNLOADS)
     header = F.get(csv_rows(F.col("payload")), 0)
-    return (
-        landed.where(F.col("grain").isin(downloads.DAILY, downloads.HOURLY))
-        .select("download_id", F.posexplode(header).alias("place", "header"))
-        .select(
-            "download_id",
-            (F.col("place") + 1).cast("long").alias("column_no"),
-            "header",
-            header_name(F.col("header")).alias("name"),
-        )
+    return landed.select("download_id", F.posexplode(header).alias("place", "header")).select(
+        "download_id",
+        (F.col("place") + 1).cast("long").alias("column_no"),
+        "header",
+        header_name(F.col("header")).alias("name"),
     )
 
 

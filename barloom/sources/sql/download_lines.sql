@@ -1,23 +1,10 @@
--- Every non-blank line of every download, the header as line 0, and whether its download is good.
-WITH texts AS (
-    SELECT *, [l FOR l IN regexp_split_to_array(payload, '\r?\n') IF trim(l) <> ''] AS lines
-    FROM equity_downloads
-    WHERE grain IN ('1d', '1h')
-), cut AS (
-    SELECT * EXCLUDE (payload, lines),
-           [[trim(c, '"') FOR c IN regexp_extract_all(',' || l, ',("[^"]*"|[^,]*)', 1)]
-               FOR l IN lines] AS lines
-    FROM texts
-), cells AS (
-    SELECT * EXCLUDE (lines),
-           [lower(regexp_replace(h, '^\(''([^'']*)''.*$', '\1')) FOR h IN lines[1]] AS header,
-           generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS c
-    FROM cut
-), named AS (
+-- Every line of every daily or hourly download, and whether its download is good.
+WITH named AS (
     SELECT *, c[list_position(header, if(grain = '1d', 'date', 'datetime'))] AS time,
            [c[list_position(header, name)] FOR name IN ['open', 'high', 'low', 'close']] AS prices,
            c[list_position(header, 'volume')] AS volume
-    FROM cells
+    FROM {{download_cells}}
+    WHERE grain IN ('1d', '1h')
 )
 SELECT *, bool_and(coalesce(CASE
     WHEN line_no = 0 THEN time IS NOT NULL AND volume IS NOT NULL AND list_count(prices) = 4

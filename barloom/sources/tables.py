@@ -14,6 +14,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
+def struct_type(fields: Mapping[str, str]) -> str:
+    """The type of a struct column, spelled as ``DataFrame.dtypes`` does."""
+    return f"struct<{','.join(f'{name}:{data_type}' for name, data_type in fields.items())}>"
+
+
 def doubles(names: Iterable[str], prefix: str = "") -> dict[str, str]:
     """Declare several columns of type double."""
     return {prefix + name: "double" for name in names}
@@ -24,6 +29,11 @@ def by_year_and_month(time: str) -> dict[str, str]:
     return {"year": f"year({time})", "month": f"month({time})"}
 
 
+def by_utc_month(instant: str) -> dict[str, str]:
+    """Such folders for an instant, the same in every session time zone."""
+    return by_year_and_month(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's logical name, fixed schema and layout.

@@ -4,23 +4,25 @@ import re
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.conform import conform_schema
-from barloom.operators.skew import fits_broadcast, join_aggregate
+from barloom.operators.skew import broadcast_if_small, join_aggregate
 from barloom.sources.tables import Table, ddl
-from barloom.storage import StoragePath
+from barloom.storage import NewFolder, StoragePath
 
 INSERTED = "inserted"
 UPDATED = "updated"
 
 _EDITION = re.compile(r"edition-(\d{6})")
-_PUBLISHED = "_PUBLISHED"
+_PUBLISHED, _NOTE = "_PUBLISHED", "_note-"
+_APPEND, _SWAP, _PENDING, _APPLIED = "_append", "_swap", "_PENDING", "_APPLIED"
+_NAMED_NAMESPACES = ("raw", "marts")
 
 
 class TableError(RuntimeError):
-    """A table is missing, or its folder holds something else."""
+    """A table is missing or damaged, or its folder holds something else."""
 
 
 class TableSource(Protocol):
@@ -32,24 +34,27 @@ class TableSource(Protocol):
 class Warehouse:
     """Tables under ``<root>/<namespace>/<name>/edition-<n>``, with one writer at a time.
 
-    Replacing a table writes a new edition beside the old one and then marks it as published.
-    So a job can read the table that it replaces, and if it stops, readers keep the old content.
-    Old editions are never removed here; :meth:`superseded` lists them for a retention policy.
+    Wherever a job stops, each of its writes counts whole or not at all. A replacement is written
+    aside and then renamed to the next edition. Any other change is first stored as a batch beside
+    the table's files, and counts from the moment that it is marked as pending: readers add it in
+    until a writer has finished applying it. Only a job's own finished batches are removed;
+    :meth:`superseded` lists what else is left over.
+
+    Every write keeps the catalog name of a raw table or mart current: ``marts.daily_bars``,
+    with ``prefix`` in front. If that is ``None``, the catalog is left alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = ""):
         self.spark = spark
         self.root = StoragePath(spark, root)
+        self.prefix = prefix
 
     def exists(self, table: Table) -> bool:
         return self._published(table) is not None
 
     def location(self, table: Table) -> str:
         """The folder that holds the table's current files."""
-        edition = self._published(table)
-        if edition is None:
-            raise TableError(f"{table} does not exist in {self.root}")
-        return str(edition)
+        return str(self._edition(table))
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table. Unreadable files fail the job; they never pass for missing rows."""
@@ -63,48 +68,35 @@ class Warehouse:
         """Scan only those partitions of a table into which ``changes`` fall."""
         if not self.exists(table):
             return table.empty(self.spark)
-        labels = [row[0] for row in changes.select(table.partition_label()).distinct().collect()]
-        touched = F.concat_ws("/", *table.partition_by).isin(labels)
-        return conform_schema(self._scan(table).where(touched), table.columns)
+        return conform_schema(self._scan(table).where(_touched(table, changes)), table.columns)
+
+    def partitions(self, table: Table) -> list[int]:
+        """The values of a table's first partition column."""
+        names = self._edition(table).children() if self.exists(table) else []
+        return [int(name.partition("=")[2]) for name in names if "=" in name]
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a table, creating its namespace if missing, and return what was written."""
-        (self.root / table.namespace).make_folder()
         taken = [int(_EDITION.fullmatch(name)[1]) for name in self._editions(table)]
-        edition = self._folder(table) / f"edition-{max(taken, default=0) + 1:06d}"
-        self._writer(table, rows).parquet(str(edition))
-        (edition / _PUBLISHED).touch()
+        draft = NewFolder(self.spark, str(self._folder(table)), "_draft")
+        self._writer(table, rows).mode("append").parquet(str(draft))
+        (draft / _PUBLISHED).touch()
+        draft.move_to(self._folder(table) / f"edition-{max(taken, default=0) + 1:06d}")
+        self.register(table)
         return self.read(table)
 
-    def replace_series(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
-        """Overwrite a table with ``rows``, carrying over the stored series that they lack."""
-        replaced = rows.select(key).distinct()
-        kept = join_aggregate(self.read_or_empty(table), replaced, [key], "left_anti")
+    def replace_series(self, table: Table, rows: DataFrame, series: DataFrame) -> DataFrame:
+        """Overwrite a table with ``rows``, carrying over all but the given ``series``."""
+        kept = join_aggregate(self.read_or_empty(table), series, series.columns, "left_anti")
         return self.replace(table, kept.unionByName(conform_schema(rows, table.columns)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it if missing."""
-        if self.exists(table):
-            self._writer(table, rows).mode("append").parquet(self.location(table))
-        else:
-            self.replace(table, rows)
+        self._change(table, rows, _APPEND)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions into which ``rows`` fall, and leave the others alone.
-
-        Spark swaps the folders after all tasks have finished, so ``rows`` may read them.
-        """
-        if self.exists(table):
-            writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.location(table))
-        else:
-            self.replace(table, rows)
-
-    def swap_rows(self, table: Table, old_keys: DataFrame, rows: DataFrame) -> None:
-        """Rewrite the partitions into which ``rows`` fall: with them, and without ``old_keys``."""
-        removed = F.broadcast(old_keys) if fits_broadcast(old_keys) else old_keys
-        kept = self.read_touched(table, rows).join(removed, old_keys.columns, "left_anti")
-        self.overwrite_partitions(table, kept.unionByName(conform_schema(rows, table.columns)))
+        """Replace the partitions into which ``rows`` fall, which they may be computed from."""
+        self._change(table, rows, _SWAP)
 
     def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
         """Apply rows whose ``outcome`` is 'updated' or 'inserted' to a partitioned table.
@@ -115,30 +107,80 @@ class Warehouse:
         outcome = F.col("outcome")
         updated, inserted = changes.where(outcome == UPDATED), changes.where(outcome == INSERTED)
         if not updated.isEmpty():
-            self.swap_rows(table, updated.select(*keys), updated)
+            replaced = broadcast_if_small(updated.select(*keys))
+            kept = self.read_touched(table, updated).join(replaced, list(keys), "left_anti")
+            self.overwrite_partitions(table, kept.unionByName(updated.select(*table.columns)))
         if not (inserted.isEmpty() and self.exists(table)):
             self.append(table, inserted)
 
+    def recover(self, table: Table) -> None:
+        """Finish applying the table's pending batch, if it has one. Its content stays the same."""
+        if not (self.exists(table) and (pending := self._pending(table))):
+            return
+        kind, batch = pending
+        if kind == _APPEND:
+            self._move_files(batch / "rows", self._edition(table))
+        else:
+            writer = self._writer(table, self._files(table, batch / "rows")).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.location(table))
+        (batch / _PENDING).move_to(batch / _APPLIED)
+        self.register(table)
+
+    def notes(self, table: Table) -> list[str]:
+        """What jobs have noted about a table since it was last replaced."""
+        names = self._edition(table).children() if self.exists(table) else []
+        return [name.removeprefix(_NOTE) for name in names if name.startswith(_NOTE)]
+
+    def add_note(self, table: Table, note: str) -> None:
+        (self._edition(table) / f"{_NOTE}{note}").touch()
+
     def superseded(self, table: Table) -> list[str]:
-        """Folders of the editions older than the current one."""
-        current = self.location(table)
-        editions = [f"{self._folder(table)}/{name}" for name in self._editions(table)]
-        return [edition for edition in editions if edition < current]
+        """Folders that no reader needs: old editions, and what stopped jobs have left."""
+        folder, edition = self._folder(table), self._edition(table)
+        needed = {str(edition), *map(str, self._pending(table) or ())}
+        paths = [f"{parent}/{name}" for parent in (folder, edition) for name in parent.children()]
+        ours = re.compile(rf"/(edition|_draft|{_APPEND}|{_SWAP})-\w+$")
+        return [path for path in paths if ours.search(path) and path not in needed]
 
     def stream_checkpoint(self, table: Table) -> str:
         """Where the stream that feeds a table keeps its progress. Reset both or neither."""
         return f"{self.root}/checkpoints/{table}"
 
-    def register(self, table: Table, prefix: str = "") -> str:
-        """Point a catalog name at the table's current edition, for SQL users, and return it."""
-        schema = prefix + table.namespace
-        files = StoragePath(self.spark, self.location(table)).uri()
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{schema}`.{table.name} AS "
-            f"SELECT {', '.join(table.columns)} FROM parquet.`{files}`"
-        )
-        return f"{schema}.{table.name}"
+    def register(self, table: Table) -> None:
+        """Point a table's catalog name at its current edition."""
+        if self.prefix is None or table.namespace not in _NAMED_NAMESPACES:
+            return
+        edition = self._edition(table)
+        source = f"parquet.`{edition.uri()}`"
+        if all(name[0] in "._" for name in edition.children()):
+            source = f"(SELECT {', '.join(f'NULL AS {name}' for name in table.columns)} LIMIT 0)"
+        columns = ", ".join(f"CAST({name} AS {to}) AS {name}" for name, to in table.columns.items())
+        self.define_view(table.namespace, table.name, f"SELECT {columns} FROM {source}")
+
+    def define_view(self, namespace: str, name: str, query: str) -> None:
+        """Keep a query in the catalog, where it outlives the session."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.prefix}{namespace}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.prefix}{namespace}`.{name} AS {query}")
+
+    def _change(self, table: Table, rows: DataFrame, kind: str) -> None:
+        if not self.exists(table):
+            self.replace(table, rows)
+            return
+        batch = NewFolder(self.spark, self.location(table), kind)
+        writer = self._writer(table, rows) if kind == _APPEND else _with_folders(table, rows).write
+        writer.parquet(f"{batch}/rows")
+        # An earlier batch is finished only now, because the rows may have been read from it.
+        self.recover(table)
+        (batch / _PENDING).touch()
+        self.recover(table)
+        batch.remove()
+
+    def _move_files(self, source: StoragePath, target: StoragePath) -> None:
+        for name in source.children():
+            if "=" in name and (target / name).exists():
+                self._move_files(source / name, target / name)
+            elif name[0] not in "._":
+                (source / name).move_to(target / name)
 
     def _folder(self, table: Table) -> StoragePath:
         return self.root / table.namespace / table.name
@@ -151,28 +193,59 @@ class Warehouse:
         return names
 
     def _published(self, table: Table) -> StoragePath | None:
-        newest_first = (self._folder(table) / name for name in reversed(self._editions(table)))
-        return next((edition for edition in newest_first if (edition / _PUBLISHED).exists()), None)
+        if not (editions := self._editions(table)):
+            return None
+        newest = self._folder(table) / editions[-1]
+        if not (newest / _PUBLISHED).exists():
+            raise TableError(f"{table} is damaged: {newest} has lost its {_PUBLISHED} marker")
+        return newest
+
+    def _edition(self, table: Table) -> StoragePath:
+        edition = self._published(table)
+        if edition is None:
+            raise TableError(f"{table} does not exist in {self.root}")
+        return edition
+
+    def _pending(self, table: Table) -> tuple[str, StoragePath] | None:
+        edition = self._edition(table)
+        for name in edition.children():
+            kind = name.partition("-")[0]
+            if kind in (_APPEND, _SWAP) and (edition / name / _PENDING).exists():
+                return kind, edition / name
+        return None
 
     def _scan(self, table: Table) -> DataFrame:
+        stored = self._files(table, self._edition(table))
+        if not (pending := self._pending(table)):
+            return stored
+        kind, batch = pending
+        waiting = self._files(table, batch / "rows")
+        kept = stored if kind == _APPEND else stored.where(~_touched(table, waiting))
+        return kept.unionByName(waiting)
+
+    def _files(self, table: Table, folder: StoragePath) -> DataFrame:
         columns = {**table.columns, **dict.fromkeys(table.partition_by, "bigint")}
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.schema(ddl(columns)).parquet(self.location(table))
-
-    @staticmethod
-    def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = conform_schema(rows, table.columns)
-        folders = list(table.partition_by)
-        if folders:
-            rows = rows.withColumns(table.partition_columns())
+        return reader.schema(ddl(columns)).parquet(str(folder))
+
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         # Unlike a repartition, a rebalance splits the rows of a hot symbol over several tasks.
-        balanced = rows.hint("rebalance", *table.spread_by)
-        if folders or table.sort_by:
-            balanced = balanced.sortWithinPartitions(*folders, *table.sort_by)
-        return balanced.write.partitionBy(*folders)
+        balanced = _with_folders(table, rows).hint("rebalance", *table.spread_by)
+        if order := [*table.partition_by, *table.sort_by]:
+            balanced = balanced.sortWithinPartitions(*order)
+        return balanced.write.partitionBy(*table.partition_by)
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make a query available by name in its session without storing it, and return the view."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def _with_folders(table: Table, rows: DataFrame) -> DataFrame:
+    return conform_schema(rows, table.columns).withColumns(table.partition_columns())
+
+
+def _touched(table: Table, changes: DataFrame) -> Column:
+    labels = [row[0] for row in changes.select(table.partition_label()).distinct().collect()]
+    return F.concat_ws("/", *table.partition_by).isin(labels)

@@ -58,16 +58,26 @@ class StoragePath:
             raise OSError(f"cannot move {self} to {target}")
 
 
-class ScratchFolder(StoragePath):
-    """A new, uniquely named folder. It goes when it is removed or the application ends."""
+class NewFolder(StoragePath):
+    """A uniquely named folder that this run has made, and so the only kind that it may remove."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
-        self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder that goes, at the latest, when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        super().remove()
         self._files.cancelDeleteOnExit(self._path)
 
 
@@ -99,13 +109,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch space and return a scan of the result.
 
     Unlike a cache, the result cuts the lineage, outlives any executor, and gives later joins
-    its true size.
+    its true size. It belongs to the session ``reader``, by default that of the rows.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(f"{folder}/rows")
     scan = spark.read.schema(rows.schema).parquet(f"{folder}/rows")

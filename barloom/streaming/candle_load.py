@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import opens_from, to_local_date
-from barloom.operators.versions import BAR_KEY
+from barloom.operators.skew import join_aggregate
+from barloom.operators.versions import BAR_KEY, current_bars
 from barloom.plans.asset_load import candles_past_marks, high_water_marks
 from barloom.sources.candles import CANDLE_PAGES, FETCH_ORDER, latest_fetched
 from barloom.sources.landing import Landing
@@ -16,30 +16,26 @@ from barloom.sources.warehouse import INSERTED, UPDATED, Warehouse
 from barloom.storage import materialize
 from barloom.streaming.runner import drain
 
-_LOAD = "load_datetime_local"
-
 STARTING_POINTS = Table(
     "live", "candle_starting_points", {"symbol": "string", "resume_ms": "bigint"}
 )
 
-# Every candle that was the latest-fetched copy of its bar when it landed. The raw table doesn't
-# say which page a bar came from, so this is what a late page is weighed against. ``outcome`` is
-# null if the candle only confirmed the values before it, and ``replaces`` is the load time of
-# the version that an update removes.
-ACCEPTED_CANDLES = Table(
+# The raw table doesn't say which page a bar came from, so this is what a late page is weighed
+# against. It has the raw table's partitions, and none of its measures.
+CANDLE_ORIGINS = Table(
     "live",
-    "accepted_candles",
+    "candle_origins",
     {
-        **ASSET_HOURLY.columns,
+        "symbol": "string",
+        "open_time_utc": "timestamp",
+        "open_time_local": "timestamp_ntz",
         "fetched_at": "timestamp",
         "page_id": "bigint",
         "candle_index": "bigint",
-        "outcome": "string",
-        "replaces": "timestamp_ntz",
-        "batch_id": "bigint",
     },
-    sort_by=("open_time_utc",),
-    partition_by={"batch_id": "batch_id"},
+    spread_by=ASSET_HOURLY.spread_by,
+    sort_by=ASSET_HOURLY.sort_by,
+    partition_by=ASSET_HOURLY.partition_by,
 )
 
 
@@ -49,7 +45,7 @@ def follow_candle_pages(
     run_time: datetime,
     max_files_per_batch: int | None = None,
 ) -> None:
-    """Load the pages that have landed since the last call. Don't mix this with the batch load.
+    """Load the pages that have landed since the last call. Batch loads may run between calls.
 
     Each symbol's starting point is fixed on the first call. A mark that moved with every batch
     would skip the hours of any page that lands out of order.
@@ -59,67 +55,44 @@ def follow_candle_pages(
         warehouse.replace(STARTING_POINTS, high_water_marks(stored))
     drain(
         landing.read_stream(CANDLE_PAGES, max_files_per_batch),
-        warehouse.stream_checkpoint(ACCEPTED_CANDLES),
-        lambda pages, batch_id: load_page_batch(pages, batch_id, warehouse, run_time),
+        warehouse.stream_checkpoint(CANDLE_ORIGINS),
+        lambda pages, _: load_page_batch(pages, warehouse, run_time),
     )
 
 
-def load_page_batch(
-    pages: DataFrame, batch_id: int, warehouse: Warehouse, run_time: datetime
-) -> None:
-    """Record what a batch of pages changes, and then apply that to the raw table.
+def load_page_batch(pages: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
+    """Append the bars that the raw table lacks, and correct those that a later fetch changes.
 
-    New bars are appended, and only partitions with a corrected bar are rewritten. If the batch
-    was recorded before, an unknown part of it has been applied, so all of it is merged in.
+    Only the months of the batch's candles are read. What changes is decided against the table as
+    it is, so a batch can come again after any part of it has been applied.
     """
-    in_batch = F.col("batch_id") == batch_id
-    accepted = warehouse.read_or_empty(ACCEPTED_CANDLES)
-    is_replay = not accepted.where(in_batch).isEmpty()
-    if not is_replay:
-        parsed = screen(pages, CANDLE_PAGES, warehouse)
-        candles = candles_past_marks(parsed, warehouse.read(STARTING_POINTS), run_time)
-        winners = _weigh(materialize(candles, "candles"), accepted)
-        warehouse.overwrite_partitions(
-            ACCEPTED_CANDLES, winners.withColumn("batch_id", F.lit(batch_id))
-        )
-
-    changes = warehouse.read(ACCEPTED_CANDLES).where(in_batch & F.col("outcome").isNotNull())
-    needs_merge = (F.col("outcome") == UPDATED) | F.lit(is_replay)
-    merged, appended = changes.agg(F.count_if(needs_merge), F.count_if(~needs_merge)).first()
-    if merged:
-        _merge(changes.where(needs_merge), warehouse)
-    if appended:
-        warehouse.append(ASSET_HOURLY, changes.where(~needs_merge))
+    for table in (ASSET_HOURLY, CANDLE_ORIGINS):
+        warehouse.recover(table)
+    parsed = screen(pages, CANDLE_PAGES, warehouse)
+    candles = candles_past_marks(parsed, warehouse.read(STARTING_POINTS), run_time)
+    winners = materialize(_weigh(materialize(candles, "candles"), warehouse), "winners")
+    if not winners.isEmpty():
+        warehouse.upsert(ASSET_HOURLY, winners, BAR_KEY)
+        warehouse.append(CANDLE_ORIGINS, winners)
 
 
 def streamed_bars(warehouse: Warehouse) -> DataFrame:
-    """The rows of the raw table that the stream has added."""
-    accepted = warehouse.read_or_empty(ACCEPTED_CANDLES)
-    added = warehouse.read_or_empty(ASSET_HOURLY).join(accepted, [*BAR_KEY, _LOAD], "left_semi")
+    """The rows of the raw table that the stream has a page for."""
+    origins = warehouse.read_or_empty(CANDLE_ORIGINS)
+    added = join_aggregate(warehouse.read_or_empty(ASSET_HOURLY), origins, BAR_KEY, "left_semi")
     return added.select(*ASSET_HOURLY.columns)
 
 
-def _weigh(candles: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The candles that were fetched later than any accepted copy, and what each one changes."""
-    first_day = candles.agg(to_local_date(F.min("open_time_local"))).first()[0]
+def _weigh(candles: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The candles that were fetched later than any earlier copy, and the ``outcome`` of each."""
     fetch, values = F.struct(*FETCH_ORDER), F.struct("coin", "close_time_utc", *ASSET_MEASURES)
-    held = latest_fetched(accepted.where(opens_from(first_day))).select(
-        *BAR_KEY,
-        fetch.alias("held_fetch"),
-        values.alias("held_values"),
-        F.col(_LOAD).alias("replaces"),
-    )
-    is_new = F.col("replaces").isNull()
-    outcome = F.when(is_new, INSERTED).when(values != F.col("held_values"), UPDATED)
-    stamp = F.when(outcome.isNull(), F.col("replaces")).otherwise(F.col(_LOAD))
+    origins = latest_fetched(warehouse.read_touched(CANDLE_ORIGINS, candles))
+    stored = current_bars(warehouse.read_touched(ASSET_HOURLY, candles))
+    held_fetch, held_values = F.col("held_fetch"), F.col("held_values")
+    outcome = F.when(held_values.isNull(), INSERTED).when(values != held_values, UPDATED)
     return (
-        candles.join(held, BAR_KEY, "left")
-        .where(is_new | (fetch > F.col("held_fetch")))
-        .withColumns({"outcome": outcome, _LOAD: stamp})
+        candles.join(origins.select(*BAR_KEY, fetch.alias("held_fetch")), BAR_KEY, "left")
+        .where(held_fetch.isNull() | (fetch > held_fetch))
+        .join(stored.select(*BAR_KEY, values.alias("held_values")), BAR_KEY, "left")
+        .select(*candles.columns, outcome.alias("outcome"))
     )
-
-
-def _merge(changes: DataFrame, warehouse: Warehouse) -> None:
-    """Write bars in place of the versions that they replace, and of any copy of themselves."""
-    removed = changes.select(*BAR_KEY, F.explode(F.array("replaces", _LOAD)).alias(_LOAD))
-    warehouse.swap_rows(ASSET_HOURLY, removed, changes)

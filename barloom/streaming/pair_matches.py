@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import hour_number
 from barloom.operators.conform import prefix_columns, union_labelled
 from barloom.operators.pairing import PAIR, skip_unpaired_markets, with_pairs
-from barloom.sources.tables import Table, doubles
+from barloom.sources.tables import Table, by_utc_month, doubles
 from barloom.sources.warehouse import Warehouse
+from barloom.storage import materialize
 from barloom.streaming.runner import drain
 
-# Each batch owns a folder, so writing it again replaces it.
-_BY_BATCH = {"batch_id": "batch_id"}
-
+# A partner may come any amount later, so every arrival is kept, under the month of its bar.
 ARRIVALS = Table(
     "live",
     "pair_arrivals",
@@ -25,9 +24,9 @@ ARRIVALS = Table(
         "equity_volume": "bigint",
         "batch_id": "bigint",
     },
-    spread_by=("hour",),
+    spread_by=("year", "month"),
     sort_by=("side", "hour"),
-    partition_by=_BY_BATCH,
+    partition_by=by_utc_month("time"),
 )
 
 PAIR_MATCHES = Table(
@@ -42,8 +41,9 @@ PAIR_MATCHES = Table(
         "equity_volume": "bigint",
         "batch_id": "bigint",
     },
+    spread_by=("year", "month"),
     sort_by=(*PAIR, "equity_time"),
-    partition_by=_BY_BATCH,
+    partition_by=by_utc_month("equity_time"),
 )
 
 
@@ -80,13 +80,15 @@ def follow_pairs(
 def match_batch(
     batch: DataFrame, batch_id: int, symbol_pairs: DataFrame, warehouse: Warehouse
 ) -> None:
-    """Store a batch of arrivals, and the matches whose later half it brought."""
-    warehouse.overwrite_partitions(ARRIVALS, batch.withColumn("batch_id", F.lit(batch_id)))
-    arrived = warehouse.read(ARRIVALS)
-    # At most 8,784 hours per year of history. Their range skips files, and their list skips rows.
-    hours = arrived.where(F.col("batch_id") == batch_id).select("hour").distinct()
-    in_range = F.col("hour").between(*hours.agg(F.min("hour"), F.max("hour")).first())
-    in_reach = arrived.where(in_range).join(F.broadcast(hours), "hour", "left_semi")
+    """Store a batch of arrivals, and the matches whose later half it brought.
+
+    Only the months of the batch's bars are read.
+    """
+    batch = materialize(batch.withColumn("batch_id", F.lit(batch_id)), "arrivals")
+    _append_once(ARRIVALS, batch, batch, batch_id, warehouse)
+    # At most 8,784 hours per year of history.
+    hours = F.broadcast(batch.select("hour").distinct())
+    in_reach = warehouse.read_touched(ARRIVALS, batch).join(hours, "hour", "left_semi")
 
     def side(name: str) -> DataFrame:
         own = ["time", "open", "close", "batch_id"]
@@ -99,4 +101,14 @@ def match_batch(
         .withColumn("batch_id", F.greatest("asset_batch_id", "equity_batch_id"))
         .where(F.col("batch_id") == batch_id)
     )
-    warehouse.overwrite_partitions(PAIR_MATCHES, matches)
+    months = batch.withColumnRenamed("time", "equity_time")
+    _append_once(PAIR_MATCHES, matches, months, batch_id, warehouse)
+
+
+def _append_once(
+    table: Table, rows: DataFrame, months: DataFrame, batch_id: int, warehouse: Warehouse
+) -> None:
+    """An append is all or nothing, so one row of the batch shows that it has been stored."""
+    warehouse.recover(table)
+    if warehouse.read_touched(table, months).where(F.col("batch_id") == batch_id).isEmpty():
+        warehouse.append(table, rows)

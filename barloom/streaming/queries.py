@@ -45,7 +45,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """A board with each market's latest price and its ratio to the 200-week average."""
-    return _replayed(summaries.LIVE_AVERAGE_BOARD, Dataset(spark, data_dir)).drop("weeks")
+    return _replayed(summaries.LIVE_AVERAGE_BOARD, Dataset(spark, data_dir))
 
 
 def stream_rolling_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from barloom.sources.tables import Table, ddl
 from barloom.sources.warehouse import Warehouse
-from barloom.storage import materialize
+from barloom.storage import materialize, scratch_scope
 
-# For tables that must be rewritten symbol by symbol. Large buckets are written by many tasks.
-SYMBOL_BUCKETS = {"bucket": "pmod(xxhash64(symbol), 8)"}
+# Type of the rank by which rows compete for a period's open or close.
+RANK_TYPE = "struct<time:bigint,load_datetime_local:timestamp_ntz>"
 
 
 def landed_bars(
@@ -28,9 +28,14 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int],
     """Apply a function to each batch that has landed since the checkpoint, then return.
 
     After a stop the last batch comes again under the same number, so ``apply`` must be
-    repeatable.
+    repeatable. The scratch space that it takes is freed after each batch.
     """
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -42,12 +47,14 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int],
 class LiveTable:
     """A partitioned table that summarizes all rows of a stream, whatever their order.
 
-    ``summarize`` turns a batch into rows of the table, and ``merge`` combines such rows.
+    ``summarize`` turns a batch into rows of the table, and ``merge`` combines such rows within a
+    partition. ``stitch`` joins, for readers, what the partitions' borders have cut.
     """
 
     table: Table
     summarize: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
+    stitch: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def _stamped(self) -> Table:
@@ -61,8 +68,8 @@ class LiveTable:
             lambda batch, batch_id: self.fold(batch, batch_id, warehouse),
         )
 
-    def fold(self, batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        """Merge one batch into the partitions that it touches.
+    def fold(self, batch: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
+        """Merge one batch into the partitions that it touches, and return the batch's summary.
 
         Each partition is stamped with the last batch merged into it. If a batch comes again,
         the partitions that have it already are skipped, so no row is counted twice.
@@ -74,6 +81,7 @@ class LiveTable:
         pending = stored.select(*columns).union(news).where(~folder.isin([row[0] for row in done]))
         merged = self.merge(pending).withColumn("batch_id", F.lit(batch_id))
         warehouse.overwrite_partitions(self._stamped, merged)
+        return news
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read_or_empty(self.table)
+        return self.stitch(warehouse.read_or_empty(self.table))

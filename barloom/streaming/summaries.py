@@ -2,33 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.aggregates import closing_rank, price_extremes, sum_activity
-from barloom.functions.clock import hour_number, week_start
-from barloom.functions.numbers import round_half_away
-from barloom.models.moving_average import with_price_ratio
+from barloom.functions.aggregates import price_extremes, sum_activity
+from barloom.functions.clock import hour_number
 from barloom.models.periods import DAILY_BARS, daily_rollups, describe_days
-from barloom.operators.bars import merge_rollups, with_local_date
+from barloom.operators.bars import merge_rollups
 from barloom.operators.intervals import merge_intervals
-from barloom.operators.versions import keep_greatest
-from barloom.settings import AVERAGE_WEEKS, MONEY_PLACES
-from barloom.sources.tables import Table, by_year_and_month, doubles
-from barloom.streaming.runner import SYMBOL_BUCKETS, LiveTable
+from barloom.sources.tables import Table, by_utc_month, by_year_and_month, doubles
+from barloom.streaming.board import AverageBoard
+from barloom.streaming.runner import RANK_TYPE, LiveTable
 
 # A market's feed counts as broken when two bars open further apart than this.
 MAX_FEED_GAP = timedelta(minutes=90)
 
-_RANK = "struct<time:bigint,load_datetime_local:timestamp_ntz>"
-_WINDOW_UTC_DATE = "date_from_unix_date(int(unix_seconds(window_start) / 86400))"
-
 # The daily mart. Each day remembers which rows gave its open and close, so late rows can compete.
 LIVE_DAILY_BARS = LiveTable(
     Table(
         "live",
         "daily_bars",
-        {**DAILY_BARS.columns, "opened": _RANK, "closed": _RANK},
+        {**DAILY_BARS.columns, "opened": RANK_TYPE, "closed": RANK_TYPE},
         spread_by=("year", "month"),
         sort_by=DAILY_BARS.sort_by,
         partition_by=by_year_and_month("date_local"),
@@ -63,70 +57,21 @@ LIVE_TURNOVER = LiveTable(
         },
         spread_by=("year", "month"),
         sort_by=("coin", "window_start"),
-        partition_by=by_year_and_month(_WINDOW_UTC_DATE),
+        partition_by=by_utc_month("window_start"),
     ),
     summarize=_summarize_turnover,
     merge=_merge_turnover,
 )
 
 
-def _board(closes: DataFrame) -> DataFrame:
-    """One row per symbol, from rows of ``closed`` rank, date and close.
-
-    A week that has left the window can never return to it, so the row keeps only the weeks
-    inside. Those are enough to take in any late bar.
-    """
-    weeks = keep_greatest(
-        closes.withColumn("week", week_start("date_local")), ["symbol", "week"], ["closed"]
-    )
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("week")))
-    board = (
-        weeks.withColumn("age", age)
-        .where(F.col("age") <= AVERAGE_WEEKS)
-        .groupBy("symbol")
-        .agg(
-            F.max("date_local").alias("date_local"),
-            F.max_by("close", "week").alias("close"),
-            round_half_away(F.avg("close"), MONEY_PLACES).alias("moving_avg"),
-            F.count("*").alias("weeks_in_window"),
-            F.collect_list(F.struct("closed", "date_local", "close")).alias("weeks"),
-        )
-    )
-    return with_price_ratio(board)
-
-
-def _summarize_board(bars: DataFrame) -> DataFrame:
-    closed = closing_rank().alias("closed")
-    return _board(with_local_date(bars).select("symbol", closed, "date_local", "close"))
-
-
-# Each market's latest price beside its long moving average.
-LIVE_AVERAGE_BOARD = LiveTable(
-    Table(
-        "live",
-        "moving_average_board",
-        {
-            "symbol": "string",
-            "date_local": "date",
-            "price_usd": "double",
-            "moving_avg": "double",
-            "weeks_in_window": "bigint",
-            "price_to_avg_ratio": "double",
-            "weeks": f"array<struct<closed:{_RANK},date_local:date,close:double>>",
-        },
-        spread_by=("bucket",),
-        sort_by=("symbol",),
-        partition_by=SYMBOL_BUCKETS,
-    ),
-    summarize=_summarize_board,
-    merge=lambda rows: _board(rows.select("symbol", F.inline("weeks"))),
-)
+def _merge_runs(runs: DataFrame, *within: str) -> DataFrame:
+    keys, max_gap = ["symbol", *within], F.lit(MAX_FEED_GAP)
+    return merge_intervals(runs, keys, "first_open", "last_open", max_gap, *sum_activity("row_count"))
 
 
-def _merge_runs(runs: DataFrame) -> DataFrame:
-    return merge_intervals(
-        runs, ["symbol"], "first_open", "last_open", F.lit(MAX_FEED_GAP), *sum_activity("row_count")
-    )
+def _merge_runs_by_month(runs: DataFrame) -> DataFrame:
+    folders = LIVE_FEED_RUNS.table.partition_columns()
+    return _merge_runs(runs.withColumns(folders), *folders)
 
 
 def _summarize_runs(bars: DataFrame) -> DataFrame:
@@ -136,10 +81,11 @@ def _summarize_runs(bars: DataFrame) -> DataFrame:
         F.max("open_time_utc").alias("last_open"),
         F.count("*").alias("row_count"),
     )
-    return _merge_runs(hours)
+    return _merge_runs_by_month(hours)
 
 
-# Each market's unbroken runs of bars. A late bar may join two runs of any age.
+# Each market's unbroken runs of bars. A late bar may join two runs of any age, so they are stored
+# cut at the turn of each month: a bar then changes only its own month.
 LIVE_FEED_RUNS = LiveTable(
     Table(
         "live",
@@ -150,12 +96,15 @@ LIVE_FEED_RUNS = LiveTable(
             "last_open": "timestamp",
             "row_count": "bigint",
         },
-        spread_by=("bucket",),
+        spread_by=("year", "month"),
         sort_by=("symbol", "first_open"),
-        partition_by=SYMBOL_BUCKETS,
+        partition_by=by_utc_month("first_open"),
     ),
     summarize=_summarize_runs,
-    merge=_merge_runs,
+    merge=_merge_runs_by_month,
+    stitch=_merge_runs,
 )
 
+LIVE_AVERAGE_BOARD = AverageBoard()
+
 LIVE_TABLES = (LIVE_DAILY_BARS, LIVE_TURNOVER, LIVE_AVERAGE_BOARD, LIVE_FEED_RUNS)

@@ -8,15 +8,18 @@ import pytest
 from barloom.models.periods import DAILY_BARS, daily_bars
 from barloom.plans import upkeep
 from barloom.plans.asset_load import load_candles
+from barloom.plans.deliveries import load_new_responses
 from barloom.plans.equity_load import extend_equity_history, reload_equities
 from barloom.plans.market_cap_load import load_reported_market_cap
 from barloom.plans.reports import LoadReport
 from barloom.sources.candles import CANDLE_PAGES
-from barloom.sources.charts import CHART_PAGES
+from barloom.sources.charts import CHART_PAGES, SERIES_COLUMNS
 from barloom.sources.downloads import EQUITY_DOWNLOADS
 from barloom.sources.quarantine import quarantine_table
 from barloom.sources.tables import ASSET_HOURLY, EQUITY_DAILY, EQUITY_HOURLY, REPORTED_MARKET_CAP
+from barloom.sources.warehouse import TableError
 from tests.builders import (
+    HOUR,
     RUN_TIME,
     bar,
     candle,
@@ -90,6 +93,52 @@ def test_unreadable_table_fails_the_load_instead_of_starting_over(land, store, l
     assert warehouse.location(ASSET_HOURLY) == location
 
 
+def test_table_that_lost_its_marker_fails_the_load(land, store, landing, warehouse):
+    store(ASSET_HOURLY, bar("2025-07-01"))
+    land(CANDLE_PAGES, page(1, [candle("2025-07-29 10:00")]))
+    Path(warehouse.location(ASSET_HOURLY), "_PUBLISHED").unlink()
+    with pytest.raises(TableError, match="damaged"):
+        load_candles(landing, warehouse, RUN_TIME)
+
+
+def test_no_landed_file_is_read_twice_and_a_late_one_still_loads(land, landing, warehouse):
+    def deliver(number, symbol, time, fetched):
+        points = [[1704067200000, number]]
+        land(CANDLE_PAGES, page(number, [candle(time)], symbol, fetched))
+        land(EQUITY_DOWNLOADS, download(number, equity_csv(time[:10]), fetched=fetched))
+        land(CHART_PAGES, chart(number, dict.fromkeys(SERIES_COLUMNS, points)))
+
+    def load(run_no):
+        log = records(load_new_responses(landing, warehouse, RUN_TIME, run_no).drop("subject"))
+        for file in Path(str(landing.root)).rglob("*.json"):
+            # Made-up content that would fail any run that opened the file again.
+            file.write_text("no longer JSON")
+        return log
+
+    deliver(1, "AAA", "2025-07-29 10:00", "2025-07-30")
+    load(1)
+    deliver(2, "OLD", "2018-01-02 10:00", "2018-01-03")
+    assert (log := load(2)) == [
+        ("candle_pages", 1, "ok", 1, 1, 1),
+        ("candle_pages", 2, "ok", 2, 1, 1),
+        ("chart_pages", 1, "ok", 1, 1, 0),
+        ("chart_pages", 2, "ok", 2, 1, 1),
+        ("equity_downloads", 1, "ok", 1, 1, 1),
+        ("equity_downloads", 2, "ok", 2, 0, 0),
+    ]
+    files = set(Path(str(warehouse.root)).rglob("*"))
+    assert load(3) == log and set(Path(str(warehouse.root)).rglob("*")) == files
+
+
+def test_old_pages_serve_a_later_run_and_a_restored_table(land, store, landing, warehouse):
+    hours = ["2019-01-01 10:00", "2025-07-30 17:00", "2025-07-30 18:00"]
+    land(CANDLE_PAGES, page(1, [candle(hour) for hour in hours], fetched="2025-08-01"))
+    assert load_candles(landing, warehouse, RUN_TIME).rows_loaded == 2
+    assert load_candles(landing, warehouse, RUN_TIME + HOUR).rows_loaded == 1
+    store(ASSET_HOURLY, bar(hours[0]))
+    assert load_candles(landing, warehouse, RUN_TIME + HOUR).rows_loaded == 2
+
+
 def test_failed_or_empty_download_never_erases_an_equity(land, store, landing, warehouse):
     symbols = ("BAD", "EMPTY", "OK", "QUIET")
     store(EQUITY_DAILY, *[equity_day("2024-01-02", symbol) for symbol in symbols])
@@ -134,11 +183,13 @@ def test_market_cap_load_reports_its_range(land, landing, warehouse):
     )
 
 
-def test_market_caps_survive_a_day_of_only_bad_responses(land, store, landing, warehouse):
-    store(REPORTED_MARKET_CAP, {"coin": "aaa"})
-    land(CHART_PAGES, chart(1, {"status": "busy"}))
-    assert load_reported_market_cap(landing, warehouse, RUN_TIME).rows_loaded == 0
-    assert records(warehouse.read(REPORTED_MARKET_CAP), "coin") == [("aaa",)]
+def test_market_caps_survive_a_bad_response_but_not_a_good_one_without_caps(land, landing, warehouse):
+    whole = dict.fromkeys(SERIES_COLUMNS, [[1704067200000, 1.0]])
+    days = [(whole, [("aaa",)]), ({"status": "busy"}, [("aaa",)]), (whole | {"market_caps": []}, [])]
+    for chart_id, (payload, coins) in enumerate(days):
+        land(CHART_PAGES, chart(chart_id, payload))
+        load_reported_market_cap(landing, warehouse, RUN_TIME)
+        assert records(warehouse.read(REPORTED_MARKET_CAP), "coin") == coins
 
 
 def test_compaction_counts_what_it_removes(store, warehouse):
@@ -158,6 +209,14 @@ def test_corrections_reach_behind_the_mark_once(land, store, landing, warehouse)
     assert records(warehouse.read(ASSET_HOURLY), "close") == [(None,), (1.0,), (2.0,), (11.0,)]
 
 
+def test_late_correction_yields_to_a_later_fetch_that_landed_first(land, store, landing, warehouse):
+    hour = "2025-07-01 10:00"
+    store(ASSET_HOURLY, bar(hour))
+    for landed in (page(1, [candle(hour)]), page(2, [candle(hour, 2)], fetched="2025-07-25")):
+        land(CANDLE_PAGES, landed)
+        assert upkeep.merge_corrected_candles(landing, warehouse, RUN_TIME).isEmpty()
+
+
 def test_partial_update_equals_a_full_rebuild_however_often_it_runs(spark, warehouse):
     old = [
         bar("2023-05-01 10:00", loaded="2023-05-02"), bar("2025-06-01 10:00", loaded="2025-06-02")

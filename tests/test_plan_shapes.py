@@ -11,13 +11,14 @@ from barloom.analytics.rankings import top_daily_movers
 from barloom.models import market_cap, moving_average, pairs, periods, staging
 from barloom.operators.skew import join_aggregate
 from barloom.operators.versions import settled_bars
+from barloom.plans.asset_load import candles_past_marks, high_water_marks
 from barloom.quality.bars import price_spikes
 from barloom.sources.candles import CANDLE_PAGES, scan_candle_range
-from barloom.sources.charts import CHART_PAGES, decode_market_chart
+from barloom.sources.charts import CHART_PAGES, decode_market_chart, merge_series
 from barloom.sources.dataset import Dataset
 from barloom.sources.downloads import EQUITY_DOWNLOADS, scan_equity_daily
 from barloom.sources.tables import ASSET_HOURLY
-from tests.builders import bar, frame
+from tests.builders import RUN_TIME, bar, frame
 
 
 @pytest.fixture
@@ -99,7 +100,7 @@ def test_top_movers_are_cut_before_the_shuffle(data, plan_of):
     ("feed", "decode", "first_step"),
     [
         (CANDLE_PAGES, scan_candle_range, "from_json("),
-        (CHART_PAGES, decode_market_chart, "from_json("),
+        (CHART_PAGES, lambda charts: merge_series(decode_market_chart(charts)), "from_json("),
         (EQUITY_DOWNLOADS, scan_equity_daily, "ltrim(payload"),
     ],
     ids=["candles", "charts", "downloads"],
@@ -108,6 +109,13 @@ def test_filters_do_not_make_a_payload_parse_twice(data, plan_of, feed, decode,
     assert plan_of(decode(feed.parse(data.read(feed)))).count(first_step) == 1
 
 
+def test_only_candles_past_the_resume_point_are_shuffled(data, plan_of):
+    marks = high_water_marks(data.asset_hourly)
+    plan = plan_of(candles_past_marks(data.parsed(CANDLE_PAGES), marks, RUN_TIME))
+    by_bar = re.search(r"hashpartitioning\(symbol#\d+, open_time_utc", plan)
+    assert plan.rindex("resume_ms") < by_bar.start()
+
+
 def test_untouched_months_are_never_opened(spark, store, warehouse):
     store(ASSET_HOURLY, bar("2023-12-01"), bar("2024-11-01"), bar("2024-12-01"))
     # A made-up file that would fail any scan that opened it.

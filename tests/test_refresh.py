@@ -61,6 +61,24 @@ def test_retries_after_a_write_double_no_bar(land, store, landing, warehouse):
     assert ("asset_hourly", 3) in records(summary, "model", "row_count")
 
 
+def test_names_show_the_second_refresh_in_any_session(spark, land, store, landing, warehouse):
+    store(SYMBOL_PAIRS, pair())
+    reader = spark.newSession()
+    for close in (10, 11):
+        hour = f"2025-07-29 {close}:00:00-04:00"
+        land(CANDLE_PAGES, page(close, [candle(hour, close)]))
+        land(
+            EQUITY_DOWNLOADS,
+            download(close, equity_csv("2025-07-29", close=close)),
+            download(close + 10, equity_csv(hour, close=close), grain="1h"),
+        )
+        refresh.refresh(landing, warehouse, RUN_TIME, NO_WAITING)
+        for name in ("marts.daily_bars", "staging.stage_asset_hourly"):
+            assert records(reader.table(name), "close")[-1] == (close,)
+        for name in ("staging.stage_equity_daily", "staging.stage_equity_hourly"):
+            assert records(reader.table(name), "equity_close") == [(close,)]
+
+
 def test_restart_drill_stops_twice_without_retrying(monkeypatch, spark, tmp_path):
     written = []
 

@@ -1,11 +1,15 @@
 """Streams under late rows, replayed batches and stops."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barloom.plans.asset_load import load_candles
 from barloom.sources.candles import CANDLE_PAGES
 from barloom.sources.dataset import Dataset
 from barloom.sources.tables import ASSET_HOURLY, EQUITY_HOURLY, SYMBOL_PAIRS
+from barloom.sources.warehouse import Warehouse
 from barloom.streaming import summaries
 from barloom.streaming.candle_load import follow_candle_pages
 from barloom.streaming.pair_matches import PAIR_MATCHES, follow_pairs
@@ -65,8 +69,62 @@ def test_random_batches_each_applied_twice_equal_one_batch(spark, warehouse, awk
     for batch_id, batch in enumerate(hourly.randomSplit([1.0, 1.0], seed=1)):
         for _ in range(2):
             live.fold(batch, batch_id, warehouse)
-    shown = [name for name, kind in live.table.columns.items() if "<" not in kind]
-    assert_same_rows(live.read(warehouse).select(shown), live.summarize(hourly).select(shown))
+    at_once = Warehouse(spark, f"{warehouse.root}/at-once")
+    live.fold(hourly, 0, at_once)
+    shown = [name for name, kind in live.read(at_once).dtypes if "<" not in kind]
+    assert_same_rows(live.read(warehouse).select(shown), live.read(at_once).select(shown))
+
+
+def set_traps(warehouse, month: str) -> None:
+    """Put a made-up file, which fails any scan that opens it, into one month of every table."""
+    folders = list(Path(str(warehouse.root)).glob(f"*/*/edition-*/{month}"))
+    assert folders
+    for folder in folders:
+        (folder / "trap.parquet").write_text("no table")
+
+
+@pytest.mark.parametrize("live", summaries.LIVE_TABLES, ids=lambda live: live.table.name)
+def test_an_old_and_a_new_bar_open_only_their_own_months(spark, arrive, warehouse, live):
+    latest = instant("2025-06-10")
+    weeks = [bar(latest - 168 * HOUR * back) for back in range(200)]
+    needs_full_window = live is summaries.LIVE_AVERAGE_BOARD
+    live.follow(arrive(ASSET_HOURLY, *(weeks if needs_full_window else weeks[:9])), warehouse)
+    set_traps(warehouse, "year=2025/month=5")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    live.follow(arrive(ASSET_HOURLY, bar("2018-01-10"), bar(latest + HOUR)), warehouse)
+    assert set(scratch.iterdir()) == before
+
+
+def test_matches_and_candles_open_only_their_own_months(spark, arrive, land, landing, warehouse):
+    def follow(page_id, *times):
+        assets = arrive(ASSET_HOURLY, *map(bar, times))
+        equities = arrive(EQUITY_HOURLY, *map(equity_hour, times))
+        follow_pairs(assets, equities, frame(spark, SYMBOL_PAIRS, [pair()]), warehouse)
+        land(CANDLE_PAGES, page(page_id, [candle(time) for time in times]))
+        follow_candle_pages(landing, warehouse, RUN_TIME)
+
+    follow(1, "2025-05-12 10:00")
+    set_traps(warehouse, "year=2025/month=5")
+    follow(2, "2018-01-10 10:00", "2025-06-10 10:00")
+
+
+def test_the_board_follows_its_own_week_a_new_one_and_a_revised_one(spark, warehouse):
+    board = summaries.LIVE_AVERAGE_BOARD
+    steps = [("01", 10, 10, 10), ("02", 20, 20, 20), ("08", 40, 40, 30), ("03", 10, 40, 25)]
+    for batch_id, (day, close, *shown) in enumerate([*steps, ("09", None, None, 10)]):
+        batch = frame(spark, ASSET_HOURLY, [bar(f"2024-01-{day}", close=close)])
+        board.fold(batch, batch_id, warehouse)
+        assert records(board.read(warehouse), "price_usd", "moving_avg") == [tuple(shown)]
+
+
+def test_stream_then_batch_then_stream_doubles_nothing(land, landing, warehouse):
+    land(CANDLE_PAGES, page(1, [candle("2025-07-25 10:00", 1)]))
+    follow_candle_pages(landing, warehouse, RUN_TIME)
+    land(CANDLE_PAGES, page(2, [candle("2025-07-25 11:00", 2)]))
+    load_candles(landing, warehouse, RUN_TIME + HOUR)
+    follow_candle_pages(landing, warehouse, RUN_TIME + 2 * HOUR)
+    assert records(warehouse.read(ASSET_HOURLY), "close") == [(1.0,), (2.0,)]
 
 
 def test_stop_between_write_and_commit_doubles_nothing(arrive, stop_after_writing, warehouse):

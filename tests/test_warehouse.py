@@ -1,16 +1,18 @@
 """Tables and scratch space on shared storage."""
 
+import shutil
 from pathlib import Path
-from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from barloom.concurrency import run_together
 from barloom.operators.versions import BAR_KEY
 from barloom.sources.tables import ASSET_HOURLY
-from barloom.sources.warehouse import TableError, publish_view
-from barloom.storage import materialize, scratch_folder
+from barloom.sources.warehouse import TableError, Warehouse, publish_view
+from barloom.storage import StoragePath, discard, materialize, scratch_folder, scratch_scope
 from tests.builders import HOUR, bar, frame, instant, records
 
 
@@ -56,6 +58,52 @@ def test_write_that_stops_leaves_the_table_as_it_was(warehouse, two_years, write
     assert closes(warehouse) == []
 
 
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_append_that_stops_between_files_counts_whole(
+    monkeypatch, spark, warehouse, two_years, moves
+):
+    move, allowed = StoragePath.move_to, [True] * moves
+
+    def move_or_stop(source, target):
+        allowed.pop()
+        move(source, target)
+
+    rows = [bar("2024-06-03", close=4.0), bar("2025-06-01", close=5.0)]
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(StoragePath, "move_to", move_or_stop)
+        warehouse.append(ASSET_HOURLY, frame(spark, ASSET_HOURLY, rows))
+    assert closes(warehouse) == [1.0, 2.0, 3.0, 4.0, 5.0]
+    assert warehouse.superseded(ASSET_HOURLY) == []
+
+    warehouse.append(ASSET_HOURLY, warehouse.read(ASSET_HOURLY).where("close = 5"))
+    assert closes(warehouse) == [1.0, 2.0, 3.0, 4.0, 5.0, 5.0]
+    assert len(warehouse.superseded(ASSET_HOURLY)) == 1
+
+
+def test_swap_that_stops_after_deleting_a_month_loses_nothing(monkeypatch, warehouse, two_years):
+    write, location = DataFrameWriter.parquet, warehouse.location(ASSET_HOURLY)
+
+    def delete_and_stop(writer, path):
+        if path == location:
+            shutil.rmtree(Path(location, "year=2024/month=6"))
+            raise OSError("stopped")
+        write(writer, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(DataFrameWriter, "parquet", delete_and_stop)
+        warehouse.overwrite_partitions(ASSET_HOURLY, two_years.where("close = 3"))
+    assert closes(warehouse) == [1.0, 3.0]
+    warehouse.recover(ASSET_HOURLY)
+    assert records(warehouse.spark.read.parquet(location), "close") == [(1.0,), (3.0,)]
+
+
+def test_first_write_that_stops_leaves_no_table(spark, warehouse):
+    rows = frame(spark, ASSET_HOURLY, [bar("2024-06-01")]).repartition(2)
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace(ASSET_HOURLY, rows.withColumn("close", F.raise_error("stopped")))
+    assert not warehouse.exists(ASSET_HOURLY)
+
+
 def test_upsert_rewrites_only_the_partitions_with_an_update(spark, warehouse, two_years):
     changes = [
         bar("2024-06-01", close=5.0, outcome="updated"),
@@ -86,8 +134,11 @@ def test_foreign_files_are_not_mistaken_for_a_missing_table(warehouse, tmp_path)
         warehouse.read_or_empty(ASSET_HOURLY)
 
 
-def test_tables_and_views_can_be_queried_by_name(spark, warehouse, two_years):
-    assert warehouse.register(ASSET_HOURLY, "trial_") == "trial_raw.asset_hourly"
+def test_tables_and_views_can_be_queried_by_name(spark, tmp_path, two_years):
+    trial = Warehouse(spark, str(tmp_path / "trial"), prefix="trial_")
+    trial.replace(ASSET_HOURLY, two_years.limit(0))
+    assert spark.table("trial_raw.asset_hourly").dtypes == two_years.dtypes
+    trial.append(ASSET_HOURLY, two_years)
     publish_view(two_years.where(F.col("close") > 1), "dear_bars")
     assert spark.sql("SELECT * FROM trial_raw.asset_hourly EXCEPT TABLE dear_bars").count() == 1
 
@@ -97,9 +148,20 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_cluster_without_a_checkpoint_folder_is_refused():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+def test_scratch_space_is_freed_when_discarded_or_out_of_scope(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept, before = materialize(spark.range(3), "kept"), set(root.iterdir())
+    discard(materialize(kept, "discarded"))
+    with scratch_scope():
+        run_together(spark, {"in a thread": lambda: materialize(kept, "scoped")})
+    assert set(root.iterdir()) == before and kept.count() == 3
+
+
+def test_without_a_checkpoint_folder_only_a_shared_warehouse_will_do(monkeypatch, spark, tmp_path):
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, *key: settings.get(*key))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert Path(str(scratch_folder(spark, "anything"))).is_relative_to(tmp_path)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "anything")
+        scratch_folder(spark, "anything")
