@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import clamp, percent_change
+from barloom.functions.numbers import all_positive, clamp, percent_change
 from barloom.functions.vectors import matrix_power, second_moments, times_matrix
 from barloom.operators.bars import DAY_KEY
 from barloom.operators.chunked import running_sums
@@ -22,8 +22,8 @@ from barloom.storage import materialize
 
 INSTRUMENT = ["kind", "symbol"]
 
-_RETURN_LIMIT_PCT = 20.0
 _NUMBERING_CHUNKS = 4096
+_NO_SPREAD = 1e-9
 
 # Keeps the later factors from fitting the noise of dates on which few instruments traded.
 _RIDGE = 0.15
@@ -35,7 +35,7 @@ class FactorModel:
 
     ``exposures`` has one row per instrument and factor: the ``exposure`` in percentage points
     of return per unit of the factor, and the instrument's ``explained_share`` of variance by all
-    factors. ``factor_returns`` has each factor's ``value`` per date.
+    factors, null if its returns never vary. ``factor_returns`` has each factor's ``value`` per date.
     """
 
     exposures: DataFrame
@@ -43,15 +43,24 @@ class FactorModel:
 
 
 def fit_return_factors(
-    daily_bars: DataFrame, equity_daily: DataFrame, factors: int = 3, min_days: int = 10
+    daily_bars: DataFrame,
+    equity_daily: DataFrame,
+    factors: int = 3,
+    return_limit_pct: float | None = None,
 ) -> FactorModel:
-    """Fit the factors to the instruments that have at least ``min_days`` varying returns."""
-    returns = materialize(_daily_returns(daily_bars, equity_daily), "returns")
-    instruments = materialize(_numbered_instruments(returns, min_days), "instruments")
-    scores = returns.join(instruments, INSTRUMENT).select(
-        "id",
-        F.unix_date("date_local").alias("day"),
-        ((F.col("change") - F.col("mean")) / F.col("spread")).alias("score"),
+    """Fit the factors to all returns of all instruments.
+
+    An instrument without any varying returns has no exposure. ``return_limit_pct`` pulls returns
+    back to that size, for feeds whose bad ticks would otherwise pass for volatility.
+    """
+    returns = materialize(_daily_returns(daily_bars, equity_daily, return_limit_pct), "returns")
+    instruments = materialize(_numbered_instruments(returns), "instruments")
+    varies = F.col("spread") > _NO_SPREAD
+    score = F.when(varies, (F.col("change") - F.col("mean")) / F.col("spread")).otherwise(0.0)
+    scores = (
+        returns.where(F.col("change").isNotNull())
+        .join(instruments, INSTRUMENT)
+        .select("id", F.unix_date("date_local").alias("day"), score.alias("score"))
     )
     loadings, values = _principal_axes(*_factorize(scores, factors), factors)
 
@@ -64,11 +73,16 @@ def fit_return_factors(
     )
     factor = (F.col("pos") + 1).cast("long").alias("factor")
     exposures = (
-        instruments.join(loadings, "id")
-        .join(fits, "id")
-        .select("*", F.posexplode("loadings"))
-        .withColumn("exposure", F.col("col") * F.col("spread"))
-        .select(*INSTRUMENT, factor, "exposure", "observations", "explained_share")
+        instruments.join(loadings, "id", "left")
+        .join(fits, "id", "left")
+        .select("*", F.posexplode(F.coalesce("loadings", F.lit([0.0] * factors))))
+        .select(
+            *INSTRUMENT,
+            factor,
+            F.when(varies, F.col("col") * F.col("spread")).otherwise(0.0).alias("exposure"),
+            "observations",
+            F.when(varies, F.col("explained_share")).alias("explained_share"),
+        )
     )
     factor_returns = values.select("day", F.posexplode("values")).select(
         F.date_from_unix_date("day").alias("date_local"), factor, F.col("col").alias("value")
@@ -76,24 +90,25 @@ def fit_return_factors(
     return FactorModel(exposures, factor_returns)
 
 
-def _daily_returns(daily_bars: DataFrame, equity_daily: DataFrame) -> DataFrame:
-    change = clamp(percent_change("open", "close"), -_RETURN_LIMIT_PCT, _RETURN_LIMIT_PCT)
+def _daily_returns(daily_bars: DataFrame, equity_daily: DataFrame, limit: float | None) -> DataFrame:
+    """Every day of every instrument. Its ``change`` is null unless both prices are positive."""
+    change = F.when(all_positive("open", "close"), percent_change("open", "close"))
+    if limit is not None:
+        change = clamp(change, -limit, limit)
     bars = {"asset": daily_bars, "equity": settled_bars(equity_daily, "date_local")}
     days = union_labelled("kind", {k: b.select(*DAY_KEY, "open", "close") for k, b in bars.items()})
-    priced = days.where((F.col("open") > 0) & (F.col("close") > 0))
-    return priced.select(*INSTRUMENT, "date_local", change.alias("change"))
+    return days.select(*INSTRUMENT, "date_local", change.alias("change"))
 
 
-def _numbered_instruments(returns: DataFrame, min_days: int) -> DataFrame:
+def _numbered_instruments(returns: DataFrame) -> DataFrame:
     """The instruments' moments, and the dense integer ``id`` that ALS needs."""
     instruments = (
         returns.groupBy(*INSTRUMENT)
         .agg(
-            F.count("*").alias("observations"),
+            F.count("change").alias("observations"),
             F.avg("change").alias("mean"),
             F.stddev_pop("change").alias("spread"),
         )
-        .where((F.col("observations") >= min_days) & (F.col("spread") > 1e-9))
         .withColumn("name", F.struct(*INSTRUMENT))
     )
     chunk = F.pmod(F.xxhash64("name"), F.lit(_NUMBERING_CHUNKS))

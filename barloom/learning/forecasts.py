@@ -1,6 +1,7 @@
 """Forecasts that learn from the dates before a cut and predict the dates from it on."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -24,7 +25,27 @@ _COEFFICIENT_PLACES = 6
 _LEAST_SLOPE = 0.001
 
 
-def classify_opening_gaps(overnight_gaps: DataFrame, holdout_from: date) -> DataFrame:
+@dataclass(frozen=True)
+class GapForecast:
+    """The held-out ``rows`` with their chances, and the area under their ROC curve."""
+
+    rows: DataFrame
+    area_under_curve: float
+
+
+@dataclass(frozen=True)
+class VolatilityForecast:
+    """The held-out ``rows`` with their forecasts, and the mean squared log ``error`` of those.
+
+    ``naive_error`` is that of repeating the day before. Both are None without rows.
+    """
+
+    rows: DataFrame
+    error: float | None
+    naive_error: float | None
+
+
+def classify_opening_gaps(overnight_gaps: DataFrame, holdout_from: date) -> GapForecast:
     """The chance that an equity opens higher, from its asset's move since the last close.
 
     The model is a logistic regression on the move, damped by ``asinh`` so that bad ticks don't
@@ -52,10 +73,12 @@ def classify_opening_gaps(overnight_gaps: DataFrame, holdout_from: date) -> Data
         predictions.select(label, "probability_up")
     )
     log.info("opening gaps from %s on: area under the ROC curve %.3f", holdout_from, area)
-    return predictions
+    return GapForecast(predictions, area)
 
 
-def forecast_volatility(volatility: DataFrame, holdout_from: date, min_bars: int = 20) -> DataFrame:
+def forecast_volatility(
+    volatility: DataFrame, holdout_from: date, min_bars: int = 20
+) -> VolatilityForecast:
     """Each day's realized volatility, forecast from the day, week and month before it.
 
     This is Corsi's heterogeneous autoregression in logarithms, fitted over all markets together.
@@ -89,12 +112,14 @@ def forecast_volatility(volatility: DataFrame, holdout_from: date, min_bars: int
         F.avg(F.log(F.col(guess) / F.col("actual_vol")) ** 2)
         for guess in ("forecast_vol", "previous_vol")
     ]
+    error, naive_error = forecasts.agg(*errors).first()
     log.info(
         "volatility from %s on: mean squared log error %s, against %s for repeating the day before",
         holdout_from,
-        *forecasts.agg(*errors).first(),
+        error,
+        naive_error,
     )
-    return forecasts
+    return VolatilityForecast(forecasts, error, naive_error)
 
 
 def _split(rows: DataFrame, holdout_from: date) -> tuple[DataFrame, DataFrame]:

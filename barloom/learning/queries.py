@@ -16,19 +16,19 @@ def opening_gap_classifier(
     spark: SparkSession, data_dir: str, holdout_from: date = DEFAULT_HOLDOUT_FROM
 ) -> DataFrame:
     """The chance, known before the bell, that each equity opens higher on a held-out date."""
-    return forecasts.classify_opening_gaps(pair_overnight_gap(spark, data_dir), holdout_from)
+    return forecasts.classify_opening_gaps(pair_overnight_gap(spark, data_dir), holdout_from).rows
 
 
 def volatility_forecast(
     spark: SparkSession, data_dir: str, holdout_from: date = DEFAULT_HOLDOUT_FROM
 ) -> DataFrame:
     """Each market's volatility on the held-out dates, as forecast the day before."""
-    return forecasts.forecast_volatility(realized_volatility(spark, data_dir), holdout_from)
+    return forecasts.forecast_volatility(realized_volatility(spark, data_dir), holdout_from).rows
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All market days, clustered into four regimes by return and trading range."""
-    return regimes.market_regimes(daily_bars(Dataset(spark, data_dir).asset_hourly))
+    return regimes.market_regimes(daily_bars(Dataset(spark, data_dir).asset_hourly)).rows
 
 
 def similar_markets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ a histogram of the days, so it is the same on every run and two passes usually f
 """
 
 import logging
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -29,7 +30,16 @@ _HISTOGRAM_PASSES = 300
 _SAME_POINT = 1e-18
 
 
-def market_regimes(daily: DataFrame, regimes: int = 4, tolerance: float = 0.005) -> DataFrame:
+@dataclass(frozen=True)
+class Regimes:
+    """The days as ``rows`` and, by regime, their number and their mean move and range."""
+
+    rows: DataFrame
+    sizes: list[int]
+    centres: list[Centre]
+
+
+def market_regimes(daily: DataFrame, regimes: int = 4, tolerance: float = 0.005) -> Regimes:
     """Give each fully priced day a ``regime``, numbered by ascending mean return.
 
     Passes go on until at most ``tolerance`` of the days are nearer to another regime's centre.
@@ -42,7 +52,7 @@ def market_regimes(daily: DataFrame, regimes: int = 4, tolerance: float = 0.005)
     days = materialize(days, "market-days")
     centres = _histogram_centres(days, regimes)
     if not centres:
-        return days.withColumn("regime", F.lit(None).cast("long"))
+        return Regimes(days.withColumn("regime", F.lit(None).cast("long")), [], [])
 
     groups = _group_by_nearest(days, centres, F.lit(None))
     while True:
@@ -61,7 +71,7 @@ def market_regimes(daily: DataFrame, regimes: int = 4, tolerance: float = 0.005)
 
     for number, (size, centre) in enumerate(zip(sizes, centres, strict=True)):
         log.info("regime %d: %d days, move %.2f%%, range %.2f%%", number, size, *centre)
-    return days.withColumn("regime", regime)
+    return Regimes(days.withColumn("regime", regime), sizes, centres)
 
 
 def _histogram_centres(days: DataFrame, regimes: int) -> list[Centre]:

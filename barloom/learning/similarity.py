@@ -33,7 +33,7 @@ def return_vectors(asset_hourly: DataFrame) -> DataFrame:
 
 def similar_markets(asset_hourly: DataFrame, neighbours: int = 5) -> DataFrame:
     """For each market, about the most similar ones by the cosine of their daily returns."""
-    return nearest_neighbours(return_vectors(asset_hourly), neighbours).select(
+    return nearest_neighbours(return_vectors(asset_hourly), neighbours).rows.select(
         F.col("id").alias("symbol"),
         F.col("place").cast("long"),
         F.col("neighbour").alias("similar_symbol"),

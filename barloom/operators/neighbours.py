@@ -1,7 +1,7 @@
 """Nearest neighbours of sparse unit vectors by cosine, without comparing all pairs.
 
 Vectors are sorted by random-hyperplane signatures (Charikar, 2002), which brings similar ones
-together, and each is compared only within its block of the sorted order. Blocks have a fixed
+together, and each is compared only within its block of the sorted order. Blocks have a bounded
 size, however many vectors share a signature. Passes with fresh hyperplanes are added until an
 exact search for a few probe vectors shows that the result is good enough.
 
@@ -12,6 +12,7 @@ Input rows have an ``id``, the ``labels`` that neighbours must not share, and th
 import logging
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -19,50 +20,59 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.operators.conform import union_batches
 from barloom.session import ship_with_tasks
-from barloom.storage import materialize
+from barloom.storage import discard, materialize
 
 log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 # Signature bits that each sort order of a pass goes by; ties fall at random. Short signatures
 # mix outsiders into a crowd of near copies, whose members would otherwise only meet each other.
-_SIGNATURE_BITS = (0, 4, 8, 12, 16, 20, 24, 32)
-_BLOCKS_PER_TASK = 8
-_PROBES = 256
+_SIGNATURE_BITS = (0, 8, 32, 32)
+_BLOCKS_PER_TASK = 256
+_PROBES = 64
 _ROUNDING_NOISE = 1e-14
 _MATCHES = "id string, neighbour string, similarity double"
 
 
+@dataclass(frozen=True)
+class Neighbours:
+    """The matches as ``rows``, and the most candidates that any vector was compared with."""
+
+    rows: DataFrame
+    candidates: int
+
+
 def nearest_neighbours(
-    vectors: DataFrame, neighbours: int, quality: float = 0.96, block_size: int = 1024
-) -> DataFrame:
+    vectors: DataFrame, neighbours: int, quality: float = 0.95, block_size: int | None = None
+) -> Neighbours:
     """For each ``id``, up to ``neighbours`` others with a positive similarity, by ``place``.
 
     Similarities are exact. On the probes they add up to at least ``quality`` of the best
-    possible.
+    possible. By default a block holds twice the square root of the number of vectors, within 32
+    and 1,024.
     """
     vectors = materialize(vectors, "vectors")
     size = vectors.count()
-    if size <= block_size:
-        return _ranked(_search_blocks(vectors.coalesce(1), neighbours, block_size), neighbours)
+    block_size = block_size or min(max(2 * math.isqrt(size), 32), 1024)
 
     probes = vectors.orderBy(F.xxhash64("id")).limit(_PROBES).toPandas()
     is_probe = F.col("id").isin(probes["id"].tolist())
     attainable = _total_similarity(_exact_search(probes, vectors, neighbours, block_size))
 
-    tasks = math.ceil(size * len(_SIGNATURE_BITS) / (block_size * _BLOCKS_PER_TASK))
-    best = None
-    for seed in count():
-        found = _search_blocks(_in_signature_order(vectors, seed, tasks), neighbours, block_size)
-        if best is not None:
-            found = found.unionByName(best.drop("place"))
+    tasks = len(_SIGNATURE_BITS) * (size // (block_size * _BLOCKS_PER_TASK) + 1)
+    earlier = []
+    for passes in count(1):
+        found = _search_blocks(_in_signature_order(vectors, passes, tasks), neighbours, block_size)
+        found = union_batches(found, *(matches.drop("place") for matches in earlier))
         best = materialize(_ranked(found, neighbours), "neighbours")
+        discard(*earlier)
         reached = _total_similarity(best.where(is_probe))
-        log.info("neighbour search, pass %d: %.2f of %.2f", seed + 1, reached, attainable)
+        log.info("neighbour search, pass %d: %.2f of %.2f", passes, reached, attainable)
         if reached >= quality * attainable - 1e-9:
-            break
-    return best
+            return Neighbours(best, passes * len(_SIGNATURE_BITS) * (block_size - 1))
+        earlier = [best]
 
 
 def best_matches(queries: pd.DataFrame, candidates: pd.DataFrame, neighbours: int) -> pd.DataFrame:

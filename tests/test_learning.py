@@ -24,12 +24,14 @@ def area_under_curve(scores: pd.Series, is_up: pd.Series) -> float:
 
 
 def test_gap_classifier_ranks_well_and_is_calibrated(spark, large_sample_dir):
-    found = queries.opening_gap_classifier(spark, large_sample_dir).toPandas()
+    forecast = forecasts.classify_opening_gaps(pair_overnight_gap(spark, large_sample_dir), CUT)
+    found = forecast.rows.toPandas()
     gaps = expected(large_sample_dir, "pair_overnight_gap").to_pandas()
     rows = found.merge(gaps)
     assert len(found) == len(rows) == (gaps["date_local"] >= CUT).sum()
     assert rows["opened_up"].equals(rows["equity_gap_pct"] > 0)
     area = area_under_curve(rows["probability_up"], rows["opened_up"])
+    assert forecast.area_under_curve == pytest.approx(area, abs=0.001)
     assert area >= area_under_curve(rows["asset_move_pct"], rows["opened_up"]) - 0.001
     assert ((rows["probability_up"] - rows["opened_up"]) ** 2).mean() < 0.25
 
@@ -41,16 +43,15 @@ def test_gap_classifier_never_sees_the_held_out_gaps(spark, awkward_dir):
         "equity_gap_pct", F.when(F.col("date_local") >= CUT, -gap).otherwise(gap)
     )
     first, second = (
-        forecasts.classify_opening_gaps(g, CUT) for g in (gaps, flipped.repartition(3))
+        forecasts.classify_opening_gaps(g, CUT).rows for g in (gaps, flipped.repartition(3))
     )
     assert records(first.drop("opened_up")) == records(second.drop("opened_up"))
 
 
 def test_gap_classifier_is_undecided_without_both_outcomes(spark, awkward_dir):
     always_up = pair_overnight_gap(spark, awkward_dir).withColumn("equity_gap_pct", F.lit(1.0))
-    assert set(records(forecasts.classify_opening_gaps(always_up, CUT), "probability_up")) == {
-        (0.5,)
-    }
+    forecast = forecasts.classify_opening_gaps(always_up, CUT)
+    assert set(records(forecast.rows, "probability_up")) == {(0.5,)}
 
 
 def test_volatility_forecast_beats_a_line_on_the_day_before(spark, large_sample_dir):
@@ -61,21 +62,24 @@ def test_volatility_forecast_beats_a_line_on_the_day_before(spark, large_sample_
     training = cases[cases["date_local"] < CUT]
     line = np.polyfit(np.log(training["before"]), np.log(training["daily_vol"]), 1)
 
-    found = queries.volatility_forecast(spark, large_sample_dir).toPandas()
+    forecast = forecasts.forecast_volatility(realized_volatility(spark, large_sample_dir), CUT)
+    found = forecast.rows.toPandas()
     rows = found.merge(cases)
     assert len(found) == len(rows) == len(cases) - len(training)
     assert np.allclose(rows[["previous_vol", "actual_vol"]], rows[["before", "daily_vol"]])
     line_error = (np.polyval(line, np.log(rows["before"])) - np.log(rows["daily_vol"])) ** 2
-    assert (np.log(rows["forecast_vol"] / rows["daily_vol"]) ** 2).mean() <= line_error.mean()
+    errors = np.log(rows[["forecast_vol", "before"]].div(rows["daily_vol"], axis=0)) ** 2
+    assert [forecast.error, forecast.naive_error] == pytest.approx(errors.mean().tolist())
+    assert forecast.error <= line_error.mean()
 
 
 def test_volatility_forecast_uses_nothing_from_its_own_day_or_later(spark, awkward_dir):
     day, volatility = date(2025, 7, 10), realized_volatility(spark, awkward_dir)
     shock = F.when(F.col("date_local") >= day, 9).otherwise(1)
     first, second = (
-        forecasts.forecast_volatility(rows, CUT).where(F.col("date_local") <= day).drop(
-            "actual_vol"
-        )
+        forecasts.forecast_volatility(rows, CUT)
+        .rows.where(F.col("date_local") <= day)
+        .drop("actual_vol")
         for rows in (volatility, volatility.withColumn("daily_vol", F.col("daily_vol") * shock))
     )
     assert records(first) == records(second) != []
@@ -90,7 +94,7 @@ def test_volatility_forecast_stays_sane_after_learning_from_two_cases(spark):
     levels = [0.01, 0.0100001, 0.5, 0.02, 0.3]
     days = [("A", CUT + timedelta(days=n - 3), 24, level) for n, level in enumerate(levels)]
     columns = {"symbol": "string", "date_local": "date", "bars": "bigint", "daily_vol": "double"}
-    found = forecasts.forecast_volatility(frame(spark, columns, days), CUT).toPandas()
+    found = forecasts.forecast_volatility(frame(spark, columns, days), CUT).rows.toPandas()
     assert len(found) == 2 and found["forecast_vol"].between(0.009, 0.51).all()
 
 
@@ -111,10 +115,13 @@ def assert_good_regimes(days: pd.DataFrame):
 
 def test_regimes_are_tight_and_the_same_for_any_partitioning(spark, data_dir):
     daily = daily_bars(Dataset(spark, data_dir).asset_hourly)
-    found = regimes.market_regimes(daily)
+    fitted = regimes.market_regimes(daily)
+    found = fitted.rows
+    members = found.toPandas().groupby("regime")[["move_pct", "range_pct"]]
+    assert fitted.sizes == members.size().tolist() and np.allclose(fitted.centres, members.mean())
     assert_good_regimes(found.toPandas())
     assert found.count() == daily.where("open > 0 AND high > 0 AND low > 0 AND close > 0").count()
-    assert records(regimes.market_regimes(daily.repartition(5))) == records(found)
+    assert records(regimes.market_regimes(daily.repartition(5)).rows) == records(found)
 
 
 def test_all_regimes_occur_even_when_the_days_barely_differ(spark):
@@ -123,22 +130,34 @@ def test_all_regimes_occur_even_when_the_days_barely_differ(spark):
         {"symbol": str(n), "high": 101 + n % 13 / 1e3, "daily_return_pct": n / 1e4, **prices}
         for n in range(150)
     ]
-    assert_good_regimes(regimes.market_regimes(frame(spark, DAILY_BARS, days)).toPandas())
+    assert_good_regimes(regimes.market_regimes(frame(spark, DAILY_BARS, days)).rows.toPandas())
 
 
-def test_similar_markets_agree_with_comparing_all_pairs(spark, data_dir):
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "large_sample_dir"])
+def test_similar_markets_come_within_a_tenth_of_comparing_all_pairs(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
     days = expected(data_dir, "daily_bars").to_pandas().query("daily_return_pct.fillna(0) != 0")
     vectors = days.pivot(index="symbol", columns="date_local", values="daily_return_pct").fillna(0)
     vectors = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
     bars = expected(data_dir, "scan_table").to_pandas()
     holdings = pd.crosstab(bars["symbol"], bars["coin"]).loc[vectors.index]
     cosines = (vectors @ vectors.T).where(holdings @ holdings.T == 0, 0)
-    wanted = [
-        (symbol, place, other, pytest.approx(similarity))
-        for symbol, row in cosines.iterrows()
-        for place, (other, similarity) in enumerate(row[row > 0].nlargest(5).items(), start=1)
-    ]
-    assert records(queries.similar_markets(spark, data_dir)) == wanted
+    found = queries.similar_markets(spark, data_dir).orderBy("symbol", "place").toPandas()
+    true = [cosines.at[pair] for pair in zip(found["symbol"], found["similar_symbol"], strict=True)]
+    assert found["similarity"].tolist() == pytest.approx(true) and min(true) > 0
+    for _, matches in found.groupby("symbol"):
+        assert matches["place"].tolist() == [1, 2, 3, 4, 5][: len(matches)]
+        assert matches["similar_symbol"].is_unique and matches["similarity"].is_monotonic_decreasing
+    assert sum(true) >= 0.9 * np.sort(cosines.clip(lower=0))[:, -5:].sum()
+
+
+def test_every_instrument_has_exposures_however_thin(spark, large_sample_dir):
+    data = Dataset(spark, large_sample_dir)
+    found = queries.return_factors(spark, large_sample_dir).toPandas()
+    assert np.isfinite(found["exposure"]).all() and found["observations"].min() < 10
+    for kind, bars in (("asset", data.asset_hourly), ("equity", data.equity_daily)):
+        symbols = [symbol for (symbol,) in records(bars.select("symbol").distinct())]
+        assert sorted(found[found["kind"] == kind]["symbol"]) == sorted(symbols * 3)
 
 
 def test_planted_factors_are_found_despite_missing_days(spark):

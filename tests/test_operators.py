@@ -33,6 +33,8 @@ def test_conform_orders_casts_and_drops_columns(spark):
 def test_batches_are_concatenated_by_name_with_repeats(spark):
     rows = frame(spark, {"a": "bigint", "b": "bigint"}, [(1, 2)])
     assert records(conform.union_batches(rows, rows.select("b", "a"))) == [(1, 2), (1, 2)]
+    assert conform.union_batches().isEmpty()
+    assert conform.union_batches(schema="a long").columns == ["a"]
 
 
 def test_export_order_puts_the_autumn_hours_in_their_true_order(spark):
@@ -179,7 +181,7 @@ def test_neighbour_search_sees_past_a_crowd_of_near_copies(spark):
         [(str(n), [str(labels[n])], list(range(-5, 35)), vectors[n].tolist()) for n in range(1500)],
         "id string, labels array<string>, dimensions array<int>, values array<double>",
     )
-    found = nearest_neighbours(rows, 5, block_size=64).toPandas()
+    found = nearest_neighbours(rows, 5, block_size=64).rows.toPandas()
 
     allowed = np.where(labels[:, None] == labels, 0, vectors @ vectors.T)
     true_similarity = allowed[found["id"].astype(int), found["neighbour"].astype(int)]
@@ -188,6 +190,20 @@ def test_neighbour_search_sees_past_a_crowd_of_near_copies(spark):
     assert found["similarity"].sum() >= 0.93 * np.sort(allowed)[:, -5:].sum()
 
 
+@pytest.mark.parametrize(("dimensions", "share"), [(6, 0.1), (24, 0.6)])
+def test_neighbour_search_compares_a_share_of_unrelated_vectors(spark, dimensions, share):
+    vectors = np.random.default_rng(3).normal(size=(3000, dimensions))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(
+        [(str(n), [str(n)], [*range(dimensions)], row) for n, row in enumerate(vectors.tolist())],
+        "id string, labels array<string>, dimensions array<int>, values array<double>",
+    )
+    found = nearest_neighbours(rows, 5, block_size=64)
+    best = np.sort(vectors @ vectors.T)[:, -6:-1].sum()
+    assert found.rows.toPandas()["similarity"].sum() >= 0.93 * best
+    assert found.candidates <= share * len(vectors)
+
+
 @pytest.mark.parametrize("other", [[("a", 1.0001)], [("a", None)], [("A", 1.0)], [("a", 1.0)] * 2])
 def test_row_comparison_notices_small_differences(spark, other):
     columns = {"key": "string", "value": "double"}
