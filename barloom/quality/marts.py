@@ -1,60 +1,75 @@
 """Reconcile the published marts with the raw tables, to catch stale or half-updated ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.models.market_cap import MODELLED_MARKET_CAP
-from barloom.models.moving_average import WEEKLY_MOVING_AVERAGE
-from barloom.models.pairs import PAIR_DAILY
-from barloom.models.periods import DAILY_BARS
-from barloom.operators.bars import DAY_KEY, with_local_date
+from barloom.models import pairs
+from barloom.models.market_cap import MODELLED_MARKET_CAP, modelled_market_cap
+from barloom.models.moving_average import WEEKLY_MOVING_AVERAGE, weekly_moving_average
+from barloom.models.periods import DAILY_BARS, daily_bars
+from barloom.models.staging import stage_equity_daily, stage_equity_hourly
 from barloom.operators.conform import union_labelled
-from barloom.operators.pairing import join_on_date
-from barloom.sources.tables import ASSET_HOURLY, EQUITY_DAILY, SYMBOL_PAIRS
+from barloom.sources.tables import ASSET_HOURLY, EQUITY_DAILY, EQUITY_HOURLY, SYMBOL_PAIRS, Table
 from barloom.sources.warehouse import TableSource
+from barloom.storage import materialize
+
+# Sums of doubles, whose last digits depend on the order of the rows. All else must be equal.
+_SUMS = {"volume": ("volume", "asset_volume"), "quote_volume": ("quote_volume",)}
+_SUMMATION_NOISE = 1e-11
 
 
 def check_marts(raw: TableSource, marts: TableSource) -> DataFrame:
-    """For each mart and market, whether it ``agrees`` with what it was built from.
+    """For each of the six marts and each market, whether it ``agrees`` with the raw tables.
 
-    Both sides are reduced to a row count and a checksum per market, which costs a fraction of a
-    rebuild and doesn't depend on the order of rows.
+    Every column of every row is compared with what the raw tables give now; no mart is trusted
+    to check another. Rows are shuffled as a hash and their volumes.
     """
-    daily = marts.read(DAILY_BARS)
-    closes = daily.select(*DAY_KEY, "close")
-    raw_days = with_local_date(raw.read(ASSET_HOURLY)).groupBy(*DAY_KEY).sum("trades")
-    shared_days = join_on_date(
-        raw.read(EQUITY_DAILY).withColumnRenamed("close", "equity_close"),
-        closes.withColumnRenamed("close", "asset_close"),
-        raw.read(SYMBOL_PAIRS),
-    )
-    pair_columns = ["asset_symbol", "equity_symbol", "date_local", "asset_close", "equity_close"]
-    comparisons = [
-        (DAILY_BARS, [*DAY_KEY, "trades"], raw_days),
-        (WEEKLY_MOVING_AVERAGE, [*DAY_KEY, "price_usd"], closes),
-        (MODELLED_MARKET_CAP, [*DAY_KEY, "price_usd"], closes),
-        (PAIR_DAILY, pair_columns, shared_days.select(*pair_columns)),
+    hourly, listed = raw.read(ASSET_HOURLY), raw.read(SYMBOL_PAIRS)
+    equity_days = stage_equity_daily(raw.read(EQUITY_DAILY))
+    equity_hours = stage_equity_hourly(raw.read(EQUITY_HOURLY))
+    daily = materialize(daily_bars(hourly), "raw-days")
+    sources = [
+        (DAILY_BARS, daily),
+        (WEEKLY_MOVING_AVERAGE, weekly_moving_average(daily)),
+        (MODELLED_MARKET_CAP, modelled_market_cap(daily)),
+        (pairs.PAIR_DAILY, pairs.pair_daily(daily, equity_days, listed)),
+        (pairs.PAIR_HOURLY, pairs.pair_hourly(hourly, equity_hours, listed)),
+        (pairs.PAIR_SESSION, pairs.pair_session(hourly, equity_days, listed)),
     ]
-    verdicts = {
-        mart.name: _compare(marts.read(mart).select(*columns), source)
-        for mart, columns, source in comparisons
+    sides = {
+        mart.name: _digests(mart, marts.read(mart), 1).union(_digests(mart, source, -1))
+        for mart, source in sources
     }
-    return union_labelled("mart", verdicts)
-
 
-def _compare(published: DataFrame, source: DataFrame) -> DataFrame:
-    """Compare two tables with matching columns, of which the first names the market."""
+    def balances(name: str) -> Column:
+        excess, size = F.sum(F.col("side") * F.col(name)), F.sum(F.abs(name))
+        return F.abs(excess) <= _SUMMATION_NOISE * size
 
-    def digest(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(F.col(rows.columns[0]).alias("symbol")).agg(
-            F.count("*").alias(f"{side}_rows"),
-            F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)")).alias(f"{side}_checksum"),
+    return (
+        union_labelled("mart", sides)
+        .groupBy("mart", "symbol", "digest")
+        .agg(
+            F.count_if(F.col("side") > 0).alias("mart_rows"),
+            F.count_if(F.col("side") < 0).alias("source_rows"),
+            F.least(F.sum("side") == 0, *map(balances, _SUMS)).alias("agrees"),
         )
+        .groupBy("mart", "symbol")
+        .agg(
+            F.sum("mart_rows").alias("mart_rows"),
+            F.sum("source_rows").alias("source_rows"),
+            F.bool_and("agrees").alias("agrees"),
+        )
+    )
+
 
-    both = digest(published, "mart").join(digest(source, "source"), "symbol", "full")
-    return both.select(
-        "symbol",
-        F.zeroifnull("mart_rows").alias("mart_rows"),
-        F.zeroifnull("source_rows").alias("source_rows"),
-        F.col("mart_checksum").eqNullSafe(F.col("source_checksum")).alias("agrees"),
+def _digests(mart: Table, rows: DataFrame, side: int) -> DataFrame:
+    """Each row as its market, a hash of its exact columns, and its sums."""
+    sums = {total: [n for n in names if n in mart.columns] for total, names in _SUMS.items()}
+    inexact = sum(sums.values(), [])
+    exact = [F.isnull(name) if name in inexact else F.col(name) for name in mart.columns]
+    return rows.select(
+        F.lit(side).alias("side"),
+        exact[0].alias("symbol"),
+        F.xxhash64(*exact, *map(F.isnull, exact)).alias("digest"),
+        *(F.coalesce(*names, F.lit(0.0)).alias(total) for total, names in sums.items()),
     )

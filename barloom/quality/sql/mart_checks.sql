@@ -1,5 +1,5 @@
 SELECT model AS mart, symbol, sum(row_count)::BIGINT AS mart_rows, mart_rows AS source_rows,
        true AS agrees
 FROM {{build_models}}
-WHERE model IN ('daily_bars', 'weekly_moving_average', 'modelled_market_cap', 'pair_daily')
+WHERE model NOT LIKE 'stage%'
 GROUP BY model, symbol

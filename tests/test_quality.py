@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from barloom.plans.model_build import build_models
+from barloom.plans.model_build import MARTS, build_models
 from barloom.quality.bars import price_spikes, quarantine_bars
 from barloom.quality.gaps import cover_spans, hourly_feed_coverage, hourly_gaps
 from barloom.quality.marts import check_marts
@@ -87,5 +87,24 @@ def test_marts_disagree_where_the_raw_tables_changed_after_the_build(spark, stor
     assert records(check_marts(warehouse, warehouse).where("NOT agrees").drop("agrees")) == [
         ("daily_bars", "BBB", 1, 1),
         ("daily_bars", "NEW", 0, 1),
+        ("modelled_market_cap", "NEW", 0, 1),
         ("pair_daily", "AAA", 1, 1),
+        ("pair_session", "AAA", 1, 1),
+        ("weekly_moving_average", "NEW", 0, 1),
     ]
+
+
+def test_a_changed_close_or_volume_shows_in_every_mart_that_carries_it(store, warehouse):
+    hour, huge = "2024-01-02 10:00", bar("2024-01-03 10:00", volume=1e15)
+    store(ASSET_HOURLY, bar(hour), huge)
+    store(EQUITY_DAILY, equity_day("2024-01-02"))
+    store(EQUITY_HOURLY, equity_hour(hour))
+    store(SYMBOL_PAIRS, pair())
+    build_models(warehouse)
+
+    def stale_after(**change):
+        store(ASSET_HOURLY, bar(hour, **change), huge)
+        return {row.mart for row in check_marts(warehouse, warehouse).collect() if not row.agrees}
+
+    assert stale_after(close=999.0) == {mart.name for mart in MARTS}
+    assert stale_after(volume=1.001) == {"daily_bars", "pair_daily", "pair_hourly", "pair_session"}
