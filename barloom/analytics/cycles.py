@@ -11,6 +11,7 @@ from barloom.functions.issuance import Schedule, estimated_block_height, reward_
 from barloom.functions.numbers import percent_change
 from barloom.functions.statistics import LineFit
 from barloom.operators.median import group_with_median
+from barloom.operators.skew import broadcast_if_small
 from barloom.operators.windows import in_date_order, value_days_away, whole_series
 from barloom.session import ship_with_tasks
 from barloom.settings import AVERAGE_WEEKS
@@ -101,7 +102,7 @@ def halving_epoch_returns(closes: DataFrame, coin_schedules: DataFrame) -> DataF
     peak_date = _earliest_date_of_least(-F.col("close")).over(whole_series(epoch))
     after_peak = F.when(F.col("date_local") >= F.col("peak_date"), F.col("close"))
     return (
-        closes.join(coin_schedules, "coin")
+        closes.join(broadcast_if_small(coin_schedules), "coin")
         .where(F.col("date_local") >= F.col("genesis_date"))
         .withColumn("epoch_no", reward_epoch(height, schedule))
         .withColumn("peak_date", peak_date)
@@ -185,7 +186,7 @@ def power_law_trend(closes: DataFrame, coin_schedules: DataFrame, min_days: int
     fit = LineFit("log_age", F.log("close"))
     trend_price = F.exp(fit.intercept + fit.slope * F.max_by("log_age", "date_local"))
     return (
-        closes.join(coin_schedules, "coin")
+        closes.join(broadcast_if_small(coin_schedules), "coin")
         .where(F.col("date_local") > F.col("genesis_date"))
         .withColumn("log_age", F.log(F.datediff("date_local", "genesis_date")))
         .groupBy("symbol")

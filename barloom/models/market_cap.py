@@ -11,6 +11,7 @@ from barloom.functions.issuance import (
     market_cap,
 )
 from barloom.functions.numbers import round_half_away
+from barloom.operators.skew import broadcast_if_small
 from barloom.settings import MONEY_PLACES
 from barloom.sources.tables import Table, doubles
 
@@ -34,7 +35,7 @@ def modelled_market_cap(daily: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE)
 
 def scheduled_market_cap(daily_closes: DataFrame, coin_schedules: DataFrame) -> DataFrame:
     """Daily supply and market cap by each coin's own schedule; null where it has none."""
-    days = daily_closes.join(coin_schedules, "coin", "left")
+    days = daily_closes.join(broadcast_if_small(coin_schedules), "coin", "left")
     return _with_supply(days, Schedule.from_columns()).select(
         "symbol",
         "date_local",
