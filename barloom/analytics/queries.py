@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analytics import (
+    backtest,
     coins,
     cycles,
     indicators,
@@ -32,6 +33,12 @@ def forward_returns_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.forward_returns_by_ratio(moving_average_point_in_time(closes))
 
 
+def ratio_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying below and selling above the 200-week average, for nine rules, against holding."""
+    closes = daily_closes(Dataset(spark, data_dir).asset_hourly)
+    return backtest.ratio_rule_backtest(moving_average_point_in_time(closes))
+
+
 def halving_epoch_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's price path in each reward epoch of its coin."""
     data = Dataset(spark, data_dir)

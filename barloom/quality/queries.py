@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.models.market_cap import scheduled_market_cap
 from barloom.operators.bars import daily_closes
 from barloom.plans.model_build import build_models
-from barloom.quality import bars, gaps, loads, reconcile, trading_days
+from barloom.quality import bars, cleaning, gaps, loads, reconcile, trading_days
 from barloom.quality.landing import audit_landing
 from barloom.quality.marts import check_marts
 from barloom.sources.charts import CHART_PAGES, decode_market_chart, last_daily_values
@@ -55,6 +55,12 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.price_spikes(Dataset(spark, data_dir).asset_hourly)
 
 
+def clean_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's hours without a gap: bad bars set aside, holes filled with the last close."""
+    data = Dataset(spark, data_dir)
+    return cleaning.publish_clean_series(data.asset_hourly, data.warehouse)
+
+
 def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing hours in each market's history."""
     return gaps.hourly_gaps(Dataset(spark, data_dir).asset_hourly)
@@ -100,7 +106,7 @@ def pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freshly built marts, reconciled series by series with the tables they come from."""
+    """Freshly built marts, reconciled series by series with the raw tables."""
     data = Dataset(spark, data_dir)
     build_models(data.warehouse, raw=data)
     return check_marts(data, data.warehouse)
