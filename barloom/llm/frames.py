@@ -44,15 +44,20 @@ def with_lookup(
 
     ``keys`` gives, for each key column of ``lookup``, the row's value; null matches null. The
     entry is a struct, or null if there is none, so no other column of ``rows`` can clash with it.
-    The lookup is stored first: Spark then broadcasts it only if it measures small, and can split
-    a hot key otherwise.
+    Pass a lookup that has been checkpointed: Spark then broadcasts it only if it measures small,
+    and can split a hot key otherwise.
     """
     name = spare_name(rows, "entry")
-    entries = checkpoint(lookup, "lookup").select(F.struct("*").alias(name))
+    entries = lookup.select(F.struct("*").alias(name))
     matches = [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()]
     return rows.join(entries, matches, "left").withColumns(derive(F.col(name))).drop(name)
 
 
+def lottery(*keys: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is always the same for the same keys."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+
+
 def bucket_of(key: Column | str, rows: int, bucket_rows: int) -> Column:
     """Deal keys at random into as many buckets as hold ``rows`` at ``bucket_rows`` each."""
     return F.pmod(F.xxhash64(key), F.lit(max(1, -(-rows // bucket_rows))))

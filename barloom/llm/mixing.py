@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import checkpoint, spare_name, with_lookup
+from barloom.llm.frames import checkpoint, lottery, spare_name, with_lookup
 from barloom.llm.words import word_count
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -77,9 +77,8 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
 
 def _copies(source: Column, seed: int) -> Column:
     rate = F.zeroifnull(F.try_divide(source["target"], source["source_size"]))
-    hashed = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    uniform = F.shiftrightunsigned(hashed, 11) / 2.0**53
-    return (F.floor(rate) + (uniform < rate % 1).cast("int")).cast("int")
+    draw = lottery(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+    return (F.floor(rate) + (draw < rate % 1).cast("int")).cast("int")
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -106,17 +105,19 @@ def _with_places(sources: DataFrame) -> DataFrame:
         F.lit([part for part, _, _ in parts]).cast("array<int>"),
         F.lit([rows - first for (_, first, _), rows in zip(parts, earlier)]).cast("array<long>"),
     )
-    return ordered.select(*sources.columns, (shifts[F.col("part")] + F.col("serial")).alias("place"))
+    place = shifts[F.col("part")] + F.col("serial")
+    return ordered.select(*sources.columns, place.alias("place"))
 
 
 def _level(sources: DataFrame, total_ratio: float, ceiling: Column) -> float:
     """The target per unit of weight, raised until no more sources reach their ceiling."""
+    budget = F.sum("source_size") * float(total_ratio)
     level, full_before = 0.0, None
     while True:
         is_full = F.col("weight") * level >= ceiling
         full, left_over, open_weight = sources.agg(
             F.count_if(is_full),
-            F.sum("source_size") * float(total_ratio) - F.sum(F.when(is_full, ceiling).otherwise(0)),
+            budget - F.sum(F.when(is_full, ceiling).otherwise(0)),
             F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if full == full_before or not open_weight:

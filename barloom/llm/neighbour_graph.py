@@ -185,5 +185,5 @@ def _share_of_fresh(edges: DataFrame) -> float:
 def _decode(codes: pa.Array) -> np.ndarray:
     width = len(codes[0].as_py())
     packed = codes.cast(pa.binary(width))
-    values = np.frombuffer(packed.buffers()[1], "<i2", len(codes) * width // 2, packed.offset * width)
-    return values.reshape(len(codes), -1)
+    content = packed.buffers()[1].slice(packed.offset * width, len(codes) * width)
+    return np.frombuffer(content, "<i2").reshape(len(codes), -1)

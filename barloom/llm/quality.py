@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.boosting import Forest, fit_forest
+from barloom.llm.frames import checkpoint, lottery
 from barloom.llm.words import utf8
 from barloom.session import ship_with_tasks
 
@@ -84,14 +85,16 @@ def train_classifier(documents: DataFrame, labels: DataFrame, max_rows: int = 40
     def describe(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in _statistics_matrix(texts)], pa.binary())
 
-    chosen = (
+    labelled = (
         labels.dropna(subset=["doc_id", "quality"])
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
     )
+    labelled = checkpoint(labelled, "labelled")
+    # Thinning first keeps every partition from sending its own max_rows to the final sort.
+    shortlisted = labelled.where(lottery("doc_id") * labelled.count() < 2 * max_rows)
+    chosen = shortlisted.orderBy(lottery("doc_id")).limit(max_rows)
     sample = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

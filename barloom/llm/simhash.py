@@ -55,7 +55,8 @@ def near_duplicate_groups(
     """
     members = _members(documents, shingle_words, radius)
     leaders = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return join_aggregate(members, leaders, ["root"]).select("doc_id", "fingerprint", "component_id")
+    grouped = join_aggregate(members, leaders, ["root"])
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

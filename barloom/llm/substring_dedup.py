@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import bucket_of, checkpoint, with_lookup
+from barloom.llm.frames import bucket_of, checkpoint, spare_name, with_lookup
 from barloom.llm.phrases import locate_passages, stretches_of, without_spans
 from barloom.llm.words import utf8
 from barloom.operators.skew import join_aggregate
@@ -53,14 +53,19 @@ def remove_repeated_passages(
         return pa.array(results, pa.struct({"text": pa.binary(), "n_removed": pa.int64()}))
 
     def shortened(entry: Column) -> dict[str, Column]:
-        result = shorten(F.when(entry.isNotNull(), utf8(F.col("text"))), entry["spans"])
-        return {
-            "text": F.coalesce(result["text"].cast("string"), "text"),
-            count_as: result["n_removed"],
-        }
+        # Spark would run a deterministic function again for any filter on its result.
+        once = shorten.asNondeterministic()
+        return {result: once(F.when(entry.isNotNull(), utf8(F.col("text"))), entry["spans"])}
 
+    result = spare_name(documents, f"{count_as}_and_text")
+    spans = repeated_spans(documents, window, shard_size)
     identity = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    return with_lookup(documents, repeated_spans(documents, window, shard_size), identity, shortened)
+    return (
+        with_lookup(documents, spans, identity, shortened)
+        .withColumn("text", F.coalesce(F.col(result)["text"].cast("string"), "text"))
+        .withColumn(count_as, F.col(result)["n_removed"])
+        .drop(result)
+    )
 
 
 def repeated_spans(documents: DataFrame, window: int = 50, shard_size: int = 1024) -> DataFrame:

@@ -78,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
             "blocked_alias": F.regexp_replace(culprit, "^://", ""),
         }
 
-    decisions = ruled.join(tainted, "address", "full")
+    decisions = checkpoint(ruled.join(tainted, "address", "full"), "decisions")
     return with_lookup(pages, decisions, {"address": own_address}, judgement)
 
 

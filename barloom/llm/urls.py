@@ -10,9 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Comments and scripts are matched too, with an empty group, so that tags inside them are skipped.
-_LINK_OR_META = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*))"
-)
+_LINK_OR_META = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*))"
+_REFRESH_TARGET = r"""(?i)[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)"""
 
 
 def host_of(url: Column) -> Column:
@@ -52,7 +51,7 @@ def declared_targets(html: Column) -> Column:
     def target(tag: Column) -> Column:
         is_canonical = _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
         is_refresh = F.lower(_attribute(tag, "http-equiv")) == "refresh"
-        refresh_to = _part(_attribute(tag, "content"), r"""(?i)[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)""")
+        refresh_to = _part(_attribute(tag, "content"), _REFRESH_TARGET)
         written = F.when(is_canonical, _attribute(tag, "href")).when(is_refresh, refresh_to)
         return F.replace(F.trim(written), F.lit("&amp;"), F.lit("&"))
 

@@ -29,7 +29,9 @@ def test_every_template_is_told_from_its_relatives_in_a_wrapped_comment(number):
     assert text[found.start : found.end] == comment.strip(" *.")
 
 
-@pytest.mark.parametrize("notice", ["Under the MIT License", "under CC BY 4.0", "All rights reserved"])
+@pytest.mark.parametrize(
+    "notice", ["Under the MIT License", "under CC BY 4.0", "All rights reserved"]
+)
 def test_a_short_notice_is_found_amid_any_amount_of_text(notice):
     for words in range(80):
         assert len(licenses(f"{prose(words, words)} {notice} {prose(words // 3, 0)}")) == 1

@@ -52,7 +52,8 @@ AWKWARD = [
 
 @pytest.mark.parametrize("name", [recipe.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
-    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(tokenizer_file(name))
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoder = TextEncoder(tokenizer_file(name))
     texts = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=5), max_size=20).map("".join)
 
     @settings(max_examples=500, deadline=None)

@@ -28,8 +28,8 @@ def write_dataset(spark, folder, texts) -> str:
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory) -> dict[str, list]:
-    odd = [(300, GOOD[1]), (2, GOOD[2]), (301, PASSAGE), (302, None), (303, ""), (None, prose(9, 99))]
-    texts = [*(GOOD | JUNK | SHARING).items(), *odd]
+    odd = [(300, GOOD[1]), (2, GOOD[2]), (301, PASSAGE), (302, None), (303, "")]
+    texts = [*(GOOD | JUNK | SHARING).items(), *odd, (None, prose(9, 99))]
     folder = write_dataset(spark, tmp_path_factory.mktemp("corpus"), texts)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, kept = docs.dtypes, {}

@@ -58,7 +58,8 @@ def test_a_shard_locates_exactly_the_repeated_windows(texts):
 @pytest.mark.parametrize("text", [prose(500, 1), "same " * 500])
 def test_stretches_hold_every_window_once_and_stay_short(text):
     _, starts, ends = stretches_of(text.encode(), 50)
-    assert [at for start, end in zip(starts, ends) for at in range(start, end - 49)] == [*range(451)]
+    windows = [at for start, end in zip(starts, ends) for at in range(start, end - 49)]
+    assert windows == [*range(451)]
     assert max(ends - starts) < 100
 
 
@@ -69,7 +70,7 @@ def test_crowded_anchors_and_many_shards_change_nothing(spark, shard_size):
     assert_matches_brute_force(result, rows, 6)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, capsys):
     passage, short, long_text = prose(50, 1), prose(49, 2), prose(30_000, 3)
     spaced = f"\n head  line\n{passage.replace(' ', chr(9) + ' ')} tail é \n"
     rows = [
@@ -90,6 +91,8 @@ def test_odd_rows(spark):
     documents = with_clashing_columns(table(spark, rows))
     result = remove_repeated_passages(documents)
     assert result.columns == [*documents.columns, "n_removed"]
+    result.where("n_removed > 0").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     found = result.collect()
     assert_matches_brute_force(found, rows, 50)
     texts = {row.doc_id: row.text for row in found}
