@@ -35,7 +35,8 @@ class FactorModel:
 
     ``exposures`` has one row per instrument and factor: the ``exposure`` in percentage points
     of return per unit of the factor, and the instrument's ``explained_share`` of variance by all
-    factors, null if its returns never vary. ``factor_returns`` has each factor's ``value`` per date.
+    factors, null if its returns never vary. ``factor_returns`` has each factor's ``value`` per
+    date.
     """
 
     exposures: DataFrame
@@ -90,7 +91,9 @@ def fit_return_factors(
     return FactorModel(exposures, factor_returns)
 
 
-def _daily_returns(daily_bars: DataFrame, equity_daily: DataFrame, limit: float | None) -> DataFrame:
+def _daily_returns(
+    daily_bars: DataFrame, equity_daily: DataFrame, limit: float | None
+) -> DataFrame:
     """Every day of every instrument. Its ``change`` is null unless both prices are positive."""
     change = F.when(all_positive("open", "close"), percent_change("open", "close"))
     if limit is not None:

@@ -18,7 +18,7 @@ class StagingView:
 
 
 _EQUITY_MEASURES = tuple(f"{name} AS equity_{name}" for name in OHLCV)
-_CALENDAR = tuple(f"bigint({part}(open_time_local)) AS {part}" for part in ("year", "month", "hour"))
+_CALENDAR = [f"bigint({part}(open_time_local)) AS {part}" for part in ("year", "month", "hour")]
 
 _ASSET_HOURLY = StagingView(
     "stage_asset_hourly",

@@ -71,8 +71,8 @@ def reload_equities(
         table, of_grain = GRAIN_TABLES[grain], F.col("grain") == grain
         before = after = warehouse.read_or_empty(table)
         if note not in warehouse.notes(table):
-            symbols = chosen.where(of_grain).select("symbol")
-            after = warehouse.replace_series(table, stamp_load_time(scans[grain], run_time), symbols)
+            rows = stamp_load_time(scans[grain], run_time)
+            after = warehouse.replace_series(table, rows, chosen.where(of_grain).select("symbol"))
             warehouse.add_note(table, note)
         on_written(table)
         fetched = ledger.verdicts().where(of_grain)

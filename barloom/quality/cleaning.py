@@ -69,7 +69,10 @@ def fill_hours(judged: DataFrame) -> DataFrame:
     return spans.withColumn("hour", every_hour).select(
         "symbol",
         F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
-        *[F.when(age == 0, F.col("bar")[n]).otherwise(fill).alias(n) for n, fill in fillers.items()],
+        *[
+            F.when(age == 0, F.col("bar")[name]).otherwise(filler).alias(name)
+            for name, filler in fillers.items()
+        ],
         origin.alias("origin"),
         age.alias("age_hours"),
     )

@@ -71,7 +71,7 @@ class Landing:
         return reader.json(str(self.folder(feed)))
 
     def read_new(self, feed: Feed, known: DataFrame | None) -> DataFrame | None:
-        """The responses, each with its ``file``, of the files not ``known``; None if there are none.
+        """The responses of the files not ``known``, if there are any, each with its ``file``.
 
         Known files are listed but never opened.
         """

@@ -66,7 +66,8 @@ LIVE_TURNOVER = LiveTable(
 
 def _merge_runs(runs: DataFrame, *within: str) -> DataFrame:
     keys, max_gap = ["symbol", *within], F.lit(MAX_FEED_GAP)
-    return merge_intervals(runs, keys, "first_open", "last_open", max_gap, *sum_activity("row_count"))
+    sizes = sum_activity("row_count")
+    return merge_intervals(runs, keys, "first_open", "last_open", max_gap, *sizes)
 
 
 def _merge_runs_by_month(runs: DataFrame) -> DataFrame:

@@ -183,9 +183,10 @@ def test_market_cap_load_reports_its_range(land, landing, warehouse):
     )
 
 
-def test_market_caps_survive_a_bad_response_but_not_a_good_one_without_caps(land, landing, warehouse):
+def test_market_caps_survive_a_bad_response_but_not_an_empty_good_one(land, landing, warehouse):
     whole = dict.fromkeys(SERIES_COLUMNS, [[1704067200000, 1.0]])
-    days = [(whole, [("aaa",)]), ({"status": "busy"}, [("aaa",)]), (whole | {"market_caps": []}, [])]
+    kept = [("aaa",)]
+    days = [(whole, kept), ({"status": "busy"}, kept), (whole | {"market_caps": []}, [])]
     for chart_id, (payload, coins) in enumerate(days):
         land(CHART_PAGES, chart(chart_id, payload))
         load_reported_market_cap(landing, warehouse, RUN_TIME)

@@ -88,7 +88,7 @@ def test_a_ratio_of_one_is_above_and_a_missing_ratio_breaks_no_spell(run):
 
 
 def test_forward_returns_need_the_exact_day_and_a_flat_one_is_not_up(run):
-    bars = [row for n, end in enumerate([10, 12, 5, 20, 0]) for row in daily([10, end], str(n), 1, 30)]
+    bars = [row for end in (10, 12, 5, 20, 0) for row in daily([10, end], str(end), step=30)]
     bars += daily([10, 99], "LATE", step=31)
     assert run("forward_returns_by_ratio", asset_hourly=bars) == about(
         (False, 2, 30, 4, 17.5, 10, 0.5)
@@ -206,7 +206,9 @@ def test_the_session_is_the_hours_nine_to_fifteen_of_a_trading_day(run):
     bars = [*(bar(f"2024-01-{time}") for time in times), bar("2024-01-05 16:00", close=5)]
     days = [equity_day(day(5)), equity_day(day(8))] * 2
     assert run("session_split_returns", *pair(), asset_hourly=bars, equity_daily=days) == about(
-        (2024, "closed_day", 1, 1, 1.1), (2024, "off_hours", 2, 2, 0.55), (2024, "session", 2, 2, 1.21)
+        (2024, "closed_day", 1, 1, 1.1),
+        (2024, "off_hours", 2, 2, 0.55),
+        (2024, "session", 2, 2, 1.21),
     )
 
 
@@ -266,7 +268,8 @@ def test_load_sizes_count_repeats_and_add_up(run):
 
 def test_load_delays_across_both_clock_changes(run):
     autumn, spring = datetime(2024, 11, 3, 1, 30), datetime(2025, 3, 9, 2, 30)
-    bars = [bar("2024-11-03", loaded=autumn), *(bar(AUTUMN_ONES[0], loaded=t) for t in (autumn, spring))]
+    bars = [bar("2024-11-03", loaded=autumn)]
+    bars += [bar(AUTUMN_ONES[0], loaded=load) for load in (autumn, spring)]
     waited = epoch_ms("2025-03-09 07:30Z") - epoch_ms(AUTUMN_ONES[1]) + 1
     assert run("load_delays", asset_hourly=bars) == [
         (autumn, epoch_ms("2024-11-03 05:30Z"), 2, 1, -1_799_999, 1, 1_800_001, 0),
