@@ -62,6 +62,7 @@ class Node:
     tag: str = ""
     text: str = ""
     furniture: bool = False
+    depth: int = 0
     end: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -82,6 +83,8 @@ def parse(html: str) -> list[Node]:
     builder.feed(html.replace("<![", "<!_["))
     builder.close()
     builder.end_run()
+    for node in builder.page[1:]:
+        node.depth = node.parent.depth + 1
     for node in reversed(builder.page):
         node.end = max(node.end, node.index + 1)
         if parent := node.parent:

@@ -1,9 +1,10 @@
 """The main text of web pages, by composite text density.
 
 See Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). A node's density is
-its characters per tag, raised where it has few links and lowered where it has many. The content is
-the subtree whose children's densities have the greatest sum, with any sizeable subtree that can be
-reached without passing a node thinner than those between that one and the body.
+its characters per tag, raised where it has few links and lowered where it has many. The core of
+the content is the subtree whose children's densities have the greatest sum. The thinnest node
+between it and the body sets a threshold. Further parts of the content are subtrees that are built
+like the core and can be reached without passing below that threshold.
 
 What a page itself marks as furniture, such as a footer or reader comments, has no density.
 Pages are independent, so extraction is one pass without a shuffle.
@@ -55,11 +56,18 @@ def content_blocks(page: list[Node]) -> list[str]:
     """The blocks from the first selected subtree to the last, so that short ones between stay."""
     excluded = _furniture(page)
     densities = [0.0 if excluded[node.index] else composite_density(node, page[0]) for node in page]
-    sums = [0.0] * len(page)
+    sums, densest = [0.0] * len(page), {}
     for node in page[1:]:
         sums[node.parent.index] += densities[node.index]
+        if densities[node.index] > densities[densest.setdefault(node.parent, node).index]:
+            densest[node.parent] = node
+
+    def build(node: Node) -> tuple:
+        return node.depth, node.tag, densest.get(node, node).tag
 
     core = max(page, key=lambda node: sums[node.index])
+    if _is_post(densest.get(core, core), page):
+        core = _story_before(core, page, sums)
     path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
@@ -75,7 +83,7 @@ def content_blocks(page: list[Node]) -> list[str]:
         node
         for node in page
         if node is core
-        or (reachable[node.index] and sums[node.index] >= sizeable and not _holds(node, core))
+        or (reachable[node.index] and sums[node.index] >= sizeable and build(node) == build(core))
     ]
 
     runs = [node for node in page if node.text and not excluded[node.index]]
@@ -113,10 +121,19 @@ def _furniture(page: list[Node]) -> list[bool]:
     return inside
 
 
+def _story_before(thread: Node, page: list[Node], sums: list[float]) -> Node:
+    """An unmarked thread of posts may outweigh the story, which the headline then identifies."""
+    titled = [node.parent for node in page if node.tag == "h1" and node.parent.end <= thread.index]
+    story = max(titled, key=lambda node: sums[node.index], default=thread)
+    has_paragraph = any(node.tag == "p" for node in page[story.index : story.end])
+    enough = 0 if story.tag == "article" else _SIZEABLE * sums[thread.index]
+    return story if has_paragraph and sums[story.index] > enough else thread
+
+
 def _extent(selected: list[Node], path: list[Node], runs: list[Node]) -> tuple[int, int]:
-    """Fit the selection to the article element around the core, or else add its headings."""
+    """Fit the selection to the article or main element around the core, or add its headings."""
     for node in path:
-        if node.tag == "article":
+        if node.tag in ("article", "main"):
             return node.index, node.end
     start = selected[0].index
     before = [run for run in runs if run.index < start]
@@ -125,8 +142,10 @@ def _extent(selected: list[Node], path: list[Node], runs: list[Node]) -> tuple[i
     return start, max(node.end for node in selected)
 
 
-def _holds(outer: Node, inner: Node) -> bool:
-    return outer.index <= inner.index < outer.end
+def _is_post(node: Node, page: list[Node]) -> bool:
+    """Whether a node is a box of several texts, such as a name and a comment."""
+    texts = sum(bool(inner.text) for inner in page[node.index : node.end])
+    return node.tag in ("div", "li", "article") and texts > 1
 
 
 def _is_link_list(node: Node) -> bool:

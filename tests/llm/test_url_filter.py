@@ -1,4 +1,4 @@
-"""URL rules, and blocks that spread over redirects and canonical links."""
+"""URL rules, and blocks that spread over redirects and canonical links. All URLs are made up."""
 
 from collections import Counter
 from urllib.parse import urljoin
