@@ -97,7 +97,11 @@ def candles_past_marks(
     Pages behind the mark are not unpacked, and only candles past it are shuffled.
     """
     resume_ms = F.coalesce("resume_ms", _history_start_ms())
-    marked = join_aggregate(parsed_pages, marks.select("symbol", "resume_ms"), ["symbol"], "left")
+    # Joined on the bare symbol, the pages would be partitioned well enough for the choice of the
+    # latest copy, and Spark would then leave all candles of a hot symbol in one task.
+    series = F.struct("symbol").alias("series")
+    marks = marks.select(series, "resume_ms")
+    marked = parsed_pages.select("*", series).join(marks, "series", "left")
     pages = marked.where(F.col(last_open_column(closed_only)) >= resume_ms)
     candles = scan_candle_range(pages, None, run_time, closed_only, carried=["resume_ms"])
     new = candles.where(F.unix_millis("open_time_utc") >= resume_ms).drop("resume_ms")
