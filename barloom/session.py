@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording a Python call site costs several calls into the JVM for every expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or stream repeats more shapes of generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream would compile that code all over again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -14,7 +14,7 @@ class Ledger:
     """Every response of a feed with its verdict and its parsed ``records``.
 
     The responses that one update found form a ``delivery``; these are numbered from 1. A landed
-    file is read once and must not change afterwards. It may then be archived.
+    file is read once and must not change afterwards.
     """
 
     def __init__(self, feed: Feed, warehouse: Warehouse):
