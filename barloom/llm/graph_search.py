@@ -73,7 +73,8 @@ def nearest_neighbours(
 def walk_graph(graph: DataFrame, queries: DataFrame, dimensions: int, beam: int) -> DataFrame:
     """``query_id`` and ``node`` for the nodes in each query's beam when its walk has ended.
 
-    A walk starts at a few fixed nodes and, if the graph has it, at the query's own vector.
+    A walk starts at the query's own vector if the graph has it, else at the nearest of a few
+    fixed nodes.
     """
     entrances = [row.node for row in graph.select("node").orderBy("node").take(_ENTRANCES)]
     starts = F.array_distinct(F.array(node_of(F.col("embedding")), *map(F.lit, entrances)))
@@ -83,7 +84,7 @@ def walk_graph(graph: DataFrame, queries: DataFrame, dimensions: int, beam: int)
         F.array().cast("array<long>").alias("beam"),
         F.array().cast("array<double>").alias("distances"),
         F.lit(math.inf).alias("reach"),
-        starts.alias("seen"),
+        F.array().cast("array<long>").alias("seen"),
         starts.alias("pending"),
     )
     walks = checkpoint(walks, "walks")
@@ -110,6 +111,9 @@ def _step(walk: pa.Table, visits: pa.Table, width: int) -> pa.Table:
     before, distances, seen = (
         walk[name][0].values.to_numpy() for name in ("beam", "distances", "seen")
     )
+    if not len(before):
+        visits = visits.sort_by([("distance", "ascending"), ("node", "ascending")]).slice(0, 1)
+        seen = visits["node"].to_numpy()
     nodes = np.concatenate([before, visits["node"].to_numpy()])
     distances = np.concatenate([distances, visits["distance"].to_numpy()])
     kept = np.lexsort([nodes, distances])[:width]
