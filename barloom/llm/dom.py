@@ -47,6 +47,7 @@ _FURNITURE_WORDS = frozenset(
     "subscribe".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,8 +80,8 @@ class _Open(NamedTuple):
 def parse(html: str) -> list[Node]:
     """The nodes of a page in order. The first is the body."""
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment, where some versions of the parser would raise.
-    builder.feed(html.replace("<![", "<!_["))
+    # The parser would raise on these two. Browsers read a comment and an unknown character.
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!_[")))
     builder.close()
     builder.end_run()
     for node in builder.page[1:]:

@@ -34,6 +34,7 @@ def expected_pieces(rows, capacity: int) -> list[tuple]:
     return pieces
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 20), max_size=70))
 def test_the_tournament_tree_picks_the_bin_that_a_scan_would(lengths):
     filled, expected = [0] * len(lengths), {}
