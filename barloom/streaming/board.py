@@ -70,7 +70,15 @@ LIVE_WEEKLY_CLOSES = LiveTable(
 class AverageBoard:
     """One stored row per market, with the interface of a :class:`LiveTable`."""
 
-    table = Table("live", "moving_average_board", _SHOWN | _WINDOW, ("symbol",), ("symbol",))
+    # One partition, so that a batch swaps the rows in place instead of leaving an edition behind.
+    table = Table(
+        "live",
+        "moving_average_board",
+        _SHOWN | _WINDOW,
+        spread_by=("symbol",),
+        sort_by=("symbol",),
+        partition_by={"board": "1"},
+    )
 
     def follow(self, stream: DataFrame, warehouse: Warehouse) -> None:
         drain(
@@ -101,7 +109,7 @@ class AverageBoard:
             F.col("finished_closes") + F.col("close").isNotNull().cast("long"),
         )
         averaged = rows.withColumn("moving_avg", round_half_away(mean, MONEY_PLACES))
-        warehouse.replace(self.table, with_price_ratio(averaged))
+        warehouse.overwrite_partitions(self.table, with_price_ratio(averaged))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read_or_empty(self.table).select(*_SHOWN)
