@@ -71,11 +71,13 @@ def drop_near_duplicates(
         .groupBy("root")
         .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"))
     )
+    # One plain key lets the join use the shuffle that merges repeated rows, so texts move once.
     key = spare_name(documents, "identity")
+    identities = keepers.select(F.concat_ws("/", "first.doc_id", "first.text_hash").alias(key))
     return (
-        documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        documents.withColumn(key, F.concat_ws("/", "doc_id", F.xxhash64("text")))
         .dropDuplicates([key])
-        .join(keepers.select(F.struct("first.doc_id", "first.text_hash").alias(key)), key, "semi")
+        .join(identities, key, "left_semi")
         .drop(key)
     )
 

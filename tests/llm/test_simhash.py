@@ -88,3 +88,10 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(table(spark, [])).count() == 0
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(table(session, [(1, "one"), (2, "two")])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(identity") == 2
