@@ -6,16 +6,21 @@ block bounds the block's scores. A query visits blocks from the highest bound do
 when the bound falls below its k-th score. How much that saves depends on neighbouring ids being
 alike, or on vectors being sparse; the result is exact either way.
 
-Documents are cut into id ranges and queries into batches, both of bounded size. Each task joins
-one range with one batch, and passes on only ``k`` rows per query.
+The same rule decides what is shuffled. A shard is a longer range, with extremes of its own. A
+query first searches the shard with its highest bound. It then takes the k-th score found there,
+its floor, to just those shards whose bound reaches it. Each task joins one shard with a bounded
+batch of its visitors, and passes on at most ``k`` rows for each.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import bucket_of, checkpoint
+from barloom.llm.block_index import BlockIndex, score_bounds
+from barloom.llm.frames import checkpoint
 from barloom.llm.vectors import as_matrix, best_matches, usable_vectors
 from barloom.session import ship_with_tasks
 from barloom.storage import discard
@@ -23,6 +28,7 @@ from barloom.storage import discard
 ship_with_tasks(__name__)
 
 _QUERIES_AT_ONCE = 256
+_SHARDS_AT_ONCE = 1024
 
 
 def top_k(
@@ -37,80 +43,124 @@ def top_k(
     """Each query's ``k`` best documents, or all if fewer: ``query_id, rank, vec_id, score``.
 
     Both sides have a ``vec_id`` and an ``embedding``; ``usable_vectors`` says which rows take
-    part. A component ``x`` weighs ``floor(scale * x)``, and a short vector ends in zeros. The
-    score is the exact integer inner product, and ties go to the smaller id. A query never finds
-    the document with its own id. A score that needs more than 64 bits is an error.
+    part, and other columns are ignored. A component ``x`` weighs ``floor(scale * x)``, and a
+    short vector ends in zeros. The score is the exact integer inner product, and ties go to the
+    smaller id. A query never finds the document with its own id. If either side is empty, so is
+    the result. A score that needs more than 64 bits is an error.
     """
-    weighted = checkpoint(_with_integer_weights(documents, scale), "documents")
+    documents = checkpoint(_with_integer_weights(documents, scale), "documents")
     queries = checkpoint(_with_integer_weights(queries, scale), "queries")
-    ranges = weighted.repartitionByRange(weighted.count() // shard_size + 1, "vec_id")
-    shards = checkpoint(ranges.withColumn("shard", F.spark_partition_id().cast("long")), "shards")
-    discard(weighted)
-    batches = queries.withColumn("batch", bucket_of("vec_id", queries.count(), batch_size))
-    last_shard, document_terms = _last_and_widest(shards, "shard")
-    last_batch, query_terms = _last_and_widest(batches, "batch")
-    terms = max(document_terms, query_terms)
-
-    def search(shard: pa.Table, batch: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(shard) and len(batch):
+    terms = documents.union(queries).agg(F.max(F.size("weights"))).first()[0] or 1
+    index = ShardedIndex(documents, terms, shard_size, batch_size, block_size)
+    discard(documents)
+
+    first_visits = index.first_visits(queries)
+    first = checkpoint(index.search(first_visits, k), "first-matches")
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("floor")
+    )
+    further_visits = index.further_visits(first_visits.drop("floor").join(floors, "vec_id", "left"))
+    discard(queries, first_visits)
+    return best_matches(first.union(index.search(further_visits, k)), k)
+
+
+class ShardedIndex:
+    """Documents (``vec_id``, integer ``weights``) stored in id ranges, and each range's extremes.
+
+    A visit is a query's ``vec_id`` and ``weights``, its ``floor`` or null, and a ``shard``.
+    """
+
+    def __init__(
+        self, documents: DataFrame, terms: int, shard_size: int, batch_size: int, block_size: int
+    ):
+        self._terms, self._batch_size, self._block_size = terms, batch_size, block_size
+        self._count = documents.count() // shard_size + 1
+        ranges = documents.repartitionByRange(self._count, "vec_id")
+        numbered = ranges.withColumn("shard", F.spark_partition_id().cast("long"))
+        self._shards = checkpoint(numbered, "shards")
+        self._extremes = checkpoint(_extremes(self._shards, terms), "extremes")
+
+    def first_visits(self, queries: DataFrame) -> DataFrame:
+        """Each query's visit to the shard with its highest bound."""
+
+        def choose(batch: pa.Table, shards: np.ndarray, bounds: np.ndarray) -> pa.Table:
+            best = [shards[bounds.argmax(axis=1)], bounds.max(axis=1).astype(float)]
+            return pa.table([batch["vec_id"], *best], ["vec_id", "shard", "bound"])
+
+        chosen = (
+            self._with_bounds(queries, choose, "vec_id long, shard long, bound double")
+            .groupBy("vec_id")
+            .agg(F.max(F.struct("bound", "shard"))["shard"].alias("shard"))
+        )
+        visits = queries.join(chosen, "vec_id").withColumn("floor", F.lit(None).cast("long"))
+        return checkpoint(visits, "visits")
+
+    def further_visits(self, visits: DataFrame) -> DataFrame:
+        """After one visit of each query: those to all other shards that can reach its floor."""
+
+        def choose(batch: pa.Table, shards: np.ndarray, bounds: np.ndarray) -> pa.Table:
+            floors = batch["floor"]
+            worthwhile = bounds >= floors.fill_null(0).to_numpy()[:, None]
+            worthwhile |= floors.is_null().to_numpy()[:, None]
+            worthwhile &= shards != batch["shard"].to_numpy()[:, None]
+            routes = pa.array([shards[wanted] for wanted in worthwhile], pa.list_(pa.int64()))
+            return batch.select(["vec_id", "weights", "floor"]).append_column("route", routes)
+
+        schema = "vec_id long, weights array<long>, floor long, route array<long>"
+        routes = checkpoint(self._with_bounds(visits, choose, schema), "routes")
+        return routes.select("vec_id", "weights", "floor", F.explode("route").alias("shard"))
+
+    def search(self, visits: DataFrame, k: int) -> DataFrame:
+        """``query_id``, ``vec_id`` and ``score`` of each visit's ``k`` best, from its floor up."""
+        terms, block_size = self._terms, self._block_size
+
+        def search_shard(shard: pa.Table, batch: pa.Table) -> pa.Table:
             index = BlockIndex(*_ids_and_weights(shard.sort_by("vec_id"), terms), block_size)
+            found = [np.empty((3, 0), np.int64)]
             for start in range(0, len(batch), _QUERIES_AT_ONCE):
                 some = batch.slice(start, _QUERIES_AT_ONCE)
-                found.append(index.search(*_ids_and_weights(some, terms), k))
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-    matches = (
-        shards.withColumn("batch", _each_up_to(last_batch))
-        .groupBy("shard", "batch")
-        .cogroup(batches.withColumn("shard", _each_up_to(last_shard)).groupBy("shard", "batch"))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    return best_matches(matches, k)
-
-
-class BlockIndex:
-    """Documents in id order: for each block a forward index, and each term's extreme weights."""
-
-    def __init__(self, ids: np.ndarray, weights: np.ndarray, block_size: int):
-        slots = np.arange(-(-len(ids) // block_size) * block_size).reshape(-1, block_size)
-        rows = np.minimum(slots, len(ids) - 1)
-        self._vacant, self._ids, self._forward = slots != rows, ids[rows], weights[rows]
-        self._highest, self._lowest = self._forward.max(axis=1), self._forward.min(axis=1)
-        self._magnitude = _magnitude(weights)
-        self.blocks_scored = 0
-
-    def search(self, query_ids: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-        """Three rows: query id, document id and score. All queries advance a block per step."""
-        no_score = -self._magnitude * _magnitude(weights) * weights.shape[1] - 1
-        if no_score < np.iinfo(np.int64).min:
-            weights = weights.astype(object)
-        bounds = np.maximum(weights, 0) @ self._highest.T + np.minimum(weights, 0) @ self._lowest.T
-        top_scores = np.full((len(weights), k), no_score, weights.dtype)
-        top_ids = np.zeros((len(weights), k), np.int64)
-
-        active = np.arange(len(weights))
-        for next_blocks in np.argsort(-bounds, axis=1).T:
-            active = active[bounds[active, next_blocks[active]] >= top_scores[active, -1]]
-            if not len(active):
-                break
-            self.blocks_scored += len(active)
-            blocks = next_blocks[active]
-            ids = self._ids[blocks]
-            scores = np.einsum("qdt,qt->qd", self._forward[blocks], weights[active])
-            scores[self._vacant[blocks] | (ids == query_ids[active, None])] = no_score
-
-            contends = scores.max(axis=1) >= top_scores[active, -1]
-            changed = active[contends]
-            scores = np.hstack([top_scores[changed], scores[contends]])
-            ids = np.hstack([top_ids[changed], ids[contends]])
-            best = np.lexsort([ids, -scores])[:, :k]
-            top_scores[changed] = np.take_along_axis(scores, best, axis=1)
-            top_ids[changed] = np.take_along_axis(ids, best, axis=1)
-
-        filled = top_scores > no_score
-        owners = np.repeat(query_ids, filled.sum(axis=1))
-        return np.array([owners, top_ids[filled], top_scores[filled].astype(np.int64)])
+                floors = some["floor"].to_pylist()
+                found.append(index.search(*_ids_and_weights(some, terms), k, floors))
+            return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+
+        batches = F.ceil(F.count("*") / self._batch_size).alias("batches")
+        demand = checkpoint(visits.groupBy("shard").agg(batches), "demand")
+        copies = self._shards.join(demand, "shard").withColumn("batch", _each_of(F.col("batches")))
+        visitors = visits.join(demand, "shard").withColumn("batch", _one_of(F.col("batches")))
+        return (
+            copies.drop("batches")
+            .groupBy("shard", "batch")
+            .cogroup(visitors.drop("batches").groupBy("shard", "batch"))
+            .applyInArrow(search_shard, "query_id long, vec_id long, score long")
+        )
+
+    def _with_bounds(
+        self,
+        queries: DataFrame,
+        choose: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call ``choose`` on each batch of queries and section of the shards, with their bounds."""
+        terms = self._terms
+
+        def bound(section: pa.Table, batch: pa.Table) -> pa.Table:
+            if not (len(section) and len(batch)):
+                return pa.table({})
+            section = section.sort_by("shard")
+            extremes = (as_matrix(section[side], terms) for side in ("highest", "lowest"))
+            bounds = score_bounds(as_matrix(batch["weights"], terms), *extremes)
+            return choose(batch, section["shard"].to_numpy(), bounds)
+
+        batches = F.lit(queries.count() // self._batch_size + 1)
+        sections = F.lit(self._count // _SHARDS_AT_ONCE + 1)
+        dealt = queries.withColumns({"section": _each_of(sections), "batch": _one_of(batches)})
+        return (
+            self._extremes.withColumn("section", F.col("shard") % sections)
+            .withColumn("batch", _each_of(batches))
+            .groupBy("section", "batch")
+            .cogroup(dealt.groupBy("section", "batch"))
+            .applyInArrow(bound, schema)
+        )
 
 
 def _with_integer_weights(rows: DataFrame, scale: float) -> DataFrame:
@@ -118,17 +168,26 @@ def _with_integer_weights(rows: DataFrame, scale: float) -> DataFrame:
     return usable_vectors(rows).select("vec_id", weights.alias("weights"))
 
 
-def _last_and_widest(rows: DataFrame, number: str) -> tuple[int, int]:
-    return rows.agg(F.zeroifnull(F.max(number)), F.zeroifnull(F.max(F.size("weights")))).first()
+def _extremes(shards: DataFrame, terms: int) -> DataFrame:
+    """Each shard's ``highest`` and ``lowest`` weight of every term."""
+    padding = F.array_repeat(F.lit(0).cast("long"), terms - F.size("weights"))
+    return (
+        shards.select("shard", F.posexplode(F.concat("weights", padding)).alias("term", "weight"))
+        .groupBy("shard", "term")
+        .agg(F.max("weight").alias("highest"), F.min("weight").alias("lowest"))
+        .groupBy("shard")
+        .agg(F.sort_array(F.collect_list(F.struct("term", "highest", "lowest"))).alias("terms"))
+        .select("shard", "terms.highest", "terms.lowest")
+    )
 
 
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last)))
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
 
 
-def _ids_and_weights(rows: pa.Table, terms: int) -> tuple[np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), as_matrix(rows["weights"], terms)
+def _one_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts)
 
 
-def _magnitude(weights: np.ndarray) -> int:
-    return max(int(weights.max(initial=0)), -int(weights.min(initial=0)))
+def _ids_and_weights(rows: pa.Table, terms: int) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), as_matrix(rows["weights"], terms)

@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from barloom.llm.top_k import BlockIndex, top_k
+from barloom.llm.block_index import BlockIndex
+from barloom.llm.top_k import ShardedIndex, top_k
 from tests.llm.corpora import embeddings, with_clashing_columns
 
 
@@ -48,6 +49,36 @@ def test_scores_stay_exact_where_bounds_exceed_64_bits():
     search(matrix, np.array([0, 1]), k=5)
 
 
+def test_a_floor_skips_blocks_below_it_and_keeps_ties_with_it():
+    index = BlockIndex(np.arange(30), np.arange(30)[:, None], block_size=4)
+    found = index.search(np.array([-1, -2]), np.array([[10], [10]]), 5, floors=[280, 1000])
+    assert found.T.tolist() == [[-1, 29, 290], [-1, 28, 280]]
+    assert index.blocks_scored == 1
+
+
+def test_a_floor_below_all_scores_admits_neither_vacant_slots_nor_the_query():
+    index = BlockIndex(np.arange(2), np.array([[1], [2]]), block_size=4)
+    assert index.search(np.array([0]), np.array([[1]]), 5, floors=[-99]).T.tolist() == [[0, 1, 2]]
+
+
+def test_queries_are_sent_only_to_the_shards_of_their_topic(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    topics = np.repeat(100 * np.eye(20, dtype=int), 40, axis=0)
+    weights = dict(enumerate((topics + random.integers(-3, 4, size=topics.shape)).tolist()))
+    documents = embeddings(spark, [(n, list(map(float, vector))) for n, vector in weights.items()])
+    visit_counts, search_shards = [], ShardedIndex.search
+
+    def counting_search(index, visits, k):
+        visit_counts.append(visits.count())
+        return search_shards(index, visits, k)
+
+    monkeypatch.setattr(ShardedIndex, "search", counting_search)
+    monkeypatch.setattr("barloom.llm.top_k._SHARDS_AT_ONCE", 8)
+    found = top_k(documents, documents.where("vec_id % 25 = 0"), 5, shard_size=20, batch_size=2)
+    assert sorted(found.collect()) == brute_force(weights, range(0, 800, 25), 5)
+    assert sum(visit_counts) < 0.2 * 32 * 41
+
+
 def test_shards_batches_and_odd_rows(spark):
     random = np.random.default_rng(1)
     vectors = dict(enumerate(random.normal(size=(150, 4)).tolist(), -20))
@@ -67,3 +98,11 @@ def test_fewer_documents_than_asked_for_or_none(spark):
     two = embeddings(spark, [(0, [2.0]), (1, [-3.0])])
     assert sorted(top_k(two, two, 10).collect()) == [(0, 1, 1, -6), (1, 1, 0, -6)]
     assert top_k(embeddings(spark, []), two, 10).count() == 0
+    assert top_k(two, embeddings(spark, []), 10).count() == 0
+
+
+def test_a_query_whose_first_shard_has_too_few_documents_visits_all_others(spark):
+    weights = {0: [5], 1: [9], 2: [-7], 3: [], 4: [-8]}
+    documents = embeddings(spark, [(n, list(map(float, vector))) for n, vector in weights.items()])
+    found = top_k(documents, documents, 4, shard_size=2)
+    assert sorted(found.collect()) == brute_force(weights, weights, 4)
