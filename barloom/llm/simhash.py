@@ -53,7 +53,7 @@ def near_duplicate_groups(
     Fingerprints are linked if at most ``radius`` bits differ. The component is the smallest id
     that links lead to, the row's own included; it is null only if all those ids are.
     """
-    members = _members(documents, shingle_words, radius)
+    members = _members(documents.select("doc_id", "text"), shingle_words, radius)
     leaders = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     grouped = join_aggregate(members, leaders, ["root"])
     return grouped.select("doc_id", "fingerprint", "component_id")
@@ -64,18 +64,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each component: one with the smallest id, null last.
 
-    All texts without words form one component.
+    Among rows with that id, a hash of all their columns decides, so the choice doesn't depend on
+    the order of the input. All texts without words, null included, form one component.
     """
     keepers = (
         _members(documents, shingle_words, radius)
         .groupBy("root")
-        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"))
+        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_hash")).alias("first"))
     )
     # One plain key lets the join use the shuffle that merges repeated rows, so texts move once.
     key = spare_name(documents, "identity")
-    identities = keepers.select(F.concat_ws("/", "first.doc_id", "first.text_hash").alias(key))
+    identities = keepers.select(F.concat_ws("/", "first.doc_id", "first.row_hash").alias(key))
     return (
-        documents.withColumn(key, F.concat_ws("/", "doc_id", F.xxhash64("text")))
+        documents.withColumn(key, F.concat_ws("/", "doc_id", _row_hash()))
         .dropDuplicates([key])
         .join(identities, key, "left_semi")
         .drop(key)
@@ -129,10 +130,10 @@ def hamming_links(
 
 
 def _members(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's id, text hash and fingerprint, and the fingerprint at its component's root."""
+    """Each row's id, hash and fingerprint, and the fingerprint at its component's root."""
     prints = documents.select(
         "doc_id",
-        F.xxhash64("text").alias("text_hash"),
+        _row_hash().alias("row_hash"),
         simhash(F.col("text"), shingle_words).alias("fingerprint"),
     )
     prints = checkpoint(prints, "fingerprints")
@@ -142,6 +143,11 @@ def _members(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame
     )
 
 
+def _row_hash() -> Column:
+    # Maps can be hashed only as text.
+    return F.xxhash64("text", F.struct("*").dropFields("text").cast("string"))
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))

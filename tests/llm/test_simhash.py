@@ -95,3 +95,13 @@ def test_dropping_duplicates_shuffles_the_texts_once(spark, capsys):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     drop_near_duplicates(table(session, [(1, "one"), (2, "two")])).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning(identity") == 2
+
+
+def test_the_keeper_among_rows_with_one_id_and_text_does_not_depend_on_their_order(spark):
+    rows = [(7, prose(20, 0), source) for source in ("web", None, "books", "news")]
+    kept = []
+    for ordered in (rows, rows[::-1]):
+        documents = table(spark, ordered, "doc_id long, text string, source string")
+        tagged = documents.selectExpr("*", "map(1, source) AS tags")
+        kept.append(drop_near_duplicates(tagged).collect())
+    assert len(kept[0]) == 1 and kept[0] == kept[1]
