@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 from barloom.session import ship_with_tasks
@@ -46,6 +47,13 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
     "subscribe".split()
 )
+# Words by which a name tells what an element has or is filed under, what state it is in, or that
+# it belongs to the story.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+_STATES = frozenset("closed disabled enabled free open".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+# Furniture words that also title the sections of a paper.
+_SECTION_TITLES = frozenset("discussion related".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -162,13 +170,27 @@ class _TreeBuilder(HTMLParser):
         self._links = self._link_chars = 0
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        """An article's own header is content, and so are the comments in a code listing."""
+        """A story's own header and sections are content, and so are the comments in its code."""
         if tag == "main" or self._open["pre"] or self._open["code"]:
             return False
-        marks = {tag} & _FURNITURE_TAGS
-        for name in attributes.keys() & {"role", "class", "id"}:
-            marks |= set(map(str.lower, _NAME_WORD.findall(attributes[name]))) & _FURNITURE_WORDS
-        return bool(marks - {"header"} if self._open["article"] else marks) and tag not in HEADINGS
+        marks = _marks_of(attributes.get("id", ""))
+        if tag == "section" and self._open["article"]:
+            marks -= _SECTION_TITLES
+        marks |= {tag} & _FURNITURE_TAGS
+        for name in attributes.get("role", "").split() + attributes.get("class", "").split():
+            marks |= _marks_of(name)
+        if self._open["article"] or self._open["main"]:
+            marks.discard("header")
+        return bool(marks) and tag not in HEADINGS
+
+
+def _marks_of(name: str) -> set[str]:
+    """The furniture that a name says its element is. ``has-sidebar`` and ``nav-open`` say none."""
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    if not words or words[-1] in _STATES:
+        return set()
+    marks = set(takewhile(lambda word: word not in _QUALIFIERS, words)) & _FURNITURE_WORDS
+    return marks if _STORY_WORDS.isdisjoint(words) else marks - {"header"}
 
 
 def _is_invisible(attributes: dict[str, str]) -> bool:

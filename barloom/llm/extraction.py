@@ -87,7 +87,8 @@ def content_blocks(page: list[Node]) -> list[str]:
     ]
 
     runs = [node for node in page if node.text and not excluded[node.index]]
-    start, end = _extent(selected, path, runs)
+    inner_story = _sole_story(page[core.index + 1 : core.end], page, excluded)
+    start, end = _extent(selected, path + inner_story, runs)
     return [run.text for run in runs if start <= run.index < end]
 
 
@@ -106,10 +107,12 @@ def _furniture(page: list[Node]) -> list[bool]:
     """Which nodes lie in furniture.
 
     A marked wrapper around the main element, or around the headline and most of the text, is
-    layout instead: a form around the whole page, or a class like ``has-sidebar``.
+    layout instead. So is a form around the whole page, furniture included.
     """
     has_main, has_headline = ([node.tag == tag for node in page] for tag in ("main", "h1"))
+    has_furniture = [False] * len(page)
     for node in reversed(page[1:]):
+        has_furniture[node.parent.index] |= node.furniture or has_furniture[node.index]
         has_main[node.parent.index] |= has_main[node.index]
         has_headline[node.parent.index] |= has_headline[node.index]
 
@@ -117,6 +120,8 @@ def _furniture(page: list[Node]) -> list[bool]:
     for node in page[1:]:
         dominates = node.tag != "header" and 2 * node.chars > page[0].chars
         is_layout = has_main[node.index] or (has_headline[node.index] and dominates)
+        if node.tag == "form" and node.chars == page[0].chars:
+            is_layout |= has_furniture[node.index]
         inside[node.index] = inside[node.parent.index] or (node.furniture and not is_layout)
     return inside
 
@@ -130,9 +135,21 @@ def _story_before(thread: Node, page: list[Node], sums: list[float]) -> Node:
     return story if has_paragraph and sums[story.index] > enough else thread
 
 
-def _extent(selected: list[Node], path: list[Node], runs: list[Node]) -> tuple[int, int]:
-    """Fit the selection to the article or main element around the core, or add its headings."""
-    for node in path:
+def _sole_story(nodes: list[Node], page: list[Node], excluded: list[bool]) -> list[Node]:
+    """The only article or main element among some nodes, if it has a headline and a paragraph.
+
+    Where a story is short, the stray notices beside it give its parent the greater sum.
+    """
+    stories = [n for n in nodes if n.tag in ("article", "main") and not excluded[n.index]]
+    if not stories or stories[-1].index >= stories[0].end:
+        return []
+    tags = {node.tag for node in page[stories[0].index : stories[0].end]}
+    return stories[:1] if {"h1", "p"} <= tags else []
+
+
+def _extent(selected: list[Node], frames: list[Node], runs: list[Node]) -> tuple[int, int]:
+    """Fit the selection to the first frame that is an article or main, or add its headings."""
+    for node in frames:
         if node.tag in ("article", "main"):
             return node.index, node.end
     start = selected[0].index
