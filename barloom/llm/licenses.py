@@ -39,6 +39,14 @@ _DECISIVE = frozenset(
     "not no non never lesser library affero nc nd sa commercial noncommercial noderivatives "
     "sharealike".split()
 )
+# What takes back a following "under the ... License", and what makes a name another license's.
+_DENIAL = re.compile(
+    r"(?:\bnot|n['’]t|\bnever|\bno\s+longer)\s+(?:(?:be|been)\s+)?"
+    r"(?:(?:available|distributed|licen[cs]ed|offered|provided|published|released)\s+)?under\Z",
+    re.IGNORECASE,
+)
+_LONGER_NAME = re.compile(r"-(?!only\b|or-later\b)\w")
+_DENIAL_CHARS = 80
 _WORDS_PER_DIFFERENCE = 8
 _WINNING_SAVING = 0.25
 # Lower levels skip entropy coding for short inputs, and that jump in size can hide a short notice.
@@ -113,14 +121,20 @@ class LicenseScanner:
         self._longest = max((len(t.words) + t.tolerance for t in self._templates), default=1)
 
     def scan(self, text: str) -> list[Finding]:
-        """All notices of a text. Where two overlap, the one with more agreeing words counts."""
+        """All notices of a text. Where two overlap, the one with more agreeing words counts.
+
+        A wording that is denied, or that ends in the middle of a longer name, is no notice.
+        """
         tokens = list(_WORD.finditer(text))
         words = [_normal_form(token[0]) for token in tokens]
         findings = []
         for start, handover, end in self._blocks(words):
             while found := self._best_notice(words[start:end], handover - start):
                 first, last = start + found.start, start + found.end - 1
-                findings.append(found._replace(start=tokens[first].start(), end=tokens[last].end()))
+                opening, closing = tokens[first], tokens[last]
+                denied = _DENIAL.search(text, max(opening.end() - _DENIAL_CHARS, 0), opening.end())
+                if not (denied or _LONGER_NAME.match(text, closing.end())):
+                    findings.append(found._replace(start=opening.start(), end=closing.end()))
                 words[first : last + 1] = [""] * (last + 1 - first)
         return sorted(findings, key=lambda found: found.start)
 

@@ -51,12 +51,21 @@ def test_small_changes_are_confirmed_and_listed():
         NOTICES["GPL-3.0"].replace("version 3", "version 1"),
         "Licensed under the Apache License, Version 1.1.",
         "The MIT press sells a license to fish; some rights are reserved.",
+        "This file is not licensed under the MIT License.",
+        "It is no longer\navailable under CC BY 4.0, and isn't under the ISC License.",
+        "SPDX-License-Identifier: MIT-0",
+        "SPDX-License-Identifier: BSD-3-Clause-Clear",
     ],
 )
 def test_a_similar_wording_with_another_meaning_is_refused(text):
     assert licenses(text) == []
 
 
+def test_a_denial_reaches_only_its_own_notice():
+    assert licenses("Not under the ISC License, but under the MIT License.") == ["MIT"]
+    assert licenses("Do not edit\nSPDX-License-Identifier: GPL-2.0-or-later") == ["GPL-2.0"]
+
+
 def test_a_long_run_of_notices_is_found_whole_across_blocks():
     names = ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved", "BSD-2-Clause", "MIT", "MIT"] * 6
     assert licenses("\n".join(NOTICES[name] for name in names)) == names
