@@ -65,7 +65,7 @@ def resume_points(stored: DataFrame, wanted: DataFrame, recent_from: datetime) -
     unseen = marks.where(F.col("stored_rows") == 0).select("symbol")
     if not unseen.isEmpty():
         older = _extents(stored).join(unseen, "symbol", "left_semi")
-        marks = marks.where(F.col("stored_rows") > 0).union(_marks(older))
+        marks = marks.where(F.col("stored_rows") > 0).union(_marks(older, unseen))
     return marks.select("symbol", "resume_ms")
 
 
@@ -114,17 +114,20 @@ def load_candles(
     run_time: datetime,
     closed_only: bool = True,
     on_written: Callable[[Table], None] = lambda table: None,
+    before_append: Callable[[DataFrame, DataFrame], None] = lambda marks, bars: None,
 ) -> LoadReport:
     """Load what is new in the landed pages: everything if the table is missing or empty.
 
     Candles behind a symbol's mark are ignored, even corrections; see
-    :func:`barloom.plans.upkeep.merge_corrected_candles` for those.
+    :func:`barloom.plans.upkeep.merge_corrected_candles` for those. ``before_append`` is given the
+    marks and the new bars, each with its ``page_id``, just before these are stored.
     """
     warehouse.recover(ASSET_HOURLY)
     ledger = Ledger(CANDLE_PAGES, warehouse).update(landing)
     pages = _unsettled_pages(ledger, closed_only)
     marks = resume_points(warehouse.read_or_empty(ASSET_HOURLY), pages, run_time - _RECENT)
-    bars = _store(candles_past_marks(pages, marks, run_time, closed_only), warehouse)
+    candles = candles_past_marks(pages, marks, run_time, closed_only)
+    bars = _store(candles, warehouse, lambda bars: before_append(marks, bars))
     on_written(ASSET_HOURLY)
     _settle(ledger, pages, run_time, closed_only)
     stored, origins = warehouse.read(ASSET_HOURLY), bars.groupBy("page_id").count()
@@ -212,10 +215,15 @@ def _job(closed_only: bool) -> str:
     return "loaded" if closed_only else "loaded-with-forming"
 
 
-def _store(candles: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _store(
+    candles: DataFrame,
+    warehouse: Warehouse,
+    before_append: Callable[[DataFrame], None] = lambda bars: None,
+) -> DataFrame:
     """Write the candles as bars and return them. With nothing new, stored files aren't touched."""
     bars = materialize(candles.select(*ASSET_HOURLY.columns, "page_id"), "new-bars")
     if not (warehouse.exists(ASSET_HOURLY) and bars.isEmpty()):
+        before_append(bars)
         warehouse.append(ASSET_HOURLY, bars)
     return bars
 

@@ -1,6 +1,7 @@
 """Load all three feeds in one run, and log what each response contributed."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ RESPONSE_LOG = Table(
         "rows_loaded": "bigint",
     },
 )
+PAGE_CLAIMS = Table(
+    "logs",
+    "page_claims",
+    {"page_id": "bigint", "symbol": "string", "resume_ms": "bigint", "bars": "bigint"},
+)
 _RESPONSE = ["source", "response_id"]
 
 
@@ -40,13 +46,14 @@ def load_new_responses(
 
     A response is logged by the first run that sees it, with the ``rows_loaded`` from it then.
     ``rows_kept`` of those are in the tables now: appended bars stay, whereas a snapshot lasts
-    until a newer one is loaded. A run that finds nothing new writes nothing.
+    until a newer one is loaded. A run that finds nothing new writes nothing. The bars of a run
+    that stopped before its log are logged by the next one.
     """
-    candles = load_candles(landing, warehouse, run_time)
+    load_candles(landing, warehouse, run_time, before_append=partial(_claim, warehouse))
     equities = reload_equities(landing, warehouse, run_time).where("outcome = 'loaded'")
     caps = load_reported_market_cap(landing, warehouse, run_time)
     origins = {
-        CANDLE_PAGES.name: candles.origins,
+        CANDLE_PAGES.name: warehouse.read_or_empty(PAGE_CLAIMS).groupBy("page_id").sum("bars"),
         EQUITY_DOWNLOADS.name: equities.select("download_id", "rows_after"),
         CHART_PAGES.name: caps.origins,
     }
@@ -66,3 +73,18 @@ def load_new_responses(
     kept = F.coalesce(appended, F.zeroifnull("written")).alias("rows_kept")
     log = warehouse.read_or_empty(RESPONSE_LOG)
     return log.join(written, _RESPONSE, "left").select(*RESPONSE_LOG.columns, kept)
+
+
+def _claim(warehouse: Warehouse, marks: DataFrame, bars: DataFrame) -> None:
+    """Store how many bars each page is about to add, beside earlier claims not yet logged.
+
+    A claim is void if its symbol still resumes at the same point: that append never happened.
+    """
+    logged = warehouse.read_or_empty(RESPONSE_LOG).where(F.col("source") == CANDLE_PAGES.name)
+    standing = (
+        warehouse.read_or_empty(PAGE_CLAIMS)
+        .join(logged.select(F.col("response_id").alias("page_id")), "page_id", "left_anti")
+        .join(marks, ["symbol", "resume_ms"], "left_anti")
+    )
+    new = bars.groupBy("page_id", "symbol").agg(F.count("*").alias("bars")).join(marks, "symbol")
+    warehouse.replace(PAGE_CLAIMS, standing.unionByName(new))

@@ -8,7 +8,7 @@ import pytest
 from barloom.models.periods import DAILY_BARS, daily_bars
 from barloom.plans import upkeep
 from barloom.plans.asset_load import load_candles
-from barloom.plans.deliveries import load_new_responses
+from barloom.plans.deliveries import RESPONSE_LOG, load_new_responses
 from barloom.plans.equity_load import extend_equity_history, reload_equities
 from barloom.plans.market_cap_load import load_reported_market_cap
 from barloom.plans.reports import LoadReport
@@ -229,3 +229,30 @@ def test_partial_update_equals_a_full_rebuild_however_often_it_runs(spark, wareh
         assert upkeep.update_daily_bars(hourly, warehouse, datetime(2025, 7, 1)).count() == 2
         assert_same_rows(warehouse.read(DAILY_BARS), daily_bars(hourly))
     assert len(set(first_files) & set(warehouse.read(DAILY_BARS).inputFiles())) == 1
+
+
+def test_pages_are_logged_with_the_bars_that_stopped_runs_really_added(
+    land, store, landing, warehouse, monkeypatch
+):
+    def run_until(table):
+        def append_or_stop(target, rows, append=warehouse.append):
+            if target == table:
+                raise InterruptedError
+            append(target, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(warehouse, "append", append_or_stop)
+            load_new_responses(landing, warehouse, RUN_TIME, 1)
+
+    store(ASSET_HOURLY, bar("2025-07-29 09:00"))
+    land(EQUITY_DOWNLOADS, download(1, equity_csv("2025-07-29")))
+    land(CHART_PAGES, chart(1, dict.fromkeys(["prices", "market_caps", "total_volumes"], [[0, 1]])))
+    land(CANDLE_PAGES, page(1, [candle("2025-07-29 10:00"), candle("2025-07-29 11:00")]))
+    run_until(RESPONSE_LOG)
+    land(CANDLE_PAGES, page(2, [candle("2025-07-29 12:00")]))
+    run_until(ASSET_HOURLY)
+    land(CANDLE_PAGES, page(3, [candle("2025-07-29 12:00")]))
+    log = load_new_responses(landing, warehouse, RUN_TIME, 1)
+    pages = log.where(log.source == CANDLE_PAGES.name)
+    assert records(pages, "response_id", "rows_loaded") == [(1, 2), (2, 0), (3, 1)]
+    assert warehouse.read(ASSET_HOURLY).count() == 4
