@@ -31,7 +31,8 @@ ship_with_tasks(__name__)
 Templates = Sequence[tuple[str, str]]
 
 _CUE = re.compile(
-    r"\b(?:licen[cs]|copyright|reserved|permi[st]|warrant|redistribut|domain|commons|cc0?\b)"
+    r"\b(?:licen[cs]|copyright|reserved|permi[st]|warrant|redistribut|domain|commons|cc0?\b)",
+    re.IGNORECASE,
 )
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 # Words that no confirmed notice may add or lack, because they change what is granted.
@@ -94,7 +95,7 @@ def license_findings(text: Column, templates: Templates | None = None) -> Column
     """A text's ``Finding`` records in order. Places count characters from 0, the end excluded."""
     templates = standard_templates() if templates is None else templates
     for name, wording in templates:
-        if not _CUE.search(wording.lower()):
+        if not _CUE.search(wording):
             raise ValueError(f"a template of {name} has no cue word, so it could never be found")
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
@@ -125,32 +126,39 @@ class LicenseScanner:
 
         A wording that is denied, or that ends in the middle of a longer name, is no notice.
         """
-        tokens = list(_WORD.finditer(text))
-        words = [_normal_form(token[0]) for token in tokens]
-        findings = []
-        for start, handover, end in self._blocks(words):
-            while found := self._best_notice(words[start:end], handover - start):
+        findings = [found for run in self._runs(text) for found in self._notices(text, run)]
+        return sorted(findings, key=lambda found: found.start)
+
+    def _runs(self, text: str) -> Iterator[list[re.Match]]:
+        """The unbroken runs of words near cues. The text between them is never cut into words."""
+        searched = 0
+        while cue := _CUE.search(text, searched):
+            run = _words_before(text, cue.start(), self._margin)
+            last_cue = len(run)
+            for token in _WORD.finditer(text, cue.start()):
+                if _CUE.match(token[0]):
+                    last_cue = len(run)
+                elif len(run) - last_cue > 2 * self._margin:
+                    break
+                run.append(token)
+            searched = run[last_cue].end()
+            yield run[: last_cue + self._margin + 1]
+
+    def _notices(self, text: str, run: list[re.Match]) -> Iterator[Finding]:
+        """Cover a run with blocks of bounded length, and take the notices out of each.
+
+        A block answers for the notices that begin before the next block does, and goes on far
+        enough to hold them whole.
+        """
+        words, step = [_normal_form(token[0]) for token in run], 2 * self._longest
+        for start in range(0, len(words), step):
+            while found := self._best_notice(words[start : start + step + self._longest], step):
                 first, last = start + found.start, start + found.end - 1
-                opening, closing = tokens[first], tokens[last]
+                opening, closing = run[first], run[last]
                 denied = _DENIAL.search(text, max(opening.end() - _DENIAL_CHARS, 0), opening.end())
                 if not (denied or _LONGER_NAME.match(text, closing.end())):
-                    findings.append(found._replace(start=opening.start(), end=closing.end()))
+                    yield found._replace(start=opening.start(), end=closing.end())
                 words[first : last + 1] = [""] * (last + 1 - first)
-        return sorted(findings, key=lambda found: found.start)
-
-    def _blocks(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
-        """Cover the surroundings of all cues with blocks of bounded length.
-
-        A block answers for the notices that begin before its ``handover`` to the next one, and
-        runs on far enough to hold them whole.
-        """
-        near_cue = np.zeros(len(words), np.int8)
-        for cue in _cue_places(words):
-            near_cue[max(cue - self._margin, 0) : cue + self._margin + 1] = 1
-        step = 2 * self._longest
-        for first, end in np.flatnonzero(np.diff(near_cue, prepend=0, append=0)).reshape(-1, 2):
-            for start in range(first, end, step):
-                yield start, start + step, min(start + step + self._longest, end)
 
     def _best_notice(self, block: list[str], begins_before: int) -> Finding | None:
         content = " ".join(block).encode()
@@ -205,6 +213,15 @@ class _Template:
         return Finding(self.name, start, end, saving, missing, added)
 
 
+def _words_before(text: str, place: int, count: int) -> list[re.Match]:
+    """The last ``count`` words before a place, from a look back that doubles until it has them."""
+    start, tokens = place, []
+    while start and len(tokens) <= count:
+        start = max(2 * start - place - count - 1, 0)
+        tokens = list(_WORD.finditer(text, start, place))
+    return tokens[max(len(tokens) - count, 0) :]
+
+
 def _cue_places(words: list[str]) -> list[int]:
     return [place for place, word in enumerate(words) if _CUE.match(word)]
 

@@ -1,6 +1,7 @@
 """License notices in made-up texts."""
 
 import textwrap
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,26 @@ def test_a_long_run_of_notices_is_found_whole_across_blocks():
     assert licenses("\n".join(NOTICES[name] for name in names)) == names
 
 
+def test_two_notices_are_each_found_once_at_any_distance():
+    for words in range(0, 200, 3):
+        text = f"{NOTICES['ISC']} {prose(words, words)} {NOTICES['Unlicense']}"
+        assert licenses(text) == ["ISC", "Unlicense"]
+
+
+def test_wide_gaps_between_words_hide_no_notice():
+    assert licenses(f" {'*' * 5000} ".join(NOTICES["Unlicense"].split())) == ["Unlicense"]
+
+
+def test_a_long_text_is_scanned_in_less_memory_than_its_own_size():
+    text = f"All rights reserved. {prose(300_000, 1)} {NOTICES['MIT']}"
+    tracemalloc.start()
+    try:
+        found, (_, peak) = licenses(text), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == ["LicenseRef-All-Rights-Reserved", "MIT"] and peak < len(text)
+
+
 def test_a_template_without_a_cue_is_refused(spark):
     with pytest.raises(ValueError, match="no cue"):
         license_findings(F.col("text"), [("Own", "do as you please")])
