@@ -30,6 +30,9 @@ _COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# Each version's name for its edition of no country, and its spelling of "NoDerivatives".
+_COMMONS_VERSIONS = {"3.0": ("Unported", "NoDerivs"), "4.0": ("International", "NoDerivatives")}
+
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met: Redistributions of source code "
@@ -83,14 +86,17 @@ def standard_templates() -> list[tuple[str, str]]:
             f"GNU {title} Public License as published by the Free Software Foundation, either "
             f"version {version} of the License"
         )
-    for short, long in _COMMONS.items():
-        names[f"CC-{short}-4.0"] = [
-            f"CC {short} 4.0",
-            f"a Creative Commons {long} 4.0 International License",
-            f"the Creative Commons {long} 4.0 International License",
-        ]
+    for version, (edition, no_derivatives) in _COMMONS_VERSIONS.items():
+        for short, long in _COMMONS.items():
+            terms = long.replace("NoDerivatives", no_derivatives)
+            names[f"CC-{short}-{version}"] = [
+                f"CC {short} {version}",
+                f"a Creative Commons {terms} {version} {edition} License",
+                f"the Creative Commons {terms} {version} {edition} License",
+            ]
+    tags = [tag for tag in {**names, **notices} if not tag.startswith("LicenseRef-")]
     return [
         *notices.items(),
         *((identifier, f"under {name}") for identifier in names for name in names[identifier]),
-        *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in names),
+        *((tag, f"SPDX-License-Identifier: {tag}") for tag in tags),
     ]

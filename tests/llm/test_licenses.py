@@ -38,6 +38,19 @@ def test_a_short_notice_is_found_amid_any_amount_of_text(notice):
         assert len(licenses(f"{prose(words, words)} {notice} {prose(words // 3, 0)}")) == 1
 
 
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("Text is available under CC BY-SA 3.0 unless otherwise noted.", "CC-BY-SA-3.0"),
+        ("Under a Creative Commons Attribution-NoDerivs 3.0 Unported License.", "CC-BY-ND-3.0"),
+        ("Under the Creative Commons Attribution-ShareAlike 4.0 License.", "CC-BY-SA-4.0"),
+        ("// SPDX-License-Identifier: Unlicense", "Unlicense"),
+    ],
+)
+def test_common_footers_and_tags_get_their_own_version(text, name):
+    assert licenses(text) == [name]
+
+
 def test_small_changes_are_confirmed_and_listed():
     changed = NOTICES["MIT"].replace("any person", "any kind person").replace("merge, ", "")
     (found,) = SCANNER.scan(changed)
@@ -54,6 +67,7 @@ def test_small_changes_are_confirmed_and_listed():
         "The MIT press sells a license to fish; some rights are reserved.",
         "This file is not licensed under the MIT License.",
         "It is no longer\navailable under CC BY 4.0, and isn't under the ISC License.",
+        "Licensed under CC BY-SA 2.5.",
         "SPDX-License-Identifier: MIT-0",
         "SPDX-License-Identifier: BSD-3-Clause-Clear",
     ],
