@@ -79,7 +79,7 @@ class Warehouse:
         """Overwrite a table, creating its namespace if missing, and return what was written."""
         taken = [int(_EDITION.fullmatch(name)[1]) for name in self._editions(table)]
         draft = NewFolder(self.spark, str(self._folder(table)), "_draft")
-        self._writer(table, rows).mode("append").parquet(str(draft))
+        _table_writer(table, rows).mode("append").parquet(str(draft))
         (draft / _PUBLISHED).touch()
         draft.move_to(self._folder(table) / f"edition-{max(taken, default=0) + 1:06d}")
         self.register(table)
@@ -121,7 +121,7 @@ class Warehouse:
         if kind == _APPEND:
             self._move_files(batch / "rows", self._edition(table))
         else:
-            writer = self._writer(table, self._files(table, batch / "rows")).mode("overwrite")
+            writer = _batch_writer(table, self._files(table, batch / "rows")).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.location(table))
         (batch / _PENDING).move_to(batch / _APPLIED)
         self.register(table)
@@ -167,8 +167,10 @@ class Warehouse:
             self.replace(table, rows)
             return
         batch = NewFolder(self.spark, self.location(table), kind)
-        writer = self._writer(table, rows) if kind == _APPEND else _with_folders(table, rows).write
-        writer.parquet(f"{batch}/rows")
+        if kind == _APPEND:
+            _batch_writer(table, rows).parquet(f"{batch}/rows")
+        else:
+            _with_folders(table, rows).write.parquet(f"{batch}/rows")
         # An earlier batch is finished only now, because the rows may have been read from it.
         self.recover(table)
         (batch / _PENDING).touch()
@@ -228,13 +230,6 @@ class Warehouse:
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         return reader.schema(ddl(columns)).parquet(str(folder))
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        # Unlike a repartition, a rebalance splits the rows of a hot symbol over several tasks.
-        balanced = _with_folders(table, rows).hint("rebalance", *table.spread_by)
-        if order := [*table.partition_by, *table.sort_by]:
-            balanced = balanced.sortWithinPartitions(*order)
-        return balanced.write.partitionBy(*table.partition_by)
-
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make a query available by name in its session without storing it, and return the view."""
@@ -246,6 +241,28 @@ def _with_folders(table: Table, rows: DataFrame) -> DataFrame:
     return conform_schema(rows, table.columns).withColumns(table.partition_columns())
 
 
+def _table_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    # Unlike a repartition, a rebalance splits the rows of a hot symbol over several tasks.
+    return _sorted_writer(table, _with_folders(table, rows).hint("rebalance", *table.spread_by))
+
+
+def _batch_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    """A batch may fall into a single folder, so folders alone can't spread it over the tasks.
+
+    Ranges of the sort order split it evenly, hot symbol or not. Finding them reads the rows twice.
+    """
+    if not (table.sort_by and table.partition_by and table.spread_by == tuple(table.partition_by)):
+        return _table_writer(table, rows)
+    ranges = _with_folders(table, rows).repartitionByRange(*table.partition_by, *table.sort_by)
+    return _sorted_writer(table, ranges)
+
+
+def _sorted_writer(table: Table, spread: DataFrame) -> DataFrameWriter:
+    if order := [*table.partition_by, *table.sort_by]:
+        spread = spread.sortWithinPartitions(*order)
+    return spread.write.partitionBy(*table.partition_by)
+
+
 def _touched(table: Table, changes: DataFrame) -> Column:
     labels = [row[0] for row in changes.select(table.partition_label()).distinct().collect()]
     return F.concat_ws("/", *table.partition_by).isin(labels)

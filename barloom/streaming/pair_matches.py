@@ -25,7 +25,7 @@ ARRIVALS = Table(
         "batch_id": "bigint",
     },
     spread_by=("year", "month"),
-    sort_by=("side", "hour"),
+    sort_by=("side", "hour", "symbol"),
     partition_by=by_utc_month("time"),
 )
 

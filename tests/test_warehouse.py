@@ -126,6 +126,20 @@ def test_files_are_in_time_order_within_each_symbol(spark, warehouse):
         assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize("write", ["append", "overwrite_partitions"])
+def test_batch_of_one_month_is_split_evenly_without_adaptive_execution(spark, tmp_path, write):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    warehouse = Warehouse(session, str(tmp_path), prefix=None)
+    warehouse.replace(ASSET_HOURLY, ASSET_HOURLY.empty(session))
+    hours = [instant("2024-06-01") + n * HOUR for n in range(200)]
+    rows = [bar(hour, symbol) for n, hour in enumerate(hours) for symbol in ("HOT", f"S{n}")]
+    getattr(warehouse, write)(ASSET_HOURLY, frame(session, ASSET_HOURLY, rows))
+    files = Path(warehouse.location(ASSET_HOURLY)).rglob("*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 4
+
+
 def test_foreign_files_are_not_mistaken_for_a_missing_table(warehouse, tmp_path):
     folder = tmp_path / "warehouse" / "raw" / "asset_hourly"
     folder.mkdir(parents=True)
