@@ -2,8 +2,9 @@
 
 The words around a cue such as "license" form a candidate block. It is compressed alone, and then
 with each template as a raw Zstandard dictionary: a template that the block contains makes it
-smaller. The templates are ranked by that saving, and the winners are confirmed by listing exactly
-which words differ, since one word can turn a license into another.
+smaller. The templates are ranked by that saving, and confirmed by listing exactly which words
+differ, since one word can turn a license into another. A short notice saves so few bytes that its
+surroundings can cancel them, so only absent words rule a template out, never a low saving.
 
 Case, punctuation, line breaks and comment marks don't matter. Documents are independent, so the
 scan is one pass without a shuffle.
@@ -49,7 +50,6 @@ _DENIAL = re.compile(
 _LONGER_NAME = re.compile(r"-(?!only\b|or-later\b)\w")
 _DENIAL_CHARS = 80
 _WORDS_PER_DIFFERENCE = 8
-_WINNING_SAVING = 0.25
 # Lower levels skip entropy coding for short inputs, and that jump in size can hide a short notice.
 _LEVEL = 19
 _FINDINGS = pa.list_(
@@ -70,6 +70,7 @@ class Finding(NamedTuple):
     """A notice from ``start`` to ``end``, and its differences from the template.
 
     ``saving`` is near 1 if the template shrinks the block as much as it shrinks its own wording.
+    For a short notice it varies widely, and can be negative.
     """
 
     license: str
@@ -161,13 +162,15 @@ class LicenseScanner:
                 words[first : last + 1] = [""] * (last + 1 - first)
 
     def _best_notice(self, block: list[str], begins_before: int) -> Finding | None:
+        present = set(block)
+        candidates = [template for template in self._templates if template.could_be_among(present)]
+        if not candidates:
+            return None
         content = " ".join(block).encode()
         alone = len(self._alone.compress(content))
-        savings = [(template.saving(content, alone), template) for template in self._templates]
+        savings = [(template.saving(content, alone), template) for template in candidates]
         best, most_agreement = None, 0
         for saving, template in sorted(savings, key=lambda ranked: -ranked[0]):
-            if saving < _WINNING_SAVING:
-                break
             found = template.confirm(block, saving)
             if found and found.start < begins_before:
                 agreement = len(template.words) - 2 * len(found.missing) - len(found.added)
@@ -189,6 +192,10 @@ class _Template:
         self._compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
         self._own_saving = len(alone.compress(content)) - len(self._compressor.compress(content))
 
+    def could_be_among(self, present: set[str]) -> bool:
+        """False only if too many words are absent for any alignment to be confirmed."""
+        return sum(word not in present for word in self.words) <= self.tolerance
+
     def saving(self, content: bytes, size_alone: int) -> float:
         return (size_alone - len(self._compressor.compress(content))) / max(self._own_saving, 1)
 

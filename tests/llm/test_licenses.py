@@ -3,6 +3,7 @@
 import textwrap
 import tracemalloc
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,24 @@ def test_a_short_notice_is_found_amid_any_amount_of_text(notice):
         assert len(licenses(f"{prose(words, words)} {notice} {prose(words // 3, 0)}")) == 1
 
 
+@pytest.mark.parametrize(
+    "line, name",
+    [
+        ("Released under the MIT License.", "MIT"),
+        ("All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ],
+)
+def test_a_short_line_is_found_anywhere_in_any_sample_document(large_sample_dir, line, name):
+    texts = pq.read_table(f"{large_sample_dir}/documents.parquet")["text"].drop_null()
+    for text in texts.to_pylist():
+        words = text.split(" ")
+        for place in (0, len(words) // 2, len(words)):
+            before = " ".join(words[:place][-80:])
+            findings = SCANNER.scan(" ".join([before, line, *words[place : place + 80]]))
+            assert [f.license for f in findings if 0 < f.start - len(before) < len(line)] == [name]
+
+
 @pytest.mark.parametrize(
     "text, name",
     [
