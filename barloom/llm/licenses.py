@@ -6,8 +6,9 @@ smaller. The templates are ranked by that saving, and confirmed by listing exact
 differ, since one word can turn a license into another. A short notice saves so few bytes that its
 surroundings can cancel them, so only absent words rule a template out, never a low saving.
 
-Case, punctuation, line breaks and comment marks don't matter. Documents are independent, so the
-scan is one pass without a shuffle.
+Case, punctuation, line breaks and comment marks don't matter, except that a short notice with
+added words must lie in one clause. Documents are independent, so the scan is one pass without a
+shuffle.
 """
 
 import re
@@ -39,8 +40,17 @@ _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 # Words that no confirmed notice may add or lack, because they change what is granted.
 _DECISIVE = frozenset(
     "not no non never lesser library affero nc nd sa commercial noncommercial noderivatives "
-    "sharealike".split()
+    "noderivs sharealike".split()
 )
+# Words that, between "under" and a name, show that the license is only mentioned.
+_DISTANCING = frozenset(
+    "based but compatible derived different except excluding incompatible instead like modified "
+    "neither nor similar than unlike variant which without".split()
+)
+# Words that may stand inside a name, because they can't make it another license's.
+_NEUTRAL = frozenset("are expressly hereby is open other software source v version".split())
+# The editions of no country, which a name may leave out.
+_EDITIONS = frozenset("international unported".split())
 # What takes back a following "under the ... License", and what makes a name another license's.
 _DENIAL = re.compile(
     r"(?:\bnot|n['’]t|\bnever|\bno\s+longer)\s+(?:(?:be|been)\s+)?"
@@ -48,8 +58,11 @@ _DENIAL = re.compile(
     re.IGNORECASE,
 )
 _LONGER_NAME = re.compile(r"-(?!only\b|or-later\b)\w")
+_SENTENCE_END = re.compile(r"(?<!\bv)[.;!?](?!\w)", re.IGNORECASE)
 _DENIAL_CHARS = 80
 _WORDS_PER_DIFFERENCE = 8
+# What a short notice may add: enough for "the terms and conditions of the".
+_FEW_WORDS = 6
 # Lower levels skip entropy coding for short inputs, and that jump in size can hide a short notice.
 _LEVEL = 19
 _FINDINGS = pa.list_(
@@ -120,7 +133,7 @@ class LicenseScanner:
         self._alone = zstandard.ZstdCompressor(level=_LEVEL)
         self._templates = [_Template(*template, self._alone) for template in templates]
         self._margin = max((template.reach for template in self._templates), default=0)
-        self._longest = max((len(t.words) + t.tolerance for t in self._templates), default=1)
+        self._longest = max((len(t.words) + t.stretch for t in self._templates), default=1)
 
     def scan(self, text: str) -> list[Finding]:
         """All notices of a text. Where two overlap, the one with more agreeing words counts.
@@ -153,7 +166,8 @@ class LicenseScanner:
         """
         words, step = [_normal_form(token[0]) for token in run], 2 * self._longest
         for start in range(0, len(words), step):
-            while found := self._best_notice(words[start : start + step + self._longest], step):
+            block = slice(start, start + step + self._longest)
+            while found := self._best_notice(words[block], run[block], step):
                 first, last = start + found.start, start + found.end - 1
                 opening, closing = run[first], run[last]
                 denied = _DENIAL.search(text, max(opening.end() - _DENIAL_CHARS, 0), opening.end())
@@ -161,7 +175,10 @@ class LicenseScanner:
                     yield found._replace(start=opening.start(), end=closing.end())
                 words[first : last + 1] = [""] * (last + 1 - first)
 
-    def _best_notice(self, block: list[str], begins_before: int) -> Finding | None:
+    def _best_notice(
+        self, block: list[str], tokens: list[re.Match], begins_before: int
+    ) -> Finding | None:
+        """Stretched notices come last, so that their added words never swallow another notice."""
         present = set(block)
         candidates = [template for template in self._templates if template.could_be_among(present)]
         if not candidates:
@@ -169,14 +186,18 @@ class LicenseScanner:
         content = " ".join(block).encode()
         alone = len(self._alone.compress(content))
         savings = [(template.saving(content, alone), template) for template in candidates]
-        best, most_agreement = None, 0
+        confirmed = []
         for saving, template in sorted(savings, key=lambda ranked: -ranked[0]):
-            found = template.confirm(block, saving)
-            if found and found.start < begins_before:
-                agreement = len(template.words) - 2 * len(found.missing) - len(found.added)
-                if agreement > most_agreement:
-                    best, most_agreement = found, agreement
-        return best
+            aligned = template.confirm(block, saving)
+            stretched = template.confirm_stretched(block, tokens, saving)
+            # An alignment with only the tail of a notice would miss a denial before its head.
+            if aligned and stretched and stretched.start < aligned.start < stretched.end:
+                aligned = None
+            for found in (aligned, stretched):
+                if found and found.start < begins_before:
+                    agreement = len(template.words) - 2 * len(found.missing) - len(found.added)
+                    confirmed.append(((found is aligned, agreement), found))
+        return max(confirmed, key=lambda ranked: ranked[0])[1] if confirmed else None
 
 
 class _Template:
@@ -184,8 +205,12 @@ class _Template:
         self.name = name
         self.words = [_normal_form(word) for word in _WORD.findall(wording)]
         self.tolerance = len(self.words) // _WORDS_PER_DIFFERENCE
+        self._required, self._pattern = self.words, None
+        if not self.tolerance or self.words[0] == "under":
+            self._required, self._pattern = _stretchable(self.words)
+        self.stretch = max(self.tolerance, _FEW_WORDS if self._pattern else 0)
         to_cues = np.abs(np.subtract.outer(range(len(self.words)), _cue_places(self.words)))
-        self.reach = int(to_cues.min(axis=1).max()) + self.tolerance
+        self.reach = int(to_cues.min(axis=1).max()) + self.stretch
 
         content = " ".join(self.words).encode()
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
@@ -194,7 +219,7 @@ class _Template:
 
     def could_be_among(self, present: set[str]) -> bool:
         """False only if too many words are absent for any alignment to be confirmed."""
-        return sum(word not in present for word in self.words) <= self.tolerance
+        return sum(word not in present for word in self._required) <= self.tolerance
 
     def saving(self, content: bytes, size_alone: int) -> float:
         return (size_alone - len(self._compressor.compress(content))) / max(self._own_saving, 1)
@@ -219,6 +244,51 @@ class _Template:
             return None
         return Finding(self.name, start, end, saving, missing, added)
 
+    def confirm_stretched(
+        self, block: list[str], tokens: list[re.Match], saving: float
+    ) -> Finding | None:
+        """The first clause that has the words of a short template, with a few others between."""
+        if not self._pattern:
+            return None
+        content, text = " ".join(block), tokens[0].string
+        for match in self._pattern.finditer(content):
+            start, seen = content.count(" ", 0, match.start()), match[0].split()
+            end = start + len(seen)
+            name = start + len(match["lead"].split())
+            missing, added = _without(self.words, seen), _without(seen, self.words)
+            broken = _SENTENCE_END.search(text, tokens[start].start(), tokens[end - 1].end())
+            set_apart = "," in text[tokens[start].start() : tokens[name].start()]
+            if len(added) <= _FEW_WORDS and not (broken or set_apart):
+                return Finding(self.name, start, end, saving, missing, added)
+        return None
+
+
+def _stretchable(words: list[str]) -> tuple[list[str], re.Pattern]:
+    """The words that a short notice needs, and a pattern of them with room for added ones.
+
+    Any harmless words may lead from "under" to the name, in place of its article. The name and
+    its version must be whole, with only neutral words inside.
+    """
+    split = words.index("under") + 1 if "under" in words[:-1] else 0
+    lead, name = words[:split], [word for word in words[split:] if word not in _EDITIONS]
+    if lead and len(name) > 1 and name[0] in ("a", "an", "the"):
+        name = name[1:]
+    harmful = "|".join(sorted({"under", *_DECISIVE, *_DISTANCING}))
+    harmless = rf"(?:(?!(?:{harmful}) )\S+ ){{0,{_FEW_WORDS + 1}}}?"
+    opening = f"{re.escape(' '.join(lead))} {harmless}" if lead else ""
+    neutral = "|".join(sorted(_NEUTRAL | _EDITIONS))
+    whole_name = f" (?:(?:{neutral}) )*".join(map(re.escape, name))
+    return lead + name, re.compile(rf"(?<!\S)(?P<lead>{opening}){whole_name}(?!\S)")
+
+
+def _without(words: list[str], others: list[str]) -> list[str]:
+    """The words in their order, less the first occurrence of each of the others."""
+    rest = list(words)
+    for word in others:
+        if word in rest:
+            rest.remove(word)
+    return rest
+
 
 def _words_before(text: str, place: int, count: int) -> list[re.Match]:
     """The last ``count`` words before a place, from a look back that doubles until it has them."""

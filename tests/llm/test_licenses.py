@@ -95,6 +95,59 @@ def test_a_similar_wording_with_another_meaning_is_refused(text):
     assert licenses(text) == []
 
 
+@pytest.mark.parametrize(
+    "notice, name, missing, added",
+    [
+        ("under the terms of the MIT License", "MIT", "", "terms of the"),
+        ("under a CC BY 4.0", "CC-BY-4.0", "", "a"),
+        ("under an MIT license", "MIT", "the", "an"),
+        ("under the permissive BSD 3-Clause License", "BSD-3-Clause", "", "permissive"),
+        ("under the terms of CC BY-NC-SA, v. 4.0", "CC-BY-NC-SA-4.0", "", "the terms of v"),
+        ("under the terms and rules of the ISC License", "ISC", "", "terms and rules of the"),
+        ("under terms of the GNU General Public License version 3", "GPL-3.0", "", "terms of"),
+        (
+            "under the terms of the Creative Commons Attribution 4.0 License",
+            "CC-BY-4.0",
+            "international",
+            "terms of the",
+        ),
+        ("All rights are reserved", "LicenseRef-All-Rights-Reserved", "", "are"),
+    ],
+)
+def test_a_short_notice_may_add_a_few_harmless_words(notice, name, missing, added):
+    for cues in range(0, 300, 7):
+        text = f"{'Copyright. ' * cues}{notice}. {prose(50, cues)}"
+        (found,) = SCANNER.scan(text)
+        assert (found.license, found.missing, found.added) == (name, missing.split(), added.split())
+        assert text[found.start : found.end] == notice
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "It is not licensed under the terms of the MIT License.",
+        "It is not licensed under the terms of the GNU General Public License, version 3.",
+        "Licensed under terms other than the MIT License.",
+        "Licensed under a non-commercial MIT License.",
+        "Licensed under a NoDerivs CC BY 4.0 license.",
+        "Licensed under the terms of the BSD 3-Clause Clear License.",
+        "Licensed under the terms of the Apache License, Version 1.1.",
+        "Licensed under a CC BY-SA 2.5 license, section 3.",
+        "Licensed under CC BY. Version 4 is out.",
+        "We sat under the tree. The MIT License came up.",
+        "Under German law, the MIT License needs no signature.",
+        "SPDX-License-Identifier: LicenseRef-MIT",
+    ],
+)
+def test_added_words_never_turn_another_meaning_into_a_notice(text):
+    assert licenses(text) == []
+
+
+def test_added_words_swallow_no_other_notice():
+    other = "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"
+    assert licenses(f"Under the MIT License or the {other}.") == ["MIT", "CC-BY-NC-SA-4.0"]
+
+
 def test_a_denial_reaches_only_its_own_notice():
     assert licenses("Not under the ISC License, but under the MIT License.") == ["MIT"]
     assert licenses("Do not edit\nSPDX-License-Identifier: GPL-2.0-or-later") == ["GPL-2.0"]
