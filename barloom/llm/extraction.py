@@ -4,12 +4,14 @@ See Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
 its characters per tag, raised where it has few links and lowered where it has many. The core of
 the content is the subtree whose children's densities have the greatest sum. The thinnest node
 between it and the body sets a threshold. Further parts of the content are subtrees that are built
-like the core and can be reached without passing below that threshold.
+like the core and can be reached without passing below that threshold, and the blocks of any size
+beside the core that reach it, such as a lead or a closing paragraph.
 
 What a page itself marks as furniture, such as a footer or reader comments, has no density.
 Pages are independent, so extraction is one pass without a shuffle.
 """
 
+from itertools import pairwise
 from math import e, log
 
 import pyarrow as pa
@@ -22,9 +24,13 @@ from barloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A further subtree counts as content from this share of the greatest density sum.
+# A subtree away from the core counts as content from this share of the greatest density sum.
 _SIZEABLE = 1 / 3
 _LINK_LIST_SHARE = 0.8
+_BYLINE_CHARS = 60
+_BOXES = ("div", "li", "article")
+# Text directly in these elements is loose: no paragraph, heading, list or table holds it.
+_LOOSE = ("body", "center", "div")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -86,9 +92,21 @@ def content_blocks(page: list[Node]) -> list[str]:
         or (reachable[node.index] and sums[node.index] >= sizeable and build(node) == build(core))
     ]
 
-    runs = [node for node in page if node.text and not excluded[node.index]]
     inner_story = _sole_story(page[core.index + 1 : core.end], page, excluded)
-    start, end = _extent(selected, path + inner_story, runs)
+    frames = [node for node in path + inner_story if node.tag in ("article", "main")]
+    if not frames:
+        wrappers, titled = _story_wrappers(path, page, excluded)
+        first, last = selected[0].index, max(node.end for node in selected)
+        for node in page[:first] + page[last:]:
+            if node.parent not in wrappers or excluded[node.index] or node.index < first < node.end:
+                continue
+            if _is_link_list(node) or _is_thread(node, page):
+                excluded[node.index : node.end] = [True] * (node.end - node.index)
+            elif _continues_story(node, page, excluded, reachable[node.index], titled):
+                selected.append(node)
+
+    runs = [node for node in page if node.text and not excluded[node.index]]
+    start, end = _extent(selected, frames, runs)
     return [run.text for run in runs if start <= run.index < end]
 
 
@@ -147,12 +165,47 @@ def _sole_story(nodes: list[Node], page: list[Node], excluded: list[bool]) -> li
     return stories[:1] if {"h1", "p"} <= tags else []
 
 
+def _story_wrappers(
+    path: list[Node], page: list[Node], excluded: list[bool]
+) -> tuple[set[Node], bool]:
+    """The ancestors whose children stand beside the core, and whether a headline leads to it.
+
+    They go up to the first that holds more than the core, and on to the one that holds the
+    story's headline, unless that is the body.
+    """
+    core, *ancestors = path
+    headlines = [n for n in page[: core.end] if n.tag == "h1" and not excluded[n.index]]
+    top = next((node for node in ancestors if node.chars > core.chars), core)
+    titled = False
+    if headlines and headlines[-1].index < core.index:
+        holder = next(node for node in ancestors if node.index < headlines[-1].index)
+        if holder.parent and holder.depth < top.depth:
+            top = holder
+        titled = holder.depth >= top.depth
+    return {node for node in ancestors if node.depth >= top.depth}, titled
+
+
+def _continues_story(
+    block: Node, page: list[Node], excluded: list[bool], dense: bool, titled: bool
+) -> bool:
+    """Whether a block beside the core is content.
+
+    Paragraphs that share a box with the headline need not be dense. Loose text that shares only
+    the whole page with the core is a stray notice.
+    """
+    runs = [run for run in page[block.index : block.end] if run.text and not excluded[run.index]]
+    plain = [run for run in runs if run.link_chars < _LINK_LIST_SHARE * run.chars]
+    if any(run.parent.tag not in _LOOSE for run in plain):
+        return dense or titled
+    body, wrapper = page[0], block.parent
+    return dense and bool(plain) and wrapper is not body and (titled or wrapper.chars < body.chars)
+
+
 def _extent(selected: list[Node], frames: list[Node], runs: list[Node]) -> tuple[int, int]:
-    """Fit the selection to the first frame that is an article or main, or add its headings."""
-    for node in frames:
-        if node.tag in ("article", "main"):
-            return node.index, node.end
-    start = selected[0].index
+    """Fit the selection to the first frame, an article or main, or else add its headings."""
+    if frames:
+        return frames[0].index, frames[0].end
+    start = min(node.index for node in selected)
     before = [run for run in runs if run.index < start]
     while before and before[-1].parent.tag in HEADINGS:
         start = before.pop().index
@@ -162,7 +215,28 @@ def _extent(selected: list[Node], frames: list[Node], runs: list[Node]) -> tuple
 def _is_post(node: Node, page: list[Node]) -> bool:
     """Whether a node is a box of several texts, such as a name and a comment."""
     texts = sum(bool(inner.text) for inner in page[node.index : node.end])
-    return node.tag in ("div", "li", "article") and texts > 1
+    return node.tag in _BOXES and texts > 1
+
+
+def _is_thread(block: Node, page: list[Node]) -> bool:
+    """Whether most of a block lies in boxes that open with a byline.
+
+    A short paragraph or minor heading passes for a byline only where several boxes open so.
+    """
+    runs = [node for node in page[block.index : block.end] if node.text]
+    bylines, previous = {}, -1
+    for run, following in pairwise(runs):
+        box = run
+        while box.end <= following.index:
+            box = box.parent
+        is_label = run.chars <= _BYLINE_CHARS and not run.text.endswith((".", "!", "?"))
+        is_title = {run.parent.tag, following.parent.tag} & {"h1", "h2", "h3"}
+        if box.tag in _BOXES and previous < box.index and is_label and not is_title:
+            bylines[box] = run
+        previous = run.index
+    signed = len(bylines) > 1 or any(run.parent.tag in _BOXES for run in bylines.values())
+    has_headline = any(run.parent.tag == "h1" for run in runs)
+    return signed and not has_headline and 2 * sum(box.chars for box in bylines) > block.chars
 
 
 def _is_link_list(node: Node) -> bool:
