@@ -58,8 +58,8 @@ def interrupt_append(landing: Landing, warehouse: Warehouse, run_time: datetime)
 class _KilledWhileAppending(Warehouse):
     """Dies when, of the files of new hourly bars, only the one with the latest bar is in place."""
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        writer = super()._writer(table, rows)
+    def _append_writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        writer = super()._append_writer(table, rows)
         if table != ASSET_HOURLY:
             return writer
         return writer.option("maxRecordsPerFile", (rows.count() + 1) // 2)

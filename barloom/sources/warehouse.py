@@ -168,7 +168,7 @@ class Warehouse:
             return
         batch = NewFolder(self.spark, self.location(table), kind)
         if kind == _APPEND:
-            _batch_writer(table, rows).parquet(f"{batch}/rows")
+            self._append_writer(table, rows).parquet(f"{batch}/rows")
         else:
             _with_folders(table, rows).write.parquet(f"{batch}/rows")
         # An earlier batch is finished only now, because the rows may have been read from it.
@@ -177,6 +177,9 @@ class Warehouse:
         self.recover(table)
         batch.remove()
 
+    def _append_writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        return _batch_writer(table, rows)
+
     def _move_files(self, source: StoragePath, target: StoragePath) -> None:
         for name in source.children():
             if "=" in name and (target / name).exists():

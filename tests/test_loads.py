@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from barloom.models.periods import DAILY_BARS, daily_bars
-from barloom.plans import upkeep
+from barloom.plans import drills, upkeep
 from barloom.plans.asset_load import load_candles
 from barloom.plans.deliveries import RESPONSE_LOG, load_new_responses
 from barloom.plans.equity_load import extend_equity_history, reload_equities
@@ -49,6 +49,29 @@ def test_first_load_reports_its_rows_and_a_second_writes_nothing(land, landing,
     assert sorted(warehouse.read(ASSET_HOURLY).inputFiles()) == files
 
 
+@pytest.mark.parametrize("new_bars", [2, 5])
+def test_the_append_drill_stops_with_a_batch_of_one_month_partly_in_place(
+    spark, land, store, landing, warehouse, monkeypatch, new_bars
+):
+    hours = [f"2025-07-29 {hour:02d}:00" for hour in range(new_bars + 1)]
+    store(ASSET_HOURLY, bar(hours[0]))
+    land(CANDLE_PAGES, page(1, [candle(hour) for hour in hours]))
+    in_place = []
+
+    def look_and_load(*arguments):
+        files = spark.read.parquet(warehouse.location(ASSET_HOURLY))
+        in_place.append({opened for (opened,) in records(files, "open_time_utc")})
+        return load_candles(*arguments)
+
+    monkeypatch.setattr(drills, "load_candles", look_and_load)
+    counts = drills.interrupt_append(landing, warehouse, RUN_TIME)
+    _, at_stop = in_place
+    assert {instant(hours[0]), instant(hours[-1])} <= at_stop < set(map(instant, hours))
+    assert records(counts, "rows_before", "rows_at_stop", "rows_after") == [
+        (1, len(hours), len(hours))
+    ]
+
+
 def test_load_resumes_between_the_two_autumn_one_oclocks(land, store, landing, warehouse):
     first, second = "2024-11-03 01:00-04:00", "2024-11-03 01:00-05:00"
     store(ASSET_HOURLY, bar(first, close=1.0))
