@@ -11,7 +11,7 @@ from barloom.models.pairs import PAIR_DAILY
 from barloom.models.periods import DAILY_BARS, daily_bars
 from barloom.operators.bars import DAY_KEY
 from barloom.operators.conform import union_labelled
-from barloom.operators.versions import BAR_KEY, current_bars
+from barloom.operators.versions import compacted_bars
 from barloom.plans import asset_load, deliveries, drills, equity_load, groups, model_build, upkeep
 from barloom.plans.market_cap_load import load_reported_market_cap
 from barloom.plans.refresh import refresh
@@ -214,9 +214,9 @@ def upsert_corrected_candles(
     """The current hourly bars after merging in all landed candles, with each bar's outcome."""
     data = Dataset(spark, data_dir)
     landing, warehouse = data.working_copy(CANDLE_PAGES)
-    warehouse.replace(ASSET_HOURLY, current_bars(data.asset_hourly))
+    warehouse.replace(ASSET_HOURLY, compacted_bars(data.asset_hourly))
     changes = upkeep.merge_corrected_candles(landing, warehouse, run_time)
-    return upkeep.with_outcomes(warehouse.read(ASSET_HOURLY), changes, BAR_KEY)
+    return upkeep.bars_with_outcomes(warehouse.read(ASSET_HOURLY), changes)
 
 
 def daily_bars_incremental(

@@ -11,8 +11,9 @@ from barloom.functions.clock import instant_at, instant_to_local, opens_from
 from barloom.models.periods import DAILY_BARS, daily_bars
 from barloom.operators.bars import DAY_KEY, with_local_date
 from barloom.operators.conform import stamp_load_time
+from barloom.operators.sieve import sift_bars
 from barloom.operators.skew import join_aggregate
-from barloom.operators.versions import BAR_KEY, current_bars
+from barloom.operators.versions import BAR_KEY, compacted_bars, current_bars
 from barloom.sources.candles import CANDLE_PAGES, latest_fetched, scan_candle_range
 from barloom.sources.landing import Landing
 from barloom.sources.ledger import Ledger
@@ -23,12 +24,13 @@ from barloom.storage import materialize
 log = logging.getLogger(__name__)
 
 _MERGED = "merged"
+_KEPT = "kept"
 
 
 def compact_hourly_bars(warehouse: Warehouse) -> int:
     """Rewrite the hourly table with only the current version of each bar; return rows removed."""
     before = warehouse.read(ASSET_HOURLY)
-    after = warehouse.replace(ASSET_HOURLY, current_bars(before))
+    after = warehouse.replace(ASSET_HOURLY, compacted_bars(before))
     removed = before.count() - after.count()
     log.info("%s: compaction removed %d rows", ASSET_HOURLY, removed)
     return removed
@@ -47,7 +49,8 @@ def merge_corrected_candles(
     ledger = Ledger(CANDLE_PAGES, warehouse).update(landing)
     candles = materialize(_newly_reported(ledger), "reported-candles")
     values = F.struct("close_time_utc", *ASSET_MEASURES)
-    stored = current_bars(warehouse.read_touched(ASSET_HOURLY, candles)).select(
+    nearby = sift_bars(warehouse.read_touched(ASSET_HOURLY, candles), candles).candidates
+    stored = current_bars(nearby).select(
         *BAR_KEY, F.col("load_datetime_local").alias("stored_at"), values.alias("stored_values")
     )
     is_correction = (instant_to_local("fetched_at") > F.col("stored_at")) & (
@@ -92,13 +95,20 @@ def update_daily_bars(asset_hourly: DataFrame, warehouse: Warehouse, since: date
 
 
 def with_outcomes(
-    rows: DataFrame, outcomes: DataFrame, keys: Sequence[str], otherwise: str = "kept"
+    rows: DataFrame, outcomes: DataFrame, keys: Sequence[str], otherwise: str = _KEPT
 ) -> DataFrame:
     """Label each row with the ``outcome`` that its key has in ``outcomes``, or ``otherwise``."""
     labelled = rows.join(outcomes.select(*keys, "outcome"), list(keys), "left")
     return labelled.select(*rows.columns, F.coalesce("outcome", F.lit(otherwise)).alias("outcome"))
 
 
+def bars_with_outcomes(bars: DataFrame, changes: DataFrame) -> DataFrame:
+    """Label a whole history of hourly bars, shuffling only the weeks that have ``changes``."""
+    nearby, untouched = sift_bars(bars, changes)
+    kept = untouched.withColumn("outcome", F.lit(_KEPT))
+    return with_outcomes(nearby, changes, BAR_KEY).unionByName(kept)
+
+
 def _newly_reported(ledger: Ledger) -> DataFrame:
     """The latest-fetched copy, in any delivery, of each candle that a new delivery holds.
 
