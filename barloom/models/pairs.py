@@ -1,6 +1,7 @@
 """Marts that show an equity beside a market: per day, per hour and per trading session.
 
-The equity inputs are the staging views, whose measures are prefixed by ``equity_``.
+The equity inputs are the staging views, whose measures are prefixed by ``equity_``. For
+``sifted``, see :mod:`barloom.operators.pairing`.
 """
 
 from pyspark.sql import DataFrame
@@ -56,12 +57,15 @@ PAIR_SESSION = Table(
 )
 
 
-def pair_daily(daily: DataFrame, staged_equity: DataFrame, symbol_pairs: DataFrame) -> DataFrame:
+def pair_daily(
+    daily: DataFrame, staged_equity: DataFrame, symbol_pairs: DataFrame, sifted: bool = False
+) -> DataFrame:
     """The asset's 24-hour bar beside the equity's daily bar, on the dates they share."""
     return join_on_date(
         _equity_side(staged_equity, "equity_daily_return_pct"),
         _asset_side(daily, "asset_daily_return_pct"),
         symbol_pairs,
+        sifted,
     ).select(*PAIR_DAILY.columns)
 
 
@@ -70,11 +74,12 @@ def pair_hourly(
     staged_equity: DataFrame,
     symbol_pairs: DataFrame,
     align: Alignment = "exact",
+    sifted: bool = False,
 ) -> DataFrame:
     """Both hourly bars side by side. Repeated rows on either side multiply."""
     asset = asset_hourly.select("symbol", "open_time_local", *OHLCV)
     return join_on_bar_time(
-        staged_equity, prefix_columns(asset, "asset_", OHLCV), symbol_pairs, align
+        staged_equity, prefix_columns(asset, "asset_", OHLCV), symbol_pairs, align, sifted
     ).select(*PAIR_HOURLY.columns)
 
 
@@ -84,6 +89,7 @@ def pair_session(
     symbol_pairs: DataFrame,
     start_hour: int = SESSION_START_HOUR,
     end_hour: int = SESSION_END_HOUR,
+    sifted: bool = False,
 ) -> DataFrame:
     """The asset rolled up over the exchange's hours, so that both returns cover one window.
 
@@ -95,6 +101,7 @@ def pair_session(
         _equity_side(staged_equity, "equity_return_pct"),
         _asset_side(sessions, "asset_return_pct"),
         symbol_pairs,
+        sifted,
     ).select(*PAIR_SESSION.columns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import HOUR_MS, epoch_ms_to_local, instant_at, instant_to_local
 from barloom.operators.conform import stamp_load_time
-from barloom.operators.skew import join_aggregate
+from barloom.operators.skew import broadcast_if_small
 from barloom.plans.reports import LoadReport, report_load
 from barloom.settings import CANDLES_PER_REQUEST, HISTORY_START
 from barloom.sources.candles import (
@@ -126,7 +126,8 @@ def load_candles(
     ledger = Ledger(CANDLE_PAGES, warehouse).update(landing)
     pages = _unsettled_pages(ledger, closed_only)
     marks = resume_points(warehouse.read_or_empty(ASSET_HOURLY), pages, run_time - _RECENT)
-    candles = candles_past_marks(pages, marks, run_time, closed_only)
+    marks = materialize(marks, "resume-points")
+    candles = candles_past_marks(pages, broadcast_if_small(marks), run_time, closed_only)
     bars = _store(candles, warehouse, lambda bars: before_append(marks, bars))
     on_written(ASSET_HOURLY)
     _settle(ledger, pages, run_time, closed_only)

@@ -58,15 +58,16 @@ def build_models(warehouse: Warehouse, raw: TableSource | None = None) -> dict[s
     _publish_marts(
         warehouse,
         (DAILY_BARS, daily_bars(hourly)),
-        (PAIR_HOURLY, pair_hourly(paired_hourly, equity_hours, pairs)),
-        (PAIR_SESSION, pair_session(paired_hourly, equity_days, pairs)),
+        (PAIR_HOURLY, pair_hourly(paired_hourly, equity_hours, pairs, sifted=True)),
+        (PAIR_SESSION, pair_session(paired_hourly, equity_days, pairs, sifted=True)),
     )
     daily = warehouse.read(DAILY_BARS)
+    paired_daily = skip_unpaired_markets(daily, pairs)
     _publish_marts(
         warehouse,
         (WEEKLY_MOVING_AVERAGE, weekly_moving_average(daily)),
         (MODELLED_MARKET_CAP, modelled_market_cap(daily)),
-        (PAIR_DAILY, pair_daily(daily, equity_days, pairs)),
+        (PAIR_DAILY, pair_daily(paired_daily, equity_days, pairs, sifted=True)),
     )
     return {**views, **{mart.name: warehouse.read(mart) for mart in MARTS}}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.skew import join_aggregate
+from barloom.operators.skew import broadcast_if_small
 from barloom.sources.landing import Feed, Landing
 from barloom.sources.quarantine import set_aside, without_good_payloads
 from barloom.sources.tables import Table
@@ -23,6 +23,7 @@ class Ledger:
             "ledger",
             feed.name,
             {**feed.columns, **feed.parsed_columns, "file": "string", "delivery": "bigint"},
+            spread_by=None,
             sort_by=(feed.id_column,),
             partition_by={"delivery": "delivery"},
         )
@@ -67,4 +68,5 @@ class Ledger:
         spans = verdicts.groupBy("delivery").agg(F.min(key), F.max(key)).collect()
         places = [f"delivery = {at} AND {key} BETWEEN {low} AND {high}" for at, low, high in spans]
         nearby = self.responses().where(" OR ".join(places) or "false")
-        return join_aggregate(nearby, verdicts, ["delivery", key], "left_semi")
+        wanted = broadcast_if_small(verdicts.select("delivery", key))
+        return nearby.join(wanted, wanted.columns, "left_semi")

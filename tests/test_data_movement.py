@@ -2,17 +2,34 @@
 
 import uuid
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from barloom.operators.pairing import join_on_bar_time, join_on_date
 from barloom.operators.sieve import sift
 from barloom.operators.versions import BAR_KEY, compacted_bars, current_bars
 from barloom.plans.queries import upsert_corrected_candles
-from barloom.sources.tables import ASSET_HOURLY
-from tests.builders import HOUR, bar, candle, frame, instant, page, records, write_dataset
+from barloom.sources.candles import CANDLE_PAGES
+from barloom.sources.dataset import Dataset
+from barloom.sources.ledger import Ledger
+from barloom.sources.tables import ASSET_HOURLY, EQUITY_HOURLY, SYMBOL_PAIRS
+from barloom.storage import materialize
+from tests.builders import (
+    HOUR,
+    bar,
+    candle,
+    equity_hour,
+    frame,
+    instant,
+    page,
+    pair,
+    records,
+    write_dataset,
+)
 
 START = instant("2024-06-01")
 HISTORY = [bar(START + n * HOUR, f"S{market}") for market in range(20) for n in range(500)]
@@ -104,3 +121,45 @@ def test_update_that_stops_counts_whole_and_leaves_sorted_files(
     assert records(spark.read.parquet(location), "close") == closes
     assert is_sorted(f"{location}/year=2024", BAR_KEY)
     assert len(warehouse.superseded(ASSET_HOURLY)) == 1
+
+
+def test_pages_are_landed_compressed_and_reach_their_load_unshuffled(
+    session, shuffled_by, tmp_path
+):
+    count = 500 * session.sparkContext.defaultParallelism
+    pages = [page(n, [candle(START + n * HOUR)]) for n in range(count)]
+    data = Dataset(session, write_dataset(tmp_path / "data", candle_pages=pages))
+    landing, warehouse = data.working_copy(CANDLE_PAGES)
+
+    def parsed_pages():
+        ledger = Ledger(CANDLE_PAGES, warehouse).update(landing)
+        return records(ledger.responses_of(materialize(ledger.verdicts(), "all")), "page_id")
+
+    ids, shuffled = shuffled_by(parsed_pages)
+    assert ids == [(n,) for n in range(count)] and shuffled < count / 10
+    landed = sum(file.stat().st_size for file in Path(str(landing.root)).rglob("part-*"))
+    assert landed < sum(len(response["payload"]) for response in pages) / 2
+    assert records(landing.read(CANDLE_PAGES)) == records(data.read(CANDLE_PAGES))
+
+
+@pytest.mark.parametrize(
+    ("join", "time"),
+    [
+        (join_on_date, "date(open_time_local) AS date_local"),
+        (join_on_bar_time, "open_time_local"),
+        (partial(join_on_bar_time, align="hour"), "open_time_local"),
+    ],
+    ids=["date", "exact", "hour"],
+)
+def test_sifted_pair_joins_lose_no_match_and_skip_other_months(session, shuffled_by, join, time):
+    opened = [START - n * 24 * HOUR + past for n in range(1000) for past in (0 * HOUR, HOUR / 2)]
+    bars = [bar(START), *[bar(START + n * 24 * HOUR) for n in range(1000)]]
+    sides = (
+        frame(session, EQUITY_HOURLY, list(map(equity_hour, opened))).selectExpr("symbol", time),
+        frame(session, ASSET_HOURLY, bars).selectExpr("symbol", time),
+        frame(session, SYMBOL_PAIRS, [pair(), pair("NO BARS"), pair(None)]),
+    )
+    matches, shuffled = shuffled_by(lambda: records(join(*sides, sifted=True)))
+    assert matches and matches == records(join(*sides))
+    # The equity rows meet the pair list in a shuffle, once for each side that is sifted by them.
+    assert shuffled < 2.2 * len(opened)
