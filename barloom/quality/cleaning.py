@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import hour_number
 from barloom.operators.bars import OHLCV, PRICES
+from barloom.operators.sieve import sift
 from barloom.operators.versions import BAR_KEY, current_bars
 from barloom.quality.bars import broken_rules, price_spikes
 from barloom.sources.tables import ASSET_HOURLY, Table, doubles
@@ -13,6 +14,7 @@ from barloom.storage import materialize
 
 UNUSABLE_BARS = Table("quarantine", "unusable_bars", {**ASSET_HOURLY.columns, "reason": "string"})
 
+# Filled hours can far outnumber the bars, so they are written in the order in which they are made.
 CLEAN_HOURLY = Table(
     "marts",
     "clean_hourly",
@@ -24,22 +26,18 @@ CLEAN_HOURLY = Table(
         "origin": "string",
         "age_hours": "bigint",
     },
-    spread_by=("symbol",),
-    sort_by=("symbol", "hour_start"),
+    spread_by=None,
 )
 
 
 def publish_clean_series(asset_hourly: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Quarantine the current bars that break a rule or spike, and publish the rest without gaps."""
-    current = materialize(current_bars(asset_hourly), "current-bars")
-    spikes = price_spikes(current).select(*BAR_KEY, F.lit(True).alias("is_spike"))
-    faults = broken_rules(current) | {"price_spike": F.col("is_spike")}
-    reasons = F.concat_ws(", ", *[F.when(found, name) for name, found in faults.items()])
-    judged = current.join(materialize(spikes, "spikes"), BAR_KEY, "left").withColumn(
-        "reason", F.nullif(reasons, F.lit(""))
-    )
-    warehouse.replace(UNUSABLE_BARS, judged.where(F.col("reason").isNotNull()))
-    return warehouse.replace(CLEAN_HOURLY, fill_hours(judged))
+    spikes = materialize(price_spikes(asset_hourly).select(*BAR_KEY), "spikes")
+    # Only a bar with a fault in some version is shuffled with all its columns.
+    broken = asset_hourly.where(F.greatest(*broken_rules(asset_hourly).values()))
+    suspects = sift(asset_hourly, broken.select(*BAR_KEY).union(spikes), BAR_KEY).candidates
+    warehouse.replace(UNUSABLE_BARS, _judged(suspects, spikes).where(F.col("reason").isNotNull()))
+    return warehouse.replace(CLEAN_HOURLY, fill_hours(_judged(asset_hourly, spikes)))
 
 
 def fill_hours(judged: DataFrame) -> DataFrame:
@@ -47,6 +45,7 @@ def fill_hours(judged: DataFrame) -> DataFrame:
 
     An hour's ``origin`` is 'bar' if it has such a bar, and it shows the last. Any other hour is
     'rejected' or 'missing', has no activity, and repeats the last close, ``age_hours`` old.
+    Each market's rows come from one task, in time order.
     """
     usable = F.when(F.col("reason").isNull(), F.struct("open_time_utc", *OHLCV, "trades"))
     hours = judged.groupBy("symbol", hour_number("open_time_utc").alias("present")).agg(
@@ -61,18 +60,36 @@ def fill_hours(judged: DataFrame) -> DataFrame:
             "next": F.lead(present).over(series.orderBy(present)),
         }
     ).where(F.col("last_good").isNotNull() & (present <= F.col("end")))
+    in_order = spans.select(
+        "symbol",
+        present,
+        "bar.*",
+        F.col("last_good.present").alias("good_hour"),
+        F.col("last_good.close").alias("good_close"),
+        F.least(F.col("next") - 1, "end").alias("until"),
+    ).sortWithinPartitions("symbol", present)
 
-    age = F.col("hour") - F.col("last_good.present")
-    fillers = {**dict.fromkeys(PRICES, F.col("last_good.close")), "volume": 0, "trades": 0}
+    age = F.col("hour") - F.col("good_hour")
+    fillers = {**dict.fromkeys(PRICES, F.col("good_close")), "volume": 0, "trades": 0}
     origin = F.when(age == 0, "bar").when(F.col("hour") == present, "rejected").otherwise("missing")
-    every_hour = F.explode(F.sequence(present, F.least(F.col("next") - 1, "end")))
-    return spans.withColumn("hour", every_hour).select(
+    return in_order.withColumn("hour", F.explode(F.sequence(present, "until"))).select(
         "symbol",
         F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
         *[
-            F.when(age == 0, F.col("bar")[name]).otherwise(filler).alias(name)
+            F.when(age == 0, F.col(name)).otherwise(filler).alias(name)
             for name, filler in fillers.items()
         ],
         origin.alias("origin"),
         age.alias("age_hours"),
     )
+
+
+def _judged(asset_hourly: DataFrame, spikes: DataFrame) -> DataFrame:
+    """The current bars, each with the ``reason`` why it is unusable, if there is one."""
+    faults = broken_rules(asset_hourly) | {"price_spike": F.col("is_spike")}
+    reasons = F.concat_ws(", ", *[F.when(found, name) for name, found in faults.items()])
+    return (
+        current_bars(asset_hourly)
+        .join(spikes.withColumn("is_spike", F.lit(True)), BAR_KEY, "left")
+        .withColumn("reason", F.nullif(reasons, F.lit("")))
+    )

@@ -13,6 +13,7 @@ from barloom.operators.pairing import join_on_bar_time, join_on_date
 from barloom.operators.sieve import sift
 from barloom.operators.versions import BAR_KEY, compacted_bars, current_bars
 from barloom.plans.queries import upsert_corrected_candles
+from barloom.quality.cleaning import CLEAN_HOURLY, UNUSABLE_BARS, publish_clean_series
 from barloom.sources.candles import CANDLE_PAGES
 from barloom.sources.dataset import Dataset
 from barloom.sources.ledger import Ledger
@@ -163,3 +164,16 @@ def test_sifted_pair_joins_lose_no_match_and_skip_other_months(session, shuffled
     assert matches and matches == records(join(*sides))
     # The equity rows meet the pair list in a shuffle, once for each side that is sifted by them.
     assert shuffled < 2.2 * len(opened)
+
+
+def test_filled_hours_are_stored_in_order_without_being_shuffled(spark, shuffled_by, warehouse):
+    bars = [bar(START + 1000 * n * HOUR, symbol) for n in (5, 0, 3, 1) for symbol in "BCA"]
+    repaired = bar(START, "A", loaded="2024-06-02", volume=-1)
+    spoiled = [bar(START + HOUR, "B", loaded="2024-06-02"), bar(START + HOUR, "B", volume=-1)]
+    spike = bar(START + HOUR, "C", high=200.0, close=200.0)
+    hourly = frame(spark, ASSET_HOURLY, [*bars, repaired, *spoiled, spike])
+    series, shuffled = shuffled_by(lambda: publish_clean_series(hourly, warehouse))
+    assert series.count() == 3 * 5001 and shuffled < 10 * hourly.count()
+    assert is_sorted(warehouse.location(CLEAN_HOURLY), ["symbol", "hour_start"])
+    unusable = records(warehouse.read(UNUSABLE_BARS), "symbol", "reason")
+    assert unusable == [("B", "bad_volume"), ("C", "price_spike")]
