@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.sieve import sift_bars
 from barloom.operators.skew import join_aggregate
 from barloom.operators.versions import BAR_KEY, current_bars
 from barloom.plans.asset_load import candles_past_marks, high_water_marks
@@ -63,8 +64,9 @@ def follow_candle_pages(
 def load_page_batch(pages: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
     """Append the bars that the raw table lacks, and correct those that a later fetch changes.
 
-    Only the months of the batch's candles are read. What changes is decided against the table as
-    it is, so a batch can come again after any part of it has been applied.
+    Only the months of the batch's candles are read, and only their symbols' weeks are shuffled.
+    What changes is decided against the table as it is, so a batch can come again after any part
+    of it has been applied.
     """
     for table in (ASSET_HOURLY, CANDLE_ORIGINS):
         warehouse.recover(table)
@@ -79,15 +81,19 @@ def load_page_batch(pages: DataFrame, warehouse: Warehouse, run_time: datetime)
 def streamed_bars(warehouse: Warehouse) -> DataFrame:
     """The rows of the raw table that the stream has a page for."""
     origins = warehouse.read_or_empty(CANDLE_ORIGINS)
-    added = join_aggregate(warehouse.read_or_empty(ASSET_HOURLY), origins, BAR_KEY, "left_semi")
+    nearby = sift_bars(warehouse.read_or_empty(ASSET_HOURLY), origins).candidates
+    added = join_aggregate(nearby, origins, BAR_KEY, "left_semi")
     return added.select(*ASSET_HOURLY.columns)
 
 
 def _weigh(candles: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The candles that were fetched later than any earlier copy, and the ``outcome`` of each."""
+
+    def nearby(table: Table) -> DataFrame:
+        return sift_bars(warehouse.read_touched(table, candles), candles).candidates
+
     fetch, values = F.struct(*FETCH_ORDER), F.struct("coin", "close_time_utc", *ASSET_MEASURES)
-    origins = latest_fetched(warehouse.read_touched(CANDLE_ORIGINS, candles))
-    stored = current_bars(warehouse.read_touched(ASSET_HOURLY, candles))
+    origins, stored = latest_fetched(nearby(CANDLE_ORIGINS)), current_bars(nearby(ASSET_HOURLY))
     held_fetch, held_values = F.col("held_fetch"), F.col("held_values")
     outcome = F.when(held_values.isNull(), INSERTED).when(values != held_values, UPDATED)
     return (

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.sources.landing import JSON_WRITE_OPTIONS
+from barloom.sources.landing import COMPRESSED_JSON
 from barloom.storage import StoragePath, scratch_folder
 
 
@@ -25,7 +25,8 @@ def land_in_waves(
     wave_number = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
     staged = scratch_folder(rows.sparkSession, "waves") / "rows"
     writer = rows.withColumn("wave", wave_number).write.partitionBy("wave")
-    writer.options(**JSON_WRITE_OPTIONS).format(file_format).save(str(staged))
+    options = COMPRESSED_JSON if file_format == "json" else {}
+    writer.options(**options).format(file_format).save(str(staged))
 
     folder.make_folder()
     for wave in range(waves):

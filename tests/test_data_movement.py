@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from barloom.operators.pairing import join_on_bar_time, join_on_date
@@ -19,8 +20,11 @@ from barloom.sources.dataset import Dataset
 from barloom.sources.ledger import Ledger
 from barloom.sources.tables import ASSET_HOURLY, EQUITY_HOURLY, SYMBOL_PAIRS
 from barloom.storage import materialize
+from barloom.streaming.candle_load import follow_candle_pages, streamed_bars
+from barloom.streaming.queries import incremental_load_stream
 from tests.builders import (
     HOUR,
+    RUN_TIME,
     bar,
     candle,
     equity_hour,
@@ -177,3 +181,27 @@ def test_filled_hours_are_stored_in_order_without_being_shuffled(spark, shuffled
     assert is_sorted(warehouse.location(CLEAN_HOURLY), ["symbol", "hour_start"])
     unusable = records(warehouse.read(UNUSABLE_BARS), "symbol", "reason")
     assert unusable == [("B", "bad_volume"), ("C", "price_spike")]
+
+
+def test_stream_shuffles_the_history_only_to_copy_it(session, shuffled_by, tmp_path):
+    pages = [page(n, [candle(START + 500 * HOUR, n)], "S0") for n in (1, 2, 3)]
+    folder = write_dataset(tmp_path / "data", asset_hourly=HISTORY, candle_pages=pages)
+    bars, shuffled = shuffled_by(lambda: records(incremental_load_stream(session, folder), "close"))
+    assert bars == [(3,)] and shuffled < 1.2 * len(HISTORY)
+
+
+def test_stream_that_stops_between_correcting_and_appending_loses_nothing(
+    monkeypatch, land, landing, warehouse
+):
+    def stop(table, rows):
+        raise OSError("stopped")
+
+    land(CANDLE_PAGES, page(1, [candle(START, 1)]))
+    follow_candle_pages(landing, warehouse, RUN_TIME)
+    land(CANDLE_PAGES, page(2, [candle(START, 2), candle(START + HOUR, 3)]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(warehouse, "append", stop)
+        follow_candle_pages(landing, warehouse, RUN_TIME)
+    assert records(warehouse.read(ASSET_HOURLY), "close") == [(2,)]
+    follow_candle_pages(landing, warehouse, RUN_TIME)
+    assert records(streamed_bars(warehouse), "close") == [(2,), (3,)]
